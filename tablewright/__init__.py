@@ -1,10 +1,3 @@
 """Table upkeep, object ingestion and tabular classification as Spark jobs."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task functions travel with their job, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

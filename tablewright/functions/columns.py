@@ -18,6 +18,16 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def double_text(value: float) -> str:
+    """A number as SQL text. Wide expressions are much quicker to build as text than call by call."""
+    return f"double('{float(value)!r}')"
+
+
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of doubles."""
+    return F.expr(f"array({', '.join(map(double_text, values))})").cast("array<double>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
@@ -46,3 +56,18 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def evaluated_once(value: Column) -> Column:
     """``value``, shielded from filter pushdown, which would repeat a costly parse in every predicate."""
     return F.explode(F.array(value))
+
+
+def occurrences(values: Column, value: Column) -> Column:
+    """How often an array holds the value."""
+    return F.array_size(values) - F.array_size(F.array_remove(values, value))
+
+
+def most_frequent(values: Column) -> Column:
+    """The most frequent element of a short array, the smallest on a tie."""
+    ranked = F.transform(values, lambda value: F.struct(-occurrences(values, value), value.alias("value")))
+    return F.array_min(ranked)["value"]
+
+
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -4,9 +4,18 @@ Unlike ``rand(seed)`` they do not depend on partitioning, so a retried task or a
 draws the same. ``purpose`` keeps draws that share a seed and a key independent of each other.
 """
 
+import math
+from itertools import accumulate
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import doubles
+
+# The Poisson distribution with mean 1, cumulated: how often a row is drawn into a bootstrap sample.
+_COPY_SHARES = list(accumulate(math.exp(-1) / math.factorial(copies) for copies in range(16)))
+
 
 def draw_long(seed: int, purpose: str, *keys: Column | str) -> Column:
     """Any 64-bit integer, evenly."""
@@ -21,3 +30,31 @@ def draw_below(limit: Column | int, seed: int, purpose: str, *keys: Column | str
 def draw_share(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A double from 0 up to, but not including, 1."""
     return F.shiftrightunsigned(draw_long(seed, purpose, *keys), 11) / float(1 << 53)
+
+
+def draw_copies(seed: int, purpose: str, *keys: Column | str) -> Column:
+    """How often the row is in a sample that is drawn with replacement and about as large as the table."""
+    share = draw_share(seed, purpose, *keys)
+    return F.array_size(F.filter(doubles(_COPY_SHARES), lambda step: step < share))
+
+
+def scramble(*keys: np.ndarray | int) -> np.ndarray:
+    """``draw_long`` for use inside tasks: unsigned draws from integer arrays that broadcast together."""
+    state = np.zeros(1, np.uint64)
+    for key in keys:
+        # The constants and shifts are those of the SplitMix64 generator.
+        state = (state ^ np.asarray(key).astype(np.uint64)) + np.uint64(0x9E3779B97F4A7C15)
+        state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+        state ^= state >> 31
+    return state
+
+
+def scrambled_share(*keys: np.ndarray | int) -> np.ndarray:
+    """``draw_share`` for use inside tasks."""
+    return (scramble(*keys) >> 11) / float(1 << 53)
+
+
+def scrambled_copies(*keys: np.ndarray | int) -> np.ndarray:
+    """``draw_copies`` for use inside tasks."""
+    return np.searchsorted(_COPY_SHARES, scrambled_share(*keys))

@@ -92,7 +92,7 @@ def _case_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _case_values() -> list[Column]:
-    features = F.array(*[F.col(name).cast("double") for name in CASE_NUMBERS])
+    features = F.when(F.col(CASE_KEY).isNotNull(), F.array(*CASE_NUMBERS))
     return [F.col(CASE_DATE), features.alias("features"), F.col("target")]
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import StructType
 
+from tablewright.ml.examples import FeatureLayout
 from tablewright.operators.changes import ChangeLog
 from tablewright.operators.constraints import Constraints, ForeignKey, OnDelete
 
@@ -85,6 +86,9 @@ CASE_COUNTS = (
 )
 CASE_CODES = ("cat_channel", "cat_region", "cat_case_type", "cat_pay_method", "cat_priority", "cat_team", "cat_language")
 CASE_NUMBERS = CASE_AMOUNTS + CASE_COUNTS + CASE_CODES
+ALL_FEATURES = FeatureLayout(CASE_KEY, (CASE_DATE, *CASE_NUMBERS), dates=(CASE_DATE,))
+NUMERIC_FEATURES = FeatureLayout(CASE_KEY, CASE_NUMBERS)
+EMBEDDING_WIDTH = 64
 
 BUCKET = "casework-lake"
 TRAINING_PREFIX = "ml/training"

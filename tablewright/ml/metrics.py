@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import ratio
+from tablewright.functions.columns import doubles, ratio
 from tablewright.plans.ordering import with_running_sum
 
 THRESHOLD = 0.5
@@ -56,6 +56,20 @@ def precision_and_recall(label: Column, score: Column, threshold: float = THRESH
     return precisions + [(f"recall_{each}", counts.recall(each)) for each in CLASSES]
 
 
+def log_loss(label: Column, score: Column) -> list[tuple[str, Column]]:
+    """The mean negative log of the probability that was given to the true class."""
+    given = F.when(label == 1, score).otherwise(1 - score)
+    return [("log_loss", F.avg(-F.log(F.greatest(given, F.lit(1e-15)))))]
+
+
+def error_rate(label: Column, score: Column, threshold: float = THRESHOLD) -> list[tuple[str, Column]]:
+    return [("error", 1 - Confusion(label, score, threshold).accuracy())]
+
+
+def root_mean_squared_error(label: Column, score: Column) -> list[tuple[str, Column]]:
+    return [("rmse", F.sqrt(F.avg((score - label) ** 2)))]
+
+
 def _rows_per_group(scores: DataFrame, by: Sequence[str], names: Sequence[str], lines: Sequence[tuple]) -> DataFrame:
     """Aggregate once per group and lay the result out as one row per entry of ``lines``."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in zip(names, line)]) for line in lines]
@@ -127,7 +141,7 @@ def sketched_auc(scores: DataFrame, by: Sequence[str], max_error: float = 0.002)
     it the area, by at most half a quantile step plus the sketch's error, whatever the range or the ties.
     """
     steps, accuracy = int(2 / max_error), int(10 / max_error)
-    shares = F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")
+    shares = doubles((step + 0.5) / steps for step in range(steps))
     sketches = [F.percentile_approx(F.when(F.col("label") == each, F.col("score")), shares, accuracy) for each in CLASSES]
     groups = usable(scores).groupBy(*by).agg(*_class_counts(), F.array(*sketches).alias("sketches"))
     keys = [*by, "positives", "negatives"]
@@ -160,3 +174,15 @@ def sweep_thresholds(scores: DataFrame, by: Sequence[str], steps: int = 20) -> D
         }
     )
     return swept.withColumn("is_best", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("f1"), "step")) == 1)
+
+
+def fold_accuracies(scored: DataFrame) -> dict:
+    """For each of the few values of ``fold``, the share of rows whose ``prediction`` equals their ``label``."""
+    correct = (F.col("prediction") == F.col("label")).cast("double")
+    return dict(sorted(scored.groupBy("fold").agg(F.avg(correct)).collect()))
+
+
+def with_fold_accuracy(scored: DataFrame, accuracies: dict) -> DataFrame:
+    """Add each row's entry of ``fold_accuracies`` as ``fold_accuracy``."""
+    of_fold = [F.when(F.col("fold") == fold, accuracy) for fold, accuracy in accuracies.items()]
+    return scored.withColumn("fold_accuracy", F.coalesce(*of_fold, F.lit(None).cast("double")))

@@ -43,7 +43,7 @@ def histograms(rows: DataFrame, columns: Sequence[str] | None = None, bins: int
     The last bin includes the maximum, empty bins are listed, and a constant is centred in a range of 1.
     """
     values = {name: finite_or_null(named(name)) for name in columns or numeric_columns(rows)}
-    extremes = rows.select(F.array(F.min(value), F.max(value)) for value in values.values()).first()
+    extremes = rows.select(*[F.array(F.min(value), F.max(value)) for value in values.values()]).first()
     ranges = [
         (name, low, high) if low < high else (name, low - 0.5, high + 0.5)
         for name, (low, high) in zip(values, extremes or ())

@@ -51,7 +51,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Partitions for CPU-heavy work: one per core while each gets ``fewest_rows``, more past ``most_rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
-    return max(2, busy_cores, -(-rows // most_rows))
+    return int(max(2, busy_cores, -(-rows // most_rows)))
 
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

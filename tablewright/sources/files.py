@@ -51,12 +51,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     file_system, draft = _resolve(spark, f"{path}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, _resolve(spark, path)[1]):

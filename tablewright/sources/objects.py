@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_of
+from tablewright.plans.tasks import map_batches
 from tablewright.plans.workspace import checkpoint
 from tablewright.sources import files
 
@@ -108,16 +109,14 @@ def write_files(objects: DataFrame, folder: str, relative_path: Column) -> DataF
     scheme, rest = files.absolute(objects.sparkSession, folder).split(":", 1)
     root_uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batch: pa.RecordBatch) -> Iterator[list]:
         file_system, root = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            written = [
-                _write_file(file_system, f"{root}/{path}", content.as_py()) if status == "copied" else (None, None)
-                for path, status, content in zip(batch["path"].to_pylist(), batch["status"].to_pylist(), batch["content"])
-            ]
-            report = batch.drop_columns(["content"])
-            report = report.append_column("size_bytes", pa.array([size for size, _ in written], pa.int64()))
-            yield report.append_column("sha256", pa.array([digest for _, digest in written], pa.string()))
+        keys, versions, statuses, paths, contents = batch.columns
+        written = [
+            _write_file(file_system, f"{root}/{path}", content.as_py()) if status == "copied" else (None, None)
+            for path, status, content in zip(paths.to_pylist(), statuses.to_pylist(), contents)
+        ]
+        yield [keys, versions, statuses, paths, *zip(*written)]
 
     status = (
         F.when(relative_path.endswith("/"), "folder")
@@ -126,7 +125,7 @@ def write_files(objects: DataFrame, folder: str, relative_path: Column) -> DataF
     )
     planned = objects.select("object_key", "version_id", status.alias("status"), relative_path.alias("path"), "content")
     schema = "object_key string, version_id long, status string, path string, size_bytes long, sha256 string"
-    return checkpoint(planned.mapInArrow(write, schema))
+    return checkpoint(map_batches(planned, write, schema))
 
 
 def copy_prefix(objects: DataFrame, bucket: str, prefix: str, destination: str) -> DataFrame:

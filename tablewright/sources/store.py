@@ -33,10 +33,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = set(rows.columns)
     if unknown := present - set(schema.names):
         raise ValueError(f"the table has no columns {sorted(unknown)}")
-    return rows.select(
-        (named(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in schema
-    )
+    values = [named(name) if name in present else F.lit(None) for name in schema.names]
+    return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, schema)])
 
 
 class StoredTable:
@@ -104,7 +102,7 @@ class StoredTable:
             folder = f"{self.path}/{max(taken, default=0) + 1:08d}"
             rows.write.parquet(folder)
             marker = {"full": full, "label": label, "schema": schema.toNullable().jsonValue()}
-            files.publish_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
+            files.publish(self.spark, f"{folder}/{_MARKER}", json.dumps(marker).encode())
         return self
 
     def _writes(self) -> list[_Write]:
