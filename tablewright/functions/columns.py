@@ -19,13 +19,18 @@ def named(name: str) -> Column:
 
 
 def double_text(value: float) -> str:
-    """A number as SQL text. Wide expressions are much quicker to build as text than call by call."""
+    """A number as SQL text."""
     return f"double('{float(value)!r}')"
 
 
+def array_of(expressions: Iterable[str]) -> Column:
+    """An array of SQL expressions. A wide one is much quicker to build from text than call by call."""
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def doubles(values: Iterable[float]) -> Column:
     """A constant array of doubles."""
-    return F.expr(f"array({', '.join(map(double_text, values))})").cast("array<double>")
+    return array_of(map(double_text, values)).cast("array<double>")
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -21,14 +21,14 @@ class BayesModel(Fitted):
 
     def _transform(self, examples: DataFrame) -> DataFrame:
         scores = F.array(*map(weighted_sum, self.log_weights, self.log_priors)).cast("array<double>")
-        scored = examples.where(F.lit(bool(self.classes))).withColumn("log_scores", scores)
-        scores = F.col("log_scores")
+        scored = examples.where(F.lit(bool(self.classes))).withColumn("_scores", scores)
+        scores = F.col("_scores")
         by_class, highest = F.map_from_arrays(F.lit(self.classes).cast("array<int>"), scores), F.array_max(scores)
         evidence = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - highest))
         probability = F.coalesce(F.exp(by_class[1] - highest) / evidence, F.lit(0.0))
         return scored.withColumns(
             {"log_scores": by_class, "probability": probability, "prediction": best_class(self.classes, scores)}
-        )
+        ).drop("_scores")
 
 
 @dataclass(eq=False)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablewright.functions.columns import finite_or_null, named
+from tablewright.functions.columns import all_finite, array_of, finite_or_null, named, quoted
 from tablewright.functions.dates import epoch_nanos
+from tablewright.operators.selection import float_columns
 from tablewright.plans.workspace import checkpoint, partitions_for
 
 log = logging.getLogger(__name__)
@@ -42,25 +43,29 @@ class FeatureLayout:
     def without(self, *names: str) -> "FeatureLayout":
         if unknown := set(names) - set(self.features):
             raise ValueError(f"there are no features {sorted(unknown)}")
-        return replace(self, features=tuple(name for name in self.features if name not in names))
+        features, dates = (tuple(name for name in each if name not in names) for each in (self.features, self.dates))
+        return replace(self, features=features, dates=dates)
 
     def examples(self, table: DataFrame) -> DataFrame:
         """Every row as an example. Values that are not finite are missing, as is the label without a target column."""
         if absent := {self.key, *self.features} - set(table.columns):
             raise ValueError(f"the table lacks the columns {sorted(absent)}")
-        values = [epoch_nanos(named(name)) if name in self.dates else named(name) for name in self.features]
         label = named(self.target) if self.target in table.columns else F.lit(None).cast("int")
-        features = F.transform(F.array(*[value.cast("double") for value in values]), finite_or_null)
-        return table.select(named(self.key).cast("long").alias("row_id"), features.alias("features"), label.alias("label"))
+        converted = table.withColumns(
+            {name: epoch_nanos(named(name)) for name in self.dates}
+            | {name: finite_or_null(named(name)) for name in float_columns(table) if name in self.features}
+        )
+        features = array_of(f"double({quoted(name)})" for name in self.features)
+        return converted.select(named(self.key).cast("long"), features, label).toDF("row_id", "features", "label")
 
     def narrow(self, examples: DataFrame, dropped: Sequence[str]) -> DataFrame:
         """Examples of this layout without some of their features."""
-        kept = ", ".join(f"features[{self.features.index(name)}]" for name in self.without(*dropped).features)
-        return examples.withColumn("features", F.expr(f"array({kept})"))
+        kept = map(self.features.index, self.without(*dropped).features)
+        return examples.withColumn("features", array_of(f"features[{index}]" for index in kept))
 
     def table(self, examples: DataFrame, *others: str | Column) -> DataFrame:
         """Examples as a table again, with one column of doubles per feature, followed by ``others``."""
-        features = [F.col("features")[index].alias(name) for index, name in enumerate(self.features)]
+        features = [F.expr(f"features[{index}] AS {quoted(name)}") for index, name in enumerate(self.features)]
         return examples.select(F.col("row_id").alias(self.key), *features, F.col("label").alias(self.target), *others)
 
     def results(self, examples: DataFrame, *others: str | Column) -> DataFrame:
@@ -82,12 +87,12 @@ def is_labelled() -> Column:
 
 def is_complete() -> Column:
     """Whether no feature is missing."""
-    return F.forall("features", lambda value: value.isNotNull())
+    return all_finite(F.col("features"))
 
 
 def is_non_negative() -> Column:
     """Whether no feature is missing or negative."""
-    return F.forall("features", lambda value: value >= 0)
+    return is_complete() & (F.array_min("features") >= 0)
 
 
 def select_usable(examples: DataFrame, condition: Column) -> DataFrame:

@@ -1,17 +1,31 @@
-"""A Gaussian kernel as explicit random features (Rahimi and Recht, 2007), so that no pair of rows is ever compared."""
+"""A Gaussian kernel as explicit features, by the Nyström method (Williams and Seeger, 2001)."""
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 
-from tablewright.plans.tasks import matrix_function
+from tablewright.functions.draws import draw_long
+from tablewright.ml.features.scaling import standardised
+from tablewright.plans.tasks import matrix_function, matrix_of
 
 
-def gaussian_features(spark: SparkSession, values: Column, width: int, frequencies: int, seed: int) -> Column:
-    """Arrays whose dot products estimate ``exp(-squared distance / width)`` between the arrays in ``values``."""
-    directions = np.random.default_rng(seed).normal(scale=np.sqrt(2 / width), size=(width, frequencies))
+def _kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    squared = np.square(left).sum(1)[:, None] + np.square(right).sum(1) - 2 * left @ right.T
+    return np.exp(-squared / left.shape[1])
 
-    def waves(matrix: np.ndarray) -> np.ndarray:
-        phases = matrix @ directions
-        return np.hstack([np.cos(phases), np.sin(phases)]) / np.sqrt(frequencies)
 
-    return matrix_function(spark, waves, "array<double>")(values)
+def gaussian_features(examples: DataFrame, landmarks: int, seed: int) -> Column:
+    """Arrays whose dot products estimate ``exp(-squared distance / width)`` between standardised features.
+
+    A row is compared only with a fixed number of ``landmarks``, drawn from the non-empty ``examples``.
+    """
+    scaled = standardised(examples)
+    drawn = examples.orderBy(draw_long(seed, "landmarks", "row_id"), "row_id").limit(landmarks)
+    anchors = matrix_of(drawn.select(scaled.alias("features")).toArrow()["features"])
+    strengths, directions = np.linalg.eigh(_kernel(anchors, anchors))
+    kept = strengths > 1e-8 * strengths.max()
+    whitening = directions[:, kept] / np.sqrt(strengths[kept])
+
+    def lift(features: np.ndarray) -> np.ndarray:
+        return _kernel(features, anchors) @ whitening
+
+    return matrix_function(examples.sparkSession, lift, "array<double>")(scaled)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import double_text, finite_or_null, named
+from tablewright.functions.columns import array_of, double_text, finite_or_null, named
 from tablewright.ml.base import Fitted, Learner
 from tablewright.operators.selection import float_columns
 from tablewright.plans.quantiles import Quantiles, exact_quantiles, sketched_quantiles
@@ -92,4 +92,4 @@ def standardised(examples: DataFrame) -> Column:
         f"(features[{index}] - {double_text(mean)}) / {double_text(deviation or 1)}"
         for index, (mean, deviation) in sorted(moments)
     ]
-    return F.expr(f"array({', '.join(terms)})").cast("array<double>")
+    return array_of(terms).cast("array<double>")

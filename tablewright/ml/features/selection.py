@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import array_of
 from tablewright.ml.base import MAX_CLASSES
 
 
@@ -19,7 +20,7 @@ class ClassSums(NamedTuple):
 
     @classmethod
     def of(cls, examples: DataFrame, width: int) -> "ClassSums":
-        sums = F.expr(f"array({', '.join(f'sum(features[{index}])' for index in range(width))})")
+        sums = array_of(f"sum(features[{index}])" for index in range(width))
         per_label = examples.groupBy("label").agg(F.count("*"), sums, F.min(F.array_min("features")))
         found = per_label.orderBy("label").limit(MAX_CLASSES + 1).collect()
         if len(found) > MAX_CLASSES or any(lowest < 0 for *_, lowest in found):

@@ -87,14 +87,14 @@ class LinearSvm(Learner):
 
     two_classes_only = True
 
-    def _inputs(self, examples: DataFrame, width: int) -> Column:
+    def _inputs(self, examples: DataFrame) -> Column:
         return standardised(examples)
 
     def _fit(self, examples: DataFrame) -> LinearModel:
         census = Census.of(examples).two_classes()
         if len(census.classes) < 2:
             return _one_class_model(census)
-        inputs, weight = self._inputs(examples, census.width), 1 / (self.penalty * census.rows)
+        inputs, weight = self._inputs(examples), 1 / (self.penalty * census.rows)
         solver = classification.LinearSVC(
             regParam=weight, standardization=False, tol=self.tolerance, maxIter=self.max_iterations
         )
@@ -106,11 +106,11 @@ class LinearSvm(Learner):
 class KernelSvm(LinearSvm):
     """A Gaussian kernel on standardised features, approximated so that the cost is linear in the rows."""
 
-    frequencies: int = 128
+    landmarks: int = 200
     seed: int = 0
 
-    def _inputs(self, examples: DataFrame, width: int) -> Column:
-        return gaussian_features(examples.sparkSession, standardised(examples), width, self.frequencies, self.seed)
+    def _inputs(self, examples: DataFrame) -> Column:
+        return gaussian_features(examples, self.landmarks, self.seed)
 
 
 @dataclass(eq=False)

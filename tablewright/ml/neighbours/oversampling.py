@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import most_frequent, occurrences
+from tablewright.functions.columns import array_of, most_frequent, occurrences
 from tablewright.functions.draws import draw_below, draw_long, draw_share
 from tablewright.ml.base import Census
 from tablewright.ml.neighbours.search import nearest_neighbours
@@ -100,7 +100,7 @@ class Smote:
             f"code_{at}" if at in self.codes else f"features[{at}] + gap * (end[{at}] - features[{at}])"
             for at in range(width)
         ]
-        return F.expr(f"array({', '.join(values)})").alias("features")
+        return array_of(values).alias("features")
 
 
 @dataclass(frozen=True)

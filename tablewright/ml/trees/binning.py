@@ -1,17 +1,21 @@
 """Features reduced to one byte each, the number of the quantile bin that holds the value."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import doubles
 from tablewright.functions.draws import draw_share
-from tablewright.plans.tasks import matrix_function
+from tablewright.plans.tasks import map_groups, matrix_function, matrix_of
 
 EDGE_SAMPLE_ROWS = 100_000
 
+# The features are divided between this many tasks.
+_STRIPS = 8
+
 
 class Binning(NamedTuple):
     """Binned column ``c`` reads the feature ``sources[c]``, and its bin ``b`` ends at ``edges[c][b]``.
@@ -30,16 +34,25 @@ class Binning(NamedTuple):
         With ``missing_both_ways`` a feature that has missing values gets a second column in which they
         count as lowest. By choosing between the two columns, a split chooses their side.
         """
-        if not 2 <= max_bins <= 256:
-            raise ValueError(f"the number of bins must lie between 2 and 256, not {max_bins}")
-        steps = max(max_bins - 2, 1)
+        if not 3 <= max_bins <= 256:
+            raise ValueError(f"the number of bins must lie between 3 and 256, not {max_bins}")
+        shares = np.linspace(0, 1, max_bins - 1)[1:]
+
+        def place_edges(strip: pa.Table) -> Iterator[list]:
+            for source, values in enumerate(matrix_of(strip["values"]).T, strip["first"][0].as_py()):
+                known = values[~np.isnan(values)]
+                if len(edges := np.unique(known)) > len(shares):
+                    edges = np.unique(np.quantile(known, shares, method="inverted_cdf"))
+                yield [[source], [edges], [len(known) < len(values)]]
+
         sample = examples.where(draw_share(0, "bin edges", "row_id") * rows < EDGE_SAMPLE_ROWS)
-        counted = sample.select(F.posexplode("features").alias("source", "value")).groupBy("source", "value").count()
-        shares = doubles((step + 1) / steps for step in range(steps))
-        edges = F.when(F.count("value") <= steps, F.sort_array(F.collect_list("value"))).otherwise(
-            F.array_distinct(F.percentile("value", shares, F.col("count")))
+        strip_width = F.ceil(F.array_size("features") / _STRIPS).cast("int")
+        first = F.col("strip") * strip_width
+        strips = sample.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(_STRIPS - 1)))).select(
+            "strip", first.alias("first"), F.slice("features", first + 1, strip_width).alias("values")
         )
-        found = sorted(counted.groupBy("source").agg(edges, F.bool_or(F.isnull("value"))).collect())
+        schema = "source int, edges array<double>, has_missing boolean"
+        found = sorted(map_groups(strips, "strip", _STRIPS, place_edges, schema).collect())
         columns = [(source, edges, np.inf) for source, edges, _ in found]
         if missing_both_ways:
             columns += [(source, [-np.inf, *edges], -np.inf) for source, edges, has_missing in found if has_missing]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import array_sum, ratio
+from tablewright.functions.columns import array_of, array_sum, ratio
 from tablewright.functions.draws import scramble, scrambled_copies
 from tablewright.ml.base import Census, Fitted, Learner, best_class
 from tablewright.ml.trees.binning import Binning
@@ -174,8 +174,8 @@ class ForestModel(Fitted):
         binned = examples.select("row_id", self.binning.column(examples.sparkSession))
         visitors = checkpoint(map_batches(binned, address, "row_id long, bins binary, bundle int, leaves array<int>"))
         partial = meet(visitors, self.subtrees, "bundle", F.col("row_id"), vote, "row_id long, votes array<double>")
-        sums = ", ".join(f"sum(votes[{index}])" for index in range(len(prunings) * len(self.classes)))
-        return partial.groupBy("row_id").agg(F.expr(f"array({sums})").alias("votes"))
+        sums = array_of(f"sum(votes[{index}])" for index in range(len(prunings) * len(self.classes)))
+        return partial.groupBy("row_id").agg(sums.alias("votes"))
 
 
 @dataclass(eq=False)

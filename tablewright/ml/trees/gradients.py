@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tablewright.functions.draws import scrambled_share
 from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_batches, matrix_of, values_of
+from tablewright.plans.tasks import map_batches, matrix_of, settle_worker, values_of
 from tablewright.plans.workspace import partitions_for
 
 CHECKPOINT_EVERY = 10
@@ -118,6 +118,7 @@ class TaskRows:
 
 
 def _answer(request: Request, blocks: Iterator[Block]) -> list[np.ndarray]:
+    settle_worker()
     return [request.histograms(blocks)]
 
 

@@ -4,11 +4,13 @@ A step reads Arrow data and yields lists of columns, one per field of the declar
 is anything that Arrow converts; a NumPy matrix becomes a column of arrays.
 """
 
+import gc
 import io
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +52,12 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt the loaded libraries from the garbage collection that follows each task, and outlasts a short one."""
+    gc.freeze()
+
+
 def values_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a column; those of an array column end to end. A null number becomes NaN."""
     return (pc.list_flatten(column) if pa.types.is_list(column.type) else column).to_numpy(zero_copy_only=False)
@@ -77,6 +85,7 @@ def _to_arrow(column, data_type: pa.DataType) -> pa.Array:
 
 
 def _batches(results: Columns, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    settle_worker()
     for columns in results:
         yield pa.record_batch([_to_arrow(*pair) for pair in zip(columns, schema.types, strict=True)], schema)
 
@@ -92,6 +101,7 @@ def matrix_function(spark: SparkSession, compute: Callable[[np.ndarray], np.ndar
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def apply(column: pa.Array) -> pa.Array:
+        settle_worker()
         return _to_arrow(compute(matrix_of(column)), arrow_type)
 
     return F.arrow_udf(apply, data_type)
