@@ -21,8 +21,8 @@ from tablewright.plans.tasks import map_batches, matrix_of, settle_worker, value
 from tablewright.plans.workspace import partitions_for
 
 CHECKPOINT_EVERY = 10
-
-_DIRECT_PARTITIONS = 32
+# The histograms of more partitions than this are added up on the executors.
+DIRECT_PARTITIONS = 32
 
 
 class Stage(NamedTuple):
@@ -155,7 +155,7 @@ class ClusterRows:
 
     def histograms(self, request: Request) -> np.ndarray:
         parts = self._blocks.mapPartitions(partial(_answer, request))
-        total = sum(parts.collect()) if self._partitions <= _DIRECT_PARTITIONS else parts.treeReduce(np.add, depth=3)
+        total = sum(parts.collect()) if self._partitions <= DIRECT_PARTITIONS else parts.treeReduce(np.add, depth=3)
         while self._superseded:
             self._superseded.pop().unpersist()
         return total

@@ -7,6 +7,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Boosting runs hundreds of short Python tasks, and each waits on a delayed ACK when it goes over TCP.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every column expression doubles the time it takes to build a wide plan.

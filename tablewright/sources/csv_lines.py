@@ -2,9 +2,9 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-from tablewright.functions.columns import evaluated_once, named
+from tablewright.functions.columns import any_of, evaluated_once, named, quoted
 from tablewright.plans.workspace import checkpoint
 from tablewright.sources.objects import VERSION_ORDER, object_lines
 from tablewright.sources.store import StoredTable
@@ -13,6 +13,8 @@ from tablewright.sources.tables import CSV_DIALECT
 ORIGIN = ("object_key", "version_id", "line_number")
 
 _UNREADABLE = "_unreadable"
+# Floats are checked as text, since Spark would also read Java's forms, such as '2d' and '0x1p3'.
+_FLOAT = r"(?i)\A *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+|(?<![+-])nan) *+\z"
 
 
 def only_csv(objects: DataFrame) -> DataFrame:
@@ -30,13 +32,19 @@ def parse_csv_objects(objects: DataFrame, schema: StructType) -> DataFrame:
     it has too few or too many fields, a value that does not fit its type, or no key in its first field.
     """
     lines = object_lines(objects).where((F.col("line_number") > 1) & (F.col("line") != ""))
-    tolerant = StructType([*schema, StructField(_UNREADABLE, StringType())]).toNullable()
+    floats = [field.name for field in schema if isinstance(field.dataType, FloatType | DoubleType)]
+    fields = [StructField(field.name, StringType() if field.name in floats else field.dataType) for field in schema]
+    tolerant = StructType([*fields, StructField(_UNREADABLE, StringType())])
     record = F.from_csv("line", tolerant.toDDL(), {"columnNameOfCorruptRecord": _UNREADABLE, **CSV_DIALECT})
     parsed = lines.select("*", evaluated_once(record).alias("record"))
     unreadable = F.col("record")[_UNREADABLE].isNotNull()
+    typed = ", ".join(
+        f"cast(record.{quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+        for field in schema
+    )
     reason = (
         F.when(unreadable & (_field_count(F.col("line")) != len(schema)), "wrong_field_count")
-        .when(unreadable, "value_does_not_fit_type")
+        .when(unreadable | any_of(~F.col("record")[name].rlike(_FLOAT) for name in floats), "value_does_not_fit_type")
         .when(F.col("record")[schema.names[0]].isNull(), "missing_key")
     )
     good = F.col("reason").isNull()
@@ -44,7 +52,7 @@ def parse_csv_objects(objects: DataFrame, schema: StructType) -> DataFrame:
         *ORIGIN,
         "last_modified",
         "reason",
-        F.when(good, F.col("record").dropFields(_UNREADABLE)).alias("record"),
+        F.when(good, F.expr(f"struct({typed})")).alias("record"),
         F.when(~good, F.col("line")).alias("line"),
     )
 

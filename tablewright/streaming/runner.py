@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.plans.workspace import checkpoint
 from tablewright.sources.store import StoredTable
 
 
@@ -12,11 +13,16 @@ def start(
     stream: DataFrame, progress_folder: str, handle: Callable[[DataFrame, str], object], output_mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for each batch. A batch that is replayed after a stop has the same label."""
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        # An aggregation saves its state only when its batch is computed, which a handler may skip on a replay.
+        handle(batch if output_mode == "append" else checkpoint(batch), f"batch-{number}")
+
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(availableNow=True)
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        .foreachBatch(deliver)
         .start()
     )
 

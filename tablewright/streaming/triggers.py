@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.json_values import json_at
 from tablewright.operators import events
-from tablewright.plans.workspace import checkpoint
 from tablewright.sources.store import KeyedTable, StoredTable, latest_by
 from tablewright.streaming.runner import append_stream, ensure_created, finish, start
 
@@ -55,8 +54,7 @@ def request_per_event(deliveries: DataFrame, bucket: str, prefix: str, folder: s
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
 
-    def record(batch: DataFrame, label: str) -> None:
-        touched = checkpoint(batch)
+    def record(touched: DataFrame, label: str) -> None:
         new = touched.where("is_new").select("event_id", "object_key", F.lit(REQUEST_DESCRIPTION).alias("description"))
         requests.append(new, label)
         seen.upsert(touched.drop("is_new"), label)

@@ -7,7 +7,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tablewright.plans import joins
 from tablewright.session import build_session
+from tablewright.sources.tables import literal_table
 
 # The columns that are never null, per table. Tables that are not named here are copied as they are.
 FILLED = {
@@ -47,6 +49,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def table(spark):
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, *rows: literal_table(spark, rows, schema)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch):
+    """Runs a test once as it is, and once as if no lookup table were small enough to broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.3)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

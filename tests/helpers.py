@@ -4,6 +4,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+OBJECTS = "version_id long, bucket_name string, object_key string, last_modified timestamp_ntz, content binary"
+
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
