@@ -22,9 +22,9 @@ from tablewright.plans.workspace import checkpoint
 
 FEWEST_CELL_ROWS = 250
 MOST_CELL_ROWS = 60_000
+CELLS_PER_SAMPLE = 1000
 
 _CELLS_PER_CORE = 3
-_CELLS_PER_SAMPLE = 1000
 _QUERIES_AT_ONCE = 4000
 _FINDINGS = "row_id long, squared double, neighbour long, label int, cell int, features array<double>"
 
@@ -46,7 +46,7 @@ def _cut_into_cells(candidates: DataFrame, count: int, metric: Metric) -> Nodes:
             yield [sample["cell"][:1], [pickle.dumps(piece)]]
 
     while True:
-        share = sampled_per_cell / max(cell_rows, largest / _CELLS_PER_SAMPLE)
+        share = sampled_per_cell / max(cell_rows, largest / CELLS_PER_SAMPLE)
         sample = _with_cell(candidates.where(draw_share(tree.size, "cells", "row_id") < share), tree)
         pieces = dict(sorted(map_groups(sample, "cell", tree.size, cut, "cell int, piece binary").collect()))
         parts = [tree, *map(pickle.loads, pieces.values())]

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tablewright.ml.trees.nodes import Nodes, pick
+from tablewright.ml.trees.nodes import Nodes, halfway, pick
 
 # Relative room for rounding, so that a bound never shuts out a point that ties with it.
 ROUNDING = 1e-12
@@ -30,8 +30,8 @@ def _even_cut(points: np.ndarray, fewest: int, metric: Metric) -> tuple[int, flo
     for axis in np.argsort(-spread, kind="stable"):
         values = np.sort(points[:, axis])[fewest - 1 : len(points) - fewest + 1]
         if len(rises := np.flatnonzero(values[1:] > values[:-1])):
-            low, high = values[rises[np.abs(rises + 1 - len(values) / 2).argmin()] :][:2]
-            return axis, min(max(low, low / 2 + high / 2), np.nextafter(high, low))
+            middle = rises[np.abs(rises + 1 - len(values) / 2).argmin()]
+            return axis, halfway(values[middle], values[middle + 1])
     return None
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.ml.base import Census, Fitted, Learner
 from tablewright.ml.catalogue import DEFAULT_MODEL, FOREST_SEARCH_SPACE, as_learner
-from tablewright.ml.ensembles import OneAgainstRest
+from tablewright.ml.ensembles import for_classes
 from tablewright.ml.examples import FeatureLayout, is_complete, is_labelled, select_usable
 from tablewright.ml.metrics import fold_accuracies, with_fold_accuracy
 from tablewright.ml.neighbours.oversampling import Smote
@@ -111,9 +111,9 @@ def train(
         raise ValueError("training needs a table or examples")
 
     sets = Sets.split(select_usable(examples, usable), oversampler)
-    has_other_labels = bool(set(sets.describe()["train"].classes) - {0, 1})
+    classes = sets.describe()["train"].classes
     if not search:
-        return fit_and_evaluate(OneAgainstRest(learner) if learner.two_classes_only and has_other_labels else learner, sets)
+        return fit_and_evaluate(for_classes(learner, classes), sets)
     plan = RandomSearch() if search is True else search
     draws = random_draws(plan.space, plan.draws, plan.seed)
     trials, best = search_by_folds(learner, draws, sets.real_train, plan.folds, oversampler, plan.seed)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import draw_share
+from tablewright.ml.trees.nodes import halfway
 from tablewright.plans.tasks import map_groups, matrix_function, matrix_of
 
 EDGE_SAMPLE_ROWS = 100_000
@@ -17,6 +18,14 @@ EDGE_SAMPLE_ROWS = 100_000
 _STRIPS = 8
 
 
+def _edges(values: np.ndarray, most: int) -> np.ndarray:
+    """Edges halfway between a quantile and the next larger value. The last one is the largest value."""
+    distinct = ends = np.unique(values)
+    if len(distinct) > most:
+        ends = np.unique(np.quantile(values, np.linspace(0, 1, most + 1)[1:], method="inverted_cdf"))
+    return halfway(ends, distinct.take(np.searchsorted(distinct, ends) + 1, mode="clip"))
+
+
 class Binning(NamedTuple):
     """Binned column ``c`` reads the feature ``sources[c]``, and its bin ``b`` ends at ``edges[c][b]``.
 
@@ -36,14 +45,11 @@ class Binning(NamedTuple):
         """
         if not 3 <= max_bins <= 256:
             raise ValueError(f"the number of bins must lie between 3 and 256, not {max_bins}")
-        shares = np.linspace(0, 1, max_bins - 1)[1:]
 
         def place_edges(strip: pa.Table) -> Iterator[list]:
             for source, values in enumerate(matrix_of(strip["values"]).T, strip["first"][0].as_py()):
                 known = values[~np.isnan(values)]
-                if len(edges := np.unique(known)) > len(shares):
-                    edges = np.unique(np.quantile(known, shares, method="inverted_cdf"))
-                yield [[source], [edges], [len(known) < len(values)]]
+                yield [[source], [_edges(known, max_bins - 2)], [len(known) < len(values)]]
 
         sample = examples.where(draw_share(0, "bin edges", "row_id") * rows < EDGE_SAMPLE_ROWS)
         strip_width = F.ceil(F.array_size("features") / _STRIPS).cast("int")
@@ -74,6 +80,6 @@ class Binning(NamedTuple):
     def apply(self, features: np.ndarray) -> np.ndarray:
         bins = np.empty((len(features), len(self.sources)), np.uint8, order="F")
         for column, (source, edges, fill) in enumerate(zip(*self)):
-            values = features[:, source]
+            values = np.minimum(features[:, source], edges[-1] if edges else np.inf)
             bins[:, column] = np.searchsorted(edges, np.where(np.isnan(values), fill, values))
         return bins

@@ -120,7 +120,7 @@ class Booster(Learner):
             model = self._boost(TaskRows([Block.of(sample, binning, start)]), binning, start)
             yield [sample["member"][:1], [pickle.dumps(model)]]
 
-        weights = F.posexplode(F.array(*copies).cast("array<int>")).alias("member", "weight")
+        weights = F.posexplode(F.array(*[times.cast("int") for times in copies])).alias("member", "weight")
         samples = examples.select("row_id", "features", "label", weights).where("weight > 0")
         fitted = dict(map_groups(samples, "member", len(copies), fit_member, "member int, model binary").collect())
         return [

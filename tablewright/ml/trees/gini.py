@@ -137,8 +137,8 @@ class Level:
         node_bounds = np.unique(bounds[:: rule.candidates])
         tied = np.flatnonzero(purity == np.maximum.reduceat(purity, node_bounds[:-1]).repeat(np.diff(node_bounds)))
         best = tied[np.searchsorted(tied, node_bounds[:-1])]
-        halfway = (spots[best] + spots.take(best + 1, mode="clip") - 1) // 2
-        cut = (halfway if rule.bin_values is None else drawn[best]) - self.lane_starts[lane[best]]
+        middle = (spots[best] + spots.take(best + 1, mode="clip") - 1) // 2
+        cut = (middle if rule.bin_values is None else drawn[best]) - self.lane_starts[lane[best]]
         sides = [side[:, best].T.astype(np.int64) for side in (left, right)]
         return Splits(lane[best] // rule.candidates, self.features[lane[best]], cut, *sides)
 

@@ -133,8 +133,8 @@ class ClusterRows:
         def pack(batch: pa.RecordBatch) -> Iterator[list]:
             yield [[pickle.dumps(Block.of(batch, binning, start))]]
 
-        self._partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=4000, most_rows=1_000_000)
-        spread = examples.select("row_id", "features", "label", "weight").repartition(self._partitions, "row_id")
+        partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=4000, most_rows=1_000_000)
+        spread = examples.select("row_id", "features", "label", "weight").repartition(partitions, "row_id")
         self._blocks = map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._superseded = []
         self._rounds = 0
@@ -155,7 +155,10 @@ class ClusterRows:
 
     def histograms(self, request: Request) -> np.ndarray:
         parts = self._blocks.mapPartitions(partial(_answer, request))
-        total = sum(parts.collect()) if self._partitions <= DIRECT_PARTITIONS else parts.treeReduce(np.add, depth=3)
+        if parts.getNumPartitions() > DIRECT_PARTITIONS:
+            total = parts.treeReduce(np.add, depth=3)
+        else:
+            total = sum(parts.collect(), request.histograms([]))
         while self._superseded:
             self._superseded.pop().unpersist()
         return total

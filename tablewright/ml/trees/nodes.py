@@ -13,6 +13,11 @@ def pick(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarra
     return matrix.ravel("K").take(cells)
 
 
+def halfway(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A cut between two values that rounding never puts onto the higher one."""
+    return np.clip(low / 2 + high / 2, low, np.nextafter(high, low))
+
+
 class Nodes(NamedTuple):
     """Rows whose ``feature`` is at most ``cut`` go on to node ``left``, the others to ``left + 1``.
 

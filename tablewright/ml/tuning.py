@@ -13,9 +13,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.ml.base import Fitted, Learner
+from tablewright.ml.base import Census, Fitted, Learner
 from tablewright.ml.catalogue import as_learner
-from tablewright.ml.ensembles import MEMBERS, with_member_probabilities
+from tablewright.ml.ensembles import MEMBERS, for_classes, with_member_probabilities
 from tablewright.ml.metrics import exact_auc, fold_accuracies, with_fold_accuracy
 from tablewright.ml.neighbours.oversampling import Smote
 from tablewright.ml.splits import SEED, with_folds
@@ -171,7 +171,8 @@ def search_by_folds(
     seed: int = SEED,
 ) -> Search:
     """Score each of the ``settings`` by its mean accuracy over the same folds, and refit the best on all examples."""
-    candidates = [replace(as_learner(model), **each) for each in settings]
+    classes = Census.of(examples).classes
+    candidates = [for_classes(replace(as_learner(model), **each), classes) for each in settings]
     prepared = make_folds(examples, folds, oversampler, seed)
     by_fold = concurrently(examples.sparkSession, lambda fold: _accuracies(candidates, fold), prepared)
     trials, best = _ranked(settings, list(zip(*by_fold)))

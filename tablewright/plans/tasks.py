@@ -160,7 +160,8 @@ def meet(
 
     def grouped(side: DataFrame, slice_number: Column):
         sliced = side.withColumn(_SLICE, slice_number).drop("_slices")
-        return sliced.repartition(tasks, key, _SLICE).groupBy(key, _SLICE)
+        # Naming the columns afresh lets both sides derive from the same table.
+        return sliced.toDF(*sliced.columns).repartition(tasks, key, _SLICE).groupBy(key, _SLICE)
 
     def apply(arrived: pa.Table, present: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_batches(step(arrived, present) if len(arrived) else (), declared), declared)

@@ -94,12 +94,12 @@ def test_rules_are_written_in_reading_order(spark, tmp_path):
     tree = learner_named("DTC").fit(examples_of(spark, [[1], [2], [3], [3]], [0, 1, 0, 0]))
     write_rules(node_table(tree, ["x"]), f"{tmp_path}/rules")
     assert "".join(map(Path.read_text, sorted(tmp_path.glob("rules/part-*")))).splitlines() == [
-        "|--- x <= 2.0",
-        "|   |--- x <= 1.0",
+        "|--- x <= 2.5",
+        "|   |--- x <= 1.5",
         "|   |   |--- class: 0",
-        "|   |--- x >  1.0",
+        "|   |--- x >  1.5",
         "|   |   |--- class: 1",
-        "|--- x >  2.0",
+        "|--- x >  2.5",
         "|   |--- class: 0",
     ]
 
