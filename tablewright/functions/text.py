@@ -9,8 +9,8 @@ WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{20
 
 def collapse_whitespace(text: Column) -> Column:
     """Turn every run of white space into one blank and trim both ends."""
-    run_other_than_one_blank = f"(?! [^{WHITE_SPACE}])[{WHITE_SPACE}]+"
-    return F.trim(F.regexp_replace(text, run_other_than_one_blank, " "))
+    # The look-ahead passes quickly over visible ASCII and over the single blanks before it.
+    return F.trim(F.regexp_replace(text, f"(?![!-~]| [!-~])[{WHITE_SPACE}]++", " "))
 
 
 def contains_pattern(text: Column, pattern: str) -> Column:

@@ -104,6 +104,11 @@ def logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margins, -700, 700)))
 
 
+def class_number(classes: Sequence[int]) -> Column:
+    """The place of an example's label among the ``classes``, from 0."""
+    return F.array_position(F.lit(list(classes)), F.col("label")).cast("int") - 1
+
+
 def best_class(classes: Sequence[int], scores: Column) -> Column:
     """The class with the highest of the ``scores``, the first on a tie."""
     return F.get(F.lit(list(classes)).cast("array<int>"), F.array_position(scores, F.array_max(scores)).cast("int") - 1)

@@ -24,6 +24,11 @@ def polynomial_terms(columns: Sequence[str], degree: int = 2) -> Column:
     return F.when(all_finite(F.array(*values)), F.array(*[reduce(mul, chosen) for chosen in factors]))
 
 
+def _join_key(column: str) -> Column:
+    """The value as text that is never null, so that a null can find its category too."""
+    return F.concat_ws("=", F.lit(""), named(column).cast("string"))
+
+
 @dataclass(eq=False)
 class Categories(Fitted):
     """The ``slot`` of each category, by its ``column_name`` and its ``value`` as text.
@@ -48,11 +53,9 @@ class Categories(Fitted):
     def _transform(self, rows: DataFrame) -> DataFrame:
         encoded, found = rows, [f"_slot_{position}" for position in range(len(self.columns))]
         for name, slot in zip(self.columns, found):
-            # Inside an array a null equals a null, so that it can find its category.
-            lookup = self.slots.where(F.col("column_name") == name).select(F.array("value"), "slot").toDF("_value", slot)
+            lookup = self.slots.where(F.col("column_name") == name).select(_join_key("value"), "slot").toDF("_key", slot)
             size = self._extents[name].bytes if name in self._extents else 0
-            keyed = encoded.withColumn("_value", F.array(named(name).cast("string")))
-            encoded = lookup_join(keyed, lookup, ["_value"], "left", size)
+            encoded = lookup_join(encoded.withColumn("_key", _join_key(name)), lookup, ["_key"], "left", size)
         return encoded.select(*map(named, rows.columns), F.array(*found).alias("hot_slots"))
 
     def with_block(self, rows: DataFrame, name: str) -> DataFrame:
@@ -61,7 +64,8 @@ class Categories(Fitted):
         for position, column in enumerate(self.columns):
             if extent := self._extents.get(column):
                 slot = F.col("hot_slots")[position]
-                hot = F.array_insert(F.array_repeat(zero, extent.last - extent.first), slot - extent.first + 1, 1.0)
+                before, after = F.array_repeat(zero, slot - extent.first), F.array_repeat(zero, extent.last - slot)
+                hot = F.concat(before, F.lit([1.0]), after)
                 runs.append(F.coalesce(hot, F.array_repeat(zero, extent.last - extent.first + 1)))
         return self.transform(rows).withColumn(name, F.concat(F.array_repeat(zero, 0), *runs)).drop("hot_slots")
 

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.ml.base import Census, Fitted, Learner, best_class, weighted_sum
+from tablewright.ml.base import Census, Fitted, Learner, best_class, class_number, weighted_sum
 from tablewright.ml.features.kernels import gaussian_features
 from tablewright.ml.features.scaling import standardised
 from tablewright.plans.workspace import checkpoint, partitions_for
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 def _instances(examples: DataFrame, features: Column, census: Census) -> DataFrame:
     """Vectors and class numbers, laid out by key so that MLlib's sums do not depend on the input's layout."""
     partitions = partitions_for(examples.sparkSession, census.rows, fewest_rows=1000, most_rows=500_000)
-    label = (F.array_position(F.lit(census.classes), F.col("label")) - 1).alias("label")
+    label = class_number(census.classes).alias("label")
     ordered = examples.repartition(partitions, "row_id").sortWithinPartitions("row_id")
     return checkpoint(ordered.select(array_to_vector(features).alias("features"), label))
 

@@ -29,6 +29,16 @@ _QUERIES_AT_ONCE = 4000
 _FINDINGS = "row_id long, squared double, neighbour long, label int, cell int, features array<double>"
 
 
+def _first_copies(candidates: DataFrame, count: int) -> DataFrame:
+    """Of equal candidates, which no cut could part, only the ``count`` smallest ids can be anyone's neighbours.
+
+    Spark applies the limit within each partition first, so a large group of copies is never shuffled.
+    """
+    marked = candidates.withColumns({"_high": F.xxhash64("features"), "_low": F.xxhash64(F.reverse("features"), F.lit(1))})
+    numbered = marked.withColumn("_copy", F.row_number().over(Window.partitionBy("_high", "_low").orderBy("row_id")))
+    return numbered.where(F.col("_copy") <= count).select("row_id", "features", F.col("label").cast("int"))
+
+
 def _with_cell(rows: DataFrame, tree: Nodes) -> DataFrame:
     cell = F.lit(0) if tree.size == 1 else matrix_function(rows.sparkSession, partial(box_of, tree), "int")("features")
     return rows.withColumn("cell", cell)
@@ -94,11 +104,7 @@ def nearest_neighbours(
     if count < 1 or slack < 1:
         raise ValueError(f"count and slack must be at least 1, not {count} and {slack}")
     needed = count + skip_self
-    # Of many equal candidates only the smallest ids can be anyone's neighbours, and no cut could part them.
-    copy_number = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
-    numbered = candidates.select("row_id", "features", F.col("label").cast("int"), copy_number.alias("_copy"))
-    candidates = checkpoint(numbered.where(F.col("_copy") <= needed).drop("_copy"))
-
+    candidates = checkpoint(_first_copies(candidates, needed))
     tree = _cut_into_cells(candidates, needed, metric)
     residents = _with_cell(candidates, tree)
 

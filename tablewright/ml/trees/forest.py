@@ -7,175 +7,44 @@ a table, because unpruned trees grow with the data; only the top, one node per t
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import array_of, array_sum, ratio
-from tablewright.functions.draws import scramble, scrambled_copies
-from tablewright.ml.base import Census, Fitted, Learner, best_class
+from tablewright.functions.draws import scramble
+from tablewright.ml.base import Census, Learner, class_number
 from tablewright.ml.trees.binning import Binning
+from tablewright.ml.trees.bundles import BUNDLE_SCHEMA, Bundle, Top, addressed_pairs, route
+from tablewright.ml.trees.forest_model import ForestModel, Pruning
 from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, Level, Splits, grow_out
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_batches, map_groups, matrix_function, matrix_of, meet, values_of
+from tablewright.plans.tasks import map_batches, map_groups, matrix_of, values_of
 from tablewright.plans.workspace import checkpoint, partitions_for
 
 FEWEST_BUNDLE_ROWS = 20_000
 MOST_BUNDLE_ROWS = 500_000
-BROADCAST_NODES = 750_000
 
-_PAIRS_AT_ONCE = 200_000
-_SUBTREES = (
-    "bundle int, roots array<int>, feature array<int>, cut array<short>, left array<int>, "
-    "counts array<int>, depth array<int>"
-)
-
-
-class Pruning(NamedTuple):
-    """The smaller forest within a grown one: its first ``trees``, as if grown under tighter limits."""
-
-    trees: int
-    max_depth: float = math.inf
-    min_split: int = 2
-
-
-class Top(NamedTuple):
-    """The upper nodes of the trees. ``bundle`` names the bundle that holds each node's subtree, or is -1."""
-
-    trees: int
-    grove: Grove
-    bundle: np.ndarray | None = None
-
-    def route(self, bins: np.ndarray, bootstrap_keys: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and the leaves that they reach, for a few trees at a time."""
-        for trees in np.array_split(np.arange(self.trees), min(self.trees, 1 + self.trees * len(bins) // _PAIRS_AT_ONCE)):
-            rows, roots = np.tile(np.arange(len(bins)), len(trees)), trees.repeat(len(bins))
-            if bootstrap_keys is not None:
-                copies = scrambled_copies(trees[:, None], bootstrap_keys).ravel()
-                rows, roots = rows.repeat(copies), roots.repeat(copies)
-            yield rows, self.grove.nodes.descend(bins, rows, roots)
-
-    def address(self, batch: pa.RecordBatch, rows: np.ndarray, leaves: np.ndarray) -> list:
-        """The batch's columns once per row and bundle, followed by that bundle and the row's leaves in it."""
-        destinations = self.bundle[leaves] * len(batch) + rows
-        order = np.argsort(destinations, kind="stable")
-        starts = np.flatnonzero(np.diff(destinations[order], prepend=-2 * len(batch)))
-        listed = pa.ListArray.from_arrays(np.append(starts, len(order)), leaves[order])
-        return [*batch.take(rows[order[starts]]).columns, self.bundle[leaves[order[starts]]], listed]
-
-
-def _addressed(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and leaves that ``Top.address`` listed."""
-    return np.arange(len(group)).repeat(pc.list_value_length(group["leaves"])), values_of(group["leaves"])
-
-
-def _coded(rows: pa.RecordBatch | pa.Table, classes: int) -> np.ndarray:
-    coded = matrix_of(rows["bins"]) * np.int32(classes) + values_of(rows["class"])[:, None]
-    return coded.astype(np.min_scalar_type(256 * classes))
-
-
-def read_subtrees(bundle: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, Grove]:
-    """From one row of the subtree table: the top's leaves, ascending, and the trees that continue them."""
-    roots, feature, cut, left, counts, depth = (values_of(column).astype(np.intp) for column in bundle.columns[1:7])
-    return roots, Grove(Nodes(feature, cut.astype(np.uint8), left), counts.reshape(len(left), -1), depth)
-
-
-class _Ballot:
-    """Adds up, per row and pruning, the class shares of the leaves that the row reaches in a grove."""
-
-    def __init__(self, grove: Grove, prunings: Sequence[Pruning], above: "_Ballot | None" = None, roots=None):
-        self.prunings = prunings
-        self.tree = grove.roots() if above is None else above.tree[roots][grove.roots()]
-        self.shares = {}
-        own_shares = grove.shares()
-        for limits in {pruning[1:] for pruning in prunings if pruning.trees > self.tree.min()}:
-            if above is not None:
-                own_shares[: len(roots)] = above.shares[limits][roots]
-            self.shares[limits] = own_shares[grove.stops(*limits)]
-        self.classes = own_shares.shape[1]
-
-    def count(self, row_count: int, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        votes, trees = np.zeros((row_count, len(self.prunings), self.classes)), self.tree[leaves]
-        for index, pruning in enumerate(self.prunings):
-            if (voting := trees < pruning.trees).any():
-                for label, shares in enumerate(self.shares[pruning[1:]].take(leaves, axis=0).T):
-                    votes[:, index, label] = np.bincount(rows, shares * voting, row_count)
-        return votes.reshape(row_count, -1)
 
+class BinnedExamples(NamedTuple):
+    """Examples as ``row_id``, ``class`` (the label's place in ``classes``) and ``bins``."""
 
-@dataclass(eq=False)
-class ForestModel(Fitted):
+    rows: DataFrame
+    row_count: int
     classes: list[int]
     binning: Binning
-    top: Top
-    subtrees: DataFrame
-
-    def _transform(self, examples: DataFrame) -> DataFrame:
-        votes = F.col("votes")
-        ones = votes[self.classes.index(1)] if 1 in self.classes else F.lit(0.0)
-        outputs = {"probability": ratio(ones, array_sum(votes)), "prediction": best_class(self.classes, votes)}
-        return self._with_votes(examples, [Pruning(self.top.trees)]).withColumns(outputs).drop("votes")
-
-    def with_predictions(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        """Add ``predictions``, one for each of the ``prunings``."""
-        count = len(self.classes)
-        each = [best_class(self.classes, F.slice("votes", index * count + 1, count)) for index in range(len(prunings))]
-        return self._with_votes(examples, prunings).withColumn("predictions", F.array(*each)).drop("votes")
-
-    def _with_votes(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        """Add ``votes``: for each pruning and then each class, the sum of the trees' shares.
-
-        A forest within ``BROADCAST_NODES`` goes to the rows. Otherwise the rows go to the bundles.
-        """
-        if self._in_one_piece is None:
-            return examples.join(self._votes_of_bundles(examples, prunings), "row_id")
-        whole, binning = self._in_one_piece, self.binning
-
-        def vote(features: np.ndarray) -> np.ndarray:
-            ballot = _Ballot(whole.grove, prunings)
-            return sum(ballot.count(len(features), *reached) for reached in whole.route(binning.apply(features)))
-
-        return examples.withColumn("votes", matrix_function(examples.sparkSession, vote, "array<double>")("features"))
-
-    @cached_property
-    def _in_one_piece(self) -> Top | None:
-        lower_nodes = self.subtrees.select(F.sum(F.array_size("left"))).first()[0] or 0
-        if self.top.grove.nodes.size + lower_nodes > BROADCAST_NODES:
-            return None
-        table = self.subtrees.toArrow()
-        bundles = [read_subtrees(table.slice(index, 1)) for index in range(len(table))]
-        parts, counts, depths = zip(self.top.grove, *[grove for _, grove in bundles])
-        nodes = Nodes.joined(parts)
-        for (leaves, _), start in zip(bundles, np.cumsum([part.size for part in parts])):
-            nodes.move(start + np.arange(len(leaves)), leaves)
-        return Top(self.top.trees, Grove(nodes, np.concatenate(counts), np.concatenate(depths)))
-
-    def _votes_of_bundles(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        top, top_ballot = self.top, _Ballot(self.top.grove, prunings)
-
-        def address(batch: pa.RecordBatch) -> Iterator[list]:
-            return (top.address(batch, *reached) for reached in top.route(matrix_of(batch["bins"])))
 
-        def vote(visitors: pa.Table, bundle: pa.Table) -> Iterator[list]:
-            ballot, (rows, leaves) = top_ballot, _addressed(visitors)
-            if len(bundle):
-                roots, grove = read_subtrees(bundle)
-                ballot = _Ballot(grove, prunings, top_ballot, roots)
-                leaves = grove.nodes.descend(matrix_of(visitors["bins"]), rows, np.searchsorted(roots, leaves))
-            yield [visitors["row_id"], ballot.count(len(visitors), rows, leaves)]
-
-        binned = examples.select("row_id", self.binning.column(examples.sparkSession))
-        visitors = checkpoint(map_batches(binned, address, "row_id long, bins binary, bundle int, leaves array<int>"))
-        partial = meet(visitors, self.subtrees, "bundle", F.col("row_id"), vote, "row_id long, votes array<double>")
-        sums = array_of(f"sum(votes[{index}])" for index in range(len(prunings) * len(self.classes)))
-        return partial.groupBy("row_id").agg(sums.alias("votes"))
+    @classmethod
+    def of(cls, examples: DataFrame, max_bins: int) -> "BinnedExamples":
+        census = Census.of(examples)
+        classes, binning = census.classes or [0], Binning.fit(examples, census.rows, max_bins)
+        label = class_number(classes).alias("class")
+        rows = checkpoint(examples.select("row_id", label, binning.column(examples.sparkSession)))
+        return cls(rows, census.rows, classes, binning)
 
 
 @dataclass(eq=False)
@@ -218,28 +87,16 @@ class RandomForest(Learner):
     def _fit(self, examples: DataFrame) -> ForestModel:
         return self.fit_binned(BinnedExamples.of(examples, self.max_bins))
 
-    def fit_binned(self, examples: "BinnedExamples") -> ForestModel:
+    def fit_binned(self, examples: BinnedExamples) -> ForestModel:
         """Like ``fit``, for examples that several forests share."""
         growth = _Growth(self, examples)
         top, waiting = growth.split_large_nodes()
         return ForestModel(examples.classes, examples.binning, *growth.finish_small_nodes(top, waiting))
 
 
-class BinnedExamples(NamedTuple):
-    """Examples as ``row_id``, ``class`` (the label's place in ``classes``) and ``bins``."""
-
-    rows: DataFrame
-    row_count: int
-    classes: list[int]
-    binning: Binning
-
-    @classmethod
-    def of(cls, examples: DataFrame, max_bins: int) -> "BinnedExamples":
-        census = Census.of(examples)
-        classes, binning = census.classes or [0], Binning.fit(examples, census.rows, max_bins)
-        label = (F.array_position(F.lit(classes), F.col("label")) - 1).cast("int").alias("class")
-        rows = checkpoint(examples.select("row_id", label, binning.column(examples.sparkSession)))
-        return cls(rows, census.rows, classes, binning)
+def _sampled_pairs(forest: RandomForest, nodes: Nodes, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    keys = scramble(forest.seed, values_of(batch["row_id"])) if forest.bootstrap else None
+    return route(nodes, forest.trees, matrix_of(batch["bins"]), keys)
 
 
 class _Growth:
@@ -262,9 +119,9 @@ class _Growth:
 
     def split_large_nodes(self) -> tuple[Grove, Frontier]:
         """Split the roots, and all nodes too large for a bundle. Returns the trees so far and their open leaves."""
-        roots = np.arange(self.forest.trees)
-        grove = Grove(Nodes.leaves(len(roots)), np.zeros((len(roots), self.rule.classes), np.int64), np.zeros_like(roots))
-        frontier, waiting = Frontier(roots, scramble(self.forest.seed, roots), np.zeros_like(roots)), []
+        roots, zeros = np.arange(self.forest.trees), np.zeros(self.forest.trees, np.int64)
+        grove = Grove(Nodes.leaves(len(roots)), np.zeros((len(roots), self.rule.classes), np.int64), depth=zeros)
+        frontier, waiting = Frontier(roots, scramble(self.forest.seed, roots), tries=zeros), []
         while len(frontier.leaf):
             level = Level(self.rule, frontier)
             grove, frontier = level.apply(grove, self._best_splits(grove, level))
@@ -273,25 +130,15 @@ class _Growth:
             frontier = frontier.take(large)
         return grove, Frontier(*map(np.concatenate, zip(*waiting)))
 
-    def _router(self, top: Top):
-        forest = self.forest
-
-        def route(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            keys = scramble(forest.seed, values_of(batch["row_id"])) if forest.bootstrap else None
-            return top.route(matrix_of(batch["bins"]), keys)
-
-        return route
-
     def _best_splits(self, grove: Grove, level: Level) -> Splits:
-        classes, places = self.rule.classes, level.frontier.places(grove)
-        route = self._router(Top(self.forest.trees, grove))
-        node_starts = level.lane_starts[:: self.rule.candidates] * classes
+        forest, rule, places = self.forest, self.rule, level.frontier.places(grove)
+        node_starts = level.lane_starts[:: rule.candidates] * rule.classes
         groups = partitions_for(self.spark, node_starts[-1], 50_000, 1_000_000)
         group_starts = node_starts[:: 1 + len(node_starts) // groups]
 
         def tally(batch: pa.RecordBatch) -> Iterator[list]:
-            coded = _coded(batch, classes)
-            for rows, leaves in route(batch):
+            coded = rule.coded(matrix_of(batch["bins"]), values_of(batch["class"]))
+            for rows, leaves in _sampled_pairs(forest, grove.nodes, batch):
                 if (counted := places[leaves] >= 0).any():
                     cells, counts = level.tally(coded, rows[counted], places[leaves[counted]])
                     yield [np.searchsorted(group_starts, cells, "right") - 1, cells, counts]
@@ -305,27 +152,27 @@ class _Growth:
         schema = "place long, feature long, cut long, left array<long>, right array<long>"
         chosen = map_groups(cells, "group", groups, choose, schema).toArrow().sort_by("place")
         place, feature, cut, left, right = map(values_of, chosen.columns)
-        return Splits(place, feature, cut, left.reshape(-1, classes), right.reshape(-1, classes))
+        return Splits(place, feature, cut, left.reshape(-1, rule.classes), right.reshape(-1, rule.classes))
 
     def finish_small_nodes(self, grove: Grove, waiting: Frontier) -> tuple[Top, DataFrame]:
         """Shuffle the rows of the ``waiting`` leaves into bundles, and grow each bundle's subtrees."""
         sizes, bundle = grove.counts[waiting.leaf].sum(1), np.full(grove.nodes.size, -1)
         bundle[waiting.leaf] = (np.cumsum(sizes) - sizes // 2) // self.bundle_rows
-        rule, top, places = self.rule, Top(self.forest.trees, grove, bundle), waiting.places(grove)
-        route = self._router(top)
+        forest, rule, top, places = self.forest, self.rule, Top(self.forest.trees, grove, bundle), waiting.places(grove)
 
         def address(batch: pa.RecordBatch) -> Iterator[list]:
-            for rows, leaves in route(batch):
+            for rows, leaves in _sampled_pairs(forest, grove.nodes, batch):
                 wanted = bundle[leaves] >= 0
                 yield top.address(batch.select(["class", "bins"]), rows[wanted], leaves[wanted])
 
         def grow(group: pa.Table) -> Iterator[list]:
-            rows, leaves = _addressed(group)
-            roots, at = np.unique(leaves, return_inverse=True)
+            rows, leaves = addressed_pairs(group)
+            roots = np.unique(leaves)
             seedlings = Grove(Nodes.leaves(len(roots)), grove.counts[roots], grove.depth[roots])
             frontier = waiting.take(places[roots])._replace(leaf=np.arange(len(roots)))
-            grown = grow_out(rule, seedlings, frontier, matrix_of(group["bins"]), _coded(group, rule.classes), rows, at)
-            yield [bundle[roots[:1]], *[part.reshape(1, -1) for part in (roots, *grown.nodes, grown.counts, grown.depth)]]
+            bins, labels = matrix_of(group["bins"]), values_of(group["class"])
+            grown = grow_out(rule, seedlings, frontier, bins, labels, rows, np.searchsorted(roots, leaves))
+            yield [bundle[roots[:1]], *[values[None] for values in Bundle(roots, grown).arrays()]]
 
         addressed = map_batches(self.rows, address, "class int, bins binary, bundle int, leaves array<int>")
-        return top, checkpoint(map_groups(addressed, "bundle", bundle.max() + 1, grow, _SUBTREES))
+        return top, checkpoint(map_groups(addressed, "bundle", bundle.max() + 1, grow, BUNDLE_SCHEMA))

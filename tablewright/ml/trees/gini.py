@@ -26,6 +26,10 @@ class GrowthRule(NamedTuple):
     min_leaf: int
     bin_values: np.ndarray | None
 
+    def coded(self, bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """For each row and feature, its cell within the feature's lane."""
+        return (bins * np.int32(self.classes) + labels[:, None]).astype(np.min_scalar_type(256 * self.classes))
+
 
 class Splits(NamedTuple):
     """For some places of a frontier, the class counts on both sides of the best cut. Without one, ``right`` is 0."""
@@ -91,7 +95,7 @@ class Level:
         self.lane_starts = np.concatenate([[0], np.cumsum(rule.bin_counts[self.features])])
 
     def tally(self, coded: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cells that the rows fill, ascending, and their counts. ``coded`` holds ``bin * classes + class``."""
+        """The cells that the rows at these places of the frontier fill, ascending, and their counts."""
         classes, candidates = self.rule.classes, self.rule.candidates
         lanes = slice(places.min() * candidates, (places.max() + 1) * candidates)
         first, end = self.lane_starts[[lanes.start, lanes.stop]] * classes
@@ -181,9 +185,16 @@ class Level:
 
 
 def grow_out(
-    rule: GrowthRule, grove: Grove, frontier: Frontier, bins: np.ndarray, coded: np.ndarray, rows: np.ndarray, at: np.ndarray
+    rule: GrowthRule,
+    grove: Grove,
+    frontier: Frontier,
+    bins: np.ndarray,
+    labels: np.ndarray,
+    rows: np.ndarray,
+    at: np.ndarray,
 ) -> Grove:
     """Grow the subtrees of a frontier to their end, given all of its ``rows`` and the leaves that they are ``at``."""
+    coded = rule.coded(bins, labels)
     while len(frontier.leaf):
         places = frontier.places(grove).take(at)
         kept = np.flatnonzero(places >= 0)

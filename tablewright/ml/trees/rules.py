@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.ml.base import best_class
-from tablewright.ml.trees.forest import ForestModel, read_subtrees
+from tablewright.ml.trees.bundles import Bundle
+from tablewright.ml.trees.forest_model import ForestModel
 from tablewright.ml.trees.gini import Grove
 from tablewright.plans.tasks import map_batches
 from tablewright.sources.tables import literal_table
@@ -43,13 +44,12 @@ def node_table(model: ForestModel, feature_names: Sequence[str]) -> DataFrame:
         return [trees, paths, *splits, grove.counts]
 
     def describe_bundles(batch: pa.RecordBatch) -> Iterator[list]:
-        for index in range(len(batch)):
-            roots, grove = read_subtrees(batch.slice(index, 1))
+        for roots, grove in Bundle.read(batch):
             yield describe(grove, top_trees[roots][grove.roots()], _paths(grove, top_paths[roots]))
 
     upper = zip(*[column[bundle < 0].tolist() for column in describe(top, top_trees, top_paths)])
-    nodes = literal_table(model.subtrees.sparkSession, upper, _NODES)
-    nodes = nodes.unionByName(map_batches(model.subtrees, describe_bundles, _NODES))
+    nodes = literal_table(model.bundles.sparkSession, upper, _NODES)
+    nodes = nodes.unionByName(map_batches(model.bundles, describe_bundles, _NODES))
     return nodes.withColumn("prediction", best_class(model.classes, F.col("class_rows")))
 
 

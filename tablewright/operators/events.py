@@ -4,7 +4,7 @@ All functions work on batches and on streams of deliveries that have a ``payload
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -87,32 +87,50 @@ def flatten_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _satisfies(value: Column, alternative: object) -> Column:
-    match alternative:
+def _alternative(given: object) -> tuple[str, bool]:
+    """The alternative's text, and whether that is only a prefix."""
+    match given:
         case str():
-            return value == alternative
+            return given, False
         case {"prefix": str(prefix), **others} if not others:
-            return value.startswith(prefix)
-    raise ValueError(f"an alternative is a string or a prefix, not {alternative!r}")
+            return prefix, True
+    raise ValueError(f"an alternative is a string or a prefix, not {given!r}")
 
 
-def matches(pattern: str | Mapping, fields: tuple[str, ...] = ()) -> Column:
-    """The condition that ``EVENT`` fits the pattern of a ``Rule``."""
-    conditions = [F.col(EVENT).isNotNull()]
+def _leaves(pattern: str | Mapping, fields: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], list]]:
+    """The nested fields and the alternatives of each leaf of a pattern."""
     for name, expected in (json.loads(pattern) if isinstance(pattern, str) else pattern).items():
         if isinstance(expected, Mapping):
-            conditions.append(matches(expected, (*fields, name)))
+            yield from _leaves(expected, (*fields, name))
         elif isinstance(expected, list) and expected:
-            value = string_at(F.col(EVENT), *fields, name)
-            conditions.append(any_of(_satisfies(value, alternative) for alternative in expected))
+            yield (*fields, name), [_alternative(given) for given in expected]
         else:
             raise ValueError(f"field {name!r} of a pattern needs nested fields or a list of alternatives")
+
+
+def matches(pattern: str | Mapping) -> Column:
+    """The condition that ``EVENT`` fits the pattern of a ``Rule``."""
+    conditions = [F.col(EVENT).isNotNull()]
+    for fields, alternatives in _leaves(pattern):
+        value = string_at(F.col(EVENT), *fields)
+        conditions.append(any_of(value.startswith(text) if prefix else value == text for text, prefix in alternatives))
     return all_of(conditions)
 
 
+def _worth_parsing(deliveries: DataFrame, patterns: Sequence[str | Mapping]) -> DataFrame:
+    """A payload without escapes can fit a pattern only if it holds the pattern's strings as they stand."""
+    payload = F.col("payload")
+    mentions = [
+        all_of(any_of(payload.contains(text) for text, _ in alternatives) for _, alternatives in _leaves(pattern))
+        for pattern in patterns
+    ]
+    return deliveries.where(any_of([*mentions, payload.contains("\\")]))
+
+
 def created_objects(deliveries: DataFrame, bucket: str, prefix: str) -> DataFrame:
     """The deliveries that announce a new object under the prefix, with ``EVENT`` and ``object_key``."""
-    return with_event(deliveries).where(matches(object_created(bucket, prefix))).select("*", object_key())
+    pattern = object_created(bucket, prefix)
+    return with_event(_worth_parsing(deliveries, [pattern])).where(matches(pattern)).select("*", object_key())
 
 
 def route(deliveries: DataFrame, rules: Sequence[Rule], targets: Sequence[Target] = ()) -> DataFrame:
@@ -125,14 +143,14 @@ def route(deliveries: DataFrame, rules: Sequence[Rule], targets: Sequence[Target
         raise ValueError("rule names must differ")
     if unknown := {target.rule for target in targets} - set(names):
         raise ValueError(f"targets name unknown rules: {sorted(unknown)}")
+    enabled = [rule for rule in rules if rule.enabled]
     hits = [
         F.when(matches(rule.pattern), F.struct(F.lit(rule.name), target.input()))
-        for rule in rules
-        if rule.enabled
+        for rule in enabled
         for target in [target for target in targets if target.rule == rule.name] or [Target(rule.name)]
     ]
     typed_hits = F.array(*hits).cast("array<struct<rule_name: string, target_input: string>>")
-    keyed = with_event(deliveries).select("*", object_key())
+    keyed = with_event(_worth_parsing(deliveries, [rule.pattern for rule in enabled])).select("*", object_key())
     return keyed.select(*deliveries.columns, "object_key", F.inline(typed_hits)).where("rule_name IS NOT NULL")
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import finite_or_null, named
+from tablewright.functions.columns import array_of, doubles, finite_or_null, named, quoted
 from tablewright.functions.text import contains_pattern
 from tablewright.operators.selection import numeric_columns
 from tablewright.plans.ordering import with_row_number
@@ -32,34 +32,31 @@ def group_counts(rows: DataFrame, key: str, value: str) -> DataFrame:
     return placed.select(F.col("_key").alias(key), "value_count", F.col("place").cast("int"))
 
 
-def _bin_of(value: Column, low: float, high: float, bins: int) -> Column:
-    position = F.floor(F.try_divide(bins * (value - low), F.lit(high - low)))
-    return F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int"))
-
-
 def histograms(rows: DataFrame, columns: Sequence[str] | None = None, bins: int = 10) -> DataFrame:
     """Equal-width histograms of the finite values of ``columns``, by default all numeric ones, in two passes.
 
     The last bin includes the maximum, empty bins are listed, and a constant is centred in a range of 1.
     """
-    values = {name: finite_or_null(named(name)) for name in columns or numeric_columns(rows)}
-    extremes = rows.select(*[F.array(F.min(value), F.max(value)) for value in values.values()]).first()
-    ranges = [
-        (name, low, high) if low < high else (name, low - 0.5, high + 0.5)
-        for name, (low, high) in zip(values, extremes or ())
-        if low is not None
-    ]
+    names, value = columns or numeric_columns(rows), F.col("value")
+    values = array_of(f"double({quoted(name)})" for name in names).cast("array<double>")
+    cells = rows.select(F.posexplode(values).alias("column", "value")).where(finite_or_null(value).isNotNull())
+    ranges = {
+        column: (low, high) if low < high else (low - 0.5, high + 0.5)
+        for column, low, high in cells.groupBy("column").agg(F.min(value), F.max(value)).collect()
+    }
     edges = literal_table(
         rows.sparkSession,
         [
-            (column, name, index, low + index * (high - low) / bins, low + (index + 1) * (high - low) / bins)
-            for column, (name, low, high) in enumerate(ranges)
+            (column, names[column], index, low + index * (high - low) / bins, low + (index + 1) * (high - low) / bins)
+            for column, (low, high) in ranges.items()
             for index in range(bins)
         ],
         "column int, column_name string, bin int, bin_start double, bin_end double",
     )
-    binned = F.array(*[_bin_of(values[name], low, high, bins) for name, low, high in ranges]).cast("array<int>")
-    counts = rows.select(F.posexplode(binned).alias("column", "bin")).groupBy("column", "bin").count()
+    bounds = [ranges.get(column, (0, 1)) for column in range(len(names))]
+    low, high = (doubles(pair[side] for pair in bounds)[F.col("column")] for side in (0, 1))
+    bin_number = F.least(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(bins - 1))
+    counts = cells.groupBy("column", bin_number.cast("int").alias("bin")).count()
     return edges.join(counts, ["column", "bin"], "left").select(
         "column_name", "bin", "bin_start", "bin_end", F.coalesce("count", F.lit(0)).alias("row_count")
     )

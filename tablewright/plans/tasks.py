@@ -148,11 +148,10 @@ def meet(
     The visitors are read more than once, so they should be checkpointed.
     """
     declared = _declare(visitors, schema)
-    total = visitors.count()
-    slices = F.lit(1)
-    if total > GROUP_ROWS:
-        sizes = visitors.groupBy(key).agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("_slices"))
-        crowded = checkpoint(sizes.where("_slices > 1"))
+    sizes, slices = checkpoint(visitors.groupBy(key).count()), F.lit(1)
+    total, largest = (value or 0 for value in sizes.select(F.sum("count"), F.max("count")).first())
+    if largest > GROUP_ROWS:
+        crowded = sizes.select(key, F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("_slices")).where("_slices > 1")
         size = 16 * total // GROUP_ROWS
         visitors, residents = [lookup_join(side, crowded, [key], "left", size) for side in (visitors, residents)]
         slices = F.coalesce("_slices", slices)

@@ -6,7 +6,7 @@ Spark's own reader for the format counts indexes from 1 and fails the job on the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import all_finite, evaluated_once
+from tablewright.functions.columns import all_finite, doubles, evaluated_once
 from tablewright.sources import files
 from tablewright.sources.objects import without_carriage_return
 
@@ -30,11 +30,9 @@ def parse_sparse_lines(lines: DataFrame, width: int) -> DataFrame:
     indexes, values = F.col("_pairs.indexes"), F.col("_pairs.values")
     ascending = indexes == F.sort_array(F.array_distinct(indexes))
     good = (F.array_size(indexes) == 0) | (ascending & (F.array_max(indexes) < width) & all_finite(values))
-    dense = F.array(
-        *[
-            F.coalesce(F.get(values, F.array_position(indexes, float(index)).cast("int") - 1), F.lit(0.0))
-            for index in range(width)
-        ]
+    dense = F.transform(
+        doubles(range(width)),
+        lambda index: F.coalesce(F.get(values, F.array_position(indexes, index).cast("int") - 1), F.lit(0.0)),
     )
     label = F.ltrim(line).startswith("1").cast("int")
     return split.withColumns({"label": F.when(good, label), "features": F.when(good, dense)}).drop("_pairs")

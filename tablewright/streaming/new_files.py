@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.plans.workspace import checkpoint
+from tablewright.session import temporary_setting
 from tablewright.sources.csv_lines import bad_lines, good_lines, only_csv, parse_csv_objects
 from tablewright.sources.objects import folder_objects
 from tablewright.sources.store import StoredTable
 from tablewright.streaming.runner import ensure_created, finish, start
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def load_new_files(spark: SparkSession, inbox: str, schema: StructType, folder: str) -> tuple[DataFrame, DataFrame]:
     """Append the good lines of new '.csv' files to ``<folder>/table`` and the bad ones to ``<folder>/quarantine``.
@@ -24,5 +27,7 @@ def load_new_files(spark: SparkSession, inbox: str, schema: StructType, folder:
         quarantine.append(bad_lines(parsed), label)
         table.append(good_lines(parsed), label)
 
-    finish(start(lines, f"{folder}/progress", load))
+    # By default Spark looks up each new file in a task of its own.
+    with temporary_setting(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+        finish(start(lines, f"{folder}/progress", load))
     return ensure_created(table, good_lines(lines)).read(), ensure_created(quarantine, bad_lines(lines)).read()

@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from tablewright.ml.catalogue import learner_named
-from tablewright.ml.trees import forest
+from tablewright.ml.trees import forest, forest_model
 from tablewright.ml.trees.forest import RandomForest
 from tablewright.ml.trees.rules import node_table, write_rules
+from tablewright.ml.trees.saving import SavedModel
 from tablewright.plans import tasks
 from tests.cases import examples_of, frame_of
+from tests.helpers import rows_of
 
 NAMES = ["a", "b", "c", "constant"]
 
@@ -66,16 +68,16 @@ def test_forest_is_the_same_however_the_work_is_divided(examples, monkeypatch, s
     learner = RandomForest(trees=6, max_features=0.5, **settings)
     expected = frame_of(learner.fit(examples).transform(examples).drop("features"), "row_id")
     monkeypatch.setattr(forest, "MOST_BUNDLE_ROWS", 140)
-    monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(forest_model, "BROADCAST_FOREST_BYTES", 0)
     monkeypatch.setattr(tasks, "GROUP_ROWS", 60)
     model = learner.fit(examples.repartition(3))
     assert model.top.grove.depth.max() > 3
     assert frame_of(model.transform(examples).drop("features"), "row_id").equals(expected)
 
 
-@pytest.mark.parametrize("broadcast_nodes", [0, math.inf])
-def test_pruned_forest_predicts_like_one_grown_within_those_limits(examples, monkeypatch, broadcast_nodes):
-    monkeypatch.setattr(forest, "BROADCAST_NODES", broadcast_nodes)
+@pytest.mark.parametrize("broadcast_bytes", [0, math.inf])
+def test_pruned_forest_predicts_like_one_grown_within_those_limits(examples, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(forest_model, "BROADCAST_FOREST_BYTES", broadcast_bytes)
     large = RandomForest(trees=9, max_depth=None, min_split=2, bootstrap=True)
     smaller = [replace(large, trees=4, max_depth=1), replace(large, trees=7, max_depth=5, min_split=20)]
     pruned = frame_of(large.fit(examples).with_predictions(examples, [each.pruning for each in smaller]), "row_id")
@@ -83,6 +85,12 @@ def test_pruned_forest_predicts_like_one_grown_within_those_limits(examples, mon
         assert (predictions == frame_of(learner.fit(examples).transform(examples), "row_id").prediction).all()
 
 
+def test_saved_forest_scores_as_before(spark, examples, tmp_path):
+    saved = SavedModel(RandomForest(trees=5).fit(examples))
+    saved.save(spark, str(tmp_path))
+    assert rows_of(SavedModel.load(spark, str(tmp_path)).score(examples)) == rows_of(saved.score(examples))
+
+
 def test_random_cuts_are_even_over_the_range_of_values(spark):
     values = np.linspace(0, 10, 200) ** 2
     stumps = RandomForest(trees=400, max_depth=1, random_cuts=True).fit(examples_of(spark, values[:, None], 1 * (values > 9)))

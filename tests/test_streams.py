@@ -64,7 +64,7 @@ def test_requests_are_neither_lost_nor_repeated(arrive, interrupted, tmp_path):
     near_misses = [None, "", created("train")[:-1], created("Train"), created(7), created("train", bucket="b ")]
     first = arrive(DELIVERIES, (1, day(1), created("train")), *[(0, day(1), payload) for payload in near_misses])
     interrupted(lambda: triggers.request_per_delivery(first, "b", "train", f"{tmp_path}/out"))
-    later = arrive(DELIVERIES, (2, day(2), created("train/é")))
+    later = arrive(DELIVERIES, (2, day(2), created("train/é").replace("train", r"\u0074rain")))
     requests = triggers.request_per_delivery(later, "b", "train", f"{tmp_path}/out")
     assert_rows(requests.select("delivery_id", "object_key"), [(1, "train"), (2, "train/é")])
     for row in requests.collect():
