@@ -14,9 +14,10 @@ from tablewright.jobs.layout import (
     CASE_NUMBERS,
     NUMERIC_FEATURES,
 )
-from tablewright.ml.examples import is_complete, is_labelled, is_non_negative
+from tablewright.ml.base import Learner
+from tablewright.ml.examples import FeatureLayout, is_complete, is_labelled, is_non_negative
 from tablewright.ml.features.encoding import FeatureUnion, OneHotEncoder, polynomial_terms
-from tablewright.ml.features.projection import PrincipalComponents
+from tablewright.ml.features.projection import IndependentComponents, KernelComponents, PrincipalComponents
 from tablewright.ml.features.scaling import RobustScaler, StandardScaler
 from tablewright.ml.features.selection import chi_squared_scores
 from tablewright.operators.selection import float_columns
@@ -184,9 +185,25 @@ LEFT JOIN scores USING (position)
 """
 
 
+def _components(spark: SparkSession, data_dir: str, layout: FeatureLayout, finder: Learner) -> DataFrame:
+    examples = case_examples(spark, data_dir, layout, is_complete())
+    components = finder.fit(examples)
+    store(layout.results(components.transform(examples), "features"), new_folder(spark, "projections"))
+    return components.to_table(spark)
+
+
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest components that explain 98% of the features' variance. Each case's projection is stored."""
+    return _components(spark, data_dir, NUMERIC_FEATURES, PrincipalComponents(0.98))
+
+
+def independent_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The independent sources whose mixture gives the six amounts. Each case's values of them are stored."""
+    return _components(spark, data_dir, FeatureLayout(CASE_KEY, CASE_AMOUNTS), IndependentComponents())
+
+
+def kernel_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete case's projection on the ten leading components under a Gaussian kernel."""
     examples = case_examples(spark, data_dir, NUMERIC_FEATURES, is_complete())
-    components = PrincipalComponents(0.98).fit(examples)
-    store(NUMERIC_FEATURES.results(components.transform(examples), "features"), new_folder(spark, "projections"))
-    return components.to_table(spark)
+    projected = KernelComponents(count=10).fit(examples).transform(examples)
+    return NUMERIC_FEATURES.results(projected, F.col("features").alias("projection"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.cases import CASES, case_examples
 from tablewright.jobs.layout import ALL_FEATURES, CASE_CODES, CASE_KEY, NUMERIC_FEATURES
-from tablewright.ml.neighbours.oversampling import BorderlineSmote, Smote, with_synthetic
+from tablewright.ml.neighbours.oversampling import BorderlineSmote, Smote, SupportVectorSmote, with_synthetic
 from tablewright.ml.neighbours.search import nearest_neighbours
 from tablewright.ml.splits import SEED, with_folds, with_holdout
 from tablewright.ml.training import Sets
@@ -75,6 +75,11 @@ def oversample_borderline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synthetic_cases(spark, data_dir, BorderlineSmote())
 
 
+def oversample_support_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``oversample_minority``, but only from the cases on which a support-vector classifier rests."""
+    return _synthetic_cases(spark, data_dir, SupportVectorSmote())
+
+
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near cases of the same class for each case, from a search that passes over cells it would barely touch."""
     examples = case_examples(spark, data_dir, NUMERIC_FEATURES)

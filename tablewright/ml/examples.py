@@ -102,4 +102,4 @@ def select_usable(examples: DataFrame, condition: Column) -> DataFrame:
     log.info("using %d rows and skipping %d", used, total - used)
     usable = judged.where("_usable").drop("_usable")
     wanted = partitions_for(examples.sparkSession, used, fewest_rows=500, most_rows=2_000_000)
-    return usable if judged.rdd.getNumPartitions() >= wanted else checkpoint(usable.repartition(wanted, "row_id"))
+    return usable if judged.rdd.getNumPartitions() >= wanted else checkpoint(usable.repartition(wanted))

@@ -1,18 +1,28 @@
 """Projecting features onto a few directions."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.base import Fitted, Learner
-from tablewright.plans.tasks import matrix_function
+from tablewright.ml.features.kernels import gaussian_features
+from tablewright.plans.tasks import map_batches, matrix_function, matrix_of
+from tablewright.plans.workspace import checkpoint
 from tablewright.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
+# All of the variance but for rounding, so that directions in which nothing varies are left out.
+_ALL_VARIANCE = 1 - 1e-12
+
 
 @dataclass(eq=False)
 class Components(Fitted):
@@ -44,10 +54,12 @@ class Components(Fitted):
 class PrincipalComponents(Learner):
     """The fewest components that explain more than ``variance_share`` of the variance of complete examples.
 
-    Each is signed so that its largest entry is positive. Examples that do not vary have none.
+    There are no more than ``most``, and none if the examples do not vary. Each is signed so that its
+    largest entry is positive.
     """
 
     variance_share: float = 0.98
+    most: int | None = None
 
     def _fit(self, examples: DataFrame) -> Components:
         none = Components(np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
@@ -58,8 +70,82 @@ class PrincipalComponents(Learner):
         if not (total := float(variances.toArray().sum())):
             return none
         fitted = PCA(k=len(mean), inputCol="vector").fit(vectors)
-        shares = fitted.explainedVariance.toArray()
-        kept = np.searchsorted(np.cumsum(shares), self.variance_share, "right") + 1
-        loadings = fitted.pc.toArray().T[:kept]
-        signs = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(1, keepdims=True), axis=1))
-        return Components(mean.toArray(), loadings * signs, shares[:kept], total)
+        shares = fitted.explainedVariance.toArray()[: self.most]
+        shares = shares[: np.searchsorted(np.cumsum(shares), self.variance_share, "right") + 1]
+        return Components(mean.toArray(), _signed(fitted.pc.toArray().T[: len(shares)]), shares, total)
+
+
+def _signed(loadings: np.ndarray) -> np.ndarray:
+    return loadings * np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(1, keepdims=True), axis=1))
+
+
+@dataclass(eq=False)
+class KernelProjection(Fitted):
+    """Replaces ``features`` by the projection of their ``lifted`` form."""
+
+    lifted: Column
+    components: Components
+
+    def _transform(self, examples: DataFrame) -> DataFrame:
+        return self.components.transform(examples.withColumn("features", self.lifted))
+
+
+@dataclass(eq=False)
+class KernelComponents(Learner):
+    """The leading principal components under a Gaussian kernel, which can follow curved structure."""
+
+    count: int = 10
+    landmarks: int = 200
+    seed: int = 0
+
+    def _fit(self, examples: DataFrame) -> KernelProjection:
+        lifted = F.col("features") if examples.isEmpty() else gaussian_features(examples, self.landmarks, self.seed)
+        finder = PrincipalComponents(_ALL_VARIANCE, most=self.count)
+        return KernelProjection(lifted, finder.fit(checkpoint(examples.select(lifted.alias("features")))))
+
+
+@dataclass(eq=False)
+class IndependentComponents(Learner):
+    """Sources of unit variance that are as far from normal as they can be, by FastICA (Hyvärinen, 1999).
+
+    They are ordered by the variance that they explain. Each iteration is one pass over the examples.
+    """
+
+    tolerance: float = 1e-4
+    max_iterations: int = 200
+    seed: int = 0
+
+    def _fit(self, examples: DataFrame) -> Components:
+        principal = PrincipalComponents(_ALL_VARIANCE).fit(examples)
+        if not (count := len(principal.loadings)):
+            return principal
+        whitening = principal.loadings / np.sqrt(principal.variance_shares * principal.total_variance)[:, None]
+        rotation = _nearest_rotation(np.random.default_rng(self.seed).normal(size=(count, count)))
+        for _ in range(self.max_iterations):
+            turn = _nearest_rotation(_fixed_point_step(examples, replace(principal, loadings=rotation @ whitening)))
+            rotation = turn @ rotation
+            if 1 - np.abs(np.diag(turn)).min() < self.tolerance:
+                break
+        else:
+            log.warning("the independent components had not settled after %d iterations", self.max_iterations)
+        shares = np.square(rotation) @ principal.variance_shares
+        order = np.argsort(-shares)
+        return replace(principal, loadings=_signed(rotation @ whitening)[order], variance_shares=shares[order])
+
+
+def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
+    left, _, right = np.linalg.svd(matrix)
+    return left @ right
+
+
+def _fixed_point_step(examples: DataFrame, current: Components) -> np.ndarray:
+    """The next unmixing matrix in terms of the ``current`` sources, up to a factor."""
+
+    def partial_sums(batch: pa.RecordBatch) -> Iterator[list]:
+        sources = current.project(matrix_of(batch["features"]))
+        squashed = np.tanh(sources)
+        step = squashed.T @ sources - np.diag((1 - np.square(squashed)).sum(0))
+        yield [np.arange(step.size), step.ravel()]
+
+    cells = map_batches(examples.select("features"), partial_sums, "cell int, value double").groupBy("cell").sum("value")
+    return np.reshape([value for _, value in sorted(cells.collect())], (len(current.loadings), -1))

@@ -1,4 +1,8 @@
-"""Balancing classes with synthetic rows: SMOTE and SMOTE-NC (Chawla et al., 2002), borderline SMOTE (Han et al., 2005)."""
+"""Balancing classes with synthetic rows.
+
+The methods are SMOTE and SMOTE-NC (Chawla et al., 2002), borderline SMOTE (Han et al., 2005) and
+SVM-SMOTE (Nguyen et al., 2011).
+"""
 
 import logging
 import statistics
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import array_of, most_frequent, occurrences
 from tablewright.functions.draws import draw_below, draw_long, draw_share
 from tablewright.ml.base import Census
+from tablewright.ml.linear import KernelSvm
 from tablewright.ml.neighbours.search import nearest_neighbours
 from tablewright.ml.neighbours.space import Metric
 from tablewright.ml.splits import SEED
@@ -56,8 +61,8 @@ class Smote:
         return with_synthetic(examples, self.synthesise(examples))
 
     def _bases(self, members: DataFrame, examples: DataFrame, label: int) -> DataFrame:
-        """The members of a class from which synthetic rows may start."""
-        return members
+        """The members of a class from which synthetic rows may start, each with its largest gap as ``stride``."""
+        return members.withColumn("stride", F.lit(1.0))
 
     def _metric(self, members: DataFrame, width: int) -> Metric:
         """A differing code counts as much as the median standard deviation of the other features."""
@@ -80,7 +85,7 @@ class Smote:
         if self.codes:
             each = with_end(near.withColumn("neighbour_id", F.explode("near"))).groupBy("row_id", "near")
             near = each.agg(*[most_frequent(F.collect_list(F.col("end")[at])).alias(f"code_{at}") for at in self.codes])
-        bases = checkpoint(near.join(members.select("row_id", "features"), "row_id"))
+        bases = checkpoint(near.join(starts.select("row_id", "features", "stride"), "row_id"))
         if not (base_count := bases.count()):
             return literal_table(spark, [], _SYNTHETIC)
 
@@ -88,8 +93,9 @@ class Smote:
         draws = draws.select(F.col("id").alias("sample_no"), draw_below(base_count, self.seed, "base", "id").alias("place"))
         placed = with_random_position(bases, "row_id", self.seed, "place")
         chosen = F.col("near")[draw_below(self.neighbours, self.seed, "neighbour", "sample_no")]
+        gap = F.col("stride") * draw_share(self.seed, "gap", "sample_no")
         drawn = lookup_join(draws, placed, ["place"], "inner", row_bytes * base_count).withColumns(
-            {"neighbour_id": chosen, "gap": draw_share(self.seed, "gap", "sample_no"), "label": F.lit(label)}
+            {"neighbour_id": chosen, "gap": gap, "label": F.lit(label)}
         )
         return with_end(drawn).select(
             "sample_no", "label", F.col("row_id").alias("base_id"), "neighbour_id", "gap", self._between(census.width)
@@ -110,9 +116,35 @@ class BorderlineSmote(Smote):
     surrounding: int = 10
 
     def _bases(self, members: DataFrame, examples: DataFrame, label: int) -> DataFrame:
-        around = nearest_neighbours(members, examples, self.surrounding, skip_self=True)
-        foreign = F.array_size("neighbours") - occurrences(F.col("neighbours.label"), F.lit(label))
-        return members.join(around.where(foreign.between(self.surrounding / 2, self.surrounding - 1)), "row_id", "semi")
+        judged = _with_foreign_neighbours(members, examples, self.surrounding)
+        at_border = F.col("foreign").between(self.surrounding / 2, self.surrounding - 1)
+        return checkpoint(judged.where(at_border).withColumn("stride", F.lit(1.0)))
+
+
+@dataclass(frozen=True)
+class SupportVectorSmote(Smote):
+    """Starts only from a class's support vectors, but for those whose ``surrounding`` rows are all of other classes.
+
+    Where the class is in the majority, a row steps away from its neighbour, which widens the class's
+    ground; its gap is then negative, down to ``-outward_step``.
+    """
+
+    surrounding: int = 10
+    outward_step: float = 0.5
+
+    def _bases(self, members: DataFrame, examples: DataFrame, label: int) -> DataFrame:
+        machine = KernelSvm(seed=self.seed).fit(examples.withColumn("label", (F.col("label") == label).cast("int")))
+        support = checkpoint(machine.transform(members).where("margin <= 1").select(*members.columns))
+        judged = _with_foreign_neighbours(support, examples, self.surrounding)
+        stride = F.when(F.col("foreign") >= self.surrounding / 2, 1.0).otherwise(-self.outward_step)
+        return checkpoint(judged.where(F.col("foreign") < self.surrounding).withColumn("stride", stride))
+
+
+def _with_foreign_neighbours(members: DataFrame, examples: DataFrame, count: int) -> DataFrame:
+    """Add ``foreign``: how many of a member's ``count`` nearest other examples have another label."""
+    around = members.join(nearest_neighbours(members, examples, count, skip_self=True), "row_id")
+    foreign = F.array_size("neighbours") - occurrences(F.col("neighbours.label"), F.col("label"))
+    return around.withColumn("foreign", foreign).drop("neighbours")
 
 
 def with_synthetic(examples: DataFrame, synthetic: DataFrame) -> DataFrame:

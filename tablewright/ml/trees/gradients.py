@@ -18,7 +18,7 @@ from tablewright.functions.draws import scrambled_share
 from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.nodes import Nodes
 from tablewright.plans.tasks import map_batches, matrix_of, settle_worker, values_of
-from tablewright.plans.workspace import partitions_for
+from tablewright.plans.workspace import partitions_for, shared_folder
 
 CHECKPOINT_EVERY = 10
 # The histograms of more partitions than this are added up on the executors.
@@ -133,8 +133,9 @@ class ClusterRows:
         def pack(batch: pa.RecordBatch) -> Iterator[list]:
             yield [[pickle.dumps(Block.of(batch, binning, start))]]
 
+        shared_folder(examples.sparkSession)
         partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=4000, most_rows=1_000_000)
-        spread = examples.select("row_id", "features", "label", "weight").repartition(partitions, "row_id")
+        spread = examples.select("row_id", "features", "label", "weight").repartition(partitions)
         self._blocks = map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._superseded = []
         self._rounds = 0

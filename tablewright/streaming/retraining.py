@@ -56,7 +56,7 @@ class Retrainer:
     def _handle(self, keys: DataFrame, label: str) -> None:
         stored = under_prefix(self.source.objects(), self.source.bucket, self.source.prefix)
         announced = self.announced.append(keys.distinct(), label).read().distinct()
-        self.missing.replace(announced.join(stored.select("object_key"), "object_key", "left_anti"), label)
+        self.missing.replace(announced.join(stored.select("object_key").distinct(), "object_key", "left_anti"), label)
 
         wanted = newest_versions(only_csv(stored).drop("content")).join(announced, "object_key", "left_semi")
         loaded = ensure_created(self.files, wanted).read()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.ml.features.encoding import FeatureBlocks, FeatureUnion, OneHotEncoder, polynomial_terms
-from tablewright.ml.features.projection import PrincipalComponents
+from tablewright.ml.features.projection import IndependentComponents, KernelComponents, PrincipalComponents
 from tablewright.ml.features.scaling import RobustScaler, StandardScaler
 from tablewright.ml.features.selection import chi_squared_scores
 from tablewright.ml.splits import with_folds, with_holdout
@@ -83,3 +83,19 @@ def test_points_on_a_line_project_onto_one_component(spark):
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_rows_that_do_not_vary_have_no_components(spark, count):
     assert PrincipalComponents().fit(examples_of(spark, [[0.1, 2]] * count, [0] * count)).to_table(spark).isEmpty()
+
+
+def test_mixed_sources_are_recovered(spark):
+    random = np.random.default_rng(8)
+    sources = np.column_stack([random.laplace(size=3000), random.random(3000), random.exponential(size=3000)])
+    mixed = examples_of(spark, sources @ random.normal(size=(3, 4)), [0] * 3000)
+    found = np.stack(frame_of(IndependentComponents().fit(mixed).transform(mixed), "row_id").features)
+    np.testing.assert_allclose(np.cov(found.T), np.eye(3), atol=1e-9)
+    assert np.abs(np.corrcoef(sources.T, found.T)[:3, 3:]).max(1).min() > 0.99
+
+
+def test_a_kernel_component_tells_a_ring_from_its_centre(spark):
+    angles, outer = np.linspace(0, 2 * np.pi, 400), np.arange(400) % 2
+    rings = examples_of(spark, np.column_stack([np.cos(angles), np.sin(angles)]) * (0.1 + outer[:, None]), outer)
+    found = np.stack(frame_of(KernelComponents(3, landmarks=40).fit(rings).transform(rings), "row_id").features)
+    assert found.shape == (400, 3) and np.abs(np.corrcoef(outer, found.T)[0, 1:]).max() > 0.99

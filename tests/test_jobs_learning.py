@@ -38,6 +38,7 @@ def _checked_scores(rows, cases: pd.DataFrame, lowest_auc: float) -> pd.DataFram
         (classifiers.gradient_boosting, WITH_DATE, 0.85),
         (classifiers.neural_network, NUMBERS, 0.75),
         (classifiers.kernel_svm, NUMBERS, 0.75),
+        (training.train_with_feature_pipeline, NUMBERS[:29], 0.85),
     ],
 )
 def test_classifier_separates_held_out_cases(spark, rough_dir, job, required, lowest_auc):

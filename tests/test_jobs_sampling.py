@@ -95,6 +95,18 @@ def test_borderline_rows_start_only_at_the_border(spark, rough_dir):
     assert set(bases) <= border and len(set(bases)) > 0.9 * len(border)
 
 
+def test_support_vector_rows_step_outwards_only_on_safe_ground(spark, rough_dir):
+    cases = used_cases(rough_dir, NUMBERS)
+    rows = frame_of(sampling.oversample_support_vectors(spark, rough_dir), "sample_no")
+    base, neighbour = (cases.loc[rows[name], NUMBERS].to_numpy() for name in ("base_case", "neighbour_case"))
+    np.testing.assert_allclose(np.stack(rows.features), base + rows.gap.to_numpy()[:, None] * (neighbour - base))
+    squared = squared_distances(base, cases[NUMBERS].to_numpy())
+    squared[np.arange(len(rows)), cases.index.get_indexer(rows.base_case)] = np.inf
+    foreign = (cases.target == 0).to_numpy()[np.argsort(squared, axis=1, kind="stable")[:, :10]].sum(1)
+    assert len(rows) == len(cases) - 2 * cases.target.sum() and rows.base_case.nunique() < 0.9 * cases.target.sum()
+    assert foreign.max() < 10 and ((rows.gap < 0) == (foreign < 5)).all() and rows.gap.between(-0.5, 1).all()
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, rough_dir):
     found = frame_of(sampling.approximate_neighbours(spark, rough_dir), [CASE_KEY, "neighbour_rank"])
     cases = used_cases(rough_dir, NUMBERS)
