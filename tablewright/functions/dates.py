@@ -37,5 +37,8 @@ def epoch_nanos_status(text: Column) -> Column:
     """'ok', or why ``epoch_nanos`` is null: 'missing', 'invalid' or 'out_of_range'."""
     fits = F.abs(epoch_seconds(text)) <= _MAX_SECONDS
     return (
-        F.when(text.isNull() | (text == ""), "missing").when(fits, "ok").when(~fits, "out_of_range").otherwise("invalid")
+        F.when(text.isNull() | (text == ""), "missing")
+        .when(fits, "ok")
+        .when(~fits, "out_of_range")
+        .otherwise("invalid")
     )

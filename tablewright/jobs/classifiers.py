@@ -61,7 +61,8 @@ def kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _boost_and_forest(spark: SparkSession, data_dir: str, ensemble: type[SoftVoting | Stacking]) -> DataFrame:
-    outputs = [F.col(MEMBERS)[0].alias("boost_probability"), F.col(MEMBERS)[1].alias("forest_probability"), "probability"]
+    each = F.col(MEMBERS)
+    outputs = [each[0].alias("boost_probability"), each[1].alias("forest_probability"), "probability"]
     return _scored_cases(spark, data_dir, ensemble([learner_named("XGB"), learner_named("RFC")]), outputs)
 
 
@@ -117,7 +118,7 @@ def nearest_neighbour_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAREST_NEIGHBOUR_VOTE_SQL = f"""
 WITH cases AS ({_COMPLETE_CASES_SQL}), voted AS (
     SELECT master_case_number, (
-        SELECT min({{'distance': list_distance(known.x, open.x), 'id': known.master_case_number, 'vote': known.target}}, 5)
+        SELECT min({{'distance': list_distance(x, open.x), 'id': known.master_case_number, 'vote': known.target}}, 5)
         FROM cases known WHERE known.target IN (0, 1)
     ) AS nearest
     FROM cases open WHERE target IS NULL

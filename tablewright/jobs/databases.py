@@ -22,7 +22,9 @@ EXPORTED_TABLES = ("facts", *COMPANY_TABLES)
 def _register(spark: SparkSession, data_dir: str, database: str, tables: Iterable[str]) -> None:
     catalog.create_database(spark, database, new_folder(spark, database))
     concurrently(
-        spark, lambda table: catalog.register_table(spark, database, table, table_path(data_dir, table), COMPANY), tables
+        spark,
+        lambda table: catalog.register_table(spark, database, table, table_path(data_dir, table), COMPANY),
+        tables,
     )
 
 
@@ -76,7 +78,8 @@ DUMP_ALL_TABLES_SQL = " UNION ALL ".join(
 def student_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the student table, run its inserts, shorten a major, and add and drop a column."""
     folder = new_folder(spark, "students")
-    students = StoredTable(spark, f"{folder}/student").create("student_id long, name string, major string, insert_seq long")
+    students = StoredTable(spark, f"{folder}/student")
+    students.create("student_id long, name string, major string, insert_seq long")
     inserts = read_table(spark, data_dir, "student_inserts").drop("gpa")
     rejected = StoredTable(spark, f"{folder}/rejected")
     insert_rows(students, inserts, "student_id", ["insert_seq"], rejected, batch="enrolment", auto_key=True)

@@ -194,7 +194,8 @@ GROUP BY ALL
 def load_sparse_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the train and validation channels into a table each, and list every line with its outcome."""
     key = F.col("object_key")
-    shards = objects.newest_versions(objects.under_prefix(_versions(spark, data_dir), BUCKET, *CHANNEL_PREFIXES.values()))
+    listed = objects.under_prefix(_versions(spark, data_dir), BUCKET, *CHANNEL_PREFIXES.values())
+    shards = objects.newest_versions(listed)
     channel = F.coalesce(*[F.when(key.startswith(prefix), name) for name, prefix in CHANNEL_PREFIXES.items()])
     good = F.col("label").isNotNull()
     lines = checkpoint(

@@ -84,7 +84,15 @@ CASE_COUNTS = (
     "n_site_visit",
     "n_legacy_transfer",
 )
-CASE_CODES = ("cat_channel", "cat_region", "cat_case_type", "cat_pay_method", "cat_priority", "cat_team", "cat_language")
+CASE_CODES = (
+    "cat_channel",
+    "cat_region",
+    "cat_case_type",
+    "cat_pay_method",
+    "cat_priority",
+    "cat_team",
+    "cat_language",
+)
 CASE_NUMBERS = CASE_AMOUNTS + CASE_COUNTS + CASE_CODES
 ALL_FEATURES = FeatureLayout(CASE_KEY, (CASE_DATE, *CASE_NUMBERS), dates=(CASE_DATE,))
 NUMERIC_FEATURES = FeatureLayout(CASE_KEY, CASE_NUMBERS)

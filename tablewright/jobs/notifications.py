@@ -122,7 +122,8 @@ def reconcile_events_with_objects(spark: SparkSession, data_dir: str) -> DataFra
 
 RECONCILE_EVENTS_WITH_OBJECTS_SQL = f"""{_EVENTS_SQL}
 SELECT object_key, coalesce(announced, 0) AS deliveries, coalesce(stored, 0) AS versions,
-       CASE WHEN announced IS NULL THEN 'never_announced' WHEN stored IS NULL THEN 'not_stored' ELSE 'both' END AS status
+       CASE WHEN announced IS NULL THEN 'never_announced'
+            WHEN stored IS NULL THEN 'not_stored' ELSE 'both' END AS status
 FROM (SELECT object_key, count(*) AS announced FROM parsed WHERE {_ANNOUNCES_SQL} GROUP BY object_key)
 FULL JOIN (SELECT object_key, count(*) AS stored FROM bucket_objects
            WHERE bucket_name = '{BUCKET}' AND starts_with(object_key, '{TRAINING_PREFIX}') GROUP BY object_key)

@@ -17,7 +17,8 @@ WITH used AS (
 """
 _CLASSES_SQL = f"""{_USED_SQL}, classes AS (
     SELECT run_id, split_name, class, count(*) FILTER (label = class) AS support,
-           count(*) FILTER (prediction = class) AS called, count(*) FILTER (label = class AND prediction = class) AS hits,
+           count(*) FILTER (prediction = class) AS called,
+           count(*) FILTER (label = class AND prediction = class) AS hits,
            hits / greatest(called, 1) AS p, hits / greatest(support, 1) AS r,
            2 * hits / greatest(called + support, 1) AS f
     FROM (SELECT *, unnest([0, 1]) AS class FROM used) GROUP BY run_id, split_name, class

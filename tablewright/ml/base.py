@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import double_text
 from tablewright.ml.examples import is_complete
 from tablewright.ml.metrics import THRESHOLD
-from tablewright.plans.tasks import matrix_function
+from tablewright.plans.tasks import map_arrays
 from tablewright.plans.workspace import concurrently
 
 MAX_CLASSES = 1000
@@ -74,7 +74,8 @@ class Learner(Estimator):
         """One model per entry of ``copies``, which says how many times that model sees each example."""
 
         def fit(times: Column) -> Fitted:
-            repeated = examples.select("*", F.posexplode(F.array_repeat(F.lit(0), times.cast("int"))).alias("_copy", "_"))
+            each_copy = F.posexplode(F.array_repeat("row_id", times.cast("int"))).alias("_copy", "row_id")
+            repeated = examples.select("features", "label", each_copy)
             own_id = F.when(F.col("_copy") == 0, F.col("row_id")).otherwise(F.xxhash64("row_id", "_copy"))
             return self.fit(repeated.select(own_id.alias("row_id"), "features", "label"))
 
@@ -90,7 +91,7 @@ class CompactClassifier(Fitted):
         """The probability of label 1 for each row of the matrix."""
 
     def _transform(self, examples: DataFrame) -> DataFrame:
-        probability = matrix_function(examples.sparkSession, self.predict, "double")("features")
+        probability = map_arrays(examples, self.predict, "double")
         return with_prediction(examples, probability)
 
 

@@ -14,7 +14,15 @@ DEFAULT_MODEL = "RFC"
 
 MODELS = {
     "XGB": partial(
-        Booster, rounds=100, max_depth=6, learning_rate=0.4, row_share=0.8, trees_per_round=4, min_gain=0.5, base_score=0.5
+        Booster,
+        rounds=100,
+        max_depth=6,
+        learning_rate=0.4,
+        row_share=0.8,
+        trees_per_round=4,
+        min_gain=0.5,
+        l2_penalty=1.0,
+        base_score=0.5,
     ),
     "GBC": partial(
         Booster,
@@ -30,7 +38,14 @@ MODELS = {
     ),
     "RFC": partial(RandomForest, trees=50, max_depth=24, max_features=0.25, min_split=4),
     "ETC": partial(
-        RandomForest, trees=100, max_depth=None, max_features=0.4, min_split=16, min_leaf=5, bootstrap=True, random_cuts=True
+        RandomForest,
+        trees=100,
+        max_depth=None,
+        max_features=0.4,
+        min_split=16,
+        min_leaf=5,
+        bootstrap=True,
+        random_cuts=True,
     ),
     "ABC": AdaBoost,
     "DTC": partial(RandomForest, trees=1, max_depth=None, max_features=1.0, min_split=2),

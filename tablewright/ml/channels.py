@@ -55,4 +55,5 @@ def boost_channels(
     model = booster.fit(usable.where("channel = 'train'"))
     SavedModel(model).save(spark, model_folder)
     scores = model.scores_by_round(usable)
-    return BoosterRun(model, scores.groupBy("boost_round", "channel").agg(*[value.alias(name) for name, value in pairs]))
+    aggregates = [value.alias(name) for name, value in pairs]
+    return BoosterRun(model, scores.groupBy("boost_round", "channel").agg(*aggregates))

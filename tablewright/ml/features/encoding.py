@@ -53,7 +53,8 @@ class Categories(Fitted):
     def _transform(self, rows: DataFrame) -> DataFrame:
         encoded, found = rows, [f"_slot_{position}" for position in range(len(self.columns))]
         for name, slot in zip(self.columns, found):
-            lookup = self.slots.where(F.col("column_name") == name).select(_join_key("value"), "slot").toDF("_key", slot)
+            own_slots = self.slots.where(F.col("column_name") == name)
+            lookup = own_slots.select(_join_key("value"), "slot").toDF("_key", slot)
             size = self._extents[name].bytes if name in self._extents else 0
             encoded = lookup_join(encoded.withColumn("_key", _join_key(name)), lookup, ["_key"], "left", size)
         return encoded.select(*map(named, rows.columns), F.array(*found).alias("hot_slots"))
@@ -81,7 +82,7 @@ class Categories(Fitted):
 
 @dataclass(eq=False)
 class OneHotEncoder(Learner):
-    """Numbers the categories from 0, column by column and ascending. With ``encode_null``, null is one too, the last."""
+    """Numbers the categories from 0, column by column and ascending. With ``encode_null``, null is the last."""
 
     columns: Sequence[str]
     encode_null: bool = True
@@ -114,7 +115,7 @@ class FeatureBlocks(Fitted):
         return rows.withColumn("features", F.concat(*blocks)).drop(*blocks)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per output feature, in the order of ``part`` and ``slot``, with its name and what was fitted for it."""
+        """One row per output feature, by ``part`` and ``slot``, with its name and what was fitted for it."""
         return union_all(
             part.to_table(spark).select(F.lit(number).alias("part"), F.lit(type(part).__name__).alias("kind"), "*")
             for number, part in enumerate(self.parts)

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 
 from tablewright.functions.draws import draw_long
 from tablewright.ml.features.scaling import standardised
-from tablewright.plans.tasks import matrix_function, matrix_of
+from tablewright.plans.tasks import map_arrays, matrix_of
 
 
 def _kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,4 +28,4 @@ def gaussian_features(examples: DataFrame, landmarks: int, seed: int) -> Column:
     def lift(features: np.ndarray) -> np.ndarray:
         return _kernel(features, anchors) @ whitening
 
-    return matrix_function(examples.sparkSession, lift, "array<double>")(scaled)
+    return map_arrays(examples, lift, "array<double>", scaled)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.base import Fitted, Learner
 from tablewright.ml.features.kernels import gaussian_features
-from tablewright.plans.tasks import map_batches, matrix_function, matrix_of
+from tablewright.plans.tasks import map_arrays, map_batches, matrix_of
 from tablewright.plans.workspace import checkpoint
 from tablewright.sources.tables import literal_table
 
@@ -37,8 +37,7 @@ class Components(Fitted):
         return (features - self.mean) @ self.loadings.T if len(self.loadings) else features[:, :0]
 
     def _transform(self, examples: DataFrame) -> DataFrame:
-        project = matrix_function(examples.sparkSession, self.project, "array<double>")
-        return examples.withColumn("features", project("features"))
+        return examples.withColumn("features", map_arrays(examples, self.project, "array<double>"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         shares = self.variance_shares
@@ -147,5 +146,6 @@ def _fixed_point_step(examples: DataFrame, current: Components) -> np.ndarray:
         step = squashed.T @ sources - np.diag((1 - np.square(squashed)).sum(0))
         yield [np.arange(step.size), step.ravel()]
 
-    cells = map_batches(examples.select("features"), partial_sums, "cell int, value double").groupBy("cell").sum("value")
+    parts = map_batches(examples.select("features"), partial_sums, "cell int, value double")
+    cells = parts.groupBy("cell").sum("value")
     return np.reshape([value for _, value in sorted(cells.collect())], (len(current.loadings), -1))

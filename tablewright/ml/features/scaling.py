@@ -25,7 +25,9 @@ class ColumnScales(Fitted):
     scales: dict[str, tuple[float | None, float | None]]
 
     def _scaled(self) -> dict[str, Column]:
-        return {name: (finite_or_null(named(name)) - centre) / divisor for name, (centre, divisor) in self.scales.items()}
+        return {
+            name: (finite_or_null(named(name)) - centre) / divisor for name, (centre, divisor) in self.scales.items()
+        }
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(self._scaled())
@@ -81,7 +83,7 @@ class StandardScaler(Learner):
 
     def _fit(self, rows: DataFrame) -> ColumnScales:
         names = self.columns or float_columns(rows)
-        moments = rows.select(F.array(*[_moments(finite_or_null(named(name))) for name in names]), F.count("*")).first()[0]
+        moments = rows.agg(F.array(*[_moments(finite_or_null(named(name))) for name in names])).first()[0]
         return ColumnScales(dict(zip(names, map(tuple, moments))))
 
 

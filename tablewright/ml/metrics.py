@@ -142,7 +142,8 @@ def sketched_auc(scores: DataFrame, by: Sequence[str], max_error: float = 0.002)
     """
     steps, accuracy = int(2 / max_error), int(10 / max_error)
     shares = doubles((step + 0.5) / steps for step in range(steps))
-    sketches = [F.percentile_approx(F.when(F.col("label") == each, F.col("score")), shares, accuracy) for each in CLASSES]
+    of_class = [F.when(F.col("label") == each, F.col("score")) for each in CLASSES]
+    sketches = [F.percentile_approx(score, shares, accuracy) for score in of_class]
     groups = usable(scores).groupBy(*by).agg(*_class_counts(), F.array(*sketches).alias("sketches"))
     keys = [*by, "positives", "negatives"]
     stand_ins = (

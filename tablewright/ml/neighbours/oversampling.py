@@ -90,7 +90,7 @@ class Smote:
             return literal_table(spark, [], _SYNTHETIC)
 
         draws = spark.range(numbers.start, numbers.stop, 1, partitions_for(spark, len(numbers), 5000, 1_000_000))
-        draws = draws.select(F.col("id").alias("sample_no"), draw_below(base_count, self.seed, "base", "id").alias("place"))
+        draws = draws.toDF("sample_no").withColumn("place", draw_below(base_count, self.seed, "base", "sample_no"))
         placed = with_random_position(bases, "row_id", self.seed, "place")
         chosen = F.col("near")[draw_below(self.neighbours, self.seed, "neighbour", "sample_no")]
         gap = F.col("stride") * draw_share(self.seed, "gap", "sample_no")

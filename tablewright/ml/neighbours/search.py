@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.draws import draw_share
 from tablewright.ml.neighbours.space import Boxes, Cell, Metric, box_of, cut_space
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_groups, matrix_function, matrix_of, meet, values_of
+from tablewright.plans.tasks import map_arrays, map_groups, matrix_of, meet, values_of
 from tablewright.plans.workspace import checkpoint
 
 FEWEST_CELL_ROWS = 250
@@ -34,13 +34,14 @@ def _first_copies(candidates: DataFrame, count: int) -> DataFrame:
 
     Spark applies the limit within each partition first, so a large group of copies is never shuffled.
     """
-    marked = candidates.withColumns({"_high": F.xxhash64("features"), "_low": F.xxhash64(F.reverse("features"), F.lit(1))})
+    fingerprint = {"_high": F.xxhash64("features"), "_low": F.xxhash64(F.lit(1), "features")}
+    marked = candidates.withColumns(fingerprint)
     numbered = marked.withColumn("_copy", F.row_number().over(Window.partitionBy("_high", "_low").orderBy("row_id")))
     return numbered.where(F.col("_copy") <= count).select("row_id", "features", F.col("label").cast("int"))
 
 
 def _with_cell(rows: DataFrame, tree: Nodes) -> DataFrame:
-    cell = F.lit(0) if tree.size == 1 else matrix_function(rows.sparkSession, partial(box_of, tree), "int")("features")
+    cell = F.lit(0) if tree.size == 1 else map_arrays(rows, partial(box_of, tree), "int")
     return rows.withColumn("cell", cell)
 
 
@@ -119,4 +120,5 @@ def nearest_neighbours(
     if skip_self:
         findings = findings.where("neighbour != row_id")
     neighbour = F.struct(F.sqrt("squared").alias("distance"), F.col("neighbour").alias("row_id"), "label")
-    return findings.groupBy("row_id").agg(F.slice(F.sort_array(F.collect_list(neighbour)), 1, count).alias("neighbours"))
+    nearest = F.slice(F.sort_array(F.collect_list(neighbour)), 1, count)
+    return findings.groupBy("row_id").agg(nearest.alias("neighbours"))

@@ -38,13 +38,13 @@ def _even_cut(points: np.ndarray, fewest: int, metric: Metric) -> tuple[int, flo
 def cut_space(points: np.ndarray, box_points: int, fewest: int, metric: Metric) -> Nodes:
     """A k-d tree whose boxes hold at least ``fewest`` points and, where they can be cut, at most ``box_points``."""
     tree, boxes = Nodes.leaves(1, float), [(0, points)]
-    while cuts := [
-        (box, inside, *cut) for box, inside in boxes if len(inside) > box_points and (cut := _even_cut(inside, fewest, metric))
-    ]:
-        parents, _, axes, values = zip(*cuts)
-        halves = [inside[(inside[:, axis] > value) == right] for _, inside, axis, value in cuts for right in (False, True)]
-        boxes = list(enumerate(halves, tree.size))
-        tree = tree.split(np.array(parents), axes, values)
+    while boxes:
+        box, inside = boxes.pop()
+        if len(inside) > box_points and (cut := _even_cut(inside, fewest, metric)):
+            axis, value = cut
+            right = inside[:, axis] > value
+            boxes += [(tree.size, inside[~right]), (tree.size + 1, inside[right])]
+            tree = tree.split(np.array([box]), axis, value)
     return tree
 
 
@@ -124,7 +124,8 @@ class Cell:
     def _compare(self, queries: np.ndarray, reach: np.ndarray, box: int, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """A matrix product brackets the distances, and only those that may be in reach are computed exactly."""
         members = self.members[box]
-        near, here = (side[:, self.numeric] - self.points[members[0], self.numeric] for side in (queries[rows], self.points[members]))
+        centre = self.points[members[0], self.numeric]
+        near, here = queries[rows][:, self.numeric] - centre, self.points[members][:, self.numeric] - centre
         norms = np.square(near).sum(1)[:, None] + np.square(here).sum(1)
         estimate, error = norms - 2 * near @ here.T, ROUNDING * norms
         if len(members) >= self.count:

@@ -55,4 +55,5 @@ def with_folds(rows: DataFrame, key: str = "row_id", by: str = "label", folds: i
         raise ValueError(f"there must be at least two folds, not {folds}")
     drawn = rows.withColumn("_draw", draw_long(seed, "folds", named(key)))
     dealt = with_row_number(drawn, [by, "_draw", key], "_turn")
-    return dealt.select(*map(named, rows.drop("fold").columns), ((F.col("_turn") - 1) % folds).cast("int").alias("fold"))
+    fold = ((F.col("_turn") - 1) % folds).cast("int")
+    return dealt.select(*map(named, rows.drop("fold").columns), fold.alias("fold"))

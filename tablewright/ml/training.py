@@ -53,7 +53,8 @@ class Sets:
         """The class counts and the shape of both sets, which are also logged."""
         counts = {"train": Census.of(self.train), "test": Census.of(self.test)}
         for name, census in counts.items():
-            log.info("the %s set has the shape %d x %d and the classes %s", name, census.rows, census.width, census.sizes)
+            shape = f"{census.rows} x {census.width}"
+            log.info("the %s set has the shape %s and the classes %s", name, shape, census.sizes)
         return counts
 
 

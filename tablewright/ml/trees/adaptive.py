@@ -50,7 +50,7 @@ def _class_weights(log_total: float, labels: np.ndarray, margins: np.ndarray) ->
 
 @dataclass(eq=False)
 class AdaBoost(Learner):
-    """Each round fits a stump by weighted Gini impurity in one pass, then shifts weight to the rows that it got wrong."""
+    """Each round fits a stump by weighted Gini impurity in one pass, and shifts weight to the rows it gets wrong."""
 
     rounds: int = 50
     max_bins: int = 256

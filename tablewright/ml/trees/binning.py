@@ -5,12 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import draw_share
 from tablewright.ml.trees.nodes import halfway
-from tablewright.plans.tasks import map_groups, matrix_function, matrix_of
+from tablewright.plans.tasks import map_arrays, map_groups, matrix_of
 
 EDGE_SAMPLE_ROWS = 100_000
 
@@ -73,9 +73,9 @@ class Binning(NamedTuple):
         """For each column, the upper end of each of 256 bins. Bins past the last edge repeat it."""
         return np.array([np.take(edges or [0.0], np.arange(256), mode="clip") for edges in self.edges])
 
-    def column(self, spark: SparkSession) -> Column:
-        """The ``bins`` of an example, one byte per column."""
-        return matrix_function(spark, self.apply, "binary")("features").alias("bins")
+    def column(self, examples: DataFrame) -> Column:
+        """The ``bins`` of each example, one byte per column."""
+        return map_arrays(examples, self.apply, "binary").alias("bins")
 
     def apply(self, features: np.ndarray) -> np.ndarray:
         bins = np.empty((len(features), len(self.sources)), np.uint8, order="F")

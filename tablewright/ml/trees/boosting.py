@@ -15,11 +15,15 @@ from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.gradients import Block, ClusterRows, Cuts, Request, Round, Stage, TaskRows
 from tablewright.ml.trees.losses import LogLoss, Loss
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_groups, matrix_function
+from tablewright.plans.tasks import map_arrays, map_groups
 from tablewright.plans.workspace import concurrently
 
+# The largest sample, in rows times features, that one task fits as a member of an ensemble.
 MEMBER_TASK_VALUES = 20_000_000
 
+# Takes the place of a tree's number in the draws that decide which rounds are dropped.
+_DROPOUT_DRAW = -1
+
 # What a round adds to the weights of the stages, as (stage number, change).
 type Reweighting = list[tuple[int, float]]
 
@@ -48,7 +52,7 @@ class BoostedModel(CompactClassifier):
     def _transform(self, examples: DataFrame) -> DataFrame:
         if isinstance(self.loss, LogLoss):
             return super()._transform(examples)
-        return examples.withColumn("prediction", matrix_function(examples.sparkSession, self.predict, "double")("features"))
+        return examples.withColumn("prediction", map_arrays(examples, self.predict, "double"))
 
     def scores_by_round(self, examples: DataFrame) -> DataFrame:
         """One row per example and ``boost_round`` (from 1), with the ``score`` that the model gave it by then."""
@@ -56,7 +60,7 @@ class BoostedModel(CompactClassifier):
         def history(features: np.ndarray) -> np.ndarray:
             return self.loss.predict(np.column_stack(list(self._margins_by_round(features))))
 
-        scores = matrix_function(examples.sparkSession, history, "array<double>")("features")
+        scores = map_arrays(examples, history, "array<double>")
         rounds = examples.select("*", F.posexplode(scores).alias("boost_round", "score")).drop("features")
         return rounds.withColumn("boost_round", F.col("boost_round") + 1)
 
@@ -130,7 +134,8 @@ class Booster(Learner):
 
     def _prepare(self, examples: DataFrame) -> tuple[int, Binning, float]:
         label = F.col("label")
-        row_count, allowed, mean = examples.select(F.count("*"), F.count_if(self.loss.allows(label)), F.avg(label)).first()
+        suits_loss = self.loss.allows(label)
+        row_count, allowed, mean = examples.select(F.count("*"), F.count_if(suits_loss), F.avg(label)).first()
         if allowed < row_count:
             raise ValueError(f"{row_count - allowed} labels do not suit {self.loss}")
         # Rounding hides the order in which the mean was summed.
@@ -144,7 +149,8 @@ class Booster(Learner):
     def _boost(self, rows: ClusterRows | TaskRows, binning: Binning, start: float) -> BoostedModel:
         cuts, stages, reweightings, weights, pending = Cuts(binning), [], [], np.zeros(self.rounds), []
         for number in range(self.rounds):
-            dropped = np.flatnonzero(scrambled_share(self.seed, number, -1, np.arange(number)) < self.drop_rate).tolist()
+            draws = scrambled_share(self.seed, number, _DROPOUT_DRAW, np.arange(number))
+            dropped = np.flatnonzero(draws < self.drop_rate).tolist()
             pending += [(stages[old], -weights[old]) for old in dropped]
             rows.begin(Round(pending, self.loss.gradients, self.trees_per_round, self.row_share, (self.seed, number)))
             stages.append(self._grow(rows, cuts, number))

@@ -43,7 +43,7 @@ class BinnedExamples(NamedTuple):
         census = Census.of(examples)
         classes, binning = census.classes or [0], Binning.fit(examples, census.rows, max_bins)
         label = class_number(classes).alias("class")
-        rows = checkpoint(examples.select("row_id", label, binning.column(examples.sparkSession)))
+        rows = checkpoint(examples.select("row_id", label, binning.column(examples)))
         return cls(rows, census.rows, classes, binning)
 
 

@@ -17,7 +17,7 @@ from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.bundles import Bundle, Top, addressed_pairs, route
 from tablewright.ml.trees.gini import Grove
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_batches, matrix_function, matrix_of, meet
+from tablewright.plans.tasks import map_arrays, map_batches, matrix_of, meet
 from tablewright.plans.workspace import checkpoint
 
 BROADCAST_FOREST_BYTES = 128 << 20
@@ -97,7 +97,7 @@ class ForestModel(Fitted):
             reached = route(nodes, trees, binning.apply(features))
             return sum(ballot.votes(len(features), rows, leaves) for rows, leaves in reached)
 
-        return examples.withColumn("_votes", matrix_function(examples.sparkSession, vote, "array<double>")("features"))
+        return examples.withColumn("_votes", map_arrays(examples, vote, "array<double>"))
 
     def _in_one_piece(self) -> Grove:
         bundles = list(Bundle.read(self.bundles.toArrow()))
@@ -122,7 +122,7 @@ class ForestModel(Fitted):
                 leaves = grove.nodes.descend(matrix_of(visitors["bins"]), rows, np.searchsorted(roots, leaves))
             yield [visitors["row_id"], ballot.votes(len(visitors), rows, leaves)]
 
-        binned = examples.select("row_id", self.binning.column(examples.sparkSession))
+        binned = examples.select("row_id", self.binning.column(examples))
         visitors = checkpoint(map_batches(binned, address, "row_id long, bins binary, bundle int, leaves array<int>"))
         partial = meet(visitors, self.bundles, "bundle", F.col("row_id"), vote, "row_id long, votes array<double>")
         sums = array_of(f"sum(votes[{index}])" for index in range(len(prunings) * len(self.classes)))

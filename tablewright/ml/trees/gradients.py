@@ -98,7 +98,8 @@ class Request(NamedTuple):
             counted = np.flatnonzero(starts >= 0)
             rows, starts = rows.take(counted), starts.take(counted)
             for layer, values in zip(layers, (block.gradients, block.weights)):
-                values = values.take(rows).astype(complex, copy=False)
+                # An unpickled array needs this cast too, or ``add.at`` takes a path that is 25 times slower.
+                values = values.take(rows).astype(complex)
                 for column, column_start in zip(block.bins.T, column_starts):
                     np.add.at(layer[column_start:], starts + column.take(rows), values)
         return layers.reshape(len(layers), len(self.leaves), width)
@@ -134,7 +135,7 @@ class ClusterRows:
             yield [[pickle.dumps(Block.of(batch, binning, start))]]
 
         shared_folder(examples.sparkSession)
-        partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=4000, most_rows=1_000_000)
+        partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=8000, most_rows=1_000_000)
         spread = examples.select("row_id", "features", "label", "weight").repartition(partitions)
         self._blocks = map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._superseded = []

@@ -85,14 +85,17 @@ def make_folds(examples: DataFrame, folds: int, oversampler: Smote | None = None
     return concurrently(examples.sparkSession, make, range(folds))
 
 
-def cross_validated(model: str | Learner, examples: DataFrame, folds: int = 3, oversampler: Smote | None = None) -> DataFrame:
+def cross_validated(
+    model: str | Learner, examples: DataFrame, folds: int = 3, oversampler: Smote | None = None
+) -> DataFrame:
     """Each example with its ``fold``, the ``prediction`` of the model fitted on the others, and ``fold_accuracy``."""
     learner = as_learner(model)
 
     def predict(fold: Fold) -> DataFrame:
         return learner.fit(fold.train).transform(fold.held_out).select("row_id", "label", "fold", "prediction")
 
-    scored = checkpoint(union_all(concurrently(examples.sparkSession, predict, make_folds(examples, folds, oversampler))))
+    prepared = make_folds(examples, folds, oversampler)
+    scored = checkpoint(union_all(concurrently(examples.sparkSession, predict, prepared)))
     if accuracies := fold_accuracies(scored):
         log.info("mean accuracy over %d folds: %.4f", folds, fmean(accuracies.values()))
     return with_fold_accuracy(scored, accuracies)
@@ -179,10 +182,13 @@ def search_by_folds(
     return Search(trials, candidates[best].fit(oversampler.balance(examples) if oversampler else examples))
 
 
-def search_by_validation(model: str | Learner, settings: Sequence[Settings], train: DataFrame, validation: DataFrame) -> Search:
+def search_by_validation(
+    model: str | Learner, settings: Sequence[Settings], train: DataFrame, validation: DataFrame
+) -> Search:
     """Fit each of the ``settings`` on ``train`` and score it by its ROC AUC on ``validation``."""
     models = concurrently(train.sparkSession, lambda each: replace(as_learner(model), **each).fit(train), settings)
-    scores = with_member_probabilities(validation, models).select("label", F.posexplode(MEMBERS).alias("trial", "score"))
+    scored = with_member_probabilities(validation, models)
+    scores = scored.select("label", F.posexplode(MEMBERS).alias("trial", "score"))
     areas = dict(exact_auc(scores, ["trial"]).select("trial", "auc").collect())
     trials, best = _ranked(settings, [[areas.get(trial)] for trial in range(len(settings))])
     return Search(trials, models[best])

@@ -27,7 +27,8 @@ def key_violations(tables: Mapping[str, DataFrame], constraints: Constraints) ->
         return groups.withColumns({"table_name": F.lit(table), "problem": problem}).where("problem IS NOT NULL")
 
     key_columns = dict.fromkeys(name for table in tables for name in constraints.primary_keys[table])
-    return union_all(map(violations, tables)).select("table_name", *key_columns, "problem", "row_count", "distinct_rows")
+    found = union_all(map(violations, tables))
+    return found.select("table_name", *key_columns, "problem", "row_count", "distinct_rows")
 
 
 def null_counts(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:

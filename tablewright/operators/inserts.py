@@ -35,7 +35,8 @@ def assign_keys(inserts: DataFrame, key: str, order: Sequence[str], largest_stor
 def judge_inserts(stored: DataFrame, inserts: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add ``status``: 'null_key', 'duplicate_key' if the table or an earlier insert has the key, or 'inserted'."""
     turn = F.struct(*order)
-    claims = inserts.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(turn).alias("_first"), F.count("*").alias("_n"))
+    keyed = inserts.where(F.col(key).isNotNull())
+    claims = keyed.groupBy(key).agg(F.min(turn).alias("_first"), F.count("*").alias("_n"))
     taken = stored.select(key).distinct().withColumn("_taken", F.lit(True))
     contested = checkpoint(claims.join(taken, key, "left").where("_taken OR _n > 1").drop("_n"))
     status = (

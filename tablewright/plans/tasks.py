@@ -95,16 +95,18 @@ def _declare(rows: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def matrix_function(spark: SparkSession, compute: Callable[[np.ndarray], np.ndarray], data_type: str) -> Callable:
-    """A column function that hands ``compute`` a batch of arrays as a matrix, and gets one result per row."""
-    ship_package(spark)
+def map_arrays(
+    rows: DataFrame, compute: Callable[[np.ndarray], np.ndarray], data_type: str, arrays: Column | str = "features"
+) -> Column:
+    """A column for which ``compute`` is handed a batch of ``arrays`` as a matrix, and gives one result per row."""
+    ship_package(rows.sparkSession)
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     def apply(column: pa.Array) -> pa.Array:
         settle_worker()
         return _to_arrow(compute(matrix_of(column)), arrow_type)
 
-    return F.arrow_udf(apply, data_type)
+    return F.arrow_udf(apply, data_type)(arrays)
 
 
 def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -151,7 +153,8 @@ def meet(
     sizes, slices = checkpoint(visitors.groupBy(key).count()), F.lit(1)
     total, largest = (value or 0 for value in sizes.select(F.sum("count"), F.max("count")).first())
     if largest > GROUP_ROWS:
-        crowded = sizes.select(key, F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("_slices")).where("_slices > 1")
+        needed = F.ceil(F.col("count") / GROUP_ROWS).cast("int")
+        crowded = sizes.select(key, needed.alias("_slices")).where("_slices > 1")
         size = 16 * total // GROUP_ROWS
         visitors, residents = [lookup_join(side, crowded, [key], "left", size) for side in (visitors, residents)]
         slices = F.coalesce("_slices", slices)

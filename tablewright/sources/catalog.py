@@ -56,7 +56,9 @@ def register_table(
     )
 
 
-def store_table(rows: DataFrame, database: str, table: str, folder: str, constraints: Constraints | None = None) -> None:
+def store_table(
+    rows: DataFrame, database: str, table: str, folder: str, constraints: Constraints | None = None
+) -> None:
     """Write ``rows`` under ``folder`` and point the catalog at them once they are complete."""
     spark = rows.sparkSession
     location = StoredTable(spark, f"{folder}/{table}").replace(rows).location()

@@ -65,7 +65,9 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*ORIGIN, "reason", "line")
 
 
-def ingest_csv_objects(objects: DataFrame, schema: StructType, table: StoredTable, quarantine: StoredTable) -> DataFrame:
+def ingest_csv_objects(
+    objects: DataFrame, schema: StructType, table: StoredTable, quarantine: StoredTable
+) -> DataFrame:
     """Make the files' good lines the content of ``table`` and the bad ones of ``quarantine``; return all lines."""
     parsed = checkpoint(parse_csv_objects(objects, schema))
     quarantine.replace(bad_lines(parsed))

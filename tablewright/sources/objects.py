@@ -34,7 +34,8 @@ def under_prefix(objects: DataFrame, bucket: str, *prefixes: str) -> DataFrame:
 def newest_versions(objects: DataFrame, *aggregates: Column) -> DataFrame:
     """Each object's newest version, with any ``aggregates`` over all its versions."""
     version = F.struct(*[name for name in objects.columns if name not in OBJECT_NAME])
-    newest = objects.groupBy(*OBJECT_NAME).agg(F.max_by(version, F.struct(*VERSION_ORDER)).alias("_newest"), *aggregates)
+    latest = F.max_by(version, F.struct(*VERSION_ORDER))
+    newest = objects.groupBy(*OBJECT_NAME).agg(latest.alias("_newest"), *aggregates)
     return newest.select(*OBJECT_NAME, "_newest.*", *newest.columns[len(OBJECT_NAME) + 1 :])
 
 

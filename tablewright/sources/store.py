@@ -110,7 +110,8 @@ class StoredTable:
             folder = f"{self.path}/{name}"
             if name not in self._known and (text := files.read_text(self.spark, f"{folder}/{_MARKER}")):
                 marker = json.loads(text)
-                self._known[name] = _Write(folder, marker["full"], marker["label"], StructType.fromJson(marker["schema"]))
+                schema = StructType.fromJson(marker["schema"])
+                self._known[name] = _Write(folder, marker["full"], marker["label"], schema)
         return [self._known[name] for name in sorted(self._known)]
 
     def _current(self) -> list[_Write]:

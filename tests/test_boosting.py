@@ -88,7 +88,8 @@ def test_members_are_the_same_in_single_tasks_and_across_the_cluster(examples, r
     monkeypatch.setattr(gradients, "DIRECT_PARTITIONS", 0)
     for first, second in zip(in_tasks, booster.fit_each(examples.repartition(5), copies), strict=True):
         assert (first.predict(rows[0]) == second.predict(rows[0])).all()
-    assert (in_tasks[0].predict(rows[0]) != replace(booster, seed=1).fit_each(examples, copies)[0].predict(rows[0])).any()
+    reseeded = replace(booster, seed=1).fit_each(examples, copies)
+    assert (in_tasks[0].predict(rows[0]) != reseeded[0].predict(rows[0])).any()
 
 
 def test_fit_survives_losing_all_cached_rows(spark, examples, rows, monkeypatch):

@@ -93,7 +93,8 @@ def test_saved_forest_scores_as_before(spark, examples, tmp_path):
 
 def test_random_cuts_are_even_over_the_range_of_values(spark):
     values = np.linspace(0, 10, 200) ** 2
-    stumps = RandomForest(trees=400, max_depth=1, random_cuts=True).fit(examples_of(spark, values[:, None], 1 * (values > 9)))
+    examples = examples_of(spark, values[:, None], 1 * (values > 9))
+    stumps = RandomForest(trees=400, max_depth=1, random_cuts=True).fit(examples)
     thresholds = node_table(stumps, ["x"]).where("node_path = 'T'").toPandas().threshold
     assert np.quantile(thresholds, [0.25, 0.5, 0.75]) == pytest.approx([25, 50, 75], abs=7)
 

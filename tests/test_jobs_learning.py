@@ -134,7 +134,8 @@ def test_tree_rules_count_exactly_the_rows_that_follow_them(spark, rough_dir):
 
 
 def test_stumps_replay_to_the_stated_errors(spark, rough_dir):
-    stumps, cases = frame_of(classifiers.adaptive_boosting(spark, rough_dir), "boost_round"), used_cases(rough_dir, WITH_DATE)
+    stumps = frame_of(classifiers.adaptive_boosting(spark, rough_dir), "boost_round")
+    cases = used_cases(rough_dir, WITH_DATE)
     assert stumps.index.tolist() == list(range(1, 51))
     weights, lead = np.ones(len(cases)), np.zeros(len(cases))
     for stump in stumps.itertuples():

@@ -1,6 +1,9 @@
 """Metrics on tied, infinite and unusable scores."""
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.ml import metrics
 from tests.helpers import assert_rows
@@ -30,7 +33,15 @@ def test_score_at_the_threshold_is_class_zero(scores):
 def test_ties_count_half_in_both_kinds_of_auc(scores):
     expected = {"mixed": 6.5 / 9, "zeros": None, "flat": 0.5}
     assert dict(metrics.exact_auc(scores, ["run"]).select("run", "auc").collect()) == pytest.approx(expected)
-    assert dict(metrics.sketched_auc(scores, ["run"]).select("run", "auc").collect()) == pytest.approx(expected, abs=0.002)
+    sketched = metrics.sketched_auc(scores, ["run"])
+    assert dict(sketched.select("run", "auc").collect()) == pytest.approx(expected, abs=0.002)
+
+
+def test_losses_are_means_over_the_rows(table):
+    label, score = F.col("label"), F.col("score")
+    pairs = metrics.log_loss(label, score) + metrics.root_mean_squared_error(label, score)
+    found = table("label int, score double", (1, 0.5), (0, 0.0)).select(*[value for _, value in pairs])
+    assert_rows(found, [(math.log(2) / 2, math.sqrt(0.125))])
 
 
 def test_lowest_of_tied_thresholds_is_best(scores):

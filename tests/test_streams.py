@@ -72,7 +72,8 @@ def test_requests_are_neither_lost_nor_repeated(arrive, interrupted, tmp_path):
 
 
 def test_event_triggers_once_across_restarts(spark, arrive, interrupted, tmp_path):
-    first = arrive(DELIVERIES, (1, day(9), created("k2", "e")), (2, day(9), created("k2", "e")), (3, day(9), created("k")))
+    twice = created("k2", "e")
+    first = arrive(DELIVERIES, (1, day(9), twice), (2, day(9), twice), (3, day(9), created("k")))
     interrupted(lambda: triggers.request_per_event(first, "b", "k", f"{tmp_path}/out"))
     late = arrive(DELIVERIES, (4, day(1), created("k1", "e")), (5, day(2), created("k1", "f")))
     summary = triggers.request_per_event(late, "b", "k", f"{tmp_path}/out")
@@ -83,9 +84,15 @@ def test_event_triggers_once_across_restarts(spark, arrive, interrupted, tmp_pat
 
 def test_rules_hand_their_targets_a_constant_or_a_path(table):
     deliveries = table(DELIVERIES, (1, day(1), '{"a": "xy", "b": {"c": "1"}}'), (2, day(1), '{"b": {"c": 1}}'))
-    rules = [Rule("start", '{"a": ["z", {"prefix": "x"}]}'), Rule("nested", {"b": {"c": ["1"]}}), Rule("off", {}, False)]
+    rules = [
+        Rule("start", '{"a": ["z", {"prefix": "x"}]}'),
+        Rule("nested", {"b": {"c": ["1"]}}),
+        Rule("off", {}, enabled=False),
+    ]
     routed = route(deliveries, rules, [Target("start", constant="go"), Target("nested", path="$.b")])
-    assert_rows(routed.select("delivery_id", "rule_name", "target_input"), [(1, "start", "go"), (1, "nested", '{"c":"1"}')])
+    assert_rows(
+        routed.select("delivery_id", "rule_name", "target_input"), [(1, "start", "go"), (1, "nested", '{"c":"1"}')]
+    )
     with pytest.raises(ValueError, match="not both"):
         Target("start", constant="go", path="$.b")
     with pytest.raises(ValueError, match="unknown rules"):
@@ -98,7 +105,8 @@ def test_late_version_never_replaces_a_newer_one(arrive, interrupted, tmp_path):
     first = arrive(OBJECTS, (5, "b", "k", day(2), b"new"), (6, "c", "k", day(1), b"old"))
     interrupted(lambda: upserts.mirror_objects(first, f"{tmp_path}/out"))
     late = arrive(OBJECTS, (9, "b", "k", day(1), b"late"), (7, "c", "k", day(1), b""))
-    assert_rows(upserts.mirror_objects(late, f"{tmp_path}/out").select("version_id", "content"), [(5, b"new"), (7, b"")])
+    mirror = upserts.mirror_objects(late, f"{tmp_path}/out")
+    assert_rows(mirror.select("version_id", "content"), [(5, b"new"), (7, b"")])
 
 
 def test_changes_take_effect_in_their_own_order_whenever_they_arrive(table, arrive, interrupted, tmp_path):
@@ -136,7 +144,10 @@ def test_each_new_file_is_loaded_once(spark, interrupted, tmp_path):
 
 
 def test_model_is_retrained_only_for_new_files(spark, table, arrive, interrupted, tmp_path):
-    versions = [(1, "b", "k/a.csv", day(1), b"h\n1,0,0\n1,0,0\n2,0,1\n3,0,\nx"), (2, "b", "k/b.csv", day(1), b"h\n4,0,1")]
+    versions = [
+        (1, "b", "k/a.csv", day(1), b"h\n1,0,0\n1,0,0\n2,0,1\n3,0,\nx"),
+        (2, "b", "k/b.csv", day(1), b"h\n4,0,1"),
+    ]
     schema, layout = StructType.fromDDL("id long, x double, target int"), FeatureLayout("id", ("x",))
     source = TrainingFiles(lambda: table(OBJECTS, *versions), "b", "k/", schema, layout)
 

@@ -104,7 +104,8 @@ def test_each_bagged_member_misses_about_a_third_of_the_rows(noisy):
 
 
 def test_stages_compose_in_a_pipeline(three_classes):
-    scored = Pipeline(stages=[PrincipalComponents(0.9), RandomForest(trees=2)]).fit(three_classes).transform(three_classes)
+    pipeline = Pipeline(stages=[PrincipalComponents(0.9), RandomForest(trees=2)])
+    scored = pipeline.fit(three_classes).transform(three_classes)
     assert scored.where("prediction != label OR size(features) != 2").isEmpty()
 
 
@@ -129,7 +130,8 @@ def test_search_handles_many_classes_for_a_learner_of_two(three_classes):
 def test_draws_differ_and_follow_the_seed():
     space = {"depth": range(3, 6), "kind": ["a", "b"]}
     assert sorted(map(str, tuning.random_draws(space, 100))) == sorted(map(str, tuning.grid(space)))
-    assert tuning.random_draws(space, 4, seed=1) == tuning.random_draws(space, 4, seed=1) != tuning.random_draws(space, 4)
+    first = tuning.random_draws(space, 4, seed=1)
+    assert tuning.random_draws(space, 4, seed=1) == first != tuning.random_draws(space, 4)
 
 
 def test_empty_and_reversed_ranges_are_refused():
