@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import text
 from tablewright.jobs.layout import CASE_KEY, CASE_NUMBERS
 from tablewright.operators import selection, summaries
+from tablewright.plans.workspace import spread
 from tablewright.sources.catalog import run_query
 from tablewright.sources.tables import read_table
 
@@ -101,7 +102,7 @@ FEATURE_HISTOGRAMS_SQL = _HISTOGRAMS_SQL.format(rows=f"SELECT {', '.join(CASE_NU
 
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its runs of white space turned into single blanks."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = spread(read_table(spark, data_dir, "documents"))
     return documents.select("doc_id", text.collapse_whitespace(F.col("text")).alias("collapsed"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.layout import BUCKET, CHANNEL_PREFIXES, TRAINING_PREFIX
 from tablewright.operators.events import Rule, Target, flatten_events, object_created, reconcile
-from tablewright.plans.workspace import checkpoint, new_folder
+from tablewright.plans.workspace import checkpoint, new_folder, spread
 from tablewright.sources.store import store
 from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming import triggers
@@ -59,7 +59,7 @@ _ANNOUNCES_SQL = f"""event_source = 'aws.s3' AND starts_with(detail_type, 'Objec
 def parse_object_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery with its JSON flattened into typed columns. Malformed payloads go to a quarantine."""
     malformed = F.col("status") == "malformed"
-    flat = flatten_events(read_table(spark, data_dir, "object_events").select("delivery_id", "payload"))
+    flat = flatten_events(spread(read_table(spark, data_dir, "object_events")).select("delivery_id", "payload"))
     parsed = checkpoint(flat.withColumn("payload", F.when(malformed, F.col("payload"))))
     folder = new_folder(spark, "events")
     store(parsed.where(~malformed).drop("payload", "status"), f"{folder}/table")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.cases import CASES, case_examples
 from tablewright.jobs.layout import ALL_FEATURES, CASE_CODES, CASE_KEY, NUMERIC_FEATURES
+from tablewright.ml.examples import FeatureLayout
 from tablewright.ml.neighbours.oversampling import BorderlineSmote, Smote, SupportVectorSmote, with_synthetic
 from tablewright.ml.neighbours.search import nearest_neighbours
 from tablewright.ml.splits import SEED, with_folds, with_holdout
@@ -37,12 +38,17 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_folds(labelled, CASE_KEY, "target", folds=3)
 
 
+def _as_cases(layout: FeatureLayout, balanced: DataFrame) -> DataFrame:
+    """Real and synthetic examples as a table. Only the real ones have a case number."""
+    return layout.table(balanced.withColumn("row_id", F.when(~F.col("synthetic"), F.col("row_id"))), "synthetic")
+
+
 def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a balanced train set and an untouched test set, and count their rows per class."""
     sets, folder = Sets.split(case_examples(spark, data_dir), Smote()), new_folder(spark, "training-sets")
     counts = []
     for fold, examples in {"train": sets.train, "test": sets.test.withColumn("synthetic", F.lit(False))}.items():
-        written = store(ALL_FEATURES.table(examples, "synthetic"), f"{folder}/{fold}")
+        written = store(_as_cases(ALL_FEATURES, examples), f"{folder}/{fold}")
         counts.append(
             written.groupBy(F.lit(fold).alias("fold"), "target").agg(
                 F.count_if(~F.col("synthetic")).alias("real_rows"),
@@ -56,7 +62,7 @@ def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def _synthetic_cases(spark: SparkSession, data_dir: str, oversampler: Smote) -> DataFrame:
     examples = case_examples(spark, data_dir, NUMERIC_FEATURES)
     synthetic = oversampler.synthesise(examples)
-    store(NUMERIC_FEATURES.table(with_synthetic(examples, synthetic), "synthetic"), new_folder(spark, "balanced-cases"))
+    store(_as_cases(NUMERIC_FEATURES, with_synthetic(examples, synthetic)), new_folder(spark, "balanced-cases"))
     return synthetic.withColumnsRenamed({"label": "target", "base_id": "base_case", "neighbour_id": "neighbour_case"})
 
 

@@ -54,6 +54,14 @@ def boost_channels(
 
     model = booster.fit(usable.where("channel = 'train'"))
     SavedModel(model).save(spark, model_folder)
-    scores = model.scores_by_round(usable)
     aggregates = [value.alias(name) for name, value in pairs]
-    return BoosterRun(model, scores.groupBy("boost_round", "channel").agg(*aggregates))
+    return BoosterRun(model, union_all(_history(model, usable, channel, aggregates) for channel in folders))
+
+
+def _history(model: BoostedModel, examples: DataFrame, channel: str, aggregates: Sequence[Column]) -> DataFrame:
+    """The metric after every round from one pass. A channel without lines gets the metric of no rows."""
+    lines = examples.where(F.col("channel") == channel)
+    if not lines.isEmpty():
+        return model.scores_by_round(lines).groupBy("boost_round", "channel").agg(*aggregates)
+    rounds = F.explode(F.sequence(F.lit(1), F.lit(len(model.stages)))).alias("boost_round")
+    return model.scores_by_round(lines).agg(*aggregates).select(rounds, F.lit(channel).alias("channel"), "*")

@@ -89,7 +89,8 @@ class Smote:
         if not (base_count := bases.count()):
             return literal_table(spark, [], _SYNTHETIC)
 
-        draws = spark.range(numbers.start, numbers.stop, 1, partitions_for(spark, len(numbers), 5000, 1_000_000))
+        partitions = partitions_for(spark, len(numbers), fewest_rows=5000, most_rows=1_000_000)
+        draws = spark.range(numbers.start, numbers.stop, numPartitions=partitions)
         draws = draws.toDF("sample_no").withColumn("place", draw_below(base_count, self.seed, "base", "sample_no"))
         placed = with_random_position(bases, "row_id", self.seed, "place")
         chosen = F.col("near")[draw_below(self.neighbours, self.seed, "neighbour", "sample_no")]

@@ -20,8 +20,11 @@ from tablewright.ml.trees.nodes import Nodes
 from tablewright.plans.tasks import map_arrays, map_groups, matrix_of, meet, values_of
 from tablewright.plans.workspace import checkpoint
 
+# A cell holds up to about CELL_ROWS rows, and more only where there would be more than MOST_CELLS,
+# which bounds the tree that every task gets.
+CELL_ROWS = 60_000
 FEWEST_CELL_ROWS = 250
-MOST_CELL_ROWS = 60_000
+MOST_CELLS = 500_000
 CELLS_PER_SAMPLE = 1000
 
 _CELLS_PER_CORE = 3
@@ -49,7 +52,8 @@ def _cut_into_cells(candidates: DataFrame, count: int, metric: Metric) -> Nodes:
     """Cut each cell by a sample of its rows, again and again while any is too large."""
     tree, largest, sampled_per_cell = Nodes.leaves(1, float), candidates.count(), max(64, 4 * count)
     cores = candidates.sparkSession.sparkContext.defaultParallelism
-    cell_rows = min(max(largest // (_CELLS_PER_CORE * cores), FEWEST_CELL_ROWS), MOST_CELL_ROWS)
+    most_rows = max(CELL_ROWS, largest // MOST_CELLS)
+    cell_rows = min(max(largest // (_CELLS_PER_CORE * cores), FEWEST_CELL_ROWS), most_rows)
 
     def cut(sample: pa.Table) -> Iterator[list]:
         piece = cut_space(matrix_of(sample.sort_by("row_id")["features"]), sampled_per_cell, count, metric)
@@ -63,9 +67,9 @@ def _cut_into_cells(candidates: DataFrame, count: int, metric: Metric) -> Nodes:
         parts = [tree, *map(pickle.loads, pieces.values())]
         tree = Nodes.joined(parts)
         tree.move(np.cumsum([part.size for part in parts])[:-1], np.array(list(pieces), np.intp))
-        if pieces and largest > 2 * MOST_CELL_ROWS:
+        if pieces and largest > 2 * most_rows:
             largest = _with_cell(candidates, tree).groupBy("cell").count().select(F.max("count")).first()[0]
-        if not pieces or largest <= 2 * MOST_CELL_ROWS:
+        if not pieces or largest <= 2 * most_rows:
             return tree
 
 

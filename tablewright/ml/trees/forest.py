@@ -26,8 +26,12 @@ from tablewright.ml.trees.nodes import Nodes
 from tablewright.plans.tasks import map_batches, map_groups, matrix_of, values_of
 from tablewright.plans.workspace import checkpoint, partitions_for
 
-FEWEST_BUNDLE_ROWS = 20_000
-MOST_BUNDLE_ROWS = 500_000
+# A bundle holds about BUNDLE_ROWS rows, each counted once per tree. Where that would make more than
+# MOST_BUNDLES of them, and so a large top, bundles grow instead, up to MOST_BUNDLE_ROWS.
+BUNDLE_ROWS = 500_000
+MOST_BUNDLES = 250_000
+MOST_BUNDLE_ROWS = 16_000_000
+MOST_TOP_NODES = 8_000_000
 
 
 class BinnedExamples(NamedTuple):
@@ -104,9 +108,11 @@ class _Growth:
 
     def __init__(self, forest: RandomForest, examples: BinnedExamples):
         self.spark, self.forest, binning = examples.rows.sparkSession, forest, examples.binning
-        self.rows = examples.rows.coalesce(partitions_for(self.spark, examples.row_count, 5000, 1_000_000))
+        partitions = partitions_for(self.spark, examples.row_count, fewest_rows=5000, most_rows=1_000_000)
+        self.rows = examples.rows.coalesce(partitions)
         pairs = examples.row_count * forest.trees
-        self.bundle_rows = 1 + pairs // partitions_for(self.spark, pairs, FEWEST_BUNDLE_ROWS, MOST_BUNDLE_ROWS)
+        most_rows = min(max(BUNDLE_ROWS, pairs // MOST_BUNDLES), MOST_BUNDLE_ROWS)
+        self.bundle_rows = 1 + pairs // partitions_for(self.spark, pairs, fewest_rows=20_000, most_rows=most_rows)
         self.rule = GrowthRule(
             bin_counts=binning.sizes,
             classes=len(examples.classes),
@@ -123,6 +129,8 @@ class _Growth:
         grove = Grove(Nodes.leaves(len(roots)), np.zeros((len(roots), self.rule.classes), np.int64), depth=zeros)
         frontier, waiting = Frontier(roots, scramble(self.forest.seed, roots), tries=zeros), []
         while len(frontier.leaf):
+            if grove.nodes.size + 2 * len(frontier.leaf) > MOST_TOP_NODES:
+                raise ValueError("the top of this forest is too large to send to every task; grow fewer trees at once")
             level = Level(self.rule, frontier)
             grove, frontier = level.apply(grove, self._best_splits(grove, level))
             large = grove.counts[frontier.leaf].sum(1) > self.bundle_rows
@@ -133,7 +141,7 @@ class _Growth:
     def _best_splits(self, grove: Grove, level: Level) -> Splits:
         forest, rule, places = self.forest, self.rule, level.frontier.places(grove)
         node_starts = level.lane_starts[:: rule.candidates] * rule.classes
-        groups = partitions_for(self.spark, node_starts[-1], 50_000, 1_000_000)
+        groups = partitions_for(self.spark, node_starts[-1], fewest_rows=50_000, most_rows=1_000_000)
         group_starts = node_starts[:: 1 + len(node_starts) // groups]
 
         def tally(batch: pa.RecordBatch) -> Iterator[list]:

@@ -54,6 +54,12 @@ def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows:
     return int(max(2, busy_cores, -(-rows // most_rows)))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """A scan or a checkpoint with a partition for every core. A large one has that already and is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``work`` to each item from its own thread, so that their Spark jobs overlap."""
     items = list(items)

@@ -67,7 +67,7 @@ def test_every_split_is_the_best_that_the_limits_allow(examples, rows):
 def test_forest_is_the_same_however_the_work_is_divided(examples, monkeypatch, settings):
     learner = RandomForest(trees=6, max_features=0.5, **settings)
     expected = frame_of(learner.fit(examples).transform(examples).drop("features"), "row_id")
-    monkeypatch.setattr(forest, "MOST_BUNDLE_ROWS", 140)
+    monkeypatch.setattr(forest, "BUNDLE_ROWS", 140)
     monkeypatch.setattr(forest_model, "BROADCAST_FOREST_BYTES", 0)
     monkeypatch.setattr(tasks, "GROUP_ROWS", 60)
     model = learner.fit(examples.repartition(3))

@@ -14,7 +14,7 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "rough_dir"])
+@pytest.mark.parametrize("tables", ["rough_dir", pytest.param("small_dir", marks=pytest.mark.slow)])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(spark, request, name, tables):
     job, sql = STATED[name]

@@ -35,7 +35,7 @@ def _checked_scores(rows, cases: pd.DataFrame, lowest_auc: float) -> pd.DataFram
     [
         (classifiers.random_forest, WITH_DATE, 0.85),
         (classifiers.extra_trees, WITH_DATE, 0.85),
-        (classifiers.gradient_boosting, WITH_DATE, 0.85),
+        pytest.param(classifiers.gradient_boosting, WITH_DATE, 0.85, marks=pytest.mark.slow),
         (classifiers.neural_network, NUMBERS, 0.75),
         (classifiers.kernel_svm, NUMBERS, 0.75),
         (training.train_with_feature_pipeline, NUMBERS[:29], 0.85),
@@ -63,11 +63,13 @@ def test_supplied_vectors_with_unrelated_labels_do_not_leak(spark, rough_dir):
     assert accuracy["train"] >= 0.9 and accuracy["test"] <= 0.4
 
 
+@pytest.mark.slow
 def test_soft_vote_is_the_mean_of_its_members(spark, small_dir):
     scored = _checked_scores(classifiers.soft_voting(spark, small_dir), used_cases(small_dir, WITH_DATE), 0.7)
     np.testing.assert_allclose(scored.probability, (scored.boost_probability + scored.forest_probability) / 2)
 
 
+@pytest.mark.slow
 def test_stack_is_one_logistic_function_of_its_members(spark, small_dir):
     scored = _checked_scores(classifiers.stacking(spark, small_dir), used_cases(small_dir, WITH_DATE), 0.7)
     inputs = np.column_stack([scored.boost_probability, scored.forest_probability, np.ones(len(scored))])
@@ -75,12 +77,14 @@ def test_stack_is_one_logistic_function_of_its_members(spark, small_dir):
     assert residual[0] < 1e-15 and weights[:2].min() > 0
 
 
+@pytest.mark.slow
 def test_bagged_members_disagree(spark, small_dir):
     scored = _checked_scores(classifiers.bagging(spark, small_dir), used_cases(small_dir, WITH_DATE), 0.7)
     assert set(scored.members) == {100}
     assert (scored.spread > 0).all() and (scored.spread**2 <= scored.probability * (1 - scored.probability)).all()
 
 
+@pytest.mark.slow
 def test_loaded_model_scores_every_case_as_before(spark, small_dir):
     scored = frame_of(training.score_with_saved_model(spark, small_dir))
     assert scored.index.equals(read_cases(small_dir).index)
@@ -88,6 +92,7 @@ def test_loaded_model_scores_every_case_as_before(spark, small_dir):
     assert area_under_curve(*scored.dropna()[["target", "probability"]].to_numpy().T) >= 0.9
 
 
+@pytest.mark.slow
 def test_retrained_model_scores_every_case(spark, small_dir):
     scored = frame_of(training.retrain_on_new_files(spark, small_dir))
     assert scored.index.equals(read_cases(small_dir).index) and scored.files_used.min() > 0
@@ -188,6 +193,7 @@ def _assert_placed(results: pd.DataFrame, score: str) -> None:
     assert ranked.place.tolist() == list(range(1, len(results) + 1))
 
 
+@pytest.mark.slow
 def test_random_search_ranks_a_hundred_different_settings(spark, small_dir):
     draws = frame_of(comparison.train_with_random_search(spark, small_dir), "draw")
     assert len(draws[list(FOREST_SEARCH_SPACE)].drop_duplicates()) == 100
@@ -203,6 +209,7 @@ def test_grid_search_ranks_every_combination(spark, medium_dir):
     assert results.mean_accuracy.between(0.85, 0.97).all()
 
 
+@pytest.mark.slow
 def test_range_search_stays_in_its_ranges_and_marks_the_best(spark, small_dir):
     trials = frame_of(comparison.range_search(spark, small_dir), "trial")
     assert trials.max_depth.between(3, 8).all() and set(trials.row_share) <= {0.6, 0.8, 1}
@@ -218,6 +225,7 @@ def test_cross_validation_scores_each_real_case_once(spark, rough_dir):
     assert scored.fold_accuracy.between(0.83, 0.97).all()
 
 
+@pytest.mark.slow
 def test_all_named_models_are_ranked_on_one_split(spark, small_dir):
     ranking = frame_of(comparison.compare_models(spark, small_dir), "model_name")
     assert set(ranking.index) == set(MODELS)

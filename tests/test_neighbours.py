@@ -38,7 +38,7 @@ def _all_pairs(queries: np.ndarray, points: np.ndarray, metric: Metric) -> np.nd
 
 @pytest.mark.parametrize("kind", METRICS)
 def test_search_across_many_cells_is_exact(spark, monkeypatch, kind):
-    monkeypatch.setattr(search, "MOST_CELL_ROWS", 64)
+    monkeypatch.setattr(search, "CELL_ROWS", 64)
     monkeypatch.setattr(search, "CELLS_PER_SAMPLE", 3)
     monkeypatch.setattr(tasks, "GROUP_ROWS", 150)
     points = _points(kind, 1200)
