@@ -98,6 +98,8 @@ ALL_FEATURES = FeatureLayout(CASE_KEY, (CASE_DATE, *CASE_NUMBERS), dates=(CASE_D
 NUMERIC_FEATURES = FeatureLayout(CASE_KEY, CASE_NUMBERS)
 EMBEDDING_WIDTH = 64
 
+DELIVERY_SCHEMA = "delivery_id long, received_at timestamp_ntz, account_id long, payload string"
+
 BUCKET = "casework-lake"
 TRAINING_PREFIX = "ml/training"
 CHANNEL_PREFIXES = {"train": "ml/channels/train/", "validation": "ml/channels/validation/"}

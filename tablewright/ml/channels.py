@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.ml.examples import select_usable
 from tablewright.ml.metrics import precision_and_recall
 from tablewright.ml.trees.boosting import BoostedModel, Booster
+from tablewright.ml.trees.losses import LogLoss, Loss
 from tablewright.ml.trees.saving import SavedModel
 from tablewright.plans.joins import union_all
 from tablewright.sources.sparse import read_sparse_folder
@@ -32,25 +33,30 @@ def boost_channels(
     spark: SparkSession,
     train_folder: str,
     validation_folder: str,
-    width: int,
     model_folder: str,
-    booster: Booster,
+    width: int,
+    objective: Loss = LogLoss(),
     metric: Metric = precision_and_recall,
+    rounds: int = 20,
+    seed: int = 0,
+    **settings,
 ) -> BoosterRun:
     """Both folders hold sparse text files of ``width`` features, whose bad lines are counted and skipped.
 
-    ``booster`` sets the objective, the rounds, the drop rate and the seed.
+    Further ``settings``, such as ``drop_rate``, go to the ``Booster``.
     """
+    booster = Booster(rounds, loss=objective, seed=seed, **settings)
     pairs = metric(F.col("label"), F.col("score"))
     if refused := [name for name, _ in pairs if re.search(r"[:\s]", name)]:
         raise ValueError(f"metric names may hold no colon or blank: {refused}")
     folders = {"train": train_folder, "validation": validation_folder}
     lines = union_all(
-        read_sparse_folder(spark, folder, width).withColumn("channel", F.lit(name)) for name, folder in folders.items()
+        read_sparse_folder(spark, folder, width, any_label=objective != LogLoss()).withColumn("channel", F.lit(name))
+        for name, folder in folders.items()
     )
     # Copies of a line within a file share an id, which only means that trees sample them together.
     examples = lines.select(F.xxhash64("file_name", "line").alias("row_id"), "features", "label", "channel")
-    usable = select_usable(examples, booster.loss.allows(F.col("label")))
+    usable = select_usable(examples, objective.allows(F.col("label")))
 
     model = booster.fit(usable.where("channel = 'train'"))
     SavedModel(model).save(spark, model_folder)

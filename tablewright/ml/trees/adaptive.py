@@ -63,7 +63,8 @@ class AdaBoost(Learner):
             return StumpVote(stumps)
         binning, root = Binning.fit(examples, row_count, self.max_bins), np.arange(1)
         cuts, additions, log_total = Cuts(binning), [], math.log(row_count)
-        with ClusterRows(examples.withColumn("weight", F.lit(1)), row_count, binning, start=0.0) as rows:
+        binned = examples.withColumns({"bins": binning.column(examples), "weight": F.lit(1)})
+        with ClusterRows(binned, row_count, start=0.0) as rows:
             for _ in range(self.rounds):
                 rows.begin(Round(additions, partial(_class_weights, log_total)))
                 histogram = rows.histograms(Request(Nodes.leaves(1), root, cuts.bin_counts))[0, 0]

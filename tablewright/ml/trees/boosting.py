@@ -23,6 +23,8 @@ MEMBER_TASK_VALUES = 20_000_000
 
 # Takes the place of a tree's number in the draws that decide which rounds are dropped.
 _DROPOUT_DRAW = -1
+_LEAST_GAIN = 1e-6
+_TINY = 1e-9
 
 # What a round adds to the weights of the stages, as (stage number, change).
 type Reweighting = list[tuple[int, float]]
@@ -121,11 +123,12 @@ class Booster(Learner):
             )
 
         def fit_member(sample: pa.Table) -> Iterator[list]:
-            model = self._boost(TaskRows([Block.of(sample, binning, start)]), binning, start)
+            model = self._boost(TaskRows([Block.of(sample, start)]), binning, start)
             yield [sample["member"][:1], [pickle.dumps(model)]]
 
         weights = F.posexplode(F.array(*[times.cast("int") for times in copies])).alias("member", "weight")
-        samples = examples.select("row_id", "features", "label", weights).where("weight > 0")
+        binned = examples.withColumn("bins", binning.column(examples))
+        samples = binned.select("row_id", "bins", "label", weights).where("weight > 0")
         fitted = dict(map_groups(samples, "member", len(copies), fit_member, "member int, model binary").collect())
         return [
             pickle.loads(fitted[member]) if member in fitted else self._boost(TaskRows([]), binning, start)
@@ -143,7 +146,7 @@ class Booster(Learner):
         return row_count, Binning.fit(examples, row_count, self.max_bins, missing_both_ways=True), start
 
     def _fit_on_cluster(self, examples: DataFrame, row_count: int, binning: Binning, start: float) -> BoostedModel:
-        with ClusterRows(examples, row_count, binning, start) as rows:
+        with ClusterRows(examples.withColumn("bins", binning.column(examples)), row_count, start) as rows:
             return self._boost(rows, binning, start)
 
     def _boost(self, rows: ClusterRows | TaskRows, binning: Binning, start: float) -> BoostedModel:
@@ -186,11 +189,12 @@ class Booster(Learner):
         return Stage(self.trees_per_round, nodes, steps * self.learning_rate / self.trees_per_round)
 
     def _newton_step(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real / (sums.imag + max(self.l2_penalty, 1e-9))
+        """The real part of a sum is the slope of the loss, and the imaginary part its curvature."""
+        return sums.real / np.maximum(sums.imag + self.l2_penalty, _TINY)
 
     def _has_room(self, layers: np.ndarray, leaves: int = 1) -> np.ndarray:
         """Whether these sums are enough for so many leaves."""
-        heavy = layers[0].imag >= leaves * max(self.min_curvature, 1e-9)
+        heavy = layers[0].imag >= leaves * max(self.min_curvature, _TINY)
         return heavy & (layers[1].real >= leaves * self.min_leaf) if len(layers) > 1 else heavy
 
     def _best_cuts(self, histograms: np.ndarray, cuts: Cuts, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -202,5 +206,5 @@ class Booster(Learner):
             allowed &= (ranks < max(1, int(self.feature_share * len(cuts.bin_counts))))[:, cuts.column]
         merit = allowed * sum(side[0].real * self._newton_step(side[0]) for side in (left, right))
         best, whole = merit.argmax(1), left[0, :, 0] + right[0, :, 0]
-        chosen = np.flatnonzero(merit.max(1) - whole.real * self._newton_step(whole) > max(self.min_gain, 1e-6))
+        chosen = np.flatnonzero(merit.max(1) - whole.real * self._newton_step(whole) > max(self.min_gain, _LEAST_GAIN))
         return chosen, best[chosen], np.stack([side[:, chosen, best[chosen]] for side in (left, right)], axis=-1)

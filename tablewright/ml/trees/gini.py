@@ -83,6 +83,25 @@ class Frontier(NamedTuple):
         return places
 
 
+class _Options(NamedTuple):
+    """The cut after each filled bin, with the rows per class on its two sides.
+
+    A ``spot`` numbers a bin across all lanes, and ``lane_bounds`` tells where each lane's options begin.
+    """
+
+    spot: np.ndarray
+    lane: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    lane_bounds: np.ndarray
+
+
+def _first_maxima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The index of the first largest value between each bound and the next."""
+    tied = np.flatnonzero(values == np.maximum.reduceat(values, bounds[:-1]).repeat(np.diff(bounds)))
+    return tied[np.searchsorted(tied, bounds[:-1])]
+
+
 class Level:
     """The candidate features of a frontier. Each has a lane of consecutive cells, as long as it has bins."""
 
@@ -100,6 +119,7 @@ class Level:
         lanes = slice(places.min() * candidates, (places.max() + 1) * candidates)
         first, end = self.lane_starts[[lanes.start, lanes.stop]] * classes
         features, starts = self.features[lanes], self.lane_starts[lanes] * classes - first
+        # Near the roots most cells fill and are counted directly. Deep down few do, and sorting is quicker.
         dense = end - first < 10 * candidates * len(rows)
         cells = np.empty((candidates, len(rows)), np.intp if dense else np.min_scalar_type(end - first))
         values, row_starts, lane = coded.ravel(), rows * coded.shape[1], places * candidates - lanes.start
@@ -114,56 +134,58 @@ class Level:
 
     def best_splits(self, cells: np.ndarray, counts: np.ndarray) -> Splits:
         """The split with the lowest Gini impurity for each node whose complete, ascending cells are given."""
-        rule = self.rule
-        spots = cells // rule.classes
-        labels = cells - spots * rule.classes
-        ends = np.flatnonzero(np.append(spots[1:] != spots[:-1], True))
-        spots = spots[ends]
-        running = np.zeros((rule.classes, len(spots) + 1))
-        for label in range(rule.classes):
-            running[label, 1:] = np.cumsum(counts * (labels == label)).take(ends)
-
-        first, last = (np.searchsorted(self.lane_starts, spots[[0, -1]], "right") - 1) // rule.candidates
-        lanes = np.arange(first * rule.candidates, (last + 1) * rule.candidates)
+        rule, options = self.rule, self._options(cells, counts)
+        spot, left_rows, right_rows = options.spot, options.left.sum(0), options.right.sum(0)
+        next_spot, allowed = np.roll(spot, -1), np.minimum(left_rows, right_rows) >= rule.min_leaf
+        if rule.bin_values is None:
+            cut_spot = (spot + next_spot - 1) // 2
+        else:
+            cut_spot = self._random_spots(options)
+            allowed &= (spot <= cut_spot) & (cut_spot < next_spot)
+
+        # Impurity falls as this sum rises. A node with no allowed cut gets the one that leaves all rows on the left.
+        purity = np.square(options.left).sum(0) / left_rows + np.square(options.right).sum(0) / right_rows.clip(1)
+        best = _first_maxima(np.where(allowed, purity, -right_rows), np.unique(options.lane_bounds[:: rule.candidates]))
+        lane = options.lane[best]
+        sides = [side[:, best].T.astype(np.int64) for side in (options.left, options.right)]
+        return Splits(lane // rule.candidates, self.features[lane], cut_spot[best] - self.lane_starts[lane], *sides)
+
+    def _options(self, cells: np.ndarray, counts: np.ndarray) -> _Options:
+        """One running count per class covers all lanes; a side's count is the difference of two of its entries."""
+        classes, candidates = self.rule.classes, self.rule.candidates
+        spots = cells // classes
+        labels, spot_ends = cells - spots * classes, np.flatnonzero(np.append(spots[1:] != spots[:-1], True))
+        spots, running = spots[spot_ends], np.zeros((classes, len(spot_ends) + 1))
+        for label in range(classes):
+            running[label, 1:] = np.cumsum(counts * (labels == label)).take(spot_ends)
+
+        first_place, last_place = (np.searchsorted(self.lane_starts, spots[[0, -1]], "right") - 1) // candidates
+        lanes = np.arange(first_place * candidates, (last_place + 1) * candidates)
         bounds = np.searchsorted(spots, self.lane_starts[lanes[0] : lanes[-1] + 2])
         lengths = np.diff(bounds)
         left = running[:, 1:] - running[:, bounds[:-1]].repeat(lengths, axis=1)
         right = running[:, bounds[1:]].repeat(lengths, axis=1) - running[:, 1:]
-        left_rows, right_rows = left.sum(0), right.sum(0)
-        allowed = np.minimum(left_rows, right_rows) >= rule.min_leaf
-        lane = lanes.repeat(lengths)
-        if rule.bin_values is not None:
-            drawn = self._random_spots(lanes[lengths > 0], spots, np.unique(bounds)).repeat(lengths[lengths > 0])
-            allowed &= (spots <= drawn) & (np.roll(spots, -1) > drawn)
-        purity = np.square(left).sum(0) / left_rows + np.square(right).sum(0) / np.maximum(right_rows, 1)
-        purity = np.where(allowed, purity, -right_rows)
-
-        node_bounds = np.unique(bounds[:: rule.candidates])
-        tied = np.flatnonzero(purity == np.maximum.reduceat(purity, node_bounds[:-1]).repeat(np.diff(node_bounds)))
-        best = tied[np.searchsorted(tied, node_bounds[:-1])]
-        middle = (spots[best] + spots.take(best + 1, mode="clip") - 1) // 2
-        cut = (middle if rule.bin_values is None else drawn[best]) - self.lane_starts[lane[best]]
-        sides = [side[:, best].T.astype(np.int64) for side in (left, right)]
-        return Splits(lane[best] // rule.candidates, self.features[lane[best]], cut, *sides)
-
-    def _random_spots(self, lanes: np.ndarray, spots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each lane, the last bin below a value drawn evenly between its lowest and highest filled bin."""
-        starts, features, table = self.lane_starts[lanes], self.features[lanes], self.rule.bin_values
-        low, high = spots[bounds[:-1]] - starts, spots[bounds[1:] - 1] - starts
-        place = lanes // self.rule.candidates
+        return _Options(spots, lanes.repeat(lengths), left, right, bounds)
+
+    def _random_spots(self, options: _Options) -> np.ndarray:
+        """For each option's lane, the last bin below a value drawn evenly between its lowest and highest filled bin."""
+        bounds, values = np.unique(options.lane_bounds), self.rule.bin_values
+        lanes = options.lane[bounds[:-1]]
+        starts, features, place = self.lane_starts[lanes], self.features[lanes], lanes // self.rule.candidates
+        low, high = options.spot[bounds[:-1]] - starts, options.spot[bounds[1:] - 1] - starts
         share = scrambled_share(self.frontier.tries[place], self.frontier.seed[place], features)
-        value = table[features, low] * (1 - share) + table[features, high] * share
+        drawn = values[features, low] * (1 - share) + values[features, high] * share
         while (high - low > 1).any():
             middle = (low + high) // 2
-            below = (table[features, middle] <= value) | (middle == low)
+            below = (values[features, middle] <= drawn) | (middle == low)
             low, high = np.where(below, middle, low), np.where(below, high, middle)
-        return starts + low
+        return (starts + low).repeat(np.diff(bounds))
 
     def apply(self, grove: Grove, splits: Splits) -> tuple[Grove, Frontier]:
         """The trees after the ``splits``, given by ascending place, and the leaves that remain to be split."""
-        rule, tried, found = self.rule, self.frontier.take(splits.place), splits.right.any(1)
+        tried, found = self.frontier.take(splits.place), splits.right.any(1)
         parents = tried.leaf[found]
-        children = np.stack([splits.left[found], splits.right[found]], axis=1).reshape(-1, rule.classes)
+        children = np.stack([splits.left[found], splits.right[found]], axis=1).reshape(-1, self.rule.classes)
         grown = Grove(
             grove.nodes.split(parents, splits.feature[found], splits.cut[found]),
             np.concatenate([grove.counts, children]),
@@ -171,17 +193,19 @@ class Level:
         )
         grown.counts[tried.leaf] = splits.left + splits.right
 
+        # A leaf that was split gives way to its two children. Any other stays for a try with its next features.
         origin = np.arange(len(found)).repeat(1 + found)
-        leaf, seed, tries = tried.take(origin)
-        is_child = found[origin]
+        (leaf, seed, tries), is_child = tried.take(origin), found[origin]
         leaf[is_child] = np.arange(grove.nodes.size, grown.nodes.size)
         seed[is_child] = scramble(np.arange(len(children)) % 2, seed[is_child])
-        tries = np.where(is_child, 0, tries + 1)
-        counts = grown.counts[leaf].T.copy()
+        return grown, self._splittable(grown, Frontier(leaf, seed, np.where(is_child, 0, tries + 1)))
+
+    def _splittable(self, grove: Grove, leaves: Frontier) -> Frontier:
+        rule, counts = self.rule, grove.counts[leaves.leaf].T.copy()
         rows = counts.sum(0)
         mixed_and_large = (counts.max(0, initial=0) < rows) & (rows >= max(rule.min_split, 2 * rule.min_leaf))
-        has_room = (grown.depth[leaf] < rule.max_depth) & (tries * rule.candidates < len(rule.bin_counts))
-        return grown, Frontier(leaf, seed, tries).take(mixed_and_large & has_room)
+        has_untried_features = leaves.tries * rule.candidates < len(rule.bin_counts)
+        return leaves.take(mixed_and_large & has_untried_features & (grove.depth[leaves.leaf] < rule.max_depth))
 
 
 def grow_out(

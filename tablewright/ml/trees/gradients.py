@@ -52,7 +52,11 @@ class Round(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A batch of rows. ``sampled`` marks, for each tree of the current round, the rows that it learns from."""
+    """A batch of rows.
+
+    ``sampled`` lists the rows that each tree of the current round learns from, and ``reached`` how far
+    each has come. A pass moves them on in place; where that is lost, the next pass starts higher up.
+    """
 
     row_ids: np.ndarray
     bins: np.ndarray
@@ -61,18 +65,22 @@ class Block(NamedTuple):
     margins: np.ndarray
     gradients: np.ndarray | None = None
     sampled: np.ndarray | None = None
+    reached: np.ndarray | None = None
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table, binning: Binning, start: float) -> "Block":
+    def of(cls, rows: pa.RecordBatch | pa.Table, start: float) -> "Block":
         row_ids, labels, weights = (values_of(rows[name]) for name in ("row_id", "label", "weight"))
-        return cls(row_ids, binning.apply(matrix_of(rows["features"])), labels, weights, np.full(len(rows), start))
+        return cls(row_ids, np.asfortranarray(matrix_of(rows["bins"])), labels, weights, np.full(len(rows), start))
 
     def begin(self, new: Round) -> "Block":
         margins = sum((weight * stage.predict(self.bins) for stage, weight in new.additions), self.margins)
+        draws = scrambled_share(*new.seed, np.arange(new.trees)[:, None], self.row_ids)
+        roots, rows = np.nonzero(draws < new.row_share)
         return self._replace(
             margins=margins,
             gradients=new.gradients(self.labels, margins) * self.weights,
-            sampled=scrambled_share(*new.seed, np.arange(new.trees)[:, None], self.row_ids) < new.row_share,
+            sampled=rows.astype(np.int32),
+            reached=roots.astype(np.int32),
         )
 
 
@@ -93,8 +101,9 @@ class Request(NamedTuple):
         leaf_starts = np.full(self.nodes.size, -1)
         leaf_starts[self.leaves] = np.arange(len(self.leaves)) * width
         for block in blocks:
-            roots, rows = np.nonzero(block.sampled)
-            starts = leaf_starts.take(self.nodes.descend(block.bins, rows, roots))
+            rows = block.sampled.astype(np.intp)
+            block.reached[:] = self.nodes.descend(block.bins, rows, block.reached.astype(np.intp))
+            starts = leaf_starts.take(block.reached)
             counted = np.flatnonzero(starts >= 0)
             rows, starts = rows.take(counted), starts.take(counted)
             for layer, values in zip(layers, (block.gradients, block.weights)):
@@ -130,13 +139,13 @@ class ClusterRows:
     double its time. Every round is cached, and a lost executor's share is rebuilt from the last checkpoint.
     """
 
-    def __init__(self, examples: DataFrame, row_count: int, binning: Binning, start: float):
+    def __init__(self, binned: DataFrame, row_count: int, start: float):
         def pack(batch: pa.RecordBatch) -> Iterator[list]:
-            yield [[pickle.dumps(Block.of(batch, binning, start))]]
+            yield [[pickle.dumps(Block.of(batch, start))]]
 
-        shared_folder(examples.sparkSession)
-        partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=8000, most_rows=1_000_000)
-        spread = examples.select("row_id", "features", "label", "weight").repartition(partitions)
+        shared_folder(binned.sparkSession)
+        partitions = partitions_for(binned.sparkSession, row_count, fewest_rows=8000, most_rows=1_000_000)
+        spread = binned.select("row_id", "bins", "label", "weight").repartition(partitions)
         self._blocks = map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
         self._superseded = []
         self._rounds = 0

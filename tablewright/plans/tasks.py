@@ -7,6 +7,7 @@ is anything that Arrow converts; a NumPy matrix becomes a column of arrays.
 import gc
 import io
 import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tablewright.plans.joins import lookup_join
-from tablewright.plans.workspace import checkpoint, new_folder, partitions_for
+from tablewright.plans.workspace import checkpoint, partitions_for, shared_folder
 from tablewright.sources import files
 
 type Columns = Iterable[Sequence]
@@ -46,7 +47,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = f"{new_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip"
+        path = f"{shared_folder(spark)}/code/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
         files.publish(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)

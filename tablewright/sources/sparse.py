@@ -13,14 +13,15 @@ from tablewright.sources.objects import without_carriage_return
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 
-def parse_sparse_lines(lines: DataFrame, width: int) -> DataFrame:
+def parse_sparse_lines(lines: DataFrame, width: int, any_label: bool = False) -> DataFrame:
     """Add ``label`` and the dense ``features`` to each row whose ``line`` holds any token.
 
     Both are null unless the label is 0 or 1, the values are finite and the indexes ascend strictly
-    from 0 to below ``width``. An absent index means 0.
+    from 0 to below ``width``. An absent index means 0. With ``any_label`` the label may be any number.
     """
     line = F.col("line")
-    well_formed = line.rlike(rf"\A *+[01](?: ++\d++:{_NUMBER}){{0,{width}}}+ *+\z")
+    label_pattern, label_type = (_NUMBER, "double") if any_label else ("[01]", "int")
+    well_formed = line.rlike(rf"\A *+{label_pattern}(?: ++\d++:{_NUMBER}){{0,{width}}}+ *+\z")
     pairs = F.struct(
         F.regexp_extract_all(line, F.lit(r" (\d++):"), 1).cast("array<double>").alias("indexes"),
         F.regexp_extract_all(line, F.lit(":([^ ]++)"), 1).cast("array<double>").alias("values"),
@@ -34,12 +35,12 @@ def parse_sparse_lines(lines: DataFrame, width: int) -> DataFrame:
         doubles(range(width)),
         lambda index: F.coalesce(F.get(values, F.array_position(indexes, index).cast("int") - 1), F.lit(0.0)),
     )
-    label = F.ltrim(line).startswith("1").cast("int")
+    label = F.substring_index(F.ltrim(line), " ", 1).cast(label_type)
     return split.withColumns({"label": F.when(good, label), "features": F.when(good, dense)}).drop("_pairs")
 
 
-def read_sparse_folder(spark: SparkSession, folder: str, width: int) -> DataFrame:
+def read_sparse_folder(spark: SparkSession, folder: str, width: int, any_label: bool = False) -> DataFrame:
     """Parse all text files under a folder tree into ``file_name``, ``line``, ``label`` and ``features``."""
     text = spark.read.options(recursiveFileLookup=True, lineSep="\n").text(files.escape_glob(folder))
     lines = text.select("_metadata.file_name", without_carriage_return(F.col("value")).alias("line"))
-    return parse_sparse_lines(lines, width)
+    return parse_sparse_lines(lines, width, any_label)

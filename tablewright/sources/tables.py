@@ -25,10 +25,15 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same table as a stream, which picks up the files that are added to it later."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The same table as a stream, which picks up the files that are added to it later.
+
+    Without a declared ``schema``, that of the files already there applies.
+    """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a wildcard, so a single file is named by a wildcard that matches only it.

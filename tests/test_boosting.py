@@ -121,18 +121,36 @@ def test_saved_model_replaces_the_older_and_needs_only_its_folder(spark, table,
         loaded.score(cases.drop("opened"))
 
 
-def test_channels_are_scored_by_the_callers_metric(spark, tmp_path):
-    # The line 'x' is a made-up bad line.
-    for name, text in {"train": "1 1:1\r\n0\n" * 20 + "x\n", "validation": "1 1:2\n1\n"}.items():
-        (tmp_path / name).mkdir()
-        (tmp_path / name / "part").write_text(text)
-    arguments = spark, f"{tmp_path}/train", f"{tmp_path}/validation", 2, f"{tmp_path}/model", Booster(rounds=2)
-    history = boost_channels(*arguments, metrics.error_rate).history
+@pytest.fixture
+def boost(spark, tmp_path):
+    """Writes two channels of two features and boosts on them."""
+
+    def run(train: str, validation: str, **settings):
+        for name, text in {"train": train, "validation": validation}.items():
+            (tmp_path / name).mkdir()
+            (tmp_path / name / "part").write_text(text)
+        return boost_channels(spark, f"{tmp_path}/train", f"{tmp_path}/validation", f"{tmp_path}/model", 2, **settings)
+
+    return run
+
+
+def test_channels_are_scored_by_the_callers_metric(spark, boost, tmp_path):
+    # The lines 'x' and '2' are made-up bad lines.
+    history = boost("1 1:1\r\n0\n" * 20 + "x\n", "1 1:2\n1\n2\n", metric=metrics.error_rate, rounds=2).history
     assert_rows(history, [(1, "train", 0.0), (2, "train", 0.0), (1, "validation", 0.5), (2, "validation", 0.5)])
     assert len(SavedModel.load(spark, f"{tmp_path}/model").model.stages) == 2
-    for name in ("a:b", "a b"):
-        with pytest.raises(ValueError, match="colon or blank"):
-            boost_channels(*arguments, lambda label, score, name=name: [(name, F.avg(score))])
+
+
+def test_channels_may_hold_amounts(boost):
+    settings = {"objective": SquaredError(), "metric": metrics.root_mean_squared_error, "l2_penalty": 0.0}
+    history = boost("6.5 1:1\n-1.5\n", "", rounds=1, learning_rate=0.5, **settings).history
+    assert_rows(history, [(1, "train", 2.0), (1, "validation", None)])
+
+
+@pytest.mark.parametrize("name", ["a:b", "a b"])
+def test_metric_names_with_a_colon_or_blank_are_refused(boost, name):
+    with pytest.raises(ValueError, match="colon or blank"):
+        boost("", "", metric=lambda label, score: [(name, F.avg(score))])
 
 
 def test_labels_that_do_not_suit_the_loss_are_refused(spark):
@@ -142,5 +160,5 @@ def test_labels_that_do_not_suit_the_loss_are_refused(spark):
 
 def test_adaptive_boosting_stops_at_no_error_and_at_chance(spark):
     (perfect,) = AdaBoost().fit(examples_of(spark, [[5, 1], [5, 2], [5, 3]], [1, 1, 0])).stumps
-    assert perfect == (1, 2.0, 1, 0, 0.0, 1.0)
+    assert perfect == (1, 2.5, 1, 0, 0.0, 1.0)
     assert not AdaBoost().fit(examples_of(spark, [[1], [1]], [0, 1])).stumps
