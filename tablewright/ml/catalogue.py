@@ -12,6 +12,7 @@ from tablewright.ml.trees.forest import RandomForest
 
 DEFAULT_MODEL = "RFC"
 
+# Each model's short name, with its learner and standard settings.
 MODELS = {
     "XGB": partial(
         Booster,

@@ -151,11 +151,11 @@ def meet(
     The visitors are read more than once, so they should be checkpointed.
     """
     declared = _declare(visitors, schema)
-    sizes, slices = checkpoint(visitors.groupBy(key).count()), F.lit(1)
+    sizes, slices = visitors.groupBy(key).count(), F.lit(1)
     total, largest = (value or 0 for value in sizes.select(F.sum("count"), F.max("count")).first())
     if largest > GROUP_ROWS:
         needed = F.ceil(F.col("count") / GROUP_ROWS).cast("int")
-        crowded = sizes.select(key, needed.alias("_slices")).where("_slices > 1")
+        crowded = checkpoint(sizes.select(key, needed.alias("_slices")).where("_slices > 1"))
         size = 16 * total // GROUP_ROWS
         visitors, residents = [lookup_join(side, crowded, [key], "left", size) for side in (visitors, residents)]
         slices = F.coalesce("_slices", slices)

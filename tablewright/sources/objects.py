@@ -7,6 +7,7 @@ import hashlib
 import logging
 import posixpath
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 OBJECT_NAME = ("bucket_name", "object_key")
 VERSION_ORDER = ("last_modified", "version_id")
+# Writing a small file is mostly waiting, so each task writes several at a time.
+WRITES_PER_TASK = 8
 
 
 def under_prefix(objects: DataFrame, bucket: str, *prefixes: str) -> DataFrame:
@@ -113,10 +116,12 @@ def write_files(objects: DataFrame, folder: str, relative_path: Column) -> DataF
     def write(batch: pa.RecordBatch) -> Iterator[list]:
         file_system, root = FileSystem.from_uri(root_uri)
         keys, versions, statuses, paths, contents = batch.columns
-        written = [
-            _write_file(file_system, f"{root}/{path}", content.as_py()) if status == "copied" else (None, None)
-            for path, status, content in zip(paths.to_pylist(), statuses.to_pylist(), contents)
-        ]
+
+        def copy(status: str, path: str, content: pa.Scalar) -> tuple:
+            return _write_file(file_system, f"{root}/{path}", content.as_py()) if status == "copied" else (None, None)
+
+        with ThreadPoolExecutor(WRITES_PER_TASK) as pool:
+            written = list(pool.map(copy, statuses.to_pylist(), paths.to_pylist(), contents))
         yield [keys, versions, statuses, paths, *zip(*written)]
 
     status = (

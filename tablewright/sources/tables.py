@@ -1,12 +1,14 @@
 """Tables as Parquet and CSV files, read whole or as a stream."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.plans.workspace import concurrently
 from tablewright.sources import files
 
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -22,7 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    names = list(names)
+    return dict(zip(names, concurrently(spark, partial(read_table, spark, data_dir), names)))
 
 
 def stream_table(

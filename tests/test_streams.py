@@ -1,12 +1,15 @@
 """Streams that are cut into batches, stopped and replayed. The notifications are made up for the tests."""
 
 import json
+from contextlib import suppress
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from tablewright.jobs.notifications import training_trigger_stream
 from tablewright.ml.examples import FeatureLayout
 from tablewright.ml.trees.boosting import Booster
 from tablewright.operators.changes import ChangeLog
@@ -71,6 +74,20 @@ def test_requests_are_neither_lost_nor_repeated(arrive, interrupted, tmp_path):
         assert json.loads(row.detail) == json.loads(created(row.object_key))["detail"]
 
 
+def test_requests_match_reading_each_payload_in_python(spark, rough_dir):
+    expected = {}
+    for delivery in pd.read_parquet(f"{rough_dir}/object_events.parquet").itertuples():
+        with suppress(ValueError, TypeError, KeyError, AttributeError):
+            event = json.loads(delivery.payload)
+            detail, is_creation = event["detail"], event["detail-type"].startswith("ObjectCreated:")
+            key, origin = detail["object"]["key"], (event["source"], detail["bucket"]["name"])
+            if is_creation and origin == ("aws.s3", "casework-lake") and key.startswith("ml/training"):
+                expected[delivery.delivery_id] = delivery.received_at, key, detail
+    requests = training_trigger_stream(spark, rough_dir).collect()
+    assert len(requests) == len(expected) > 0
+    assert {row.delivery_id: (row.received_at, row.object_key, json.loads(row.detail)) for row in requests} == expected
+
+
 def test_event_triggers_once_across_restarts(spark, arrive, interrupted, tmp_path):
     twice = created("k2", "e")
     first = arrive(DELIVERIES, (1, day(9), twice), (2, day(9), twice), (3, day(9), created("k")))
