@@ -71,21 +71,22 @@ class Smote:
         spreads = [f"stddev_pop(features[{index}])" for index in range(width) if index not in self.codes]
         return Metric(self.codes, statistics.median(members.selectExpr(*spreads).first()) ** 2 if spreads else 1.0)
 
+    def _neighbourhoods(self, starts: DataFrame, members: DataFrame, width: int, member_bytes: int) -> DataFrame:
+        """The ``starts`` with the ids of the members ``near`` them, and with each code that those vote for."""
+        metric = self._metric(members, width)
+        found = nearest_neighbours(starts, members, self.neighbours, skip_self=True, metric=metric)
+        near = found.select("row_id", F.col("neighbours.row_id").alias("near"))
+        if self.codes:
+            each = _with_end(near.withColumn("neighbour_id", F.explode("near")), members, member_bytes)
+            votes = [most_frequent(F.collect_list(F.col("end")[at])).alias(f"code_{at}") for at in self.codes]
+            near = each.groupBy("row_id", "near").agg(*votes)
+        return checkpoint(near.join(starts.select("row_id", "features", "stride"), "row_id"))
+
     def _fill(self, examples: DataFrame, census: Census, label: int, numbers: range) -> DataFrame:
         spark, members = examples.sparkSession, examples.where(F.col("label") == label)
         row_bytes = 8 * (2 * census.width + self.neighbours + 8)
-        ends = members.select(F.col("row_id").alias("neighbour_id"), F.col("features").alias("end"))
-
-        def with_end(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, ends, ["neighbour_id"], "inner", row_bytes * census.sizes[label])
-
-        starts, metric = self._bases(members, examples, label), self._metric(members, census.width)
-        near = nearest_neighbours(starts, members, self.neighbours, skip_self=True, metric=metric)
-        near = near.select("row_id", F.col("neighbours.row_id").alias("near"))
-        if self.codes:
-            each = with_end(near.withColumn("neighbour_id", F.explode("near"))).groupBy("row_id", "near")
-            near = each.agg(*[most_frequent(F.collect_list(F.col("end")[at])).alias(f"code_{at}") for at in self.codes])
-        bases = checkpoint(near.join(starts.select("row_id", "features", "stride"), "row_id"))
+        member_bytes = row_bytes * census.sizes[label]
+        bases = self._neighbourhoods(self._bases(members, examples, label), members, census.width, member_bytes)
         if not (base_count := bases.count()):
             return literal_table(spark, [], _SYNTHETIC)
 
@@ -98,7 +99,7 @@ class Smote:
         drawn = lookup_join(draws, placed, ["place"], "inner", row_bytes * base_count).withColumns(
             {"neighbour_id": chosen, "gap": gap, "label": F.lit(label)}
         )
-        return with_end(drawn).select(
+        return _with_end(drawn, members, member_bytes).select(
             "sample_no", "label", F.col("row_id").alias("base_id"), "neighbour_id", "gap", self._between(census.width)
         )
 
@@ -141,6 +142,12 @@ class SupportVectorSmote(Smote):
         return checkpoint(judged.where(F.col("foreign") < self.surrounding).withColumn("stride", stride))
 
 
+def _with_end(rows: DataFrame, members: DataFrame, member_bytes: int) -> DataFrame:
+    """Add ``end``, the features of the member ``neighbour_id``. Among copies, a few members are everyone's."""
+    ends = members.select(F.col("row_id").alias("neighbour_id"), F.col("features").alias("end"))
+    return lookup_join(rows, ends, ["neighbour_id"], "inner", member_bytes)
+
+
 def _with_foreign_neighbours(members: DataFrame, examples: DataFrame, count: int) -> DataFrame:
     """Add ``foreign``: how many of a member's ``count`` nearest other examples have another label."""
     around = members.join(nearest_neighbours(members, examples, count, skip_self=True), "row_id")

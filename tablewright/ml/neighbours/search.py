@@ -29,6 +29,8 @@ CELLS_PER_SAMPLE = 1000
 
 _CELLS_PER_CORE = 3
 _QUERIES_AT_ONCE = 4000
+_VISITS_AT_ONCE = 40_000
+# A finding is a neighbour with its squared distance, or a further cell to search within that squared distance.
 _FINDINGS = "row_id long, squared double, neighbour long, label int, cell int, features array<double>"
 
 
@@ -73,8 +75,10 @@ def _cut_into_cells(candidates: DataFrame, count: int, metric: Metric) -> Nodes:
             return tree
 
 
-def _visit(count: int, metric: Metric, onward: tuple[Boxes, float] | None, visitors: pa.Table, residents: pa.Table):
-    """Yield the visitors' neighbours among the residents and, on a first visit, the other cells to go to."""
+def _visit(
+    count: int, metric: Metric, onward: tuple[Boxes, float] | None, visitors: pa.Table, residents: pa.Table
+) -> Iterator[list]:
+    """The visitors' neighbours among the residents and, given the cells and a slack, where to go ``onward``."""
     if not len(residents):
         return
     ids, labels = values_of(residents["row_id"]), residents["label"]
@@ -83,13 +87,14 @@ def _visit(count: int, metric: Metric, onward: tuple[Boxes, float] | None, visit
         queries, query_ids = matrix_of(batch["features"]), values_of(batch["row_id"])
         reach = values_of(batch["squared"]).copy()
         rows, points, squared = cell.nearest(queries, reach)
-        yield [query_ids[rows], squared, ids[points], labels.take(points), *[pa.nulls(len(rows))] * 2]
+        blank = pa.nulls(len(rows))
+        yield [query_ids[rows], squared, ids[points], labels.take(points), blank, blank]
         if onward:
             boxes, slack = onward
-            all_rows, all_cells = boxes.others_within(queries, reach / slack**2, metric)
-            for start in range(0, len(all_rows), 10 * _QUERIES_AT_ONCE):
-                rows, cells = (each[start : start + 10 * _QUERIES_AT_ONCE] for each in (all_rows, all_cells))
-                yield [query_ids[rows], reach[rows], *[pa.nulls(len(rows))] * 2, cells, queries[rows]]
+            visits = np.stack(boxes.others_within(queries, reach / slack**2, metric))
+            for rows, cells in np.array_split(visits, 1 + visits.shape[1] // _VISITS_AT_ONCE, axis=1):
+                blank = pa.nulls(len(rows))
+                yield [query_ids[rows], reach[rows], blank, blank, cells, queries[rows]]
 
 
 def nearest_neighbours(

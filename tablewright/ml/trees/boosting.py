@@ -159,8 +159,8 @@ class Booster(Learner):
             stages.append(self._grow(rows, cuts, number))
             # The new trees stand in for the dropped ones, so all of them are scaled down to share that work.
             new_weight = 1 / (len(dropped) + self.learning_rate) if dropped else 1.0
-            losses = [(old, -float(weights[old]) * self.learning_rate * new_weight) for old in dropped]
-            reweightings.append([*losses, (number, new_weight)])
+            scaled = [(old, -float(weights[old]) * self.learning_rate * new_weight) for old in dropped]
+            reweightings.append([*scaled, (number, new_weight)])
             for changed, change in reweightings[-1]:
                 weights[changed] += change
             pending = [(stages[changed], weights[changed]) for changed, _ in reweightings[-1]]

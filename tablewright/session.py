@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The events that a stream has seen are remembered for good, so its state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Boosting runs hundreds of short Python tasks, and each waits on a delayed ACK when it goes over TCP.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every column expression doubles the time it takes to build a wide plan.

@@ -10,7 +10,7 @@ from tablewright.ml.neighbours.space import Cell, Metric
 from tablewright.ml.neighbours.voting import NeighbourVote
 from tablewright.plans import tasks
 from tests.cases import examples_of, frame_of
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 
 METRICS = {"grid": Metric(), "copies": Metric(), "dates": Metric(), "outliers": Metric(), "codes": Metric((2, 3), 1.7)}
 
@@ -58,6 +58,11 @@ def test_search_within_a_large_cell_is_exact(kind):
     assert (found.reshape(-1, 4) == np.argsort(_all_pairs(queries, points, METRICS[kind]), kind="stable")[:, :4]).all()
 
 
+def test_copies_are_collapsed_before_the_shuffle(spark):
+    plan = plan_of(search._first_copies(examples_of(spark, [[1.0]] * 9, [0] * 9), 2))
+    assert "WindowGroupLimit" in plan.split("Exchange")[1]
+
+
 def test_vote_uses_all_of_a_few_examples_and_none_of_none(spark):
     known, unknown = examples_of(spark, [[0], [1], [5], [9]], [1, 1, 0, 0]), examples_of(spark, [[0.5]], [0])
     assert_rows(NeighbourVote().fit(known).transform(unknown).select("probability", "prediction"), [(0.5, 0)])
