@@ -27,7 +27,7 @@ def _quarantine(spark: SparkSession) -> StoredTable:
 def append_new_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the logged employee inserts, and say of each whether its key was present and still free."""
     inserts = read_table(spark, data_dir, "company_changes").where(_OF_EMPLOYEES).where("op = 'insert'")
-    once_each = inserts.select(*EMPLOYEE_CHANGES.order, *EMPLOYEE_CHANGES.columns).distinct()
+    once_each = inserts.select(*EMPLOYEE_CHANGES.order, *EMPLOYEE_CHANGES.columns).dropDuplicates(["change_id"])
     employees = _working_copy(spark, data_dir, "employee")
     judged = insert_rows(employees, once_each, "emp_id", EMPLOYEE_CHANGES.order, _quarantine(spark), batch="new-hires")
     return judged.select("change_id", "emp_id", "status")

@@ -79,9 +79,12 @@ def rough_dir(medium_dir, tmp_path_factory) -> str:
     folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
     for source in sorted(Path(medium_dir).glob("*.parquet")):
         table = pq.read_table(source)
+        # Rows with the same change_id are copies, and have to stay so.
+        identity = table["change_id"] if "change_id" in table.column_names else np.arange(len(table))
+        _, original = np.unique(identity, return_inverse=True)
         for index, name in enumerate(table.column_names):
             if name not in FILLED.get(source.stem, table.column_names):
-                kept = pa.array(random.random(len(table)) > 0.2 / table.num_columns)
+                kept = pa.array(random.random(len(table))[original] > 0.2 / table.num_columns)
                 table = table.set_column(index, name, pc.if_else(kept, table[name], pa.scalar(None, table[name].type)))
         rows = np.arange(len(table))
         rows = np.concatenate([rows, rows[::9]]) if source.stem in REPEATING else rows
