@@ -1,10 +1,10 @@
 """Small helpers for naming columns and for numbers that may be null, NaN or infinite."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,14 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the frames."""
+    taken, name = {column.lower() for frame in frames for column in frame.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def double_text(value: float) -> str:
     """A number as SQL text."""
     return f"double('{float(value)!r}')"
@@ -63,6 +71,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however many array elements ``body`` uses it for."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def occurrences(values: Column, value: Column) -> Column:
     """How often an array holds the value."""
     return F.array_size(values) - F.array_size(F.array_remove(values, value))

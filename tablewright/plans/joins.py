@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.columns import unused_name
+
 BROADCAST_BYTES = 32 << 20
 HOT_KEY_SHARE = 0.001
 
@@ -44,18 +46,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key: inner, left, left_semi or left_anti.
 
-    A lookup within ``BROADCAST_BYTES`` is broadcast. Otherwise the rows of frequent keys stay where
-    they are and meet a broadcast of just those keys, of which there are at most ``1 / HOT_KEY_SHARE``,
-    while the other rows are shuffled. Pass ``lookup_bytes`` when a bound on the size is already known.
+    A lookup within ``BROADCAST_BYTES`` is broadcast. Otherwise both sides are shuffled, and the rows of
+    frequent keys, of which there are at most ``1 / HOT_KEY_SHARE``, are salted over many tasks. Either
+    way the plan holds ``rows`` once. Pass ``lookup_bytes`` when a bound on the size is already known.
     """
     on = list(on)
     if (measured_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
     fingerprint = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
-    return hot.unionByName(rows.where(~is_hot).join(lookup, on, how))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts, salt = F.when(fingerprint.isin(frequent), tasks).otherwise(1), unused_name("salt", rows, lookup)
+    # A row's partition is the same when a task is run again, and it also tells exact copies apart.
+    salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)
 
 
 def flag_members(rows: DataFrame, columns: Sequence[str], keys: DataFrame, flag: str) -> DataFrame:

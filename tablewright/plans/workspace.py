@@ -48,6 +48,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: it is smaller, and a reader pays only for the columns it uses."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Partitions for CPU-heavy work: one per core while each gets ``fewest_rows``, more past ``most_rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)
