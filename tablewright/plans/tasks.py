@@ -30,6 +30,7 @@ type Columns = Iterable[Sequence]
 
 GROUP_ROWS = 100_000
 TASKS_PER_CORE = 32
+SUMS_PER_TASK = 64
 
 _PACKAGE = Path(__file__).parent.parent
 _SLICE = "_slice"
@@ -73,7 +74,7 @@ def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width, packed.offset * width).reshape(-1, width)
 
 
-def _to_arrow(column, data_type: pa.DataType) -> pa.Array:
+def to_arrow(column, data_type: pa.DataType) -> pa.Array:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     elif isinstance(column, np.ndarray) and column.ndim == 2:
@@ -88,7 +89,7 @@ def _to_arrow(column, data_type: pa.DataType) -> pa.Array:
 def _batches(results: Columns, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     settle_worker()
     for columns in results:
-        yield pa.record_batch([_to_arrow(*pair) for pair in zip(columns, schema.types, strict=True)], schema)
+        yield pa.record_batch([to_arrow(*pair) for pair in zip(columns, schema.types, strict=True)], schema)
 
 
 def _declare(rows: DataFrame, schema: str) -> pa.Schema:
@@ -105,20 +106,39 @@ def map_arrays(
 
     def apply(column: pa.Array) -> pa.Array:
         settle_worker()
-        return _to_arrow(compute(matrix_of(column)), arrow_type)
+        return to_arrow(compute(matrix_of(column)), arrow_type)
 
     return F.arrow_udf(apply, data_type)(arrays)
 
 
+def map_partitions(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Columns], schema: str) -> DataFrame:
+    """Run ``step`` on the stream of each partition's non-empty batches."""
+    declared = _declare(rows, schema)
+    return rows.mapInArrow(lambda batches: _batches(step(filter(len, batches)), declared), schema)
+
+
 def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Run ``step`` on each non-empty batch of rows."""
-    declared = _declare(rows, schema)
+    return map_partitions(rows, lambda batches: (columns for batch in batches for columns in step(batch)), schema)
+
+
+def sum_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up ``step``'s array of this ``shape`` over all batches. No task, nor the caller, gets many of them."""
+
+    def summed(frame: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
+            yield [[sum(map(term, batches), np.zeros(shape)).tobytes()]]
+
+        return map_partitions(frame, add_up, "total binary")
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield from _batches(step(batch), declared)
+    def merge(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return sum((np.frombuffer(total.as_py()).reshape(shape) for total in totals["total"]), np.zeros(shape))
 
-    return rows.mapInArrow(apply, schema)
+    totals, tasks = summed(rows, step), rows.rdd.getNumPartitions()
+    while tasks > SUMS_PER_TASK:
+        tasks = -(-tasks // SUMS_PER_TASK)
+        totals = summed(totals.repartition(tasks), merge)
+    return merge(totals.toArrow())
 
 
 def map_groups(rows: DataFrame, key: str, groups: int, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

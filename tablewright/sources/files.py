@@ -39,18 +39,23 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small UTF-8 file, or None if it does not exist."""
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or None if it does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    content = read_bytes(spark, path)
+    return None if content is None else content.decode()
+
+
 def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file so that readers see all of it or nothing."""
     file_system, draft = _resolve(spark, f"{path}.draft")
