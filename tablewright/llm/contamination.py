@@ -118,10 +118,11 @@ def _matched_words(matches: DataFrame) -> DataFrame:
     passages = matches.where(is_telling).groupBy("digest", "item", shift).agg(F.collect_set(window).alias("windows"))
 
     # Equal numbers in an item are often equal by chance, so only names and units must be replaced consistently.
-    pairs = F.array_distinct(F.flatten(F.col("windows.slots")))
-    old, new = (F.array_size(F.array_distinct(pairs[side])) == F.array_size(pairs) for side in ("old", "new"))
-    windows = passages.select("digest", "item", (old & new).alias("consistent"), F.inline("windows"))
-    counted = windows.where("consistent OR literal")
+    pairs = F.flatten(F.col("windows.slots"))
+    sides = pairs["old"], pairs["new"], F.transform(pairs, lambda pair: F.xxhash64(pair))
+    old, new, both = (F.array_size(F.array_distinct(values)) for values in sides)
+    passages = passages.withColumn("consistent", (old == both) & (new == both))
+    counted = passages.select("digest", "item", "consistent", F.inline("windows")).where("consistent OR literal")
     return counted.select("digest", "item", "literal", F.explode("places").alias("place"))
 
 
