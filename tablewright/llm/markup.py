@@ -94,6 +94,8 @@ class _Page:
                 self.has_plain_text, self.after_break = self.has_plain_text or not self.open[-1].is_link, False
 
     def end_line(self) -> None:
+        if self.open[-1].is_unseen:
+            return
         if text := " ".join("".join(self.parts).split()):
             inside = self.open[-1]
             is_menu = not self.has_plain_text and inside.zone != IN_ARTICLE and inside.block != "h1"
@@ -107,7 +109,7 @@ class _Page:
         elif tag == "br":
             self.parts.append(" ")
             self.after_break = True
-        block = self.open[-1].block
+        block = "" if self.open[-1].is_unseen else self.open[-1].block
         if tag in BLOCKS and (block == "p" or block == tag in ("li", "dt", "dd", "td", "th")):
             self.end(block)
         if tag not in VOID and not (tag in UNSEEN and attribute_text.endswith("/")):
@@ -142,5 +144,7 @@ def lines_of(html: str) -> list[Line]:
         elif tag:
             page.start(tag, token[3], done)
     page.add_text(html[done:])
+    while page.open[-1].is_unseen:
+        page.open.pop()
     page.end_line()
     return page.lines
