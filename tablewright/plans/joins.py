@@ -53,7 +53,8 @@ def lookup_join(
     on = list(on)
     if (measured_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
-    fingerprint = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    key_types = rows.schema.toNullable()
+    fingerprint = F.xxhash64(*[F.col(name).try_cast(key_types[name].dataType) for name in on])
     frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts, salt = F.when(fingerprint.isin(frequent), tasks).otherwise(1), unused_name("salt", rows, lookup)

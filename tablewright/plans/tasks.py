@@ -6,12 +6,13 @@ is anything that Arrow converts; a NumPy matrix becomes a column of arrays.
 
 import gc
 import io
+import pickle
 import threading
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ type Columns = Iterable[Sequence]
 
 GROUP_ROWS = 100_000
 TASKS_PER_CORE = 32
-SUMS_PER_TASK = 64
+SUMMARIES_PER_TASK = 32
 
 _PACKAGE = Path(__file__).parent.parent
 _SLICE = "_slice"
@@ -122,23 +123,30 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], sche
     return map_partitions(rows, lambda batches: (columns for batch in batches for columns in step(batch)), schema)
 
 
-def sum_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """Add up ``step``'s array of this ``shape`` over all batches. No task, nor the caller, gets many of them."""
+def reduce_batches[T](rows: DataFrame, step: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T], empty: T) -> T:
+    """Merge ``step``'s summaries of all batches, which are of bounded size. No task, nor the caller, gets many."""
+
+    def reduced(frame: DataFrame, summarise: Callable[[pa.RecordBatch], T]) -> DataFrame:
+        def fold(batches: Iterator[pa.RecordBatch]) -> Columns:
+            summaries = map(summarise, batches)
+            return ([[pickle.dumps(reduce(merge, summaries, first))]] for first in summaries)
 
-    def summed(frame: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-            yield [[sum(map(term, batches), np.zeros(shape)).tobytes()]]
+        return map_partitions(frame, fold, "summary binary")
 
-        return map_partitions(frame, add_up, "total binary")
+    def merged(summaries: pa.RecordBatch | pa.Table) -> T:
+        return reduce(merge, (pickle.loads(summary.as_py()) for summary in summaries["summary"]))
 
-    def merge(totals: pa.RecordBatch | pa.Table) -> np.ndarray:
-        return sum((np.frombuffer(total.as_py()).reshape(shape) for total in totals["total"]), np.zeros(shape))
+    partial, tasks = reduced(rows, step), rows.rdd.getNumPartitions()
+    while tasks > SUMMARIES_PER_TASK:
+        tasks = -(-tasks // SUMMARIES_PER_TASK)
+        partial = reduced(partial.repartition(tasks), merged)
+    last = partial.toArrow()
+    return merged(last) if len(last) else empty
 
-    totals, tasks = summed(rows, step), rows.rdd.getNumPartitions()
-    while tasks > SUMS_PER_TASK:
-        tasks = -(-tasks // SUMS_PER_TASK)
-        totals = summed(totals.repartition(tasks), merge)
-    return merge(totals.toArrow())
+
+def sum_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up ``step``'s array of this ``shape`` over all batches."""
+    return reduce_batches(rows, step, np.add, np.zeros(shape))
 
 
 def map_groups(rows: DataFrame, key: str, groups: int, step: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The cluster's shared folder, checkpoints inside it, and running independent jobs side by side."""
 
 import atexit
+import hashlib
 import logging
 import shutil
 import tempfile
@@ -9,12 +10,15 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.sources import files
+
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STATE_SETTING = "spark.tablewright.state.dir"
 MAX_CONCURRENT_JOBS = 8
 
 _setup_lock = threading.Lock()
@@ -42,17 +46,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where losing an executor loses none of them."""
+def state_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a stream over ``data_dir`` keeps its progress and tables. With ``STATE_SETTING`` a later run resumes."""
+    if not (root := spark.conf.get(STATE_SETTING, None)):
+        return new_folder(spark, job)
+    return f"{root.rstrip('/')}/{job}-{hashlib.sha256(files.absolute(spark, data_dir).encode()).hexdigest()[:12]}"
+
+
+def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where losing an executor loses none of them.
+
+    With ``free_shuffles`` the shuffle files that led to them go at once, and not at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if free_shuffles:
+        rows.rdd.cleanShuffleDependencies()
+    return kept
+
+
+def remove_checkpoint(kept: DataFrame | RDD) -> None:
+    """Delete the files of a checkpoint that the caller made, and that nothing will read again."""
+    written = kept._jrdd.rdd() if isinstance(kept, RDD) else kept._jdf.logicalPlan().rdd()
+    if (folder := written.getCheckpointFile()).isDefined():
+        files.remove_folder(SparkSession.active(), folder.get())
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: it is smaller, and a reader pays only for the columns it uses."""
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
 
 def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:

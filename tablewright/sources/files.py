@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark itself can reach."""
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def task_address(spark: SparkSession, path: str) -> str:
+    """``path`` as the URI by which a task opens it through Arrow."""
+    scheme, rest = absolute(spark, path).split(":", 1)
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.isDirectory(location)
@@ -66,3 +73,9 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not file_system.rename(draft, _resolve(spark, path)[1]):
         raise OSError(f"could not publish {path}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)

@@ -1,5 +1,6 @@
 """The plan shapes, on tables in which one key holds a third of the rows."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import exploration, ingestion
 from tablewright.plans import joins, ordering, quantiles, tasks, workspace
+from tablewright.session import temporary_setting
 from tests.helpers import assert_rows, plan_of, rows_of
 
 
@@ -23,6 +25,25 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
     assert_rows(joins.lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect())
 
 
+def test_frequent_key_is_spread_over_tasks_when_the_lookup_is_shuffled(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        with temporary_setting(spark, "spark.sql.adaptive.enabled", "false"):
+            joined = joins.lookup_join(skewed, spark.range(400).toDF("key"), ["key"])
+            places = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in places if key == 7}) > 1
+
+
+def test_removed_checkpoint_leaves_no_files(spark, skewed):
+    folder = Path(workspace.shared_folder(spark))
+    before = set(folder.glob("*/rdd-*"))
+    kept = workspace.checkpoint(skewed.repartition(3), free_shuffles=True)
+    (written,) = set(folder.glob("*/rdd-*")) - before
+    assert kept.count() == 3000
+    workspace.remove_checkpoint(kept)
+    assert not written.exists()
+
+
 def test_measured_size_counts_text_and_arrays(table):
     rows = table("name string, values array<double>", ("x" * 1000, [0.0] * 500), (None, None))
     assert 5000 <= joins.measured_bytes(rows) <= 5200
