@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from tablewright.jobs import all_jobs
-from tablewright.plans.workspace import CHECKPOINT_SETTING
+from tablewright.plans.workspace import CHECKPOINT_SETTING, STATE_SETTING
 from tablewright.session import build_session
 
 
@@ -22,11 +22,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder that holds the Parquet tables")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
     parser.add_argument("--shared-folder", help=f"where jobs store their tables and models; sets {CHECKPOINT_SETTING}")
+    parser.add_argument("--state-folder", help="where streams resume from; by default 'state' in the shared folder")
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    spark = build_session(settings={CHECKPOINT_SETTING: options.shared_folder} if options.shared_folder else None)
+    state = options.state_folder or options.shared_folder and f"{options.shared_folder}/state"
+    folders = {CHECKPOINT_SETTING: options.shared_folder, STATE_SETTING: state}
+    spark = build_session(settings={name: folder for name, folder in folders.items() if folder})
     result = jobs[options.job](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)

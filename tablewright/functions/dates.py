@@ -1,10 +1,15 @@
 """Strict parsing of dates and times held as text. The session's time zone plays no part."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CLOCK_TIME = "yyyy-MM-dd HH:mm:ss"
+
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}:\d{2}"
+_ZONE = r"(?:Z|[+-]\d{2}:\d{2})"
 _NANOS_PER_SECOND = 1_000_000_000
 _MAX_SECONDS = (2**63 - 1) // _NANOS_PER_SECOND
 
@@ -33,6 +38,24 @@ def epoch_nanos(text: Column) -> Column:
     return F.try_multiply(epoch_seconds(text), F.lit(_NANOS_PER_SECOND))
 
 
+def date_nanos(text: Column, pattern: str | None = None) -> Column:
+    """Epoch nanoseconds of a time in one of Spark's patterns, or without one in ISO form; UTC unless it has a zone.
+
+    The ISO form is yyyy-MM-dd, perhaps followed by 'T' or a blank, HH:mm:ss, up to six decimals, and a zone.
+    Other text, an impossible date and a time that does not fit 64 bits give null.
+    """
+    if pattern == CLOCK_TIME:
+        return epoch_nanos(text)
+    if pattern is None:
+        ending = F.when(F.length(text) == 10, "T00:00:00Z").when(text.rlike(rf"{_ZONE}\z"), "").otherwise("Z")
+        moment = _cast_if(text, rf"{_DAY}(?:[ T]{_TIME}(?:\.\d{{1,6}})?{_ZONE}?)?", F.concat(text, ending), "timestamp")
+    elif re.search("[VOXxZz]", re.sub("'[^']*'", "", pattern)):
+        moment = F.try_to_timestamp(text, F.lit(pattern))
+    else:
+        moment = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.try_multiply(F.unix_micros(moment), F.lit(1000))
+
+
 def epoch_nanos_status(text: Column) -> Column:
     """'ok', or why ``epoch_nanos`` is null: 'missing', 'invalid' or 'out_of_range'."""
     fits = F.abs(epoch_seconds(text)) <= _MAX_SECONDS

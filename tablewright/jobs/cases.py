@@ -1,9 +1,11 @@
-"""The case table as the jobs that learn from it read it."""
+"""The case table and the case files, as the jobs that learn from them read them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tablewright.jobs.layout import ALL_FEATURES
+from tablewright.jobs.layout import ALL_FEATURES, BUCKET, TRAINING_PREFIX
 from tablewright.ml.examples import FeatureLayout, is_complete, is_labelled, select_usable
+from tablewright.sources.csv_lines import only_csv
+from tablewright.sources.objects import under_prefix
 from tablewright.sources.tables import read_table
 
 CASES = "service_cases"
@@ -15,3 +17,8 @@ def case_examples(
     """The ``usable`` cases as examples: by default those that are closed and have every feature."""
     condition = is_labelled() & is_complete() if usable is None else usable
     return select_usable(layout.examples(read_table(spark, data_dir, CASES)), condition)
+
+
+def case_files(spark: SparkSession, data_dir: str, prefix: str = TRAINING_PREFIX) -> DataFrame:
+    """Every version of the CSV files under the prefix."""
+    return only_csv(under_prefix(read_table(spark, data_dir, "bucket_objects"), BUCKET, prefix))

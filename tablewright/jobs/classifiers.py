@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import occurrences
 from tablewright.jobs.cases import case_examples
 from tablewright.jobs.layout import ALL_FEATURES, CASE_KEY, CASE_NUMBERS, NUMERIC_FEATURES
-from tablewright.ml.base import Learner
-from tablewright.ml.catalogue import learner_named
+from tablewright.ml.base import Census, Learner
+from tablewright.ml.catalogue import as_learner, learner_named
 from tablewright.ml.ensembles import MEMBERS, Bagging, SoftVoting, Stacking
 from tablewright.ml.examples import FeatureLayout, is_complete, is_labelled, is_non_negative
 from tablewright.ml.linear import LinearSvm
 from tablewright.ml.training import Sets, fit_and_evaluate
-from tablewright.ml.trees.rules import node_table, write_rules
+from tablewright.ml.trees.boosting import Booster
+from tablewright.ml.trees.rules import boosted_node_table, node_table, write_rules
 from tablewright.plans.workspace import checkpoint, new_folder
 from tablewright.sources.tables import literal_table
 
@@ -31,7 +32,8 @@ def _scored_cases(
     outputs: Sequence[str | Column] = ("probability",),
     layout: FeatureLayout = ALL_FEATURES,
 ) -> DataFrame:
-    training = fit_and_evaluate(model, Sets.split(case_examples(spark, data_dir, layout)))
+    learner = as_learner(model).for_features(layout.features)
+    training = fit_and_evaluate(learner, Sets.split(case_examples(spark, data_dir, layout)))
     return layout.results(training.scored, "fold", *outputs, "prediction")
 
 
@@ -50,6 +52,21 @@ def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_cases(spark, data_dir, "GBC")
 
 
+def categorical_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test cases scored by boosted trees that see each category code as its share of escalations."""
+    return _scored_cases(spark, data_dir, "CAT")
+
+
+def class_weighted_booster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of 100 boosted trees for which both classes weigh the same, with shrunk and limited steps."""
+    examples = case_examples(spark, data_dir, NUMERIC_FEATURES)
+    sizes = Census.of(examples).sizes
+    settings = {"l1_penalty": 1.0, "max_step": 1.0, "tree_feature_share": 0.5, "base_score": 0.5}
+    booster = Booster(100, 6, learning_rate=0.4, positive_weight=sizes.get(0, 1) / sizes.get(1, 1), **settings)
+    nodes = boosted_node_table(booster.fit(examples), examples, CASE_NUMBERS)
+    return nodes.drop("tree").where(F.lit(len(sizes) == 2))
+
+
 def neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test cases scored by a network with one hidden layer of 100 units."""
     return _scored_cases(spark, data_dir, "MLP", layout=NUMERIC_FEATURES)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.jobs.cases import CASES, case_files
 from tablewright.jobs.layout import (
     BUCKET,
     CASE_DATE,
@@ -15,11 +16,12 @@ from tablewright.jobs.layout import (
     case_schema,
 )
 from tablewright.plans.joins import union_all
-from tablewright.plans.workspace import checkpoint, concurrently, new_folder
+from tablewright.plans.workspace import checkpoint, concurrently, new_folder, state_folder
 from tablewright.sources import csv_lines, objects
 from tablewright.sources.sparse import parse_sparse_lines
 from tablewright.sources.store import StoredTable, store
-from tablewright.sources.tables import read_table, stream_table
+from tablewright.sources.tables import has_line_breaks, read_csv, read_table, stream_table, write_csv
+from tablewright.sources.untyped import TypedTable
 from tablewright.streaming.new_files import load_new_files
 from tablewright.streaming.upserts import mirror_objects
 
@@ -75,7 +77,7 @@ FROM ({_NEWEST_VERSIONS_SQL}) WHERE object_key = '{SETTINGS_KEY}'
 
 def sync_objects_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the whole object store from a stream of versions, and describe what the mirror holds."""
-    mirror = mirror_objects(stream_table(spark, data_dir, "bucket_objects"), new_folder(spark, "mirror"))
+    mirror = mirror_objects(stream_table(spark, data_dir, "bucket_objects"), state_folder(spark, "mirror", data_dir))
     digest = F.sha2("content", 256).alias("sha256")
     return mirror.select(*objects.OBJECT_NAME, "version_id", "last_modified", objects.size_bytes(), digest)
 
@@ -87,10 +89,6 @@ FROM bucket_objects {_NEWEST_ONLY_SQL}
 """
 
 
-def _case_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines.only_csv(objects.under_prefix(_versions(spark, data_dir), BUCKET, TRAINING_PREFIX))
-
-
 def _case_values() -> list[Column]:
     features = F.when(F.col(CASE_KEY).isNotNull(), F.array(*CASE_NUMBERS))
     return [F.col(CASE_DATE), features.alias("features"), F.col("target")]
@@ -125,7 +123,7 @@ def ingest_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest case files into a typed table and a quarantine, and list every line with its outcome."""
     folder = new_folder(spark, "case-lines")
     table, quarantine = StoredTable(spark, f"{folder}/table"), StoredTable(spark, f"{folder}/quarantine")
-    newest = objects.newest_versions(_case_files(spark, data_dir))
+    newest = objects.newest_versions(case_files(spark, data_dir))
     lines = csv_lines.ingest_csv_objects(newest, case_schema(), table, quarantine)
     status = F.when(F.col("reason").isNull(), "good").otherwise("bad").alias("status")
     return lines.select("*", "record.*").select("object_key", "line_number", status, CASE_KEY, *_case_values())
@@ -141,7 +139,7 @@ def upsert_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest case files into a copy of the case table: corrections replace cases, new ones are added."""
     folder = new_folder(spark, "cases")
     cases = StoredTable(spark, f"{folder}/table").replace(read_table(spark, data_dir, "service_cases"))
-    newest = objects.newest_versions(_case_files(spark, data_dir))
+    newest = objects.newest_versions(case_files(spark, data_dir))
     merged = csv_lines.upsert_csv_objects(newest, cases, StoredTable(spark, f"{folder}/quarantine"))
     return merged.select(CASE_KEY, "action", "source_key", *_case_values())
 
@@ -162,24 +160,14 @@ FROM service_cases ANTI JOIN winners USING (master_case_number)
 
 def new_case_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver every version of the case files to a watched folder, load them, and count each one's lines."""
-    folder = new_folder(spark, "case-arrivals")
-    delivered = objects.download_versions(_case_files(spark, data_dir), f"{folder}/inbox", ".csv")
-    good, bad = load_new_files(spark, f"{folder}/inbox", case_schema(), folder)
-    tallies = union_all(
-        [
-            delivered.select("path", "version_id", "object_key"),
-            good.select(F.col("object_key").alias("path"), F.lit(True).alias("good"), "target"),
-            bad.select(F.col("object_key").alias("path"), F.lit(False).alias("good")),
-        ]
-    )
-    counts = tallies.groupBy("path").agg(
-        F.max("version_id").alias("version_id"),
-        F.max("object_key").alias("object_key"),
-        F.count_if("good").alias("good_lines"),
-        F.count_if(~F.col("good")).alias("bad_lines"),
-        F.count_if(F.col("target") == 1).alias("positives"),
-    )
-    return counts.drop("path")
+    folder = state_folder(spark, "case-arrivals", data_dir)
+    delivered = objects.download_versions(case_files(spark, data_dir), f"{folder}/inbox", ".csv")
+    good, bad = load_new_files(spark, f"{folder}/inbox", case_schema(), folder, origins=delivered)
+    version = ["version_id", "object_key"]
+    lines = [good.selectExpr(*version, "true AS good", "target"), bad.selectExpr(*version, "false AS good")]
+    counted = {"good_lines": F.col("good"), "bad_lines": ~F.col("good"), "positives": F.col("target") == 1}
+    tallies = union_all([delivered.select(version), *lines]).groupBy(version)
+    return tallies.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
 
 
 NEW_CASE_FILES_STREAM_SQL = f"""
@@ -235,3 +223,17 @@ SELECT object_key, line_number, split_part(object_key, '/', 3) AS channel, if(go
        if(good, [coalesce(numbers[list_position(slots, i)], 0) FOR i IN range(36)], NULL) AS features
 FROM judged
 """
+
+
+def import_untyped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read CSV exports of two tables without a schema, store them with inferred types, and report on each column."""
+    folder = new_folder(spark, "typed-tables")
+
+    def load(name: str) -> DataFrame:
+        rows, export = read_table(spark, data_dir, name), f"{folder}/exports/{name}"
+        write_csv(rows, export, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        typed = TypedTable.of(read_csv(spark, export, line_breaks_in_values=has_line_breaks(rows)))
+        store(typed.rows, f"{folder}/{name}")
+        return typed.report().select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(concurrently(spark, load, [CASES, "company_changes"]))

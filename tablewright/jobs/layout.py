@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import StructType
 
+from tablewright.functions.dates import CLOCK_TIME
 from tablewright.ml.examples import FeatureLayout
 from tablewright.operators.changes import ChangeLog
 from tablewright.operators.constraints import Constraints, ForeignKey, OnDelete
@@ -28,6 +29,14 @@ COMPANY = Constraints(
         "branch_client": {"client_name": "varchar(40)"},
         "branch_supplier": {"supplier_name": "varchar(40)", "supply_type": "varchar(40)"},
     },
+    schemas={
+        "employee": "emp_id long, first_name string, last_name string, birth_day string, sex string, salary long, "
+        "super_id long, branch_id long",
+        "branch": "branch_id long, branch_name string, mgr_id long, mgr_start_date string",
+        "branch_client": "client_id long, client_name string, branch_id long",
+        "works_with": "emp_id long, client_id long, total_sales long",
+        "branch_supplier": "branch_id long, supplier_name string, supply_type string",
+    },
 ).with_foreign_key(ForeignKey("employee", "branch_id", "branch", OnDelete.SET_NULL))
 COMPANY_TABLES = tuple(COMPANY.primary_keys)
 
@@ -94,7 +103,7 @@ CASE_CODES = (
     "cat_language",
 )
 CASE_NUMBERS = CASE_AMOUNTS + CASE_COUNTS + CASE_CODES
-ALL_FEATURES = FeatureLayout(CASE_KEY, (CASE_DATE, *CASE_NUMBERS), dates=(CASE_DATE,))
+ALL_FEATURES = FeatureLayout(CASE_KEY, (CASE_DATE, *CASE_NUMBERS), dates={CASE_DATE: CLOCK_TIME})
 NUMERIC_FEATURES = FeatureLayout(CASE_KEY, CASE_NUMBERS)
 EMBEDDING_WIDTH = 64
 

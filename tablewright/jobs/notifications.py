@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.layout import BUCKET, CHANNEL_PREFIXES, DELIVERY_SCHEMA, TRAINING_PREFIX
 from tablewright.operators.events import Rule, Target, flatten_events, object_created, reconcile
-from tablewright.plans.workspace import checkpoint, new_folder, spread
+from tablewright.plans.workspace import checkpoint, new_folder, spread, state_folder
 from tablewright.sources.store import store
 from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming import triggers
@@ -80,13 +80,13 @@ FROM parsed
 def training_trigger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training request for every delivery that announces a new file under the training prefix."""
     deliveries = stream_table(spark, data_dir, "object_events", DELIVERY_SCHEMA)
-    return triggers.request_per_delivery(deliveries, BUCKET, TRAINING_PREFIX, new_folder(spark, "requests"))
+    return triggers.request_per_delivery(deliveries, BUCKET, TRAINING_PREFIX, state_folder(spark, "requests", data_dir))
 
 
 def trigger_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training request per announcing event, however often and however late it is delivered."""
     deliveries = stream_table(spark, data_dir, "object_events", DELIVERY_SCHEMA)
-    return triggers.request_per_event(deliveries, BUCKET, TRAINING_PREFIX, new_folder(spark, "requests"))
+    return triggers.request_per_event(deliveries, BUCKET, TRAINING_PREFIX, state_folder(spark, "events", data_dir))
 
 
 TRIGGER_ONCE_STREAM_SQL = f"""{_EVENTS_SQL}
@@ -98,7 +98,8 @@ FROM parsed WHERE {_ANNOUNCES_SQL} AND event_id IS NOT NULL GROUP BY event_id
 def route_events_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each delivery in the stream and each of the ``RULES`` that it satisfies."""
     deliveries = stream_table(spark, data_dir, "object_events", DELIVERY_SCHEMA)
-    return triggers.route_deliveries(deliveries, RULES, TARGETS, new_folder(spark, "routes")).drop("target_input")
+    folder = state_folder(spark, "routes", data_dir)
+    return triggers.route_deliveries(deliveries, RULES, TARGETS, folder).drop("target_input")
 
 
 ROUTE_EVENTS_BY_RULES_SQL = f"""{_EVENTS_SQL}

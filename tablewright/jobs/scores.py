@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.ml import metrics
-from tablewright.plans.workspace import new_folder
+from tablewright.plans.workspace import state_folder
 from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming.upserts import live_metrics
 
@@ -124,7 +124,8 @@ SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, step) = 1 AS
 
 def live_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision and recall per run and split, kept current while the scores stream in."""
-    return live_metrics(stream_table(spark, data_dir, "model_scores"), RUN_AND_SPLIT, new_folder(spark, "live-metrics"))
+    folder = state_folder(spark, "live-metrics", data_dir)
+    return live_metrics(stream_table(spark, data_dir, "model_scores"), RUN_AND_SPLIT, folder)
 
 
 LIVE_METRICS_STREAM_SQL = f"""{_CLASSES_SQL}

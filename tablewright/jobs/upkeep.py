@@ -8,7 +8,7 @@ from tablewright.operators.changes import merge_changes
 from tablewright.operators.hierarchy import load_waves
 from tablewright.operators.inserts import insert_rows
 from tablewright.operators.updates import fill_by_key, update_rows
-from tablewright.plans.workspace import new_folder
+from tablewright.plans.workspace import new_folder, state_folder
 from tablewright.sources.store import StoredTable
 from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming.upserts import follow_changes
@@ -81,7 +81,7 @@ def employee_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee table kept current from the change log as a stream, however late a change arrives."""
     changes = stream_table(spark, data_dir, "company_changes").where(_OF_EMPLOYEES)
     employees = read_table(spark, data_dir, "employee")
-    return follow_changes(employees, changes, EMPLOYEE_CHANGES, new_folder(spark, "employee"))
+    return follow_changes(employees, changes, EMPLOYEE_CHANGES, state_folder(spark, "employee", data_dir))
 
 
 MERGE_EMPLOYEE_CHANGES_SQL = f"""

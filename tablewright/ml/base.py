@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import batched
 from typing import ClassVar, NamedTuple
 
@@ -17,7 +17,7 @@ from tablewright.ml.metrics import THRESHOLD
 from tablewright.plans.tasks import map_arrays
 from tablewright.plans.workspace import concurrently
 
-MAX_CLASSES = 1000
+MOST_CLASSES = 1000
 
 
 class Census(NamedTuple):
@@ -27,11 +27,11 @@ class Census(NamedTuple):
     width: int
 
     @classmethod
-    def of(cls, examples: DataFrame) -> "Census":
+    def of(cls, examples: DataFrame, most_classes: int = MOST_CLASSES) -> "Census":
         per_label = examples.groupBy("label").agg(F.count("*"), F.max(F.array_size("features")))
-        found = per_label.orderBy("label").limit(MAX_CLASSES + 1).collect()
-        if len(found) > MAX_CLASSES or (found and found[0].label is None):
-            raise ValueError(f"a classifier needs labels that are never null and take at most {MAX_CLASSES} values")
+        found = per_label.orderBy("label").limit(most_classes + 1).collect()
+        if len(found) > most_classes or (found and found[0].label is None):
+            raise ValueError(f"a classifier needs labels that are never null and take at most {most_classes} values")
         return cls({label: size for label, size, _ in found}, max((width for *_, width in found), default=0))
 
     @property
@@ -59,7 +59,12 @@ class Fitted(Transformer):
 
 @dataclass(eq=False)
 class Learner(Estimator):
-    """Settings that ``fit`` turns into a ``Fitted`` stage."""
+    """Settings that ``fit`` turns into a ``Fitted`` stage.
+
+    A classifier refuses labels of more than ``most_classes`` values, which are more likely amounts or ids.
+    """
+
+    most_classes: int = field(default=MOST_CLASSES, kw_only=True, repr=False)
 
     two_classes_only: ClassVar[bool] = False
 
@@ -70,6 +75,10 @@ class Learner(Estimator):
         """Whether the learner can use an example's features."""
         return is_complete()
 
+    def for_features(self, names: Sequence[str]) -> "Learner":
+        """This learner with any settings that follow from the names of the features."""
+        return self
+
     def fit_each(self, examples: DataFrame, copies: Sequence[Column]) -> list[Fitted]:
         """One model per entry of ``copies``, which says how many times that model sees each example."""
 

@@ -41,6 +41,6 @@ class NaiveBayes(Learner):
         return is_non_negative()
 
     def _fit(self, examples: DataFrame) -> BayesModel:
-        labels, rows, sums = ClassSums.of(examples, Census.of(examples).width)
+        labels, rows, sums = ClassSums.of(examples, Census.of(examples, self.most_classes).width, self.most_classes)
         smoothed = sums + self.smoothing
         return BayesModel(labels, np.log(rows / max(rows.sum(), 1)), np.log(smoothed / smoothed.sum(1, keepdims=True)))

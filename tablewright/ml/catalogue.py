@@ -8,6 +8,7 @@ from tablewright.ml.linear import KernelSvm, LogisticRegression, NeuralNetwork
 from tablewright.ml.neighbours.voting import NeighbourVote
 from tablewright.ml.trees.adaptive import AdaBoost
 from tablewright.ml.trees.boosting import Booster
+from tablewright.ml.trees.categories import CategoryBooster
 from tablewright.ml.trees.forest import RandomForest
 
 DEFAULT_MODEL = "RFC"
@@ -55,8 +56,12 @@ MODELS = {
     "MNB": NaiveBayes,
     "MLP": NeuralNetwork,
     "SVC": KernelSvm,
+    "CAT": CategoryBooster,
 }
 
+# The models that take every feature as a number, and need to know nothing about it.
+GENERAL_MODELS = tuple(name for name in MODELS if name != "CAT")
+
 # The models that weigh features by their size, among which a date in nanoseconds would drown all others.
 SIZE_SENSITIVE = ("KNC", "LR", "MNB", "MLP", "SVC")
 
@@ -70,6 +75,25 @@ FOREST_SEARCH_SPACE = {
     "bootstrap": [True, False],
 }
 
+# The settings from which a search draws unless it is given others, by kind of learner.
+SEARCH_SPACES = {
+    RandomForest: FOREST_SEARCH_SPACE,
+    Booster: {"max_depth": [3, 4, 6, 8], "learning_rate": [0.05, 0.1, 0.2, 0.4], "row_share": [0.6, 0.8, 1.0]},
+    CategoryBooster: {"max_depth": [4, 6], "learning_rate": [0.05, 0.1, 0.2], "smoothing": [1.0, 10.0]},
+    AdaBoost: {"rounds": [25, 50, 100, 200]},
+    NeighbourVote: {"count": [1, 3, 5, 9, 15, 25]},
+    LogisticRegression: {"penalty": [0.01, 0.1, 1.0, 10.0, 100.0]},
+    NaiveBayes: {"smoothing": [0.01, 0.1, 1.0, 10.0]},
+    NeuralNetwork: {"hidden_units": [25, 50, 100], "iterations": [20, 40, 80]},
+    KernelSvm: {"penalty": [0.1, 1.0, 10.0]},
+}
+
+
+def search_space(learner: Learner) -> dict[str, list]:
+    if type(learner) not in SEARCH_SPACES:
+        raise ValueError(f"a {type(learner).__name__} has no usual settings to search; pass a space of your own")
+    return SEARCH_SPACES[type(learner)]
+
 
 def learner_named(name: str, **settings) -> Learner:
     """The named classifier, with any ``settings`` in place of its standard ones."""

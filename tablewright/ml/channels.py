@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.examples import select_usable
 from tablewright.ml.metrics import precision_and_recall
+from tablewright.ml.saving import SavedModel
 from tablewright.ml.trees.boosting import BoostedModel, Booster
 from tablewright.ml.trees.losses import LogLoss, Loss
-from tablewright.ml.trees.saving import SavedModel
 from tablewright.plans.joins import union_all
 from tablewright.sources.sparse import read_sparse_folder
 

@@ -5,17 +5,18 @@ missing, and a ``label``. Further columns pass through scoring untouched.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.functions.columns import all_finite, array_of, finite_or_null, named, quoted
-from tablewright.functions.dates import epoch_nanos
+from tablewright.functions.dates import date_nanos
 from tablewright.operators.selection import float_columns
-from tablewright.plans.workspace import checkpoint, partitions_for
+from tablewright.plans.workspace import spread, stored
+from tablewright.sources.untyped import infer_types
 
 log = logging.getLogger(__name__)
 
@@ -24,39 +25,53 @@ TARGET = "target"
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """How the rows of a table become examples. ``dates`` are features held as text, used as epoch nanoseconds."""
+    """How the rows of a table become examples.
+
+    ``dates`` are the features that are held as text and used as epoch nanoseconds, each with its pattern, or with
+    None for ISO dates and times.
+    """
 
     key: str
     features: tuple[str, ...]
     target: str = TARGET
-    dates: tuple[str, ...] = ()
+    dates: Mapping[str, str | None] = field(default_factory=dict, hash=False)
 
     @classmethod
-    def of(cls, table: DataFrame) -> "FeatureLayout":
-        """The layout of a training table: the key comes first, the target last, and the features between."""
+    def of(cls, table: DataFrame, date_formats: Mapping[str, str] | None = None) -> "FeatureLayout":
+        """The layout of a training table: the key comes first, the target last, and the features between.
+
+        A feature of text must hold dates: some in its pattern among the ``date_formats``, or else mostly ISO ones.
+        """
         if table.columns[-1] != TARGET:
             raise ValueError(f"the last column must be named {TARGET!r}, not {table.columns[-1]!r}")
-        key, *fields, _ = table.schema
-        dates = tuple(field.name for field in fields if isinstance(field.dataType, StringType))
-        return cls(key.name, tuple(field.name for field in fields), dates=dates)
+        (key, *features, _), formats = table.columns, date_formats or {}
+        texts = [name for name in features if isinstance(table.schema[name].dataType, StringType)]
+        types = infer_types(table.select(*map(named, texts)), formats)
+        if refused := [column.name for column in types if column.kind not in ("date", "empty")]:
+            raise ValueError(f"the features {refused} hold text and not dates; encode them or state their format")
+        return cls(key, tuple(features), dates={name: formats.get(name) for name in texts})
 
     def without(self, *names: str) -> "FeatureLayout":
         if unknown := set(names) - set(self.features):
             raise ValueError(f"there are no features {sorted(unknown)}")
-        features, dates = (tuple(name for name in each if name not in names) for each in (self.features, self.dates))
-        return replace(self, features=features, dates=dates)
+        features = tuple(name for name in self.features if name not in names)
+        return replace(self, features=features, dates={name: self.dates[name] for name in self.dates.keys() - names})
+
+    def examples(self, table: DataFrame, *others: str | Column) -> DataFrame:
+        """Every row as an example, followed by ``others``.
 
-    def examples(self, table: DataFrame) -> DataFrame:
-        """Every row as an example. Values that are not finite are missing, as is the label without a target column."""
+        Values that are not finite are missing, as is the label without a target column.
+        """
         if absent := {self.key, *self.features} - set(table.columns):
             raise ValueError(f"the table lacks the columns {sorted(absent)}")
         label = named(self.target) if self.target in table.columns else F.lit(None).cast("int")
         converted = table.withColumns(
-            {name: epoch_nanos(named(name)) for name in self.dates}
+            {name: date_nanos(named(name), pattern) for name, pattern in self.dates.items()}
             | {name: finite_or_null(named(name)) for name in float_columns(table) if name in self.features}
         )
         features = array_of(f"double({quoted(name)})" for name in self.features)
-        return converted.select(named(self.key).cast("long"), features, label).toDF("row_id", "features", "label")
+        row_id = named(self.key).cast("long")
+        return converted.select(row_id.alias("row_id"), features.alias("features"), label.alias("label"), *others)
 
     def narrow(self, examples: DataFrame, dropped: Sequence[str]) -> DataFrame:
         """Examples of this layout without some of their features."""
@@ -96,10 +111,10 @@ def is_non_negative() -> Column:
 
 
 def select_usable(examples: DataFrame, condition: Column) -> DataFrame:
-    """The examples that meet ``condition``, computed once and spread over the cores. Skipped ones are logged."""
-    judged = checkpoint(examples.withColumn("_usable", condition))
-    total, used = judged.select(F.count("*"), F.count_if("_usable")).first()
+    """The examples that meet ``condition``, stored once and spread over the cores. Skipped ones are logged."""
+    counts = Observation()
+    counted = spread(examples).observe(counts, F.count("*").alias("total"), F.count_if(condition).alias("used"))
+    usable = stored(counted.where(condition), "examples")
+    total, used = (counts.get.get(name, 0) for name in ("total", "used"))
     log.info("using %d rows and skipping %d", used, total - used)
-    usable = judged.where("_usable").drop("_usable")
-    wanted = partitions_for(examples.sparkSession, used, fewest_rows=500, most_rows=2_000_000)
-    return usable if judged.rdd.getNumPartitions() >= wanted else checkpoint(usable.repartition(wanted))
+    return usable

@@ -1,10 +1,12 @@
 """A Gaussian kernel as explicit features, by the Nyström method (Williams and Seeger, 2001)."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from tablewright.functions.draws import draw_long
-from tablewright.ml.features.scaling import standardised
+from tablewright.ml.features.scaling import Standardised
 from tablewright.plans.tasks import map_arrays, matrix_of
 
 
@@ -13,19 +15,28 @@ def _kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.exp(-squared / left.shape[1])
 
 
-def gaussian_features(examples: DataFrame, landmarks: int, seed: int) -> Column:
-    """Arrays whose dot products estimate ``exp(-squared distance / width)`` between standardised features.
+class GaussianFeatures(NamedTuple):
+    """Arrays whose dot products estimate ``exp(-squared distance / width)`` between standardised features."""
+
+    scaled: Standardised
+    anchors: np.ndarray
+    mixing: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: DataFrame, landmarks: int, seed: int) -> "GaussianFeatures":
+        """A row is compared only with a fixed number of ``landmarks``, drawn from the non-empty ``examples``."""
+        scaled = Standardised.fit(examples)
+        drawn = examples.orderBy(draw_long(seed, "landmarks", "row_id"), "row_id").limit(landmarks)
+        anchors = scaled.apply(matrix_of(drawn.select("features").toArrow()["features"]))
+        strengths, directions = np.linalg.eigh(_kernel(anchors, anchors))
+        kept = strengths > 1e-8 * strengths.max()
+        return cls(scaled, anchors, np.ascontiguousarray(directions[:, kept] / np.sqrt(strengths[kept])))
 
-    A row is compared only with a fixed number of ``landmarks``, drawn from the non-empty ``examples``.
-    """
-    scaled = standardised(examples)
-    drawn = examples.orderBy(draw_long(seed, "landmarks", "row_id"), "row_id").limit(landmarks)
-    anchors = matrix_of(drawn.select(scaled.alias("features")).toArrow()["features"])
-    strengths, directions = np.linalg.eigh(_kernel(anchors, anchors))
-    kept = strengths > 1e-8 * strengths.max()
-    whitening = directions[:, kept] / np.sqrt(strengths[kept])
+    def similarities(self, features: np.ndarray) -> np.ndarray:
+        return _kernel(self.scaled.apply(features), self.anchors)
 
-    def lift(features: np.ndarray) -> np.ndarray:
-        return _kernel(features, anchors) @ whitening
+    def apply(self, features: np.ndarray) -> np.ndarray:
+        return self.similarities(features) @ self.mixing
 
-    return map_arrays(examples, lift, "array<double>", scaled)
+    def column(self, examples: DataFrame) -> Column:
+        return map_arrays(examples, self.apply, "array<double>")

@@ -1,7 +1,6 @@
 """Projecting features onto a few directions."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -9,19 +8,19 @@ import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.base import Fitted, Learner
-from tablewright.ml.features.kernels import gaussian_features
-from tablewright.plans.tasks import map_arrays, map_batches, matrix_of
-from tablewright.plans.workspace import checkpoint
+from tablewright.ml.features.kernels import GaussianFeatures
+from tablewright.plans.tasks import map_arrays, matrix_of, sum_batches
 from tablewright.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 # All of the variance but for rounding, so that directions in which nothing varies are left out.
 _ALL_VARIANCE = 1 - 1e-12
+_NO_VARIANCE = 1e-9
 
 
 @dataclass(eq=False)
@@ -80,27 +79,47 @@ def _signed(loadings: np.ndarray) -> np.ndarray:
 
 @dataclass(eq=False)
 class KernelProjection(Fitted):
-    """Replaces ``features`` by the projection of their ``lifted`` form."""
+    """Replaces ``features`` by their projection less its ``mean``. Fitted on no rows, it leaves them as they are."""
 
-    lifted: Column
-    components: Components
+    projection: GaussianFeatures | None
+    mean: np.ndarray
 
     def _transform(self, examples: DataFrame) -> DataFrame:
-        return self.components.transform(examples.withColumn("features", self.lifted))
+        def project(features: np.ndarray) -> np.ndarray:
+            return self.projection.apply(features) - self.mean if self.projection else features
+
+        return examples.withColumn("features", map_arrays(examples, project, "array<double>"))
 
 
 @dataclass(eq=False)
 class KernelComponents(Learner):
-    """The leading principal components under a Gaussian kernel, which can follow curved structure."""
+    """The leading principal components under a Gaussian kernel, which can follow curved structure.
+
+    Exact ones would compare every row with every other. These are the directions of most variance, over all rows,
+    among those that ``landmarks`` rows span. The variance that they miss falls with the number of landmarks and
+    does not grow with the table. On the case table, the default keeps at least 97% of what exact components hold.
+    """
 
     count: int = 10
-    landmarks: int = 200
+    landmarks: int = 1000
     seed: int = 0
 
     def _fit(self, examples: DataFrame) -> KernelProjection:
-        lifted = F.col("features") if examples.isEmpty() else gaussian_features(examples, self.landmarks, self.seed)
-        finder = PrincipalComponents(_ALL_VARIANCE, most=self.count)
-        return KernelProjection(lifted, finder.fit(checkpoint(examples.select(lifted.alias("features")))))
+        if examples.isEmpty():
+            return KernelProjection(None, np.zeros(0))
+        lifted = GaussianFeatures.fit(examples, self.landmarks, self.seed)
+
+        def products(batch: pa.RecordBatch) -> np.ndarray:
+            values = np.column_stack([np.ones(len(batch)), lifted.similarities(matrix_of(batch["features"]))])
+            return values.T @ values
+
+        sums = sum_batches(examples.select("features"), products, (len(lifted.anchors) + 1,) * 2)
+        mean = sums[0, 1:] / sums[0, 0]
+        covariance = lifted.mixing.T @ (sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean)) @ lifted.mixing
+        variances, directions = np.linalg.eigh(covariance)
+        leading = np.flatnonzero(variances > _NO_VARIANCE)[::-1][: self.count]
+        mixing = np.ascontiguousarray(_signed((lifted.mixing @ directions[:, leading]).T).T)
+        return KernelProjection(lifted._replace(mixing=mixing), mean @ mixing)
 
 
 @dataclass(eq=False)
@@ -140,12 +159,9 @@ def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
 def _fixed_point_step(examples: DataFrame, current: Components) -> np.ndarray:
     """The next unmixing matrix in terms of the ``current`` sources, up to a factor."""
 
-    def partial_sums(batch: pa.RecordBatch) -> Iterator[list]:
+    def partial_sum(batch: pa.RecordBatch) -> np.ndarray:
         sources = current.project(matrix_of(batch["features"]))
         squashed = np.tanh(sources)
-        step = squashed.T @ sources - np.diag((1 - np.square(squashed)).sum(0))
-        yield [np.arange(step.size), step.ravel()]
+        return squashed.T @ sources - np.diag((1 - np.square(squashed)).sum(0))
 
-    parts = map_batches(examples.select("features"), partial_sums, "cell int, value double")
-    cells = parts.groupBy("cell").sum("value")
-    return np.reshape([value for _, value in sorted(cells.collect())], (len(current.loadings), -1))
+    return sum_batches(examples.select("features"), partial_sum, (len(current.loadings),) * 2)

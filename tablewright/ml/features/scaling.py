@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,11 +89,24 @@ class StandardScaler(Learner):
         return ColumnScales(dict(zip(names, map(tuple, moments))))
 
 
-def standardised(examples: DataFrame) -> Column:
-    """``features`` scaled to the mean 0 and population variance 1 of these examples, for use on any examples."""
-    moments = examples.select(F.posexplode("features")).groupBy("pos").agg(_moments(F.col("col"))).collect()
-    terms = [
-        f"(features[{index}] - {double_text(mean)}) / {double_text(deviation or 1)}"
-        for index, (mean, deviation) in sorted(moments)
-    ]
-    return array_of(terms).cast("array<double>")
+class Standardised(NamedTuple):
+    """``features`` scaled to the mean 0 and population variance 1 of some examples, for use on any examples."""
+
+    means: np.ndarray
+    deviations: np.ndarray
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "Standardised":
+        moments = examples.select(F.posexplode("features")).groupBy("pos").agg(_moments(F.col("col"))).collect()
+        scales = [(mean, deviation or 1) for _, (mean, deviation) in sorted(moments)]
+        return cls(*np.reshape(scales, (-1, 2)).T)
+
+    def apply(self, features: np.ndarray) -> np.ndarray:
+        return (features - self.means) / self.deviations
+
+    def column(self, examples: DataFrame) -> Column:
+        terms = [
+            f"(features[{index}] - {double_text(mean)}) / {double_text(deviation)}"
+            for index, (mean, deviation) in enumerate(zip(*self))
+        ]
+        return array_of(terms).cast("array<double>")

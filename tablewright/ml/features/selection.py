@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import array_of
-from tablewright.ml.base import MAX_CLASSES
+from tablewright.ml.base import MOST_CLASSES
 
 
 class ClassSums(NamedTuple):
@@ -19,12 +19,12 @@ class ClassSums(NamedTuple):
     sums: np.ndarray
 
     @classmethod
-    def of(cls, examples: DataFrame, width: int) -> "ClassSums":
+    def of(cls, examples: DataFrame, width: int, most_classes: int = MOST_CLASSES) -> "ClassSums":
         sums = array_of(f"sum(features[{index}])" for index in range(width))
         per_label = examples.groupBy("label").agg(F.count("*"), sums, F.min(F.array_min("features")))
-        found = per_label.orderBy("label").limit(MAX_CLASSES + 1).collect()
-        if len(found) > MAX_CLASSES or any(lowest < 0 for *_, lowest in found):
-            raise ValueError(f"class sums need features that are never negative, and at most {MAX_CLASSES} classes")
+        found = per_label.orderBy("label").limit(most_classes + 1).collect()
+        if len(found) > most_classes or any(lowest < 0 for *_, lowest in found):
+            raise ValueError(f"class sums need features that are never negative, and at most {most_classes} classes")
         labels, rows, totals = ([row[index] for row in found] for index in range(3))
         return cls(labels, np.array(rows), np.reshape(totals, (len(found), width)))
 

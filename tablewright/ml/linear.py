@@ -6,14 +6,16 @@
 import logging
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.ml.base import Census, Fitted, Learner, best_class, class_number, weighted_sum
-from tablewright.ml.features.kernels import gaussian_features
-from tablewright.ml.features.scaling import standardised
+from tablewright.ml.base import Census, Fitted, Learner, best_class, class_number, logistic, weighted_sum
+from tablewright.ml.features.kernels import GaussianFeatures
+from tablewright.ml.features.scaling import Standardised
+from tablewright.plans.tasks import map_arrays
 from tablewright.plans.workspace import checkpoint, partitions_for
 
 log = logging.getLogger(__name__)
@@ -31,10 +33,11 @@ def _instances(examples: DataFrame, features: Column, census: Census) -> DataFra
 class LinearModel(Fitted):
     """Also adds ``margin``, the intercept plus the weighted ``inputs``; ``probability`` is its logistic.
 
-    A model of fewer than two classes has no weights and always predicts the class that it saw.
+    Without ``inputs`` the features are weighted as they are. A model of fewer than two classes has no weights
+    and always predicts the class that it saw.
     """
 
-    inputs: Column
+    inputs: Standardised | GaussianFeatures | None
     weights: list[float]
     intercept: float
     iterations: int = 0
@@ -42,16 +45,17 @@ class LinearModel(Fitted):
 
     def _transform(self, examples: DataFrame) -> DataFrame:
         margin = weighted_sum(self.weights, self.intercept, "_inputs")
-        scored = examples.withColumn("_inputs", self.inputs).withColumn("margin", margin).drop("_inputs")
+        inputs = self.inputs.column(examples) if self.inputs else F.col("features")
+        scored = examples.withColumn("_inputs", inputs).withColumn("margin", margin).drop("_inputs")
         margin = F.col("margin")
         return scored.withColumns({"probability": 1 / (1 + F.exp(-margin)), "prediction": (margin > 0).cast("int")})
 
 
 def _one_class_model(census: Census) -> LinearModel:
-    return LinearModel(F.col("features"), [], 1.0 if census.classes == [1] else -1.0)
+    return LinearModel(None, [], 1.0 if census.classes == [1] else -1.0)
 
 
-def _linear_model(inputs: Column, fitted, iterations: int) -> LinearModel:
+def _linear_model(inputs: Standardised | GaussianFeatures | None, fitted, iterations: int) -> LinearModel:
     converged = iterations < fitted.getMaxIter()
     log.info("the fit %s after %d iterations", "converged" if converged else "had not converged", iterations)
     return LinearModel(inputs, fitted.coefficients.toArray().tolist(), fitted.intercept, iterations, converged)
@@ -67,14 +71,14 @@ class LogisticRegression(Learner):
     two_classes_only = True
 
     def _fit(self, examples: DataFrame) -> LinearModel:
-        census, inputs = Census.of(examples).two_classes(), F.col("features")
+        census = Census.of(examples).two_classes()
         if len(census.classes) < 2:
             return _one_class_model(census)
         solver = classification.LogisticRegression(
             regParam=1 / (self.penalty * census.rows), standardization=False, maxIter=self.max_iterations
         )
-        fitted = solver.fit(_instances(examples, inputs, census))
-        return _linear_model(inputs, fitted, fitted.summary.totalIterations)
+        fitted = solver.fit(_instances(examples, F.col("features"), census))
+        return _linear_model(None, fitted, fitted.summary.totalIterations)
 
 
 @dataclass(eq=False)
@@ -87,8 +91,8 @@ class LinearSvm(Learner):
 
     two_classes_only = True
 
-    def _inputs(self, examples: DataFrame) -> Column:
-        return standardised(examples)
+    def _inputs(self, examples: DataFrame) -> Standardised | GaussianFeatures:
+        return Standardised.fit(examples)
 
     def _fit(self, examples: DataFrame) -> LinearModel:
         census = Census.of(examples).two_classes()
@@ -98,7 +102,7 @@ class LinearSvm(Learner):
         solver = classification.LinearSVC(
             regParam=weight, standardization=False, tol=self.tolerance, maxIter=self.max_iterations
         )
-        fitted = solver.fit(_instances(examples, inputs, census))
+        fitted = solver.fit(_instances(examples, inputs.column(examples), census))
         return _linear_model(inputs, fitted, fitted.summary().totalIterations)
 
 
@@ -109,22 +113,30 @@ class KernelSvm(LinearSvm):
     landmarks: int = 200
     seed: int = 0
 
-    def _inputs(self, examples: DataFrame) -> Column:
-        return gaussian_features(examples, self.landmarks, self.seed)
+    def _inputs(self, examples: DataFrame) -> GaussianFeatures:
+        return GaussianFeatures.fit(examples, self.landmarks, self.seed)
 
 
 @dataclass(eq=False)
 class NetworkModel(Fitted):
-    inputs: Column
+    """Each layer has a row of weights per input, and a last row of biases."""
+
+    inputs: Standardised
     classes: list[int]
-    network: classification.MultilayerPerceptronClassificationModel
+    hidden: np.ndarray
+    output: np.ndarray
+
+    def _chances(self, features: np.ndarray) -> np.ndarray:
+        units = logistic(self.inputs.apply(features) @ self.hidden[:-1] + self.hidden[-1])
+        scores = units @ self.output[:-1] + self.output[-1]
+        return np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
 
     def _transform(self, examples: DataFrame) -> DataFrame:
-        scored = self.network.transform(examples.withColumn("_inputs", array_to_vector(self.inputs)))
-        chances = vector_to_array(F.col("_chances"))
+        scored = examples.withColumn("_chances", map_arrays(examples, self._chances, "array<double>"))
+        chances = F.col("_chances")
         probability = chances[self.classes.index(1)] if 1 in self.classes else F.lit(0.0)
         outputs = {"probability": probability, "prediction": best_class(self.classes, chances)}
-        return scored.withColumns(outputs).drop("_inputs", "_chances")
+        return scored.withColumns(outputs).drop("_chances")
 
 
 @dataclass(eq=False)
@@ -139,11 +151,11 @@ class NeuralNetwork(Learner):
     seed: int = 0
 
     def _fit(self, examples: DataFrame) -> NetworkModel | LinearModel:
-        census = Census.of(examples)
+        census = Census.of(examples, self.most_classes)
         if not census.rows:
             return _one_class_model(census)
-        inputs, layers = standardised(examples), [census.width, self.hidden_units, len(census.classes)]
+        inputs, layers = Standardised.fit(examples), [census.width, self.hidden_units, len(census.classes)]
         solver = classification.MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=self.seed)
-        network = solver.fit(_instances(examples, inputs, census))
-        network.setFeaturesCol("_inputs").setProbabilityCol("_chances").setRawPredictionCol("").setPredictionCol("")
-        return NetworkModel(inputs, census.classes, network)
+        weights = solver.fit(_instances(examples, inputs.column(examples), census)).weights.toArray()
+        hidden, output = np.split(weights, [(census.width + 1) * self.hidden_units])
+        return NetworkModel(inputs, census.classes, hidden.reshape(-1, layers[1]), output.reshape(-1, layers[2]))

@@ -1,7 +1,7 @@
-"""Metrics of two-class models, as aggregates over ``label`` and ``score`` within groups ``by``.
+"""Metrics of classifiers, mostly as aggregates over ``label`` and ``score`` within groups ``by``.
 
-A row counts if its label is 0 or 1 and its score is a number. It is predicted 1 if the score is
-strictly above the threshold. A ratio whose denominator is 0 is 0.
+With two classes, a row counts if its label is 0 or 1 and its score is a number. It is predicted 1 if the score
+is strictly above the threshold. A ratio whose denominator is 0 is 0.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import doubles, ratio
+from tablewright.plans.joins import union_all
 from tablewright.plans.ordering import with_running_sum
+from tablewright.plans.workspace import checkpoint
 
 THRESHOLD = 0.5
 CLASSES = (0, 1)
@@ -103,6 +105,50 @@ def class_report(scores: DataFrame, by: Sequence[str] = (), threshold: float = T
     return _rows_per_group(scores, by, ["line", "precision_value", "recall_value", "f1", "support"], lines)
 
 
+def multiclass_report(scored: DataFrame, by: Sequence[str] = (), most_classes: int = 10_000) -> DataFrame:
+    """``class_report`` from ``label`` and ``prediction``, for any classes, with each one's row of the confusion matrix.
+
+    Every group has a line for each class that occurs in any group, and ``predicted_as`` counts its rows by
+    predicted class, ascending. Rows with a null label or prediction do not count.
+    """
+    label, prediction, count = F.col("label"), F.col("prediction"), F.col("count")
+    cells = checkpoint(scored.dropna(subset=["label", "prediction"]).groupBy(*by, "label", "prediction").count())
+    occurring = cells.select(F.explode(F.array(label, prediction))).distinct().limit(most_classes + 1)
+    if len(classes := sorted(value for value, in occurring.collect())) > most_classes:
+        raise ValueError(f"there are more than {most_classes} classes")
+    listed = F.lit(classes).cast(f"array<{cells.schema['label'].dataType.simpleString()}>")
+
+    tallies = [
+        cells.select(*by, label.alias("class"), F.struct(prediction, count).alias("cell")),
+        cells.select(*by, prediction.alias("class"), count.alias("predicted")),
+        cells.select(*by, listed.alias("classes")).distinct().select(*by, F.explode("classes").alias("class")),
+    ]
+    row, predicted = F.map_from_entries(F.collect_list("cell")), F.coalesce(F.sum("predicted"), F.lit(0))
+    hits, support = F.coalesce(row[F.col("class")], F.lit(0)), F.coalesce(F.sum("cell.count"), F.lit(0))
+    measures = {
+        "precision_value": ratio(hits, predicted),
+        "recall_value": ratio(hits, support),
+        "f1": ratio(2 * hits, support + predicted),
+    }
+    predicted_as = F.transform(listed, lambda other: F.coalesce(F.col("row")[other], F.lit(0)))
+    named_measures = [value.alias(name) for name, value in measures.items()]
+    per_class = union_all(tallies).groupBy(*by, "class")
+    per_class = per_class.agg(support.alias("support"), row.alias("row"), *named_measures)
+    name = F.col("class").cast("string").alias("line")
+    per_class = checkpoint(per_class.select(*by, name, "support", predicted_as.alias("predicted_as"), *measures))
+
+    def line(title: str, values: Sequence[Column]) -> Column:
+        named_values = (value.cast("double").alias(name) for name, value in zip(measures, values))
+        return F.struct(F.lit(title).alias("line"), F.sum("support").alias("support"), *named_values)
+
+    weighted = [ratio(F.sum(F.col(name) * F.col("support")), F.sum("support")) for name in measures]
+    # The recall of all classes, weighted by their support, is the accuracy.
+    lines = [line("macro avg", list(map(F.avg, measures))), line("weighted avg", weighted)]
+    lines.append(line("accuracy", [F.lit(None), F.lit(None), weighted[1]]))
+    means = per_class.groupBy(*by).agg(F.array(*lines).alias("lines")).select(*by, F.inline("lines"))
+    return union_all([per_class, means.where("support > 0")])
+
+
 def accuracy_gap(scores: DataFrame, by: Sequence[str], split: str, threshold: float = THRESHOLD) -> DataFrame:
     """Accuracy on the 'train' and 'test' rows of column ``split`` side by side; null for a split without rows."""
     correct = (F.col("score") > threshold).cast("int") == F.col("label")

@@ -21,13 +21,13 @@ from tablewright.plans.tasks import map_arrays, map_groups, matrix_of, meet, val
 from tablewright.plans.workspace import checkpoint
 
 # A cell holds up to about CELL_ROWS rows, and more only where there would be more than MOST_CELLS,
-# which bounds the tree that every task gets.
+# which bounds the tree that every task gets. The cells follow from the rows alone, never from the cluster.
 CELL_ROWS = 60_000
 FEWEST_CELL_ROWS = 250
+FEWEST_CELLS = 24
 MOST_CELLS = 500_000
 CELLS_PER_SAMPLE = 1000
 
-_CELLS_PER_CORE = 3
 _QUERIES_AT_ONCE = 4000
 _VISITS_AT_ONCE = 40_000
 # A finding is a neighbour with its squared distance, or a further cell to search within that squared distance.
@@ -53,9 +53,8 @@ def _with_cell(rows: DataFrame, tree: Nodes) -> DataFrame:
 def _cut_into_cells(candidates: DataFrame, count: int, metric: Metric) -> Nodes:
     """Cut each cell by a sample of its rows, again and again while any is too large."""
     tree, largest, sampled_per_cell = Nodes.leaves(1, float), candidates.count(), max(64, 4 * count)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
     most_rows = max(CELL_ROWS, largest // MOST_CELLS)
-    cell_rows = min(max(largest // (_CELLS_PER_CORE * cores), FEWEST_CELL_ROWS), most_rows)
+    cell_rows = min(max(largest // FEWEST_CELLS, FEWEST_CELL_ROWS), most_rows)
 
     def cut(sample: pa.Table) -> Iterator[list]:
         piece = cut_space(matrix_of(sample.sort_by("row_id")["features"]), sampled_per_cell, count, metric)

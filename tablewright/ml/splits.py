@@ -14,8 +14,6 @@ from tablewright.plans.workspace import checkpoint
 SEED = 42
 TEST_SHARE = 0.1
 
-_SLICE_BITS = 14
-
 
 def with_holdout(
     rows: DataFrame, key: str = "row_id", by: str | None = "label", share: float = TEST_SHARE, seed: int = SEED
@@ -27,11 +25,12 @@ def with_holdout(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the test share must lie between 0 and 1, not {share}")
-    draw = draw_long(seed, "holdout", named(key))
+    # A task ranks a class's slices, and the rows of one slice. Both grow as the square root of the table.
+    draw, slice_bits = draw_long(seed, "holdout", named(key)), 1 + rows.count().bit_length() // 2
     drawn = rows.withColumns(
         {
             "_class": named(by) if by else F.lit(0),
-            "_slice": F.shiftright(draw, 64 - _SLICE_BITS),
+            "_slice": F.shiftright(draw, 64 - slice_bits),
             "_turn": F.struct(draw.alias("draw"), named(key).alias("key")),
         }
     )

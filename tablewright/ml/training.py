@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.ml.base import Census, Fitted, Learner
-from tablewright.ml.catalogue import DEFAULT_MODEL, FOREST_SEARCH_SPACE, as_learner
+from tablewright.ml.base import MOST_CLASSES, Census, Fitted, Learner
+from tablewright.ml.catalogue import DEFAULT_MODEL, as_learner, search_space
 from tablewright.ml.ensembles import for_classes
 from tablewright.ml.examples import FeatureLayout, is_complete, is_labelled, select_usable
 from tablewright.ml.metrics import fold_accuracies, with_fold_accuracy
 from tablewright.ml.neighbours.oversampling import Smote
 from tablewright.ml.splits import SEED, TEST_SHARE, with_holdout
-from tablewright.ml.tuning import Space, Trial, random_draws, search_by_folds
+from tablewright.ml.tuning import Space, Trial, random_draws, search_by_folds, with_settings
 from tablewright.plans.workspace import checkpoint
 from tablewright.sources.tables import read_csv
+from tablewright.sources.untyped import TypedTable
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ class Sets:
     def split(
         cls, examples: DataFrame, oversampler: Smote | None = None, share: float = TEST_SHARE, seed: int = SEED
     ) -> "Sets":
-        return cls(checkpoint(with_holdout(examples, share=share, seed=seed)), oversampler)
+        return cls(with_holdout(examples, share=share, seed=seed), oversampler)
 
     @property
     def real_train(self) -> DataFrame:
@@ -49,9 +50,9 @@ class Sets:
     def test(self) -> DataFrame:
         return self.examples.where("fold = 'test'").drop("fold")
 
-    def describe(self) -> dict[str, Census]:
+    def describe(self, most_classes: int = MOST_CLASSES) -> dict[str, Census]:
         """The class counts and the shape of both sets, which are also logged."""
-        counts = {"train": Census.of(self.train), "test": Census.of(self.test)}
+        counts = {"train": Census.of(self.train, most_classes), "test": Census.of(self.test, most_classes)}
         for name, census in counts.items():
             shape = f"{census.rows} x {census.width}"
             log.info("the %s set has the shape %s and the classes %s", name, shape, census.sizes)
@@ -82,9 +83,9 @@ def fit_and_evaluate(model: str | Learner, sets: Sets) -> Training:
 
 @dataclass(frozen=True)
 class RandomSearch:
-    """How ``train`` searches for settings. The default space is that of the forests."""
+    """How ``train`` searches for settings. Without a ``space``, the usual one for the kind of model applies."""
 
-    space: Space = field(default_factory=FOREST_SEARCH_SPACE.copy)
+    space: Space | None = None
     draws: int = 100
     folds: int = 3
     seed: int = SEED
@@ -96,27 +97,34 @@ def train(
     examples: DataFrame | None = None,
     search: bool | RandomSearch = False,
     oversample: bool | Smote = False,
+    date_formats: Mapping[str, str] | None = None,
 ) -> Training:
     """Train on ready-made ``examples`` of any number of classes or, without them, on a ``table``.
 
     The table's first column is its unique integer key, its last is ``target``, 0 or 1, and those between
-    are the features. Rows without a label, and rows that the model cannot use, are skipped.
+    are the features. A feature of text must hold ISO dates, or dates in its pattern among ``date_formats``.
+    Rows without a label, and rows that the model cannot use, are skipped.
     """
     learner, oversampler = as_learner(model), Smote() if oversample is True else oversample or None
+    plan = RandomSearch() if search is True else search
+    draws = random_draws(plan.space or search_space(learner), plan.draws, plan.seed) if plan else []
+    # Settings that the model lacks or refuses should fail before any row is read.
+    for settings in draws:
+        with_settings(learner, settings)
     usable = learner.accepts() & is_complete() if oversampler else learner.accepts()
     if examples is not None:
         usable &= F.col("label").isNotNull()
     elif table is not None:
-        examples, usable = FeatureLayout.of(table).examples(table), usable & is_labelled()
+        layout = FeatureLayout.of(table, date_formats)
+        learner, examples = learner.for_features(layout.features), layout.examples(table)
+        usable &= is_labelled()
     else:
         raise ValueError("training needs a table or examples")
 
     sets = Sets.split(select_usable(examples, usable), oversampler)
-    classes = sets.describe()["train"].classes
-    if not search:
+    classes = sets.describe(learner.most_classes)["train"].classes
+    if not plan:
         return fit_and_evaluate(for_classes(learner, classes), sets)
-    plan = RandomSearch() if search is True else search
-    draws = random_draws(plan.space, plan.draws, plan.seed)
     trials, best = search_by_folds(learner, draws, sets.real_train, plan.folds, oversampler, plan.seed)
     return evaluate(best, sets)._replace(trials=trials)
 
@@ -124,10 +132,15 @@ def train(
 def train_on_csv(
     spark: SparkSession,
     folder: str,
-    schema: StructType,
+    schema: StructType | None = None,
     model: str | Learner = DEFAULT_MODEL,
     search: bool | RandomSearch = False,
     oversample: bool | Smote = False,
+    date_formats: Mapping[str, str] | None = None,
+    line_breaks_in_values: bool = False,
 ) -> Training:
-    """``train`` on the CSV files of a folder, which have a header and the columns of ``schema``."""
-    return train(model, read_csv(spark, folder, schema), search=search, oversample=oversample)
+    """``train`` on CSV files with a header. Without a ``schema``, the types are inferred from all values."""
+    table = read_csv(spark, folder, schema, line_breaks_in_values)
+    if schema is None:
+        table, date_formats = TypedTable.of(table, date_formats).rows, None
+    return train(model, table, search=search, oversample=oversample, date_formats=date_formats)

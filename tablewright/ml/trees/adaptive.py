@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.base import Census, CompactClassifier, Learner, logistic
 from tablewright.ml.trees.binning import Binning
-from tablewright.ml.trees.gradients import ClusterRows, Cuts, Request, Round, Stage
+from tablewright.ml.trees.gradients import BinnedRows, Cuts, Margins, Request, Round, Stage
 from tablewright.ml.trees.nodes import Nodes
 
 _WEIGHT_STEP = 2.0**-46
@@ -61,14 +61,13 @@ class AdaBoost(Learner):
         row_count, stumps = Census.of(examples).two_classes().rows, []
         if not row_count:
             return StumpVote(stumps)
-        binning, root = Binning.fit(examples, row_count, self.max_bins), np.arange(1)
+        binning, root = Binning.fit(examples, self.max_bins), np.arange(1)
         cuts, additions, log_total = Cuts(binning), [], math.log(row_count)
-        binned = examples.withColumns({"bins": binning.column(examples), "weight": F.lit(1)})
-        with ClusterRows(binned, row_count, start=0.0) as rows:
+        with BinnedRows(examples, row_count, binning, [F.lit(1)]) as rows, Margins(rows) as margins:
             for _ in range(self.rounds):
-                rows.begin(Round(additions, partial(_class_weights, log_total)))
-                histogram = rows.histograms(Request(Nodes.leaves(1), root, cuts.bin_counts))[0, 0]
-                column, cut, classes, error = _purest_cut(cuts, histogram)
+                margins.begin([Round(additions)])
+                request = Request(partial(_class_weights, log_total), [0], cuts.bin_counts, Nodes.leaves(1), root)
+                column, cut, classes, error = _purest_cut(cuts, margins.histograms(request)[0, 0])
                 if error >= _NO_BETTER_THAN_CHANCE:
                     break
                 vote = math.log((1 - error) / error) if error else 1.0

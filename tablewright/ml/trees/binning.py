@@ -1,29 +1,93 @@
 """Features reduced to one byte each, the number of the quantile bin that holds the value."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tablewright.functions.draws import draw_share
 from tablewright.ml.trees.nodes import halfway
-from tablewright.plans.tasks import map_arrays, map_groups, matrix_of
+from tablewright.plans.tasks import map_arrays, matrix_of, reduce_batches
 
-EDGE_SAMPLE_ROWS = 100_000
+MOST_CELLS = 8192
 
-# The features are divided between this many tasks.
-_STRIPS = 8
 
+class _Cells(NamedTuple):
+    """Ascending ranges of values, each with its exact ends and number of rows.
 
-def _edges(values: np.ndarray, most: int) -> np.ndarray:
-    """Edges halfway between a quantile and the next larger value. The last one is the largest value."""
-    distinct = ends = np.unique(values)
-    if len(distinct) > most:
-        ends = np.unique(np.quantile(values, np.linspace(0, 1, most + 1)[1:], method="inverted_cdf"))
-    return halfway(ends, distinct.take(np.searchsorted(distinct, ends) + 1, mode="clip"))
+    A cell holds the values that agree but for their last ``blur`` bits, where ``blur`` is the least that leaves
+    ``MOST_CELLS``. Merging therefore gives the same cells in any order, and few distinct values get one each.
+    """
+
+    low: np.ndarray
+    high: np.ndarray
+    rows: np.ndarray
+    blur: int = 0
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> "_Cells":
+        distinct, rows = np.unique(values + 0.0, return_counts=True)
+        return cls(distinct, distinct, rows).merge()
+
+    def beside(self, *others: "_Cells") -> "_Cells":
+        low, high, rows = map(np.concatenate, zip(*(cells[:3] for cells in (self, *others))))
+        order = np.argsort(low)
+        return _Cells(low[order], high[order], rows[order], max(cells.blur for cells in (self, *others)))
+
+    def merge(self, *others: "_Cells") -> "_Cells":
+        low, high, rows, blur = self.beside(*others)
+        changes = low.view(np.uint64) ^ np.roll(low.view(np.uint64), 1)
+        changes[:1] = np.iinfo(np.uint64).max
+        if len(changes) > MOST_CELLS:
+            blur = max(blur, int(np.sort(changes)[-MOST_CELLS - 1]).bit_length())
+        starts = np.flatnonzero(changes >> np.uint64(blur))
+        return _Cells(low[starts], np.maximum.reduceat(high, starts), np.add.reduceat(rows, starts), blur)
+
+
+def _tally(examples: DataFrame, ranges: list[tuple[int, float, float]] | None = None) -> tuple[int, list[_Cells]]:
+    """The number of rows, and the cells within each range of a feature; by default, of every whole feature."""
+
+    def count(batch: pa.RecordBatch) -> tuple[int, list[_Cells]]:
+        features = matrix_of(batch["features"]).T.copy()
+        wanted = ranges or [(source, -np.inf, np.inf) for source in range(len(features))]
+        inside = (features[at][(low <= features[at]) & (features[at] <= high)] for at, low, high in wanted)
+        return len(batch), list(map(_Cells.of, inside))
+
+    def merge(left: tuple, right: tuple) -> tuple[int, list[_Cells]]:
+        return left[0] + right[0], list(map(_Cells.merge, left[1], right[1]))
+
+    return reduce_batches(examples.select("features"), count, merge, (0, []))
+
+
+def _resolved(examples: DataFrame, features: list[_Cells], bins: int) -> list[_Cells]:
+    """Count the cells that hold several values and more than a bin's share of the rows again, more finely."""
+    while True:
+        coarse = [(cells.low < cells.high) & (cells.rows * bins > cells.rows.sum()) for cells in features]
+        ranges = [
+            (source, *ends)
+            for source, (cells, chosen) in enumerate(zip(features, coarse))
+            for ends in zip(cells.low[chosen], cells.high[chosen])
+        ]
+        if not ranges:
+            return features
+        features = [_Cells(*(values[~chosen] for values in cells[:3])) for cells, chosen in zip(features, coarse)]
+        for (source, *_), finer in zip(ranges, _tally(examples, ranges)[1]):
+            features[source] = features[source].beside(finer)
+
+
+def _edges(cells: _Cells, most: int) -> list[float]:
+    """Edges halfway between cells, which make bins of even size. The last one is the largest value.
+
+    A value with the rows of several bins gets one bin of its own, and the others share all the remaining bins.
+    """
+    ends = np.arange(len(cells.rows))
+    if len(ends) > most:
+        dominant = np.flatnonzero(cells.rows[1:] * most > 2 * cells.rows.sum()) + 1
+        bins, largest = most - len(dominant), np.sort(cells.rows)[::-1]
+        size = ((largest.sum() - np.cumsum(largest) + largest)[:bins] / np.arange(bins, 0, -1)).min()
+        quantiles = np.searchsorted(np.cumsum(np.minimum(cells.rows, size)), size * (np.arange(1, bins) - 1e-9))
+        ends = np.unique(np.concatenate([quantiles, dominant - 1, ends[-1:]]))
+    return halfway(cells.high[ends], np.append(cells.low[1:], cells.high[-1:])[ends]).tolist()
 
 
 class Binning(NamedTuple):
@@ -37,31 +101,21 @@ class Binning(NamedTuple):
     fills: list[float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, rows: int, max_bins: int, missing_both_ways: bool = False) -> "Binning":
-        """Place the edges on a keyed sample of the ``rows`` examples, so that they do not depend on partitioning.
+    def fit(cls, examples: DataFrame, max_bins: int, missing_both_ways: bool = False) -> "Binning":
+        """Place the edges by exact counts over all examples, which do not depend on partitioning.
 
+        Where a feature's distinct values fit the bins, each has its own, however rare it is.
         With ``missing_both_ways`` a feature that has missing values gets a second column in which they
         count as lowest. By choosing between the two columns, a split chooses their side.
         """
         if not 3 <= max_bins <= 256:
             raise ValueError(f"the number of bins must lie between 3 and 256, not {max_bins}")
-
-        def place_edges(strip: pa.Table) -> Iterator[list]:
-            for source, values in enumerate(matrix_of(strip["values"]).T, strip["first"][0].as_py()):
-                known = values[~np.isnan(values)]
-                yield [[source], [_edges(known, max_bins - 2)], [len(known) < len(values)]]
-
-        sample = examples.where(draw_share(0, "bin edges", "row_id") * rows < EDGE_SAMPLE_ROWS)
-        strip_width = F.ceil(F.array_size("features") / _STRIPS).cast("int")
-        first = F.col("strip") * strip_width
-        strips = sample.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(_STRIPS - 1)))).select(
-            "strip", first.alias("first"), F.slice("features", first + 1, strip_width).alias("values")
-        )
-        schema = "source int, edges array<double>, has_missing boolean"
-        found = sorted(map_groups(strips, "strip", _STRIPS, place_edges, schema).collect())
-        columns = [(source, edges, np.inf) for source, edges, _ in found]
+        rows, features = _tally(examples)
+        edges = [_edges(cells, max_bins - 2) for cells in _resolved(examples, features, max_bins)]
+        columns = [(source, each, np.inf) for source, each in enumerate(edges)]
         if missing_both_ways:
-            columns += [(source, [-np.inf, *edges], -np.inf) for source, edges, has_missing in found if has_missing]
+            with_missing = [source for source, cells in enumerate(features) if cells.rows.sum() < rows]
+            columns += [(source, [-np.inf, *edges[source]], -np.inf) for source in with_missing]
         return cls(*map(list, zip(*columns or [(0, [], np.inf)])))
 
     @property

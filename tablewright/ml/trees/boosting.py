@@ -1,33 +1,26 @@
 """Gradient-boosted trees with second-order gains (Chen and Guestrin, 2016) and dropout (Rashmi et al., 2015)."""
 
-import pickle
+import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.draws import scramble, scrambled_share
+from tablewright.functions.columns import all_of
 from tablewright.ml.base import CompactClassifier, Learner
 from tablewright.ml.trees.binning import Binning
-from tablewright.ml.trees.gradients import Block, ClusterRows, Cuts, Request, Round, Stage, TaskRows
-from tablewright.ml.trees.losses import LogLoss, Loss
-from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_arrays, map_groups
+from tablewright.ml.trees.gradients import BinnedRows, Cuts, Margins, Stage
+from tablewright.ml.trees.losses import Gradients, LogLoss, Loss
+from tablewright.ml.trees.teams import Member, Reweighting, Team
+from tablewright.plans.tasks import map_arrays
 from tablewright.plans.workspace import concurrently
 
-# The largest sample, in rows times features, that one task fits as a member of an ensemble.
-MEMBER_TASK_VALUES = 20_000_000
-
-# Takes the place of a tree's number in the draws that decide which rounds are dropped.
-_DROPOUT_DRAW = -1
-_LEAST_GAIN = 1e-6
-_TINY = 1e-9
-
-# What a round adds to the weights of the stages, as (stage number, change).
-type Reweighting = list[tuple[int, float]]
+# Models are fitted in teams whose histograms take at most this much in a pass, however many models there are.
+TEAM_HISTOGRAM_BYTES = 24 << 20
 
 
 @dataclass(eq=False)
@@ -71,8 +64,10 @@ class BoostedModel(CompactClassifier):
 class Booster(Learner):
     """Boosted trees. Each level of a round costs one pass over the rows, shared by the round's trees.
 
-    Each tree learns from ``row_share`` of the rows and each split chooses from ``feature_share`` of the
-    features. A split must gain ``min_gain`` and leave each side ``min_leaf`` rows and ``min_curvature``.
+    Each tree learns from ``row_share`` of the rows and ``tree_feature_share`` of the features, and each split
+    chooses from ``feature_share`` of them. A split must gain ``min_gain`` and leave each side ``min_leaf`` rows and
+    ``min_curvature``. A row of label 1 counts ``positive_weight`` times. The two penalties shrink a leaf's step,
+    and ``max_step`` limits it before the learning rate applies.
     With a ``drop_rate``, each round ignores that share of the earlier ones. Boosting starts from the
     prediction ``base_score``, or from the mean label. The result does not depend on partitioning.
     """
@@ -93,6 +88,10 @@ class Booster(Learner):
     takes_missing: bool = True
     max_bins: int = 64
     seed: int = 0
+    positive_weight: float = 1.0
+    l1_penalty: float = 0.0
+    max_step: float = math.inf
+    tree_feature_share: float = 1.0
 
     two_classes_only = True
 
@@ -100,111 +99,59 @@ class Booster(Learner):
         super().__post_init__()
         if min(self.rounds, self.max_depth, self.trees_per_round, self.min_leaf) < 1 or self.learning_rate <= 0:
             raise ValueError(f"rounds, depth, trees, leaf size and learning rate must be positive: {self}")
-        if not (0 < self.row_share <= 1 and 0 < self.feature_share <= 1 and 0 <= self.drop_rate <= 1):
+        shares = self.row_share, self.feature_share, self.tree_feature_share
+        if not (0 < min(shares) <= max(shares) <= 1 and 0 <= self.drop_rate <= 1):
             raise ValueError(f"shares and rates must lie between 0 and 1: {self}")
+        if min(self.positive_weight, self.max_step) <= 0 or min(self.l1_penalty, self.l2_penalty) < 0:
+            raise ValueError(f"the class weight and step limit must be positive, and penalties not negative: {self}")
 
     def accepts(self) -> Column:
         return F.lit(True) if self.takes_missing else super().accepts()
 
     def _fit(self, examples: DataFrame) -> BoostedModel:
-        row_count, binning, start = self._prepare(examples)
-        return self._fit_on_cluster(examples.withColumn("weight", F.lit(1)), row_count, binning, start)
+        return fit_boosters([self], examples)[0]
 
     def fit_each(self, examples: DataFrame, copies: Sequence[Column]) -> list[BoostedModel]:
-        """Small samples are each shuffled to a task and fitted side by side; large ones each use the cluster.
-
-        Both ways give the same models.
-        """
-        row_count, binning, start = self._prepare(examples)
-        if row_count * len(binning.sources) > MEMBER_TASK_VALUES:
-            samples = [examples.withColumn("weight", times.cast("int")).where("weight > 0") for times in copies]
-            return concurrently(
-                examples.sparkSession, lambda sample: self._fit_on_cluster(sample, row_count, binning, start), samples
-            )
-
-        def fit_member(sample: pa.Table) -> Iterator[list]:
-            model = self._boost(TaskRows([Block.of(sample, start)]), binning, start)
-            yield [sample["member"][:1], [pickle.dumps(model)]]
-
-        weights = F.posexplode(F.array(*[times.cast("int") for times in copies])).alias("member", "weight")
-        binned = examples.withColumn("bins", binning.column(examples))
-        samples = binned.select("row_id", "bins", "label", weights).where("weight > 0")
-        fitted = dict(map_groups(samples, "member", len(copies), fit_member, "member int, model binary").collect())
-        return [
-            pickle.loads(fitted[member]) if member in fitted else self._boost(TaskRows([]), binning, start)
-            for member in range(len(copies))
-        ]
-
-    def _prepare(self, examples: DataFrame) -> tuple[int, Binning, float]:
-        label = F.col("label")
-        suits_loss = self.loss.allows(label)
-        row_count, allowed, mean = examples.select(F.count("*"), F.count_if(suits_loss), F.avg(label)).first()
-        if allowed < row_count:
-            raise ValueError(f"{row_count - allowed} labels do not suit {self.loss}")
+        return fit_boosters([self] * len(copies), examples, copies)
+
+
+def _teams(members: Sequence[Member], cuts: Cuts, row_count: int) -> Iterator[Team]:
+    alike = defaultdict(list)
+    for member in members:
+        each = member.booster
+        alike[Gradients(each.loss, each.positive_weight, row_count), each.trees_per_round, each.rounds].append(member)
+    for (gradients, trees, _), group in alike.items():
+        counted_leaves = trees << max(0, max(member.booster.max_depth for member in group) - 2)
+        teams = math.ceil(len(group) * counted_leaves * len(cuts.cut) * 16 / TEAM_HISTOGRAM_BYTES)
+        yield from (Team(some, cuts, gradients) for some in batched(group, math.ceil(len(group) / teams)))
+
+
+def fit_boosters(
+    boosters: Sequence[Booster], examples: DataFrame, copies: Sequence[Column] | None = None
+) -> list[BoostedModel]:
+    """Fit boosters with equal ``max_bins`` on one binned copy of the examples, in teams that share their passes.
+
+    ``copies`` says, for each booster, how many times it sees each example; by default once.
+    """
+    label, (max_bins,) = F.col("label"), {booster.max_bins for booster in boosters}
+    losses = {booster.loss for booster in boosters}
+    suits_losses = all_of(loss.allows(label) for loss in losses)
+    row_count, allowed, mean = examples.select(F.count("*"), F.count_if(suits_losses), F.avg(label)).first()
+    if allowed < row_count:
+        raise ValueError(f"{row_count - allowed} labels do not suit {losses}")
+
+    def member(place: int, booster: Booster) -> Member:
+        start = booster.loss.margin((mean or 0.0) if booster.base_score is None else booster.base_score)
         # Rounding hides the order in which the mean was summed.
-        start = float(f"{self.loss.margin((mean or 0.0) if self.base_score is None else self.base_score):.6g}")
-        return row_count, Binning.fit(examples, row_count, self.max_bins, missing_both_ways=True), start
-
-    def _fit_on_cluster(self, examples: DataFrame, row_count: int, binning: Binning, start: float) -> BoostedModel:
-        with ClusterRows(examples.withColumn("bins", binning.column(examples)), row_count, start) as rows:
-            return self._boost(rows, binning, start)
-
-    def _boost(self, rows: ClusterRows | TaskRows, binning: Binning, start: float) -> BoostedModel:
-        cuts, stages, reweightings, weights, pending = Cuts(binning), [], [], np.zeros(self.rounds), []
-        for number in range(self.rounds):
-            draws = scrambled_share(self.seed, number, _DROPOUT_DRAW, np.arange(number))
-            dropped = np.flatnonzero(draws < self.drop_rate).tolist()
-            pending += [(stages[old], -weights[old]) for old in dropped]
-            rows.begin(Round(pending, self.loss.gradients, self.trees_per_round, self.row_share, (self.seed, number)))
-            stages.append(self._grow(rows, cuts, number))
-            # The new trees stand in for the dropped ones, so all of them are scaled down to share that work.
-            new_weight = 1 / (len(dropped) + self.learning_rate) if dropped else 1.0
-            scaled = [(old, -float(weights[old]) * self.learning_rate * new_weight) for old in dropped]
-            reweightings.append([*scaled, (number, new_weight)])
-            for changed, change in reweightings[-1]:
-                weights[changed] += change
-            pending = [(stages[changed], weights[changed]) for changed, _ in reweightings[-1]]
-        return BoostedModel(self.loss, binning, start, stages, reweightings)
-
-    def _grow(self, rows: ClusterRows | TaskRows, cuts: Cuts, number: int) -> Stage:
-        """One round's trees. Of two siblings only the lighter is counted; the other is their parent less that."""
-        nodes, leaves = Nodes.leaves(self.trees_per_round), np.arange(self.trees_per_round)
-        request = Request(nodes, leaves, cuts.bin_counts, count_rows=self.min_leaf > 1)
-        histograms = rows.histograms(request)
-        sums = [histograms[0][:, cuts.column == 0].sum(1)]
-        for depth in range(1, self.max_depth + 1):
-            chosen, best, child_sums = self._best_cuts(histograms, cuts, scramble(self.seed, number, leaves))
-            children = nodes.size + np.arange(2 * len(chosen)).reshape(-1, 2)
-            nodes = nodes.split(leaves[chosen], cuts.column[best], cuts.cut[best])
-            sums.append(child_sums[0].ravel())
-            going_on = np.flatnonzero(self._has_room(child_sums, leaves=2).any(1))
-            if depth == self.max_depth or not len(going_on):
-                break
-            lighter = child_sums[0, going_on].imag.argmin(1)
-            counted, derived = children[going_on, lighter], children[going_on, 1 - lighter]
-            found = rows.histograms(request._replace(nodes=nodes, leaves=counted))
-            histograms = np.concatenate([found, histograms[:, chosen[going_on]] - found], axis=1)
-            leaves = np.concatenate([counted, derived])
-        steps = -self._newton_step(np.concatenate(sums))
-        return Stage(self.trees_per_round, nodes, steps * self.learning_rate / self.trees_per_round)
-
-    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
-        """The real part of a sum is the slope of the loss, and the imaginary part its curvature."""
-        return sums.real / np.maximum(sums.imag + self.l2_penalty, _TINY)
-
-    def _has_room(self, layers: np.ndarray, leaves: int = 1) -> np.ndarray:
-        """Whether these sums are enough for so many leaves."""
-        heavy = layers[0].imag >= leaves * max(self.min_curvature, _TINY)
-        return heavy & (layers[1].real >= leaves * self.min_leaf) if len(layers) > 1 else heavy
-
-    def _best_cuts(self, histograms: np.ndarray, cuts: Cuts, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The leaves that gain enough, the best cut of each, and the sums on its two sides."""
-        left, right = cuts.sides(histograms)
-        allowed = self._has_room(left) & self._has_room(right)
-        if self.feature_share < 1:
-            ranks = scramble(seeds[:, None], np.arange(len(cuts.bin_counts))).argsort(1)
-            allowed &= (ranks < max(1, int(self.feature_share * len(cuts.bin_counts))))[:, cuts.column]
-        merit = allowed * sum(side[0].real * self._newton_step(side[0]) for side in (left, right))
-        best, whole = merit.argmax(1), left[0, :, 0] + right[0, :, 0]
-        chosen = np.flatnonzero(merit.max(1) - whole.real * self._newton_step(whole) > max(self.min_gain, _LEAST_GAIN))
-        return chosen, best[chosen], np.stack([side[:, chosen, best[chosen]] for side in (left, right)], axis=-1)
+        return Member(booster, place if copies else 0, float(f"{start:.6g}"))
+
+    binning = Binning.fit(examples, max_bins, missing_both_ways=True)
+    members = [member(*each) for each in enumerate(boosters)]
+    with BinnedRows(examples, row_count, binning, copies or [F.lit(1)]) as rows:
+
+        def boost(team: Team) -> None:
+            with Margins(rows) as margins:
+                team.boost(margins)
+
+        concurrently(examples.sparkSession, boost, _teams(members, Cuts(binning), row_count))
+    return [BoostedModel(each.booster.loss, binning, each.start, each.stages, each.reweightings) for each in members]

@@ -1,4 +1,4 @@
-"""How a forest is divided: a small top, and a table of bundles that hold the subtrees below it."""
+"""How a batch of trees is divided: a small top, and a table of bundles that hold the subtrees below it."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,24 +21,25 @@ _PAIRS_AT_ONCE = 200_000
 
 
 def route(
-    nodes: Nodes, trees: int, bins: np.ndarray, bootstrap_keys: np.ndarray | None = None
+    nodes: Nodes, trees: np.ndarray, bins: np.ndarray, bootstrap_keys: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows and the leaves that they reach, for a few trees at a time.
 
-    With ``bootstrap_keys`` a row comes as often as it is in the tree's sample.
+    The roots of the ``nodes`` are the ``trees`` with these numbers. With ``bootstrap_keys`` a row comes
+    as often as it is in the tree's sample.
     """
-    for some in np.array_split(np.arange(trees), min(trees, 1 + trees * len(bins) // _PAIRS_AT_ONCE)):
+    for some in np.array_split(np.arange(len(trees)), min(len(trees), 1 + len(trees) * len(bins) // _PAIRS_AT_ONCE)):
         rows, roots = np.tile(np.arange(len(bins)), len(some)), some.repeat(len(bins))
         if bootstrap_keys is not None:
-            copies = scrambled_copies(some[:, None], bootstrap_keys).ravel()
+            copies = scrambled_copies(trees[some, None], bootstrap_keys).ravel()
             rows, roots = rows.repeat(copies), roots.repeat(copies)
         yield rows, nodes.descend(bins, rows, roots)
 
 
 class Top(NamedTuple):
-    """The upper nodes of the trees. ``bundle`` names the bundle that holds each node's subtree, or is -1."""
+    """The upper nodes of the numbered ``trees``. ``bundle`` names the bundle with each node's subtree, or is -1."""
 
-    trees: int
+    trees: np.ndarray
     grove: Grove
     bundle: np.ndarray
 

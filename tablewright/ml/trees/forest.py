@@ -4,6 +4,9 @@ Growth follows PLANET (Panda et al., 2009). The large nodes at the top of the tr
 per pass, from cell counts that Spark aggregates. The rows of the smaller nodes below are then shuffled
 into bundles of bounded size, and each bundle's subtrees are finished by one task. The subtrees stay in
 a table, because unpruned trees grow with the data; only the top, one node per task load, is held in memory.
+
+A row is shuffled up to once per tree, so the trees are grown in batches, and each batch's shuffle is
+freed before the next begins.
 """
 
 import math
@@ -17,21 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.draws import scramble
-from tablewright.ml.base import Census, Learner, class_number
+from tablewright.ml.base import MOST_CLASSES, Census, Learner, class_number
 from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.bundles import BUNDLE_SCHEMA, Bundle, Top, addressed_pairs, route
-from tablewright.ml.trees.forest_model import ForestModel, Pruning
+from tablewright.ml.trees.forest_model import ForestModel, Pruning, TreeBatch
 from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, Level, Splits, grow_out
 from tablewright.ml.trees.nodes import Nodes
 from tablewright.plans.tasks import map_batches, map_groups, matrix_of, values_of
-from tablewright.plans.workspace import checkpoint, partitions_for
+from tablewright.plans.workspace import checkpoint, partitions_for, remove_checkpoint
 
 # A bundle holds about BUNDLE_ROWS rows, each counted once per tree. Where that would make more than
 # MOST_BUNDLES of them, and so a large top, bundles grow instead, up to MOST_BUNDLE_ROWS.
 BUNDLE_ROWS = 500_000
 MOST_BUNDLES = 250_000
 MOST_BUNDLE_ROWS = 16_000_000
-MOST_TOP_NODES = 8_000_000
+# A batch has as many trees as give each core this many rows, counted once per tree, and at least one tree.
+BATCH_ROWS_PER_CORE = 2_000_000
 
 
 class BinnedExamples(NamedTuple):
@@ -43,9 +47,9 @@ class BinnedExamples(NamedTuple):
     binning: Binning
 
     @classmethod
-    def of(cls, examples: DataFrame, max_bins: int) -> "BinnedExamples":
-        census = Census.of(examples)
-        classes, binning = census.classes or [0], Binning.fit(examples, census.rows, max_bins)
+    def of(cls, examples: DataFrame, max_bins: int, most_classes: int = MOST_CLASSES) -> "BinnedExamples":
+        census = Census.of(examples, most_classes)
+        classes, binning = census.classes or [0], Binning.fit(examples, max_bins)
         label = class_number(classes).alias("class")
         rows = checkpoint(examples.select("row_id", label, binning.column(examples)))
         return cls(rows, census.rows, classes, binning)
@@ -89,29 +93,36 @@ class RandomForest(Learner):
         return max(1, int(self.max_features * width))
 
     def _fit(self, examples: DataFrame) -> ForestModel:
-        return self.fit_binned(BinnedExamples.of(examples, self.max_bins))
-
-    def fit_binned(self, examples: BinnedExamples) -> ForestModel:
-        """Like ``fit``, for examples that several forests share."""
-        growth = _Growth(self, examples)
-        top, waiting = growth.split_large_nodes()
-        return ForestModel(examples.classes, examples.binning, *growth.finish_small_nodes(top, waiting))
-
-
-def _sampled_pairs(forest: RandomForest, nodes: Nodes, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        binned = BinnedExamples.of(examples, self.max_bins, self.most_classes)
+        batches = list(self.grow(binned))
+        remove_checkpoint(binned.rows)
+        return ForestModel(binned.classes, binned.binning, batches)
+
+    def grow(self, examples: BinnedExamples) -> Iterator[TreeBatch]:
+        """The trees, one batch at a time. How they are batched changes none of them."""
+        budget = BATCH_ROWS_PER_CORE * examples.rows.sparkSession.sparkContext.defaultParallelism
+        batches = min(self.trees, 1 + self.trees * examples.row_count // budget)
+        for trees in np.array_split(np.arange(self.trees), batches):
+            growth = _Growth(self, examples, trees)
+            yield growth.finish_small_nodes(*growth.split_large_nodes())
+
+
+def _sampled_pairs(
+    forest: RandomForest, trees: np.ndarray, nodes: Nodes, batch: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, ...]]:
     keys = scramble(forest.seed, values_of(batch["row_id"])) if forest.bootstrap else None
-    return route(nodes, forest.trees, matrix_of(batch["bins"]), keys)
+    return route(nodes, trees, matrix_of(batch["bins"]), keys)
 
 
 class _Growth:
-    """The Spark jobs that grow one forest."""
+    """The Spark jobs that grow a batch of a forest's trees, given by their numbers."""
 
-    def __init__(self, forest: RandomForest, examples: BinnedExamples):
-        self.spark, self.forest, binning = examples.rows.sparkSession, forest, examples.binning
+    def __init__(self, forest: RandomForest, examples: BinnedExamples, trees: np.ndarray):
+        self.spark, self.forest, self.trees, binning = examples.rows.sparkSession, forest, trees, examples.binning
         partitions = partitions_for(self.spark, examples.row_count, fewest_rows=5000, most_rows=1_000_000)
         self.rows = examples.rows.coalesce(partitions)
-        pairs = examples.row_count * forest.trees
-        most_rows = min(max(BUNDLE_ROWS, pairs // MOST_BUNDLES), MOST_BUNDLE_ROWS)
+        pairs = examples.row_count * len(trees)
+        most_rows = min(max(BUNDLE_ROWS, examples.row_count * forest.trees // MOST_BUNDLES), MOST_BUNDLE_ROWS)
         self.bundle_rows = 1 + pairs // partitions_for(self.spark, pairs, fewest_rows=20_000, most_rows=most_rows)
         self.rule = GrowthRule(
             bin_counts=binning.sizes,
@@ -125,12 +136,10 @@ class _Growth:
 
     def split_large_nodes(self) -> tuple[Grove, Frontier]:
         """Split the roots, and all nodes too large for a bundle. Returns the trees so far and their open leaves."""
-        roots, zeros = np.arange(self.forest.trees), np.zeros(self.forest.trees, np.int64)
+        roots, zeros = np.arange(len(self.trees)), np.zeros(len(self.trees), np.int64)
         grove = Grove(Nodes.leaves(len(roots)), np.zeros((len(roots), self.rule.classes), np.int64), depth=zeros)
-        frontier, waiting = Frontier(roots, scramble(self.forest.seed, roots), tries=zeros), []
+        frontier, waiting = Frontier(roots, scramble(self.forest.seed, self.trees), tries=zeros), []
         while len(frontier.leaf):
-            if grove.nodes.size + 2 * len(frontier.leaf) > MOST_TOP_NODES:
-                raise ValueError("the top of this forest is too large to send to every task; grow fewer trees at once")
             level = Level(self.rule, frontier)
             grove, frontier = level.apply(grove, self._best_splits(grove, level))
             large = grove.counts[frontier.leaf].sum(1) > self.bundle_rows
@@ -139,14 +148,14 @@ class _Growth:
         return grove, Frontier(*map(np.concatenate, zip(*waiting)))
 
     def _best_splits(self, grove: Grove, level: Level) -> Splits:
-        forest, rule, places = self.forest, self.rule, level.frontier.places(grove)
+        forest, trees, rule, places = self.forest, self.trees, self.rule, level.frontier.places(grove)
         node_starts = level.lane_starts[:: rule.candidates] * rule.classes
         groups = partitions_for(self.spark, node_starts[-1], fewest_rows=50_000, most_rows=1_000_000)
         group_starts = node_starts[:: 1 + len(node_starts) // groups]
 
         def tally(batch: pa.RecordBatch) -> Iterator[list]:
             coded = rule.coded(matrix_of(batch["bins"]), values_of(batch["class"]))
-            for rows, leaves in _sampled_pairs(forest, grove.nodes, batch):
+            for rows, leaves in _sampled_pairs(forest, trees, grove.nodes, batch):
                 if (counted := places[leaves] >= 0).any():
                     cells, counts = level.tally(coded, rows[counted], places[leaves[counted]])
                     yield [np.searchsorted(group_starts, cells, "right") - 1, cells, counts]
@@ -162,14 +171,15 @@ class _Growth:
         place, feature, cut, left, right = map(values_of, chosen.columns)
         return Splits(place, feature, cut, left.reshape(-1, rule.classes), right.reshape(-1, rule.classes))
 
-    def finish_small_nodes(self, grove: Grove, waiting: Frontier) -> tuple[Top, DataFrame]:
+    def finish_small_nodes(self, grove: Grove, waiting: Frontier) -> TreeBatch:
         """Shuffle the rows of the ``waiting`` leaves into bundles, and grow each bundle's subtrees."""
         sizes, bundle = grove.counts[waiting.leaf].sum(1), np.full(grove.nodes.size, -1)
         bundle[waiting.leaf] = (np.cumsum(sizes) - sizes // 2) // self.bundle_rows
-        forest, rule, top, places = self.forest, self.rule, Top(self.forest.trees, grove, bundle), waiting.places(grove)
+        forest, trees, rule, places = self.forest, self.trees, self.rule, waiting.places(grove)
+        top = Top(trees, grove, bundle)
 
         def address(batch: pa.RecordBatch) -> Iterator[list]:
-            for rows, leaves in _sampled_pairs(forest, grove.nodes, batch):
+            for rows, leaves in _sampled_pairs(forest, trees, grove.nodes, batch):
                 wanted = bundle[leaves] >= 0
                 yield top.address(batch.select(["class", "bins"]), rows[wanted], leaves[wanted])
 
@@ -183,4 +193,5 @@ class _Growth:
             yield [bundle[roots[:1]], *[values[None] for values in Bundle(roots, grown).arrays()]]
 
         addressed = map_batches(self.rows, address, "class int, bins binary, bundle int, leaves array<int>")
-        return top, checkpoint(map_groups(addressed, "bundle", bundle.max() + 1, grow, BUNDLE_SCHEMA))
+        grown = map_groups(addressed, "bundle", bundle.max() + 1, grow, BUNDLE_SCHEMA)
+        return TreeBatch.of(top, checkpoint(grown, free_shuffles=True))

@@ -1,14 +1,14 @@
 """Scoring rows with a forest of any size."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import array_of, array_sum, ratio
@@ -18,7 +18,7 @@ from tablewright.ml.trees.bundles import Bundle, Top, addressed_pairs, route
 from tablewright.ml.trees.gini import Grove
 from tablewright.ml.trees.nodes import Nodes
 from tablewright.plans.tasks import map_arrays, map_batches, matrix_of, meet
-from tablewright.plans.workspace import checkpoint
+from tablewright.plans.workspace import checkpoint, remove_checkpoint
 
 BROADCAST_FOREST_BYTES = 128 << 20
 
@@ -61,54 +61,44 @@ class Ballot(NamedTuple):
         return votes.reshape(row_count, -1)
 
 
-@dataclass(eq=False)
-class ForestModel(Fitted):
-    """A forest within ``BROADCAST_FOREST_BYTES`` goes to the rows. Otherwise the rows go to its ``bundles``."""
+class TreeBatch(NamedTuple):
+    """Some trees of a forest: their top, the table of their bundles, and their number of nodes."""
 
-    classes: list[int]
-    binning: Binning
     top: Top
     bundles: DataFrame
+    node_count: int
 
-    def _transform(self, examples: DataFrame) -> DataFrame:
-        votes = F.col("_votes")
-        ones = votes[self.classes.index(1)] if 1 in self.classes else F.lit(0.0)
-        outputs = {"probability": ratio(ones, array_sum(votes)), "prediction": best_class(self.classes, votes)}
-        return self._with_votes(examples, [Pruning(self.top.trees)]).withColumns(outputs).drop("_votes")
-
-    def with_predictions(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        """Add ``predictions``, one for each of the ``prunings``."""
-        count = len(self.classes)
-        starts = F.sequence(F.lit(1), F.lit(count * len(prunings)), F.lit(count))
-        each = F.transform(starts, lambda start: best_class(self.classes, F.slice("_votes", start, count)))
-        return self._with_votes(examples, prunings).withColumn("predictions", each).drop("_votes")
+    @classmethod
+    def of(cls, top: Top, bundles: DataFrame) -> "TreeBatch":
+        return cls(top, bundles, top.grove.nodes.size + (bundles.select(F.sum(F.array_size("left"))).first()[0] or 0))
 
-    @cached_property
-    def node_count(self) -> int:
-        return self.top.grove.nodes.size + (self.bundles.select(F.sum(F.array_size("left"))).first()[0] or 0)
+    def voting_bytes(self, prunings: Sequence[Pruning]) -> int:
+        return self.node_count * 8 * (3 + self.top.grove.counts.shape[1] * len(prunings))
 
-    def _with_votes(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        if self.node_count * 8 * (3 + len(self.classes) * len(prunings)) > BROADCAST_FOREST_BYTES:
-            return examples.join(self._votes_of_bundles(examples, prunings), "row_id")
-        whole = self._in_one_piece()
-        nodes, trees, binning, ballot = whole.nodes, self.top.trees, self.binning, Ballot.of(whole, prunings)
+    def _own(self, prunings: Sequence[Pruning]) -> list[Pruning]:
+        return [pruning._replace(trees=pruning.trees - self.top.trees[0]) for pruning in prunings]
 
-        def vote(features: np.ndarray) -> np.ndarray:
-            reached = route(nodes, trees, binning.apply(features))
-            return sum(ballot.votes(len(features), rows, leaves) for rows, leaves in reached)
-
-        return examples.withColumn("_votes", map_arrays(examples, vote, "array<double>"))
-
-    def _in_one_piece(self) -> Grove:
-        bundles = list(Bundle.read(self.bundles.toArrow()))
+    def voter(self, prunings: Sequence[Pruning]) -> Callable[[np.ndarray], np.ndarray]:
+        """The trees in one piece, as a function from bins to votes."""
+        bundles, trees = list(Bundle.read(self.bundles.toArrow())), self.top.trees
         parts, counts, depths = zip(self.top.grove, *[bundle.grove for bundle in bundles])
         nodes = Nodes.joined(parts)
         for bundle, start in zip(bundles, np.cumsum([part.size for part in parts])):
             nodes.move(start + np.arange(len(bundle.roots)), bundle.roots)
-        return Grove(nodes, np.concatenate(counts), np.concatenate(depths))
+        ballot = Ballot.of(Grove(nodes, np.concatenate(counts), np.concatenate(depths)), self._own(prunings))
+        return lambda bins: sum(ballot.votes(len(bins), rows, leaves) for rows, leaves in route(nodes, trees, bins))
+
+    def added_to(self, tally: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
+        """``tally`` (``row_id``, ``bins``, ``_votes``) with the votes of these trees added, as a new checkpoint."""
 
-    def _votes_of_bundles(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        top, top_ballot = self.top, Ballot.of(self.top.grove, prunings)
+        def plus(rows: DataFrame, votes: Column) -> DataFrame:
+            summed = F.zip_with("_votes", votes, lambda so_far, more: so_far + more)
+            return checkpoint(rows.select("row_id", "bins", summed.alias("_votes")), free_shuffles=True)
+
+        if self.voting_bytes(prunings) <= BROADCAST_FOREST_BYTES:
+            return plus(tally, map_arrays(tally, self.voter(prunings), "array<double>", "bins"))
+        top, prunings = self.top, self._own(prunings)
+        top_ballot = Ballot.of(top.grove, prunings)
 
         def address(batch: pa.RecordBatch) -> Iterator[list]:
             for rows, leaves in route(top.grove.nodes, top.trees, matrix_of(batch["bins"])):
@@ -122,8 +112,64 @@ class ForestModel(Fitted):
                 leaves = grove.nodes.descend(matrix_of(visitors["bins"]), rows, np.searchsorted(roots, leaves))
             yield [visitors["row_id"], ballot.votes(len(visitors), rows, leaves)]
 
-        binned = examples.select("row_id", self.binning.column(examples))
-        visitors = checkpoint(map_batches(binned, address, "row_id long, bins binary, bundle int, leaves array<int>"))
+        schema = "row_id long, bins binary, bundle int, leaves array<int>"
+        visitors = checkpoint(map_batches(tally.select("row_id", "bins"), address, schema))
         partial = meet(visitors, self.bundles, "bundle", F.col("row_id"), vote, "row_id long, votes array<double>")
-        sums = array_of(f"sum(votes[{index}])" for index in range(len(prunings) * len(self.classes)))
-        return partial.groupBy("row_id").agg(sums.alias("_votes"))
+        sums = array_of(f"sum(votes[{index}])" for index in range(len(prunings) * top.grove.counts.shape[1]))
+        added = plus(tally.join(partial.groupBy("row_id").agg(sums.alias("votes")), "row_id"), F.col("votes"))
+        remove_checkpoint(visitors)
+        return added
+
+
+def _with_tallied_votes(
+    examples: DataFrame, binning: Binning, classes: int, batches: Iterable[TreeBatch], prunings: Sequence[Pruning]
+) -> DataFrame:
+    """Add ``_votes``, batch after batch. Only the running sums are kept, so the space needed is that of one batch."""
+    nothing = F.array_repeat(F.lit(0.0), classes * len(prunings)).alias("_votes")
+    tally = examples.select("row_id", binning.column(examples), nothing)
+    for number, batch in enumerate(batches):
+        before, tally = tally, batch.added_to(tally, prunings)
+        if number:
+            remove_checkpoint(before)
+    return examples.join(tally.drop("bins"), "row_id")
+
+
+def with_pruned_predictions(
+    examples: DataFrame, binning: Binning, classes: list[int], batches: Iterable[TreeBatch], prunings: Sequence[Pruning]
+) -> DataFrame:
+    """Add ``predictions``, one for each of the ``prunings``. No batch is read once the next has been asked for."""
+    starts = F.sequence(F.lit(1), F.lit(len(classes) * len(prunings)), F.lit(len(classes)))
+    each = F.transform(starts, lambda start: best_class(classes, F.slice("_votes", start, len(classes))))
+    voted = _with_tallied_votes(examples, binning, len(classes), batches, prunings)
+    return voted.withColumn("predictions", each).drop("_votes")
+
+
+@dataclass(eq=False)
+class ForestModel(Fitted):
+    """Trees within ``BROADCAST_FOREST_BYTES`` go to the rows. Otherwise the rows go to the trees' bundles."""
+
+    classes: list[int]
+    binning: Binning
+    batches: list[TreeBatch]
+
+    def _transform(self, examples: DataFrame) -> DataFrame:
+        votes = F.col("_votes")
+        ones = votes[self.classes.index(1)] if 1 in self.classes else F.lit(0.0)
+        outputs = {"probability": ratio(ones, array_sum(votes)), "prediction": best_class(self.classes, votes)}
+        return self._with_votes(examples).withColumns(outputs).drop("_votes")
+
+    def with_predictions(self, examples: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
+        """Add ``predictions``, one for each of the ``prunings``."""
+        return with_pruned_predictions(examples, self.binning, self.classes, self.batches, prunings)
+
+    def _with_votes(self, examples: DataFrame) -> DataFrame:
+        binning, whole = self.binning, [Pruning(sum(len(batch.top.trees) for batch in self.batches))]
+        if sum(batch.voting_bytes(whole) for batch in self.batches) > BROADCAST_FOREST_BYTES:
+            return _with_tallied_votes(examples, binning, len(self.classes), self.batches, whole)
+        voters = [batch.voter(whole) for batch in self.batches]
+
+        def vote(features: np.ndarray) -> np.ndarray:
+            bins = binning.apply(features)
+            return sum(voter(bins) for voter in voters)
+
+        return examples.withColumn("_votes", map_arrays(examples, vote, "array<double>"))

@@ -1,7 +1,8 @@
 """The rows of a boosting run, and the histograms of their gradients.
 
-Each partition keeps its binned rows and their current margins. A pass sends it the trees so far and
-gets back one histogram per open node, so the traffic depends on the model and not on the rows.
+The binned rows are cached once, for any number of models. Beside them, in the same partitions, lies the only
+thing that changes: one margin per row and model. A pass sends the trees so far of a whole team of models, and
+gets back one histogram per open node, so the traffic depends on the models and not on the rows.
 """
 
 import pickle
@@ -11,19 +12,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.draws import scrambled_share
 from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.nodes import Nodes
 from tablewright.plans.tasks import map_batches, matrix_of, settle_worker, values_of
-from tablewright.plans.workspace import partitions_for, shared_folder
+from tablewright.plans.workspace import partitions_for, remove_checkpoint, shared_folder
 
 CHECKPOINT_EVERY = 10
 # The histograms of more partitions than this are added up on the executors.
 DIRECT_PARTITIONS = 32
 
+_PAIRS_AT_ONCE = 50_000
+
 
 class Stage(NamedTuple):
     """The trees of one round. A row's margin gains the ``values`` of the leaves that it reaches."""
@@ -32,146 +37,175 @@ class Stage(NamedTuple):
     nodes: Nodes
     values: np.ndarray
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row, tree after tree."""
         rows, roots = np.tile(np.arange(len(bins)), self.trees), np.arange(self.trees).repeat(len(bins))
-        return sum(self.values.take(self.nodes.descend(bins, rows, roots)).reshape(self.trees, -1))
+        return self.nodes.descend(bins, rows, roots)
 
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        return sum(self.values.take(self.leaves(bins)).reshape(self.trees, -1))
 
-class Round(NamedTuple):
-    """The start of a round: weighted stages to add to the margins, and how each new tree samples its rows.
 
-    ``gradients`` maps labels and margins to two sums per row, packed into a complex number so that one
-    indexed addition counts both. They are multiples of a power of two, and so add up exactly in any order.
-    """
+class Block(NamedTuple):
+    """A batch of rows. ``copies`` says how often each sample holds each of them."""
+
+    row_ids: np.ndarray
+    bins: np.ndarray
+    labels: np.ndarray
+    copies: np.ndarray
+
+
+class Round(NamedTuple):
+    """The start of one model's round: weighted stages to add to its margins, and how each new tree draws its rows."""
 
     additions: Sequence[tuple[Stage, float]]
-    gradients: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    start: float = 0.0
+    sample: int = 0
     trees: int = 1
     row_share: float = 1.0
     seed: Sequence[int] = ()
 
 
-class Block(NamedTuple):
-    """A batch of rows.
-
-    ``sampled`` lists the rows that each tree of the current round learns from, and ``reached`` how far
-    each has come. A pass moves them on in place; where that is lost, the next pass starts higher up.
-    """
+class _Progress(NamedTuple):
+    """A block's margins by model, and by tree a bit per row that the tree learns from."""
 
-    row_ids: np.ndarray
-    bins: np.ndarray
-    labels: np.ndarray
-    weights: np.ndarray
     margins: np.ndarray
-    gradients: np.ndarray | None = None
-    sampled: np.ndarray | None = None
-    reached: np.ndarray | None = None
-
-    @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table, start: float) -> "Block":
-        row_ids, labels, weights = (values_of(rows[name]) for name in ("row_id", "label", "weight"))
-        return cls(row_ids, np.asfortranarray(matrix_of(rows["bins"])), labels, weights, np.full(len(rows), start))
-
-    def begin(self, new: Round) -> "Block":
-        margins = sum((weight * stage.predict(self.bins) for stage, weight in new.additions), self.margins)
-        draws = scrambled_share(*new.seed, np.arange(new.trees)[:, None], self.row_ids)
-        roots, rows = np.nonzero(draws < new.row_share)
-        return self._replace(
-            margins=margins,
-            gradients=new.gradients(self.labels, margins) * self.weights,
-            sampled=rows.astype(np.int32),
-            reached=roots.astype(np.int32),
-        )
+    drawn: np.ndarray
+
+
+def _begin(rounds: Sequence[Round], pairs: Iterator[tuple[Block, _Progress | None]]) -> Iterator[_Progress]:
+    settle_worker()
+    for block, before in pairs:
+        margins, drawn = [], []
+        for model, new in enumerate(rounds):
+            so_far = np.full(len(block.labels), new.start) if before is None else before.margins[model]
+            margins.append(sum((weight * stage.predict(block.bins) for stage, weight in new.additions), so_far))
+            draws = scrambled_share(*new.seed, np.arange(new.trees)[:, None], block.row_ids)
+            drawn.append((draws < new.row_share) & (block.copies[new.sample] > 0))
+        yield _Progress(np.stack(margins), np.packbits(np.concatenate(drawn), axis=1))
 
 
 class Request(NamedTuple):
-    """Asks for the histograms of some ``leaves``: an array of layers by leaves by the bins of all columns.
+    """Asks for the histograms of some ``leaves`` at a ``depth``: layers by leaves by the bins of all columns.
 
-    The first layer sums the gradients. With ``count_rows`` a second one counts the rows.
+    The roots of the ``nodes`` are the trees of the round, equally many for each model. The first layer sums the
+    ``gradients``, which map labels and margins to two numbers per model and row, packed into a complex one so that
+    a single indexed addition counts both. They are multiples of a power of two, and so add up exactly in any order.
+    With ``count_rows`` a second layer counts the rows.
     """
 
+    gradients: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    samples: list[int]
+    bin_counts: np.ndarray
     nodes: Nodes
     leaves: np.ndarray
-    bin_counts: np.ndarray
+    depth: int = 0
     count_rows: bool = False
 
-    def histograms(self, blocks: Iterable[Block]) -> np.ndarray:
+    def _reached(self, block: Block, drawn: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Models, rows and places among the ``leaves``, for a few trees at a time."""
+        places, step = np.full(self.nodes.size, -1), 1 + _PAIRS_AT_ONCE // len(block.labels)
+        places[self.leaves] = np.arange(len(self.leaves))
+        for first in range(0, len(drawn), step):
+            chosen = np.unpackbits(drawn[first : first + step], axis=1).view(bool)
+            trees = np.arange(len(chosen)).repeat(np.count_nonzero(chosen, axis=1))
+            rows, at = np.flatnonzero(chosen) - trees * chosen.shape[1], first + trees
+            for _ in range(self.depth):
+                at = self.nodes.step(block.bins, rows, at)
+            at = places.take(at)
+            counted = np.flatnonzero(at >= 0)
+            yield (first + trees.take(counted)) * len(self.samples) // len(drawn), rows.take(counted), at.take(counted)
+
+    def histograms(self, pairs: Iterable[tuple[Block, _Progress]]) -> list[np.ndarray]:
+        settle_worker()
         width, column_starts = self.bin_counts.sum(), np.cumsum(self.bin_counts) - self.bin_counts
         layers = np.zeros((1 + self.count_rows, len(self.leaves) * width), complex)
-        leaf_starts = np.full(self.nodes.size, -1)
-        leaf_starts[self.leaves] = np.arange(len(self.leaves)) * width
-        for block in blocks:
-            rows = block.sampled.astype(np.intp)
-            block.reached[:] = self.nodes.descend(block.bins, rows, block.reached.astype(np.intp))
-            starts = leaf_starts.take(block.reached)
-            counted = np.flatnonzero(starts >= 0)
-            rows, starts = rows.take(counted), starts.take(counted)
-            for layer, values in zip(layers, (block.gradients, block.weights)):
-                # An unpickled array needs this cast too, or ``add.at`` takes a path that is 25 times slower.
-                values = values.take(rows).astype(complex)
-                for column, column_start in zip(block.bins.T, column_starts):
-                    np.add.at(layer[column_start:], starts + column.take(rows), values)
-        return layers.reshape(len(layers), len(self.leaves), width)
-
-
-class TaskRows:
-    """The rows of one small ensemble member, inside the task that fits it."""
-
-    def __init__(self, blocks: Sequence[Block]):
-        self._blocks = blocks
-
-    def begin(self, new: Round) -> None:
-        self._blocks = [block.begin(new) for block in self._blocks]
+        for block, progress in pairs:
+            copies = block.copies[self.samples]
+            amounts = self.gradients(block.labels, progress.margins) * copies, copies
+            for models, rows, places in self._reached(block, progress.drawn):
+                for layer, values in zip(layers, amounts):
+                    # An unpickled array needs this cast too, or ``add.at`` takes a path that is 25 times slower.
+                    values, starts = values.take(models * len(block.labels) + rows).astype(complex), places * width
+                    for column, column_start in zip(block.bins.T, column_starts):
+                        np.add.at(layer[column_start:], starts + column.take(rows), values)
+        return [layers.reshape(len(layers), len(self.leaves), width)]
 
-    def histograms(self, request: Request) -> np.ndarray:
-        return request.histograms(self._blocks)
 
+def _cached(items: RDD) -> RDD:
+    """Cache one item per record. PySpark pickles both sides of a ``zip`` anew unless their records line up so."""
+    return items._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
 
-def _answer(request: Request, blocks: Iterator[Block]) -> list[np.ndarray]:
-    settle_worker()
-    return [request.histograms(blocks)]
 
+def _release(items: RDD) -> None:
+    items.unpersist()
+    remove_checkpoint(items)
 
-class ClusterRows:
-    """Rows spread over the cluster, for use in a ``with`` block.
 
-    They are an RDD because a fit makes hundreds of short passes, and planning each as a query would
-    double its time. Every round is cached, and a lost executor's share is rebuilt from the last checkpoint.
+class BinnedRows:
+    """Examples binned and spread over the cluster, with each of the ``samples``' copies, for a ``with`` block.
+
+    They are an RDD because a fit makes hundreds of short passes, and planning each as a query would double its
+    time. A lost executor's share is read again from the checkpoint.
     """
 
-    def __init__(self, binned: DataFrame, row_count: int, start: float):
+    def __init__(self, examples: DataFrame, row_count: int, binning: Binning, samples: Sequence[Column]):
         def pack(batch: pa.RecordBatch) -> Iterator[list]:
-            yield [[pickle.dumps(Block.of(batch, start))]]
+            copies = matrix_of(batch["copies"]).T
+            copies = np.ascontiguousarray(copies, np.min_scalar_type(copies.max()))
+            bins = np.asfortranarray(matrix_of(batch["bins"]))
+            yield [[pickle.dumps(Block(values_of(batch["row_id"]), bins, values_of(batch["label"]), copies))]]
+
+        shared_folder(examples.sparkSession)
+        most_rows = max(20_000, 1_000_000 // len(samples))
+        partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=8000, most_rows=most_rows)
+        copies = F.array(*(sample.cast("int") for sample in samples)).alias("copies")
+        spread = examples.select("row_id", binning.column(examples), "label", copies).repartition(partitions)
+        self.blocks = _cached(map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        self.blocks.checkpoint()
+        self.blocks.count()
+
+    def __enter__(self) -> "BinnedRows":
+        return self
+
+    def __exit__(self, *_) -> None:
+        _release(self.blocks)
+
+
+class Margins:
+    """A team's margins on shared rows, for a ``with`` block. A lost share is rebuilt from a checkpoint."""
 
-        shared_folder(binned.sparkSession)
-        partitions = partitions_for(binned.sparkSession, row_count, fewest_rows=8000, most_rows=1_000_000)
-        spread = binned.select("row_id", "bins", "label", "weight").repartition(partitions)
-        self._blocks = map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
-        self._superseded = []
-        self._rounds = 0
+    def __init__(self, rows: BinnedRows):
+        self._blocks, self._pairs = rows.blocks, rows.blocks.map(lambda block: (block, None))
+        self._cached, self._checkpoints, self._rounds = [], [], 0
 
-    def __enter__(self) -> "ClusterRows":
+    def __enter__(self) -> "Margins":
         return self
 
     def __exit__(self, *_) -> None:
-        for blocks in (*self._superseded, self._blocks):
-            blocks.unpersist()
+        for progress in (*self._cached, *self._checkpoints):
+            _release(progress)
 
-    def begin(self, new: Round) -> None:
-        self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(partial(Block.begin, new=new)).persist(StorageLevel.MEMORY_AND_DISK)
+    def begin(self, rounds: Sequence[Round]) -> None:
+        progress = _cached(self._pairs.mapPartitions(partial(_begin, rounds)))
+        self._cached.append(progress)
+        self._pairs, self._rounds = self._blocks.zip(progress), self._rounds + 1
         if self._rounds % CHECKPOINT_EVERY == 0:
-            self._blocks.checkpoint()
-        self._rounds += 1
+            progress.checkpoint()
+            self._checkpoints.append(progress)
 
     def histograms(self, request: Request) -> np.ndarray:
-        parts = self._blocks.mapPartitions(partial(_answer, request))
-        if parts.getNumPartitions() > DIRECT_PARTITIONS:
-            total = parts.treeReduce(np.add, depth=3)
+        parts = self._pairs.mapPartitions(request.histograms)
+        if self._blocks.getNumPartitions() > DIRECT_PARTITIONS:
+            total = parts.treeReduce(np.add, depth=4)
         else:
-            total = sum(parts.collect(), request.histograms([]))
-        while self._superseded:
-            self._superseded.pop().unpersist()
+            total, *others = parts.collect()
+            for other in others:
+                total += other
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpoints) > 1:
+            remove_checkpoint(self._checkpoints.pop(0))
         return total
 
 
@@ -179,13 +213,13 @@ class Cuts:
     """Every bin of a binning as a possible cut: its ``column`` and its number ``cut`` within that column."""
 
     def __init__(self, binning: Binning):
-        self.bin_counts = binning.sizes
+        self.bin_counts, self.sources = binning.sizes, np.array(binning.sources)
         self.column = np.arange(len(self.bin_counts)).repeat(self.bin_counts)
         self.cut = np.concatenate([np.arange(count) for count in self.bin_counts])
 
     def sides(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sums to the left and to the right of each cut. Every column holds all of a node's rows."""
-        running = np.cumsum(histograms, axis=-1)
-        total = running[..., self.bin_counts[0] - 1, None]
-        left = running - total * self.column
+        total, left = histograms[..., : self.bin_counts[0]].sum(-1, keepdims=True), histograms.copy()
+        left[..., np.cumsum(self.bin_counts)[:-1]] -= total
+        np.cumsum(left, axis=-1, out=left)
         return left, total - left

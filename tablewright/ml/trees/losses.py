@@ -2,20 +2,17 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
 
 from tablewright.ml.base import logistic
 
-_STEP = 2.0**-20
+_FEWEST_BITS = 20
 _TINY = 1e-9
 
 
-def _packed(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    return (np.rint(slope / _STEP) + 1j * np.ceil(curvature / _STEP)) * _STEP
-
-
 @dataclass(frozen=True)
 class LogLoss:
     """For labels 0 and 1. The prediction is the probability of 1."""
@@ -29,9 +26,9 @@ class LogLoss:
     def predict(self, margins: np.ndarray) -> np.ndarray:
         return logistic(margins)
 
-    def gradients(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    def derivatives(self, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         chance = logistic(margins)
-        return _packed(chance - labels, chance * (1 - chance))
+        return chance - labels, chance * (1 - chance)
 
 
 @dataclass(frozen=True)
@@ -53,10 +50,10 @@ class Tweedie:
     def predict(self, margins: np.ndarray) -> np.ndarray:
         return np.exp(np.clip(margins, -700, 700))
 
-    def gradients(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    def derivatives(self, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         power = self.variance_power
         observed, expected = labels * np.exp((1 - power) * margins), np.exp((2 - power) * margins)
-        return _packed(expected - observed, (2 - power) * expected + (power - 1) * observed)
+        return expected - observed, (2 - power) * expected + (power - 1) * observed
 
 
 @dataclass(frozen=True)
@@ -72,10 +69,24 @@ class SquaredError:
     def predict(self, margins: np.ndarray) -> np.ndarray:
         return margins
 
-    def gradients(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        return _packed(margins - labels, np.ones(len(labels)))
+    def derivatives(self, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return margins - labels, np.ones_like(margins)
 
 
 type Loss = LogLoss | Tweedie | SquaredError
 
-LOSSES = {loss.__name__: loss for loss in (LogLoss, Tweedie, SquaredError)}
+
+class Gradients(NamedTuple):
+    """A loss's slope and curvature as one complex number, rounded so that sums over ``rows`` rows are exact."""
+
+    loss: Loss
+    positive_weight: float
+    rows: int
+
+    def __call__(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        # Only the log loss has bounded derivatives, which leave the bits that a sum does not need to precision.
+        spare_bits = 48 - int(self.rows * max(1, self.positive_weight)).bit_length() if self.loss == LogLoss() else 0
+        step, (slope, curvature) = 2.0 ** -max(_FEWEST_BITS, spare_bits), self.loss.derivatives(labels, margins)
+        scale, packed = np.where(labels == 1, self.positive_weight, 1) / step, np.empty(margins.shape, complex)
+        packed.real, packed.imag = np.rint(slope * scale) * step, np.ceil(curvature * scale) * step
+        return packed

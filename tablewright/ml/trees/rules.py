@@ -1,4 +1,4 @@
-"""A forest's trees as a table of nodes and as indented text."""
+"""A model's trees as a table of nodes and as indented text."""
 
 from collections.abc import Iterator, Sequence
 
@@ -8,34 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.ml.base import best_class
+from tablewright.ml.trees.boosting import BoostedModel
 from tablewright.ml.trees.bundles import Bundle
-from tablewright.ml.trees.forest_model import ForestModel
+from tablewright.ml.trees.forest_model import ForestModel, TreeBatch
 from tablewright.ml.trees.gini import Grove
-from tablewright.plans.tasks import map_batches
+from tablewright.ml.trees.gradients import Stage
+from tablewright.ml.trees.nodes import Nodes
+from tablewright.plans.joins import union_all
+from tablewright.plans.tasks import map_batches, matrix_of, sum_batches, values_of
 from tablewright.sources.tables import literal_table
 
 _NODES = "tree int, node_path string, feature string, threshold double, class_rows array<long>"
+_BOOSTED_NODES = (
+    "boost_round int, tree int, node_path string, feature string, threshold double, "
+    "rows_0 long, rows_1 long, leaf_value double"
+)
 
 
-def _paths(grove: Grove, root_paths: Sequence[str]) -> np.ndarray:
-    paths, level = np.empty(grove.nodes.size, object), np.arange(len(root_paths))
+def _paths(nodes: Nodes, root_paths: Sequence[str]) -> np.ndarray:
+    paths, level = np.empty(nodes.size, object), np.arange(len(root_paths))
     paths[level] = root_paths
-    while len(level := level[grove.nodes.left[level] != level]):
-        left = grove.nodes.left[level]
+    while len(level := level[nodes.left[level] != level]):
+        left = nodes.left[level]
         paths[left], paths[left + 1] = paths[level] + "L", paths[level] + "R"
         level = np.concatenate([left, left + 1])
     return paths
 
 
-def node_table(model: ForestModel, feature_names: Sequence[str]) -> DataFrame:
-    """One row per node, with its rows per class and the largest class as ``prediction``.
-
-    ``node_path`` is 'T' for a root, plus 'L' or 'R' for each step down. Rows whose ``feature`` is at
-    most ``threshold`` go left; a leaf has neither.
-    """
-    top, bundle = model.top.grove, model.top.bundle
-    top_paths, top_trees = _paths(top, ["T"] * model.top.trees), top.roots()
-    names, thresholds = np.array(feature_names, object)[model.binning.sources], model.binning.values()
+def _batch_nodes(batch: TreeBatch, names: np.ndarray, thresholds: np.ndarray) -> DataFrame:
+    numbers, top, bundle = batch.top
+    top_paths, top_trees = _paths(top.nodes, ["T"] * len(numbers)), numbers[top.roots()]
 
     def describe(grove: Grove, trees: np.ndarray, paths: np.ndarray) -> list[np.ndarray]:
         feature, cut, left = grove.nodes
@@ -43,16 +45,57 @@ def node_table(model: ForestModel, feature_names: Sequence[str]) -> DataFrame:
         splits = [np.where(inner, values, None) for values in (names[feature], thresholds[feature, cut])]
         return [trees, paths, *splits, grove.counts]
 
-    def describe_bundles(batch: pa.RecordBatch) -> Iterator[list]:
-        for roots, grove in Bundle.read(batch):
-            yield describe(grove, top_trees[roots][grove.roots()], _paths(grove, top_paths[roots]))
+    def describe_bundles(bundles: pa.RecordBatch) -> Iterator[list]:
+        for roots, grove in Bundle.read(bundles):
+            yield describe(grove, top_trees[roots][grove.roots()], _paths(grove.nodes, top_paths[roots]))
 
     upper = zip(*[column[bundle < 0].tolist() for column in describe(top, top_trees, top_paths)])
-    nodes = literal_table(model.bundles.sparkSession, upper, _NODES)
-    nodes = nodes.unionByName(map_batches(model.bundles, describe_bundles, _NODES))
+    nodes = literal_table(batch.bundles.sparkSession, upper, _NODES)
+    return nodes.unionByName(map_batches(batch.bundles, describe_bundles, _NODES))
+
+
+def node_table(model: ForestModel, feature_names: Sequence[str]) -> DataFrame:
+    """One row per node, with its rows per class and the largest class as ``prediction``.
+
+    ``node_path`` is 'T' for a root, plus 'L' or 'R' for each step down. Rows whose ``feature`` is at
+    most ``threshold`` go left; a leaf has neither.
+    """
+    names, thresholds = np.array(feature_names, object)[model.binning.sources], model.binning.values()
+    nodes = union_all(_batch_nodes(batch, names, thresholds) for batch in model.batches)
     return nodes.withColumn("prediction", best_class(model.classes, F.col("class_rows")))
 
 
+def boosted_node_table(model: BoostedModel, examples: DataFrame, feature_names: Sequence[str]) -> DataFrame:
+    """Like ``node_table`` for each ``boost_round``, from 1, with a leaf's ``leaf_value``.
+
+    ``rows_0`` and ``rows_1`` count the ``examples`` of each label that pass through a node.
+    """
+    names, thresholds = np.array(feature_names, object)[model.binning.sources], model.binning.values()
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        bins, labels = model.binning.apply(matrix_of(batch["features"])), values_of(batch["label"])
+        cells = ((2 * stage.leaves(bins) + np.tile(labels, stage.trees), stage) for stage in model.stages)
+        return np.concatenate([np.bincount(each, minlength=2 * stage.nodes.size) for each, stage in cells])
+
+    def describe(number: int, stage: Stage, rows: np.ndarray) -> Iterator[tuple]:
+        (feature, cut, left), paths = stage.nodes, _paths(stage.nodes, ["T"] * stage.trees)
+        trees = np.arange(len(left))
+        for node in stage.nodes.inner():
+            trees[left[node] : left[node] + 2] = trees[node]
+        for node in reversed(range(len(left))):
+            split, value = (None, None), stage.values[node]
+            if left[node] != node:
+                rows[node] = rows[left[node]] + rows[left[node] + 1]
+                split, value = (names[feature[node]], thresholds[feature[node], cut[node]]), None
+            yield number, trees[node], paths[node], *split, *rows[node], value
+
+    ends = np.cumsum([stage.nodes.size for stage in model.stages])
+    in_leaves = sum_batches(examples.select("features", "label"), count, (2 * ends[-1],)).astype(int).reshape(-1, 2)
+    rounds = enumerate(zip(model.stages, np.split(in_leaves, ends[:-1])), 1)
+    nodes = [node for number, each in rounds for node in describe(number, *each)]
+    return literal_table(examples.sparkSession, nodes, _BOOSTED_NODES)
+
+
 def write_rules(nodes: DataFrame, folder: str) -> None:
     """Write a ``node_table`` as indented rules. The text files, read in the order of their names, hold them all."""
     indent = F.concat(F.repeat(F.lit("|   "), F.length("node_path") - 1), F.lit("|--- "))

@@ -4,24 +4,26 @@ import logging
 import math
 import random
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass, fields, is_dataclass, replace
 from itertools import product
 from statistics import fmean
 from typing import Any, NamedTuple
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.ml.base import Census, Fitted, Learner
+from tablewright.ml.base import MOST_CLASSES, Census, Fitted, Learner
 from tablewright.ml.catalogue import as_learner
-from tablewright.ml.ensembles import MEMBERS, for_classes, with_member_probabilities
-from tablewright.ml.metrics import exact_auc, fold_accuracies, with_fold_accuracy
+from tablewright.ml.ensembles import MEMBERS, fit_all, for_classes, takes_two_classes, with_member_probabilities
+from tablewright.ml.metrics import THRESHOLD, exact_auc, fold_accuracies, with_fold_accuracy
 from tablewright.ml.neighbours.oversampling import Smote
 from tablewright.ml.splits import SEED, with_folds
 from tablewright.ml.trees.forest import BinnedExamples, RandomForest
+from tablewright.ml.trees.forest_model import TreeBatch, with_pruned_predictions
 from tablewright.plans.joins import union_all
-from tablewright.plans.workspace import checkpoint, concurrently
+from tablewright.plans.workspace import checkpoint, concurrently, remove_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +71,34 @@ def random_draws(space: Space, draws: int, seed: int = SEED) -> list[Settings]:
     return list(drawn.values())
 
 
+def _with_setting(holder: Any, steps: Sequence[str], value: Any) -> Any:
+    if not steps:
+        return value
+    step, *below = steps
+    if isinstance(holder, Pipeline) and step == "stages":
+        return Pipeline(stages=_with_setting(holder.getStages(), below, value))
+    if is_dataclass(holder) and step in {field.name for field in fields(holder)}:
+        return replace(holder, **{step: _with_setting(getattr(holder, step), below, value)})
+    if isinstance(holder, list | tuple):
+        named = [step in (str(place), type(item).__name__) for place, item in enumerate(holder)]
+        if sum(named) == 1:
+            return [_with_setting(item, below, value) if chosen else item for item, chosen in zip(holder, named)]
+    raise LookupError(step)
+
+
+def with_settings(learner: Estimator, settings: Settings) -> Estimator:
+    """A copy with other settings, each named by its path, as in ``stages.SoftVoting.members.Booster.max_depth``.
+
+    Among the stages of a pipeline and the members of an ensemble, a step is a position or the name of a class.
+    """
+    for path, value in settings.items():
+        try:
+            learner = _with_setting(learner, path.split("."), value)
+        except LookupError:
+            raise ValueError(f"{path!r} names no setting of this {type(learner).__name__}") from None
+    return learner
+
+
 class Fold(NamedTuple):
     train: DataFrame
     held_out: DataFrame
@@ -108,16 +138,28 @@ def _accuracy(prediction: Column) -> Column:
 def _accuracies(candidates: Sequence[Learner], fold: Fold) -> list[float | None]:
     if all(isinstance(candidate, RandomForest) for candidate in candidates):
         return _forest_accuracies(candidates, fold)
+    models = fit_all(candidates, fold.train)
+    if all(map(takes_two_classes, candidates)):
+        scored = with_member_probabilities(fold.held_out, models).select("label", F.posexplode(MEMBERS))
+        shares = dict(scored.groupBy("pos").agg(_accuracy((F.col("col") > THRESHOLD).cast("int"))).collect())
+        return [shares.get(place) for place in range(len(models))]
+
+    def score(model: Fitted) -> float | None:
+        return model.transform(fold.held_out).select(_accuracy(F.col("prediction"))).first()[0]
+
+    return concurrently(fold.train.sparkSession, score, models)
 
-    def score(candidate: Learner) -> float | None:
-        return candidate.fit(fold.train).transform(fold.held_out).select(_accuracy(F.col("prediction"))).first()[0]
 
-    return concurrently(fold.train.sparkSession, score, candidates)
+def _each_removed_after_use(batches: Iterator[TreeBatch]) -> Iterator[TreeBatch]:
+    for batch in batches:
+        yield batch
+        remove_checkpoint(batch.bundles)
 
 
 def _forest_accuracies(candidates: Sequence[RandomForest], fold: Fold) -> list[float | None]:
     """Forests that differ only in their trees, depth and split size are prunings of one, which is grown once."""
-    binned = {bins: BinnedExamples.of(fold.train, bins) for bins in {forest.max_bins for forest in candidates}}
+    most_classes, bin_counts = candidates[0].most_classes, {forest.max_bins for forest in candidates}
+    binned = {bins: BinnedExamples.of(fold.train, bins, most_classes) for bins in bin_counts}
     families = defaultdict(list)
     for forest in candidates:
         per_split = forest.candidates(len(binned[forest.max_bins].binning.sources))
@@ -127,12 +169,14 @@ def _forest_accuracies(candidates: Sequence[RandomForest], fold: Fold) -> list[f
         prunings = [forest.pruning for forest in family]
         trees, depths, splits = zip(*prunings)
         largest = replace(family[0], trees=max(trees), max_depth=max(depths), min_split=min(splits))
-        predicted = largest.fit_binned(binned[largest.max_bins]).with_predictions(fold.held_out, prunings)
+        examples = binned[largest.max_bins]
+        batches = _each_removed_after_use(largest.grow(examples))
+        predicted = with_pruned_predictions(fold.held_out, examples.binning, examples.classes, batches, prunings)
         shares = predicted.select(*[_accuracy(F.col("predictions")[index]) for index in range(len(family))])
         return dict(zip(family, shares.first()))
 
-    scores = concurrently(fold.train.sparkSession, score, families.values())
-    by_forest = {forest: accuracy for family in scores for forest, accuracy in family.items()}
+    # A batch of trees fills the cluster by itself, so growing the families side by side would only take more disk.
+    by_forest = {forest: accuracy for family in families.values() for forest, accuracy in score(family).items()}
     return [by_forest[forest] for forest in candidates]
 
 
@@ -166,7 +210,7 @@ def _ranked(settings: Sequence[Settings], fold_scores: Sequence[Sequence[float |
 
 
 def search_by_folds(
-    model: str | Learner,
+    model: str | Estimator,
     settings: Sequence[Settings],
     examples: DataFrame,
     folds: int = 3,
@@ -174,8 +218,9 @@ def search_by_folds(
     seed: int = SEED,
 ) -> Search:
     """Score each of the ``settings`` by its mean accuracy over the same folds, and refit the best on all examples."""
-    classes = Census.of(examples).classes
-    candidates = [for_classes(replace(as_learner(model), **each), classes) for each in settings]
+    candidates = [with_settings(as_learner(model), each) for each in settings]
+    classes = Census.of(examples, getattr(candidates[0], "most_classes", MOST_CLASSES)).classes
+    candidates = [for_classes(candidate, classes) for candidate in candidates]
     prepared = make_folds(examples, folds, oversampler, seed)
     by_fold = concurrently(examples.sparkSession, lambda fold: _accuracies(candidates, fold), prepared)
     trials, best = _ranked(settings, list(zip(*by_fold)))
@@ -183,10 +228,10 @@ def search_by_folds(
 
 
 def search_by_validation(
-    model: str | Learner, settings: Sequence[Settings], train: DataFrame, validation: DataFrame
+    model: str | Estimator, settings: Sequence[Settings], train: DataFrame, validation: DataFrame
 ) -> Search:
     """Fit each of the ``settings`` on ``train`` and score it by its ROC AUC on ``validation``."""
-    models = concurrently(train.sparkSession, lambda each: replace(as_learner(model), **each).fit(train), settings)
+    models = fit_all([with_settings(as_learner(model), each) for each in settings], train)
     scored = with_member_probabilities(validation, models)
     scores = scored.select("label", F.posexplode(MEMBERS).alias("trial", "score"))
     areas = dict(exact_auc(scores, ["trial"]).select("trial", "auc").collect())

@@ -23,11 +23,16 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Constraints:
-    """The primary keys, foreign keys and declared column types of a database."""
+    """The keys and columns of a database.
+
+    ``schemas`` lists each table's columns as they are stored. ``declared_types`` are the narrower types that
+    some of them are meant to have, which are recorded and can be audited but are not enforced.
+    """
 
     primary_keys: Mapping[str, tuple[str, ...]]
     foreign_keys: tuple[ForeignKey, ...] = ()
     declared_types: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    schemas: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         for key in self.foreign_keys:

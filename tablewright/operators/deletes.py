@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named
@@ -57,10 +57,12 @@ class Deletion:
         """Write what remains of each named table, and report its rows before, deleted, after and updated."""
 
         def write(table: str) -> tuple:
-            rows, deleted = self.marked(table), F.col(DELETED)
+            counts, deleted = Observation(), F.col(DELETED)
+            kinds = {"before": F.lit(True), "deleted": deleted, "after": ~deleted}
+            kinds["updated"] = ~deleted & (F.col(CLEARED) > 0)
+            rows = self.marked(table).observe(counts, *(F.count_if(kind).alias(name) for name, kind in kinds.items()))
             destinations[table].replace(rows.where(~deleted).drop(DELETED, CLEARED))
-            updated = ~deleted & (F.col(CLEARED) > 0)
-            return table, *rows.select(F.count("*"), *map(F.count_if, [deleted, ~deleted, updated])).first()
+            return table, *(counts.get.get(name, 0) for name in kinds)
 
         return literal_table(
             self.spark,

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import any_of, named
 from tablewright.operators.audits import missing_parents
@@ -14,7 +15,7 @@ from tablewright.operators.updates import fill_by_key
 from tablewright.plans.joins import flag_members
 from tablewright.plans.workspace import checkpoint, concurrently
 from tablewright.sources import catalog
-from tablewright.sources.store import StoredTable
+from tablewright.sources.store import StoredTable, conform
 from tablewright.sources.tables import literal_table
 
 _COPIES = "_copies"
@@ -69,11 +70,14 @@ def load_database(
 ) -> DataFrame:
     """Load ``tables`` into a catalog database under ``folder`` and report on each.
 
+    A table with a declared schema is cast to it first, and is refused if it has a column that the schema lacks.
     Exact copies collapse into one row. Rows with a null key, rows that differ but share a key, and rows
     whose cascading reference names no parent go to ``<folder>/rejected/<table>`` with their reason. A
     set-null reference without a parent is cleared. Last, ``backfills`` close the circular references.
     """
     spark = next(iter(tables.values())).sparkSession
+    schemas = {table: StructType.fromDDL(columns) for table, columns in constraints.schemas.items()}
+    tables = {table: conform(rows, schemas.get(table, rows.schema)) for table, rows in tables.items()}
     judged: dict[str, DataFrame] = {}
 
     def accepted(table: str, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import quoted
 from tablewright.operators.constraints import Constraints
@@ -18,6 +19,7 @@ from tablewright.sources.tables import literal_table
 
 _PRIMARY_KEY = "primary_key"
 _FOREIGN_KEYS = "foreign_keys"
+_DECLARED_TYPES = "declared_types"
 
 
 def _full_name(database: str, table: str) -> str:
@@ -42,16 +44,26 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
 
 
 def register_table(
-    spark: SparkSession, database: str, table: str, location: str, constraints: Constraints | None = None
+    spark: SparkSession,
+    database: str,
+    table: str,
+    location: str,
+    constraints: Constraints | None = None,
+    schema: StructType | None = None,
 ) -> None:
-    """Enter existing Parquet data in the catalog, in place of an older entry, and record its keys."""
+    """Enter existing Parquet data in the catalog, in place of an older entry, and record its keys and declared types.
+
+    Without a ``schema``, the table has the columns of the files.
+    """
     constraints = constraints or Constraints({})
     foreign_keys = [[key.column, key.parent, key.on_delete.value] for key in constraints.keys_of(table)]
     recorded = {_PRIMARY_KEY: constraints.primary_keys.get(table, ()), _FOREIGN_KEYS: foreign_keys}
+    recorded[_DECLARED_TYPES] = constraints.declared_types.get(table, {})
+    columns = f"({schema.toNullable().toDDL()})" if schema else ""
     properties = ", ".join(f"{name} = {_text_literal(json.dumps(value))}" for name, value in recorded.items())
     drop_table(spark, database, table)
     spark.sql(
-        f"CREATE TABLE {_full_name(database, table)} USING parquet "
+        f"CREATE TABLE {_full_name(database, table)} {columns} USING parquet "
         f"LOCATION {_text_literal(files.absolute(spark, location))} TBLPROPERTIES ({properties})"
     )
 
@@ -62,7 +74,7 @@ def store_table(
     """Write ``rows`` under ``folder`` and point the catalog at them once they are complete."""
     spark = rows.sparkSession
     location = StoredTable(spark, f"{folder}/{table}").replace(rows).location()
-    register_table(spark, database, table, location, constraints)
+    register_table(spark, database, table, location, constraints, rows.schema)
 
 
 def database_names(spark: SparkSession) -> list[str]:

@@ -15,6 +15,9 @@ ORIGIN = ("object_key", "version_id", "line_number")
 _UNREADABLE = "_unreadable"
 # Floats are checked as text, since Spark would also read Java's forms, such as '2d' and '0x1p3'.
 _FLOAT = r"(?i)\A *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?+\d++)?+|inf(?:inity)?+|(?<![+-])nan) *+\z"
+# A line that ends inside a quoted field. Spark would read the field as if it were complete.
+_QUOTED_START = r'"[^"]*+(?:""[^"]*+)*+'
+_CUT_OFF = rf'\A(?:(?:{_QUOTED_START}"|[^",])[^,]*+,|,)*+{_QUOTED_START}\z'
 
 
 def only_csv(objects: DataFrame) -> DataFrame:
@@ -29,7 +32,8 @@ def parse_csv_objects(objects: DataFrame, schema: StructType) -> DataFrame:
     """One row per non-empty line after each file's header, with its origin and ``last_modified``.
 
     A good line has a typed ``record``. A bad one has a ``reason`` and its text in ``line`` instead:
-    it has too few or too many fields, a value that does not fit its type, or no key in its first field.
+    it has too few or too many fields, a value that does not fit its type, an unclosed quote, or no key
+    in its first field.
     """
     lines = object_lines(objects).where((F.col("line_number") > 1) & (F.col("line") != ""))
     floats = [field.name for field in schema if isinstance(field.dataType, FloatType | DoubleType)]
@@ -45,6 +49,7 @@ def parse_csv_objects(objects: DataFrame, schema: StructType) -> DataFrame:
     reason = (
         F.when(unreadable & (_field_count(F.col("line")) != len(schema)), "wrong_field_count")
         .when(unreadable | any_of(~F.col("record")[name].rlike(_FLOAT) for name in floats), "value_does_not_fit_type")
+        .when(F.col("line").contains('"') & F.col("line").rlike(_CUT_OFF), "unclosed_quote")
         .when(F.col("record")[schema.names[0]].isNull(), "missing_key")
     )
     good = F.col("reason").isNull()

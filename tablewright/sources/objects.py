@@ -8,7 +8,6 @@ import logging
 import posixpath
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -52,13 +51,13 @@ def list_objects(objects: DataFrame, bucket: str, prefix: str) -> DataFrame:
     return newest_versions(versions, F.count("*").alias("versions")).drop("bucket_name")
 
 
-def folder_objects(spark: SparkSession, folder: str, bucket: str, streaming: bool = False) -> DataFrame:
+def folder_objects(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
     """The files under a folder tree as the objects of ``bucket``, keyed by their relative path.
 
     Spark's file listing passes over empty files and over names that start with '_' or '.'.
     """
     root = files.absolute(spark, folder)
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").option("recursiveFileLookup", True)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     found = reader.schema("path string, modificationTime timestamp, length long, content binary")
     return found.load(files.escape_glob(root)).select(
         F.xxhash64("path", "modificationTime").alias("version_id"),
@@ -110,8 +109,7 @@ def write_files(objects: DataFrame, folder: str, relative_path: Column) -> DataF
     Returns ``object_key``, ``version_id``, ``status``, ``path``, ``size_bytes`` and ``sha256``. A path that
     ends in '/' has the status 'folder', and one with an empty, '.' or '..' segment is 'unsafe'; neither is written.
     """
-    scheme, rest = files.absolute(objects.sparkSession, folder).split(":", 1)
-    root_uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    root_uri = files.task_address(objects.sparkSession, folder)
 
     def write(batch: pa.RecordBatch) -> Iterator[list]:
         file_system, root = FileSystem.from_uri(root_uri)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import any_of, named
 from tablewright.plans.workspace import concurrently
 from tablewright.sources import files
 
@@ -50,16 +51,24 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
     """Export ``rows`` to a new folder of CSV files, each with a header."""
-    rows.write.options(header=True, **CSV_DIALECT).csv(folder)
+    rows.write.options(header=True, **CSV_DIALECT, **options).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType, line_breaks_in_values: bool = True) -> DataFrame:
-    """CSV files under a declared schema. A header that names other columns fails the read.
+def has_line_breaks(rows: DataFrame) -> bool:
+    """Whether any text holds one, so that a CSV export cannot be split at line ends."""
+    texts = [named(name) for name, data_type in rows.dtypes if data_type == "string"]
+    return not rows.where(any_of(text.rlike("[\r\n]") for text in texts)).isEmpty()
 
-    A value that does not fit its type becomes null. Files whose values hold no line breaks can be
-    split between tasks; the others are read one file per task.
+
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType | None = None, line_breaks_in_values: bool = False
+) -> DataFrame:
+    """CSV files with a header, under a declared schema or else as text. A header of other columns fails the read.
+
+    A value that does not fit its type becomes null. Each file is split between tasks, unless there are
+    ``line_breaks_in_values``, which only a reader of the whole file can tell from line ends.
     """
     options = {"header": True, "enforceSchema": False, "multiLine": line_breaks_in_values, **CSV_DIALECT}
-    return spark.read.schema(schema).options(**options).csv(folder)
+    return spark.read.options(**options).csv(folder, schema)

@@ -1,33 +1,63 @@
-"""Loading the CSV files that turn up in a folder tree, each exactly once."""
+"""Loading or scoring the CSV files that turn up in a folder tree, each version exactly once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import named
+from tablewright.ml.saving import SavedModel
 from tablewright.plans.workspace import checkpoint
-from tablewright.session import temporary_setting
-from tablewright.sources.csv_lines import bad_lines, good_lines, only_csv, parse_csv_objects
-from tablewright.sources.objects import folder_objects
+from tablewright.sources.csv_lines import ORIGIN, bad_lines, good_lines, parse_csv_objects
+from tablewright.sources.inbox import watch_folder
 from tablewright.sources.store import StoredTable
-from tablewright.streaming.runner import ensure_created, finish, start
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def load_new_files(spark: SparkSession, inbox: str, schema: StructType, folder: str) -> tuple[DataFrame, DataFrame]:
+from tablewright.sources.tables import literal_table
+from tablewright.streaming.runner import finish, start
+
+
+def load_new_files(
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    folder: str,
+    origins: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> tuple[DataFrame, DataFrame]:
     """Append the good lines of new '.csv' files to ``<folder>/table`` and the bad ones to ``<folder>/quarantine``.
 
-    Returns both tables. Their ``object_key`` is the file's path relative to ``inbox``.
+    Returns both tables. Every such file counts, whatever its name, and so does one that was written over.
+    ``watch_folder`` says what its ``object_key`` and ``version_id`` are. Good lines pass through ``prepare``.
     """
     table, quarantine = StoredTable(spark, f"{folder}/table"), StoredTable(spark, f"{folder}/quarantine")
-    arrivals = only_csv(folder_objects(spark, inbox, "inbox", streaming=True))
-    lines = parse_csv_objects(arrivals, schema)
+    lines = parse_csv_objects(watch_folder(spark, inbox, ".csv", f"{folder}/arrivals", origins), schema)
 
     def load(batch: DataFrame, label: str) -> None:
         parsed = checkpoint(batch)
         quarantine.append(bad_lines(parsed), label)
-        table.append(good_lines(parsed), label)
-
-    # By default Spark looks up each new file in a task of its own.
-    with temporary_setting(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
-        finish(start(lines, f"{folder}/progress", load))
-    return ensure_created(table, good_lines(lines)).read(), ensure_created(quarantine, bad_lines(lines)).read()
+        table.append(prepare(good_lines(parsed)), label)
+
+    finish(start(lines, f"{folder}/progress", load))
+    if not table.exists():
+        load(literal_table(spark, [], lines.schema), "nothing yet")
+    return table.read(), quarantine.read()
+
+
+def score_new_files(
+    spark: SparkSession,
+    model_folder: str,
+    inbox: str,
+    schema: StructType,
+    folder: str,
+    origins: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``load_new_files``, but the table gets each good line's origin, key, target and score by a saved model."""
+    model, layout = SavedModel.load(spark, model_folder)
+
+    def score(lines: DataFrame) -> DataFrame:
+        # A key may occur in many lines, and each is scored, so the line is what identifies an example.
+        examples = layout.examples(lines, *ORIGIN, named(layout.key).alias("_key"))
+        scored = model.transform(examples.withColumn("row_id", F.xxhash64("version_id", "line_number")))
+        return layout.results(scored.withColumn("row_id", F.col("_key")), *ORIGIN, "probability", "prediction")
+
+    return load_new_files(spark, inbox, schema, folder, origins, score)

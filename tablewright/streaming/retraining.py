@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.ml.examples import FeatureLayout, is_labelled
+from tablewright.ml.saving import SavedModel
 from tablewright.ml.trees.boosting import Booster
-from tablewright.ml.trees.saving import SavedModel
 from tablewright.operators.events import created_objects
 from tablewright.plans.joins import lookup_join
 from tablewright.plans.workspace import checkpoint
@@ -32,6 +32,7 @@ class TrainingFiles(NamedTuple):
 class Retrainer:
     """Keeps ``<folder>/model`` fitted on the newest version of every announced file.
 
+    Only a batch that announces a version which is not loaded yet leads to training.
     Each step of a batch is stored under the batch's label, so a batch that is replayed after a stop
     takes up where it ended. ``missing`` records the announced keys that the store did not hold.
     """
@@ -54,15 +55,19 @@ class Retrainer:
         return newest_versions(self.files.read())
 
     def _handle(self, keys: DataFrame, label: str) -> None:
+        keys = checkpoint(keys.distinct())
+        if keys.isEmpty():
+            return
         stored = under_prefix(self.source.objects(), self.source.bucket, self.source.prefix)
-        announced = self.announced.append(keys.distinct(), label).read().distinct()
+        announced = self.announced.append(keys, label).read().distinct()
         self.missing.replace(announced.join(stored.select("object_key").distinct(), "object_key", "left_anti"), label)
 
         wanted = newest_versions(only_csv(stored).drop("content")).join(announced, "object_key", "left_semi")
-        loaded = ensure_created(self.files, wanted).read()
-        new = self.files.append(wanted.join(loaded, "version_id", "left_anti"), label).read_labelled(label)
-        if new.isEmpty() or self.models.has(label):
+        unloaded = wanted.join(ensure_created(self.files, wanted).read(), "version_id", "left_anti")
+        announces_new_file = self.files.has(label) or not unloaded.join(keys, "object_key", "left_semi").isEmpty()
+        if not announces_new_file or self.models.has(label):
             return
+        new = self.files.append(unloaded, label).read_labelled(label)
         contents = lookup_join(stored, new.select("version_id"), ["version_id"], "left_semi")
         self.lines.append(good_lines(parse_csv_objects(contents, self.source.schema)), label)
         self._retrain(label)

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tablewright.ml import catalogue
 from tablewright.plans import joins
 from tablewright.session import build_session
 from tablewright.sources.tables import literal_table
@@ -63,6 +65,17 @@ def either_join(request, monkeypatch):
         monkeypatch.setattr(joins, "HOT_KEY_SHARE", 0.3)
 
 
+@pytest.fixture(params=["shortened", pytest.param("in full", marks=pytest.mark.slow)])
+def in_full(request, monkeypatch) -> bool:
+    """Runs a test once with boosters of few rounds and searches over small forests, and once, slowly, as it is."""
+    if request.param == "shortened":
+        for name, rounds in {"XGB": 6, "GBC": 12, "CAT": 12, "ABC": 12}.items():
+            monkeypatch.setitem(catalogue.MODELS, name, partial(catalogue.MODELS[name], rounds=rounds))
+        monkeypatch.setitem(catalogue.FOREST_SEARCH_SPACE, "trees", [1, 5, 15])
+        monkeypatch.setitem(catalogue.FOREST_SEARCH_SPACE, "min_leaf", [2])
+    return request.param == "in full"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

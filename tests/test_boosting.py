@@ -13,7 +13,7 @@ from tablewright.ml.trees import boosting, gradients
 from tablewright.ml.trees.adaptive import AdaBoost
 from tablewright.ml.trees.boosting import Booster
 from tablewright.ml.trees.losses import LogLoss, SquaredError, Tweedie
-from tablewright.ml.trees.saving import SavedModel
+from tablewright.ml.saving import SavedModel
 from tests.cases import examples_of, frame_of
 from tests.helpers import assert_rows
 
@@ -80,20 +80,29 @@ def test_booster_matches_the_plain_version(spark, rows, booster):
     np.testing.assert_allclose(model.predict(features), booster.loss.predict(model.start + sum(outputs)), rtol=1e-4)
 
 
-def test_members_are_the_same_in_single_tasks_and_across_the_cluster(examples, rows, monkeypatch):
-    booster = Booster(rounds=3, max_depth=3, row_share=0.7, feature_share=0.7, trees_per_round=2, min_leaf=4)
-    copies = [F.col("row_id") % 3, F.col("row_id") < 200, F.lit(0)]
-    in_tasks = booster.fit_each(examples, copies)
-    monkeypatch.setattr(boosting, "MEMBER_TASK_VALUES", 0)
+def test_models_are_the_same_alone_and_in_teams_however_the_work_is_divided(examples, rows, monkeypatch):
+    first = Booster(rounds=3, max_depth=3, row_share=0.7, feature_share=0.7, trees_per_round=2, min_leaf=4)
+    second = replace(first, max_depth=2, min_leaf=1, feature_share=1.0, l1_penalty=0.5, tree_feature_share=0.7)
+    boosters = [first, second, replace(first, seed=1), replace(first, rounds=2, positive_weight=3.0)]
+    together = [model.predict(rows[0]) for model in boosting.fit_boosters(boosters, examples)]
     monkeypatch.setattr(gradients, "DIRECT_PARTITIONS", 0)
-    for first, second in zip(in_tasks, booster.fit_each(examples.repartition(5), copies), strict=True):
-        assert (first.predict(rows[0]) == second.predict(rows[0])).all()
-    reseeded = replace(booster, seed=1).fit_each(examples, copies)
-    assert (in_tasks[0].predict(rows[0]) != reseeded[0].predict(rows[0])).any()
+    for booster, expected in zip(boosters, together):
+        assert (booster.fit(examples.repartition(5)).predict(rows[0]) == expected).all()
+    assert (together[0] != together[2]).any()
+
+
+def test_members_share_their_passes_and_see_their_own_samples(spark, examples, rows, monkeypatch):
+    passes, answer = [], gradients.Margins.histograms
+    monkeypatch.setattr(gradients.Margins, "histograms", lambda *call: passes.append(call) or answer(*call))
+    booster, times = Booster(rounds=3, max_depth=3, base_score=0.5, min_leaf=4), 1 + np.arange(300) % 3
+    weighted, unfed, *_ = booster.fit_each(examples, [1 + F.col("row_id") % 3, F.lit(0), *[F.lit(1)] * 20])
+    assert len(passes) == 9 and (unfed.predict(rows[0]) == 0.5).all()
+    repeated = booster.fit(examples_of(spark, rows[0].repeat(times, axis=0), 1 * (rows[1] > 0).repeat(times)))
+    np.testing.assert_allclose(weighted.predict(rows[0]), repeated.predict(rows[0]), rtol=1e-6)
 
 
 def test_fit_survives_losing_all_cached_rows(spark, examples, rows, monkeypatch):
-    booster, answer = Booster(rounds=5, max_depth=2, row_share=0.7), gradients.ClusterRows.histograms
+    booster, answer = Booster(rounds=7, max_depth=2, row_share=0.7), gradients.Margins.histograms
     expected = booster.fit(examples).predict(rows[0])
 
     def lose_cache_and_answer(self, request):
@@ -102,7 +111,7 @@ def test_fit_survives_losing_all_cached_rows(spark, examples, rows, monkeypatch)
         return answer(self, request)
 
     monkeypatch.setattr(gradients, "CHECKPOINT_EVERY", 3)
-    monkeypatch.setattr(gradients.ClusterRows, "histograms", lose_cache_and_answer)
+    monkeypatch.setattr(gradients.Margins, "histograms", lose_cache_and_answer)
     assert (booster.fit(examples).predict(rows[0]) == expected).all()
 
 

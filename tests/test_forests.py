@@ -11,7 +11,7 @@ from tablewright.ml.catalogue import learner_named
 from tablewright.ml.trees import forest, forest_model
 from tablewright.ml.trees.forest import RandomForest
 from tablewright.ml.trees.rules import node_table, write_rules
-from tablewright.ml.trees.saving import SavedModel
+from tablewright.ml.saving import SavedModel
 from tablewright.plans import tasks
 from tests.cases import examples_of, frame_of
 from tests.helpers import rows_of
@@ -38,6 +38,11 @@ def _impurity(labels: np.ndarray, left: np.ndarray) -> float:
     return sum(len(side) - np.square(np.bincount(side)).sum() / len(side) for side in (labels[left], labels[~left]))
 
 
+def _grow_in_batches(monkeypatch, examples, trees: int) -> None:
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    monkeypatch.setattr(forest, "BATCH_ROWS_PER_CORE", trees * examples.count() // cores)
+
+
 def _walk(nodes, features):
     """Each node of one tree with the rows that reach it."""
     reaching = {"T": np.arange(len(features))}
@@ -68,16 +73,18 @@ def test_forest_is_the_same_however_the_work_is_divided(examples, monkeypatch, s
     learner = RandomForest(trees=6, max_features=0.5, **settings)
     expected = frame_of(learner.fit(examples).transform(examples).drop("features"), "row_id")
     monkeypatch.setattr(forest, "BUNDLE_ROWS", 140)
+    _grow_in_batches(monkeypatch, examples, trees=4)
     monkeypatch.setattr(forest_model, "BROADCAST_FOREST_BYTES", 0)
     monkeypatch.setattr(tasks, "GROUP_ROWS", 60)
     model = learner.fit(examples.repartition(3))
-    assert model.top.grove.depth.max() > 3
+    assert [len(batch.top.trees) for batch in model.batches] == [3, 3] and model.batches[0].top.grove.depth.max() > 3
     assert frame_of(model.transform(examples).drop("features"), "row_id").equals(expected)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, math.inf])
 def test_pruned_forest_predicts_like_one_grown_within_those_limits(examples, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(forest_model, "BROADCAST_FOREST_BYTES", broadcast_bytes)
+    _grow_in_batches(monkeypatch, examples, trees=8)
     large = RandomForest(trees=9, max_depth=None, min_split=2, bootstrap=True)
     smaller = [replace(large, trees=4, max_depth=1), replace(large, trees=7, max_depth=5, min_split=20)]
     pruned = frame_of(large.fit(examples).with_predictions(examples, [each.pruning for each in smaller]), "row_id")

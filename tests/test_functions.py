@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions import columns, dates, draws, json_values, text
+from tablewright.jobs.exploration import reverse_and_rotate_text
 
 
 @pytest.fixture
@@ -83,3 +84,10 @@ def test_bootstrap_copies_have_mean_and_variance_one(spark):
     in_plan = spark.range(50_000).select(draws.draw_copies(1, "test", "id")).toArrow()[0].to_numpy()
     for copies in (in_plan, draws.scrambled_copies(1, np.arange(50_000))):
         assert (copies.mean(), copies.var()) == pytest.approx((1, 1), abs=0.03)
+
+
+def test_names_are_reversed_by_code_point(spark, table, tmp_path):
+    names = [(1, "a\U0001f600e\u0301"), (2, ""), (3, None)]
+    table("client_id long, client_name string", *names).write.parquet(f"{tmp_path}/branch_client.parquet")
+    expected = [(1, "\u0301e\U0001f600a", "\u0301a\U0001f600e"), (2, "", ""), (3, None, None)]
+    assert sorted(reverse_and_rotate_text(spark, str(tmp_path)).collect()) == expected

@@ -1,17 +1,21 @@
 """Keys and referential actions on a small made-up database."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.jobs.layout import COMPANY, COMPANY_TABLES, SALES, SALES_TABLES
 from tablewright.operators import audits
 from tablewright.operators.constraints import Constraints, ForeignKey, OnDelete
 from tablewright.operators.deletes import Deletion
 from tablewright.operators.hierarchy import load_waves
 from tablewright.operators.loading import Backfill, load_database
+from tablewright.plans import joins
 from tablewright.sources.store import StoredTable
-from tests.helpers import assert_rows
+from tablewright.sources.tables import read_tables
+from tests.helpers import assert_rows, plan_of
 
 KEYS = Constraints(
     {"staff": ("id",), "office": ("id",), "visit": ("staff", "office")},
@@ -74,6 +78,40 @@ def test_deletes_clear_and_cascade_but_leave_older_orphans(spark, table, tables,
     assert_rows(after["visit"].read(), [(3, 11, None), (9, 11, 1)])
 
 
+def test_tables_are_created_from_their_declared_columns(spark, table, tmp_path):
+    declared = replace(COMPANY, foreign_keys=())
+    load_database({"branch": table("branch_name double, branch_id int", (1.5, 7))}, declared, "typed", str(tmp_path))
+    assert_rows(spark.table("typed.branch"), [(7, "1.5", None, None)])
+    assert "varchar(40)" in spark.sql("SHOW TBLPROPERTIES typed.branch (declared_types)").first().value
+    with pytest.raises(ValueError, match="junk"):
+        load_database({"branch": table("branch_id long, junk int")}, declared, "typed", str(tmp_path))
+
+
+def test_row_that_two_cascades_reach_is_deleted_once(spark, table, tmp_path):
+    tables = {
+        "region": table("r_regionkey long", [1], [2]),
+        "nation": table("n_nationkey long, n_regionkey long", (10, 1), (20, 2)),
+        "customer": table("c_custkey long, c_nationkey long", (1, 10), (2, 20)),
+        "supplier": table("s_suppkey long, s_nationkey long", (1, 10), (2, 20)),
+        "orders": table("o_orderkey long, o_custkey long", (1, 1), (2, 2)),
+        "lineitem": table("l_orderkey long, l_suppkey long", (1, 1), (1, 2), (2, 1), (2, 2), (2, None)),
+    }
+    lines = StoredTable(spark, tmp_path)
+    report = Deletion(tables, SALES, {"region": F.col("r_regionkey") == 1}).store({"lineitem": lines})
+    assert_rows(report, [("lineitem", 5, 3, 2, 0)])
+    assert_rows(lines.read(), [(2, 2), (2, None)])
+
+
+@pytest.mark.parametrize(
+    ("keys", "names", "large"),
+    [(COMPANY, COMPANY_TABLES, ["employee", "works_with"]), (SALES, SALES_TABLES, ["lineitem"])],
+)
+def test_deletes_too_large_to_broadcast_still_scan_each_table_once(spark, small_dir, monkeypatch, keys, names, large):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    deletion = Deletion(read_tables(spark, small_dir, names), keys, {names[0]: F.lit(True)})
+    assert [plan_of(deletion.marked(name)).count("FileScan") for name in large] == [1] * len(large)
+
+
 def test_unusable_constraints_are_refused():
     with pytest.raises(ValueError, match="single-column"):
         KEYS.with_foreign_key(ForeignKey("staff", "id", "visit", OnDelete.CASCADE))

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.jobs import classifiers, comparison, ingestion, training
-from tablewright.ml.catalogue import FOREST_SEARCH_SPACE, MODELS
+from tablewright.jobs import classifiers, comparison, ingestion, preparation, training
+from tablewright.ml.catalogue import FOREST_SEARCH_SPACE, GENERAL_MODELS
 from tests.cases import (
     NUMBERS,
     WITH_DATE,
@@ -14,9 +14,12 @@ from tests.cases import (
     assert_tenth_held_out,
     frame_of,
     read_cases,
+    squared_distances,
     used_cases,
 )
-from tests.helpers import connect
+from tests.helpers import assert_rows, connect
+
+STRONG_MODELS = ["XGB", "GBC", "RFC", "ETC", "ABC"]
 
 
 def _checked_scores(rows, cases: pd.DataFrame, lowest_auc: float) -> pd.DataFrame:
@@ -35,7 +38,6 @@ def _checked_scores(rows, cases: pd.DataFrame, lowest_auc: float) -> pd.DataFram
     [
         (classifiers.random_forest, WITH_DATE, 0.85),
         (classifiers.extra_trees, WITH_DATE, 0.85),
-        pytest.param(classifiers.gradient_boosting, WITH_DATE, 0.85, marks=pytest.mark.slow),
         (classifiers.neural_network, NUMBERS, 0.75),
         (classifiers.kernel_svm, NUMBERS, 0.75),
         (training.train_with_feature_pipeline, NUMBERS[:29], 0.85),
@@ -63,40 +65,122 @@ def test_supplied_vectors_with_unrelated_labels_do_not_leak(spark, rough_dir):
     assert accuracy["train"] >= 0.9 and accuracy["test"] <= 0.4
 
 
-@pytest.mark.slow
-def test_soft_vote_is_the_mean_of_its_members(spark, small_dir):
-    scored = _checked_scores(classifiers.soft_voting(spark, small_dir), used_cases(small_dir, WITH_DATE), 0.7)
+@pytest.mark.parametrize(
+    ("job", "lowest_auc"), [(classifiers.gradient_boosting, 0.85), (classifiers.categorical_boosting, 0.88)]
+)
+def test_booster_separates_held_out_cases(spark, medium_dir, in_full, job, lowest_auc):
+    _checked_scores(job(spark, medium_dir), used_cases(medium_dir, WITH_DATE), lowest_auc if in_full else 0.8)
+
+
+def _ensemble_scores(spark, job, data_dir: str, in_full: bool) -> pd.DataFrame:
+    return _checked_scores(job(spark, data_dir), used_cases(data_dir, WITH_DATE), 0.88 if in_full else 0.8)
+
+
+def test_soft_vote_is_the_mean_of_its_members(spark, medium_dir, in_full):
+    scored = _ensemble_scores(spark, classifiers.soft_voting, medium_dir, in_full)
     np.testing.assert_allclose(scored.probability, (scored.boost_probability + scored.forest_probability) / 2)
+    test = scored[scored.fold == "test"]
+    assert min(area_under_curve(test.target, test[f"{base}_probability"]) for base in ("boost", "forest")) >= 0.85
 
 
-@pytest.mark.slow
-def test_stack_is_one_logistic_function_of_its_members(spark, small_dir):
-    scored = _checked_scores(classifiers.stacking(spark, small_dir), used_cases(small_dir, WITH_DATE), 0.7)
+def test_stack_is_one_logistic_function_of_its_members(spark, medium_dir, in_full):
+    scored = _ensemble_scores(spark, classifiers.stacking, medium_dir, in_full)
     inputs = np.column_stack([scored.boost_probability, scored.forest_probability, np.ones(len(scored))])
     weights, residual, *_ = np.linalg.lstsq(inputs, np.log(scored.probability / (1 - scored.probability)))
     assert residual[0] < 1e-15 and weights[:2].min() > 0
 
 
-@pytest.mark.slow
-def test_bagged_members_disagree(spark, small_dir):
-    scored = _checked_scores(classifiers.bagging(spark, small_dir), used_cases(small_dir, WITH_DATE), 0.7)
+def test_bagged_members_disagree(spark, medium_dir, in_full):
+    scored = _ensemble_scores(spark, classifiers.bagging, medium_dir, in_full)
     assert set(scored.members) == {100}
     assert (scored.spread > 0).all() and (scored.spread**2 <= scored.probability * (1 - scored.probability)).all()
 
 
-@pytest.mark.slow
-def test_loaded_model_scores_every_case_as_before(spark, small_dir):
-    scored = frame_of(training.score_with_saved_model(spark, small_dir))
-    assert scored.index.equals(read_cases(small_dir).index)
-    assert (scored.probability == scored.probability_before_save).all()
-    assert area_under_curve(*scored.dropna()[["target", "probability"]].to_numpy().T) >= 0.9
-
-
-@pytest.mark.slow
-def test_retrained_model_scores_every_case(spark, small_dir):
-    scored = frame_of(training.retrain_on_new_files(spark, small_dir))
-    assert scored.index.equals(read_cases(small_dir).index) and scored.files_used.min() > 0
-    assert area_under_curve(*scored.dropna()[["target", "probability"]].to_numpy().T) >= 0.75
+def _labelled_auc(scored: pd.DataFrame) -> float:
+    return area_under_curve(*scored[scored.target.isin([0, 1])][["target", "probability"]].to_numpy().T)
+
+
+def test_loaded_model_scores_every_case_as_before(spark, medium_dir, in_full):
+    scored = frame_of(training.score_with_saved_model(spark, medium_dir))
+    assert scored.index.equals(read_cases(medium_dir).index)
+    assert (scored.probability == scored.probability_before_save).all() and _labelled_auc(scored) >= 0.9
+
+
+def test_every_named_model_scores_the_same_after_loading(spark, medium_dir, in_full):
+    scored = training.save_and_load_classifiers(spark, medium_dir).toPandas()
+    assert set(scored.model_name) == set(GENERAL_MODELS) and set(scored.master_case_number.value_counts()) == {11}
+    assert (scored.score == scored.score_before_save).all()
+    for name, rows in scored.groupby("model_name"):
+        assert (rows.prediction == (rows.score > (0 if name == "SVC" else 0.5))).all()
+        assert 0.58 <= area_under_curve(rows.target, rows.score) <= 0.995
+        assert (rows.prediction == rows.target).mean() >= (0.83 if in_full and name in STRONG_MODELS else 0.6)
+
+
+def test_retrained_model_scores_every_case(spark, medium_dir, in_full):
+    scored = frame_of(training.retrain_on_new_files(spark, medium_dir))
+    assert scored.index.equals(read_cases(medium_dir).index) and scored.files_used.min() > 0
+    assert _labelled_auc(scored) >= (0.85 if in_full else 0.75)
+
+
+def test_every_good_line_of_the_arriving_files_is_scored_once(spark, medium_dir, in_full):
+    scores = training.score_new_cases_stream(spark, medium_dir)
+    counted = f"SELECT version_id, good_lines FROM ({ingestion.NEW_CASE_FILES_STREAM_SQL}) WHERE good_lines > 0"
+    assert_rows(scores.groupBy("version_id").count(), connect(medium_dir).execute(counted).fetchall())
+    assert _labelled_auc(frame_of(scores, ["version_id", "line_number"])) >= (0.88 if in_full else 0.8)
+
+
+def test_weighted_trees_replay_to_the_stated_counts_and_leaves(spark, small_dir):
+    nodes = frame_of(classifiers.class_weighted_booster(spark, small_dir), ["boost_round", "node_path"])
+    cases = used_cases(small_dir, NUMBERS)
+    target, margins = cases.target.to_numpy(), np.zeros(len(cases))
+    weights = np.where(target == 1, (target == 0).sum() / target.sum(), 1)
+    for number in range(1, 101):
+        tree, chances, reaching = nodes.loc[number], 1 / (1 + np.exp(-margins)), {"T": np.ones(len(cases), bool)}
+        assert tree.feature.nunique() <= 18 and tree.index.str.len().max() <= 7
+        for path, node in tree.iterrows():
+            inside = reaching.pop(path)
+            assert (node.rows_0, node.rows_1) == ((target[inside] == 0).sum(), target[inside].sum())
+            if node.feature:
+                left = cases[node.feature].to_numpy() <= node.threshold
+                reaching |= {f"{path}L": inside & left, f"{path}R": inside & ~left}
+                continue
+            slope, curvature = ((weights * each)[inside].sum() for each in (target - chances, chances * (1 - chances)))
+            step = np.sign(slope) * max(abs(slope) - 1, 0) / (curvature + 1)
+            assert node.leaf_value == pytest.approx(0.4 * np.clip(step, -1, 1), abs=1e-8)
+            margins[inside] += node.leaf_value
+        assert not reaching
+    assert nodes.feature.nunique() > 18 and pd.Series((margins > 0) == target).groupby(target).mean().min() >= 0.85
+
+
+def test_report_on_many_classes_agrees_with_its_confusion_counts(spark, medium_dir):
+    report = frame_of(comparison.multiclass_report(spark, medium_dir), ["fold", "line"])
+    sizes = read_cases(medium_dir).dropna(subset=NUMBERS).n_missed_payment.astype(int).value_counts().sort_index()
+    for fold, support in {"test": (sizes + 5) // 10, "train": sizes - (sizes + 5) // 10}.items():
+        lines = report.loc[fold].loc[sizes.index.astype(str)]
+        counts = np.stack(lines.predicted_as)
+        assert lines.support.tolist() == counts.sum(1).tolist() == support.tolist()
+        np.testing.assert_allclose(lines.f1, 2 * counts.diagonal() / (counts.sum(0) + counts.sum(1)).clip(1))
+        assert report.f1[fold, "accuracy"] == pytest.approx(counts.trace() / counts.sum())
+    assert 0.45 <= report.f1["test", "weighted avg"] <= min(0.75, report.f1["train", "weighted avg"])
+
+
+def test_kernel_components_hold_nearly_all_the_variance_of_exact_ones(spark, medium_dir):
+    cases = read_cases(medium_dir)[NUMBERS].dropna()
+    scaled = ((cases - cases.mean()) / cases.std(ddof=0)).fillna(0).to_numpy()
+    kernel = np.exp(-squared_distances(scaled, scaled) / len(NUMBERS))
+    kernel -= kernel.mean(0) + kernel.mean(1, keepdims=True) - kernel.mean()
+    basis = np.random.default_rng(0).normal(size=(len(kernel), 60))
+    for _ in range(20):
+        basis, _ = np.linalg.qr(kernel @ basis)
+    exact = np.linalg.eigvalsh(basis.T @ kernel @ basis)[-10:] / len(kernel)
+    found = np.stack(frame_of(preparation.kernel_components(spark, medium_dir)).projection).var(0)
+    assert 0.97 * exact.sum() <= found.sum() <= exact.sum()
+
+
+def test_independent_components_of_the_amounts_are_white(spark, medium_dir):
+    loadings = np.stack(frame_of(preparation.independent_components(spark, medium_dir), "component").loadings)
+    sources = read_cases(medium_dir)[NUMBERS[:6]].dropna().to_numpy() @ loadings.T
+    np.testing.assert_allclose(np.cov(sources.T), np.eye(6), atol=1e-6)
 
 
 @pytest.mark.parametrize("job", [training.booster_with_custom_eval, training.dropout_booster])
@@ -193,12 +277,21 @@ def _assert_placed(results: pd.DataFrame, score: str) -> None:
     assert ranked.place.tolist() == list(range(1, len(results) + 1))
 
 
-@pytest.mark.slow
-def test_random_search_ranks_a_hundred_different_settings(spark, small_dir):
-    draws = frame_of(comparison.train_with_random_search(spark, small_dir), "draw")
+def test_random_search_ranks_a_hundred_different_settings(spark, medium_dir, in_full):
+    draws = frame_of(comparison.train_with_random_search(spark, medium_dir), "draw")
     assert len(draws[list(FOREST_SEARCH_SPACE)].drop_duplicates()) == 100
     _assert_placed(draws, "mean_accuracy")
-    assert (draws.test_accuracy.notna() == (draws.place == 1)).all() and draws.test_accuracy.max() >= 0.75
+    assert (draws.test_accuracy.notna() == (draws.place == 1)).all() and draws.test_accuracy.max() >= 0.83
+
+
+def test_search_ranks_every_setting_of_the_booster_within_the_vote(spark, medium_dir, in_full):
+    results = frame_of(comparison.search_ensemble_settings(spark, medium_dir), "setting")
+    assert results.loc[[1, 2, 64]].iloc[:, :3].to_numpy().tolist() == [[0.1, 1, 0.2], [0.1, 1, 0.4], [0.0001, 4, 0.8]]
+    by_fold = np.stack(results.fold_accuracies)
+    np.testing.assert_allclose(results.mean_accuracy, by_fold.mean(1))
+    _assert_placed(results, "mean_accuracy")
+    assert (results.test_accuracy.notna() == (results.place == 1)).all() and results.mean_accuracy.nunique() > 1
+    assert pd.Series([*by_fold.ravel(), results.test_accuracy.max()]).between(0.83, 0.97).all()
 
 
 def test_grid_search_ranks_every_combination(spark, medium_dir):
@@ -209,9 +302,9 @@ def test_grid_search_ranks_every_combination(spark, medium_dir):
     assert results.mean_accuracy.between(0.85, 0.97).all()
 
 
-@pytest.mark.slow
-def test_range_search_stays_in_its_ranges_and_marks_the_best(spark, small_dir):
-    trials = frame_of(comparison.range_search(spark, small_dir), "trial")
+def test_range_search_stays_in_its_ranges_and_marks_the_best(spark, medium_dir):
+    trials = frame_of(comparison.range_search(spark, medium_dir), "trial")
+    assert trials.validation_auc.max() >= 0.88
     assert trials.max_depth.between(3, 8).all() and set(trials.row_share) <= {0.6, 0.8, 1}
     assert trials.learning_rate.between(0.05, 0.5).all() and trials.learning_rate.nunique() == 10
     assert trials.index[trials.is_best].tolist() == [trials.validation_auc.idxmax()]
@@ -225,13 +318,13 @@ def test_cross_validation_scores_each_real_case_once(spark, rough_dir):
     assert scored.fold_accuracy.between(0.83, 0.97).all()
 
 
-@pytest.mark.slow
-def test_all_named_models_are_ranked_on_one_split(spark, small_dir):
-    ranking = frame_of(comparison.compare_models(spark, small_dir), "model_name")
-    assert set(ranking.index) == set(MODELS)
-    assert set(ranking.train_rows + ranking.test_rows) == {(used_cases(small_dir, WITH_DATE) >= 0).all(axis=1).sum()}
+def test_all_named_models_are_ranked_on_one_split(spark, medium_dir, in_full):
+    ranking = frame_of(comparison.compare_models(spark, medium_dir), "model_name")
+    assert set(ranking.index) == set(GENERAL_MODELS)
+    assert set(ranking.train_rows + ranking.test_rows) == {(used_cases(medium_dir, WITH_DATE) >= 0).all(axis=1).sum()}
     _assert_placed(ranking, "test_accuracy")
-    assert ranking.train_accuracy.min() >= 0.6
+    assert min(ranking.train_accuracy.min(), ranking.test_accuracy.min()) >= 0.6
+    assert not in_full or ranking.test_accuracy[STRONG_MODELS].min() >= 0.83
 
 
 def test_ablation_measures_each_variant_against_the_full_model(spark, rough_dir):

@@ -24,6 +24,22 @@ def test_both_classes_are_reported_even_if_one_is_absent(scores):
     )
 
 
+def test_report_and_accuracies_worked_out_by_hand(table):
+    rows = [("train", 1, 0.9), ("train", 0, 0.8), ("train", 0, 0.2), ("train", 0, 0.1), ("test", 1, 0.3)]
+    scores = table("split string, label int, score double", *rows)
+    lines = [("0", 1.0, 2 / 3, 0.8, 3), ("1", 0.5, 1.0, 2 / 3, 1), ("accuracy", None, None, 0.75, 4)]
+    means = [("macro avg", 0.75, 5 / 6, 11 / 15, 4), ("weighted avg", 0.875, 0.75, 23 / 30, 4)]
+    assert_rows(metrics.class_report(scores.where("split = 'train'")), lines + means)
+    assert_rows(metrics.accuracy_gap(scores, [], "split"), [(4, 1, 0.75, 0.0, 0.75)])
+
+
+def test_report_on_many_classes_lists_those_only_predicted(table):
+    scored = table("label string, prediction string", *["aa", "aa", "ab", "bc"], (None, "a"))
+    lines = [("a", 3, [2, 1, 0], 1.0, 2 / 3, 0.8), ("b", 1, [0, 0, 1], 0.0, 0.0, 0.0), ("c", 0, [0] * 3, 0.0, 0.0, 0.0)]
+    means = [("macro avg", 4, None, 1 / 3, 2 / 9, 0.8 / 3), ("weighted avg", 4, None, 0.75, 0.5, 0.6)]
+    assert_rows(metrics.multiclass_report(scored), [*lines, *means, ("accuracy", 4, None, None, None, 0.5)])
+
+
 def test_score_at_the_threshold_is_class_zero(scores):
     mixed = scores.where("run = 'mixed'")
     assert_rows(metrics.confusion_cells(mixed), [(0, 0, 2), (0, 1, 1), (1, 0, 2), (1, 1, 1)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.constraints import Constraints
 from tablewright.sources import catalog
 from tablewright.sources.store import KeyedTable, StoredTable, latest_by
-from tablewright.sources.tables import read_csv, write_csv
+from tablewright.sources.tables import has_line_breaks, read_csv, write_csv
 from tests.helpers import assert_rows
 
 PEOPLE = "id long, name string"
@@ -55,7 +55,7 @@ def test_csv_round_trip_keeps_odd_values(spark, table, tmp_path):
     rows = [(' a,"b"\nc ', float("inf")), ("\\", float("-inf")), ("x", float("nan")), (None, 0.1)]
     written = table("text string, number double", *rows)
     write_csv(written, f"{tmp_path}/export")
-    assert_rows(read_csv(spark, f"{tmp_path}/export", written.schema), rows)
+    assert_rows(read_csv(spark, f"{tmp_path}/export", written.schema, has_line_breaks(written)), rows)
 
 
 def test_catalog_lists_describes_and_exports_only_tables(spark, people, tmp_path):

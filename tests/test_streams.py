@@ -159,6 +159,14 @@ def test_each_new_file_is_loaded_once(spark, interrupted, tmp_path):
     assert_rows(good.select("object_key", "id"), [("a.csv", 1), ("a.csv", 1), ("deep/b.csv", 3)])
     assert_rows(bad.select("line"), [["2,two"]])
 
+    (tmp_path / "inbox" / "_late").mkdir()
+    late = {"_b.csv": 5, ".c.csv": 6, "_late/d%20.csv": 7, "a.csv": 8}
+    for name, key in late.items():
+        (tmp_path / "inbox" / name).write_text(f'id,n\n{key},0\n9,"1')
+    good, bad = load()
+    assert_rows(good.where("id > 3").select("object_key", "id"), late.items())
+    assert good.count() == 7 and bad.where("reason = 'unclosed_quote'").count() == 4
+
 
 def test_model_is_retrained_only_for_new_files(spark, table, arrive, interrupted, tmp_path):
     versions = [
@@ -178,6 +186,7 @@ def test_model_is_retrained_only_for_new_files(spark, table, arrive, interrupted
     assert announce("k/a.csv") == 0.333
     assert announce("k/b.csv") == 0.5
     versions.append((3, "b", "k/b.csv", day(2), b"h\n4,0,0"))
+    assert announce("elsewhere") == announce("k/a.csv") == 0.5
     assert announce("k/b.csv") == 0.25
     assert len(list((tmp_path / "out" / "model").iterdir())) == 3
     assert_rows(StoredTable(spark, tmp_path / "out" / "missing").read(), [["k/gone.csv"]])

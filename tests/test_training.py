@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from tablewright.ml import tuning
 from tablewright.ml.base import CompactClassifier, Learner
 from tablewright.ml.bayes import NaiveBayes
-from tablewright.ml.catalogue import MODELS, learner_named
-from tablewright.ml.ensembles import MEMBERS, Bagging, Stacking
+from tablewright.ml.catalogue import MODELS, learner_named, search_space
+from tablewright.ml.ensembles import MEMBERS, Bagging, SoftVoting, Stacking
+from tablewright.ml.features.encoding import FeatureUnion, OneHotEncoder
 from tablewright.ml.features.projection import PrincipalComponents
+from tablewright.ml.features.scaling import StandardScaler
+from tablewright.ml.saving import SavedModel
 from tablewright.ml.training import RandomSearch, Sets, fit_and_evaluate, train
 from tablewright.ml.trees.boosting import Booster
 from tablewright.ml.trees.forest import RandomForest
-from tests.cases import examples_of, frame_of
+from tests.cases import area_under_curve, examples_of, frame_of
+from tests.helpers import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +79,7 @@ def test_training_reports_what_it_skipped_and_found(table, caplog):
 @pytest.mark.parametrize("labels", [[], [1, 1, 1]], ids=["no rows", "one class"])
 @pytest.mark.parametrize("name", MODELS)
 def test_every_model_copes_with_nothing_to_tell_apart(spark, name, labels):
-    learner = learner_named(name, **{"rounds": 2} if name in ("XGB", "GBC") else {})
+    learner = learner_named(name, **{"rounds": 2} if name in ("XGB", "GBC", "CAT") else {})
     examples = examples_of(spark, [[1, number] for number in range(len(labels))], labels)
     assert [row.prediction for row in learner.fit(examples).transform(examples).collect()] == labels
 
@@ -140,3 +144,61 @@ def test_empty_and_reversed_ranges_are_refused():
             tuning.random_draws({"depth": values}, 1)
     with pytest.raises(ValueError, match="empty or reversed"):
         tuning.Interval(0.5, 0.05)
+
+
+def test_every_named_model_has_settings_to_search():
+    for learner in map(learner_named, MODELS):
+        assert tuning.with_settings(learner, tuning.random_draws(search_space(learner), 1)[0])
+    with pytest.raises(ValueError, match="no usual settings"):
+        train(Bagging(Booster()), search=True)
+
+
+def test_settings_are_named_by_their_path_through_pipeline_and_ensemble(noisy):
+    pipeline = Pipeline(stages=[PrincipalComponents(), SoftVoting([Booster(rounds=1), RandomForest(trees=1)])])
+    settings = [{"stages.SoftVoting.members.Booster.rounds": 2, "stages.0.most": 1}]
+    components, vote = tuning.search_by_folds(pipeline, settings, noisy, folds=2).model.stages
+    assert len(components.loadings) == 1 and len(vote.members[0].stages) == 2
+    assert pipeline.getStages()[1].members[0].rounds == 1
+    for path in ("rounds", "stages.2.most", "stages.1.members.Booster.trees", "stages.1.members.0.rounds.real"):
+        with pytest.raises(ValueError, match="names no setting"):
+            tuning.search_by_folds(pipeline, [{path: 1}], examples=None)
+
+
+def test_dates_are_iso_or_stated_and_other_text_is_refused(table):
+    rows = [(day, f"2024-01-{day:02}", f"{day}.2.2024", int(day > 14)) for day in range(1, 29)]
+    cases = table("id long, opened string, closed string, target int", *rows)
+    assert train("DTC", cases, date_formats={"closed": "d.M.yyyy"}).scored.count() == 28
+    for formats in (None, {"closed": "yyyy/MM/dd"}):
+        with pytest.raises(ValueError, match=r"\['closed'\] hold text"):
+            train("DTC", cases, date_formats=formats)
+
+
+def test_number_of_classes_is_limited_by_a_setting(three_classes):
+    with pytest.raises(ValueError, match="at most 2 values"):
+        RandomForest(most_classes=2).fit(three_classes)
+
+
+def test_category_shares_never_hold_a_rows_own_label_and_ignore_the_numbering(spark):
+    random = np.random.default_rng(6)
+    codes, unique = random.integers(0, 12, 600), np.arange(600)
+    labels = 1 * (random.random(600) < np.where(codes % 2, 0.8, 0.2))
+    learner = learner_named("CAT", rounds=5, max_depth=2).for_features(["cat_team", "cat_unique"])
+    plain, renumbered = (examples_of(spark, np.c_[each, unique], labels) for each in (codes, codes * 5 % 12))
+    model = learner.fit(plain)
+    scored = frame_of(model.transform(plain), "row_id")
+    assert 0.75 < area_under_curve(labels, scored.probability) < 0.9
+    assert scored.probability.equals(frame_of(learner.fit(renumbered).transform(renumbered), "row_id").probability)
+    share = model.shares.where("position = 0 AND code = 3").first().share
+    assert share == pytest.approx((labels[codes == 3].sum() + 10 * labels.mean()) / ((codes == 3).sum() + 10))
+
+
+def test_pipeline_is_saved_with_its_scalers_and_refused_if_incomplete(spark, noisy, tmp_path):
+    rows = noisy.selectExpr("row_id", "features[0] x", "string(row_id % 3) kind", "label")
+    features = FeatureUnion([StandardScaler(["x"]), OneHotEncoder(["kind"])])
+    vote = SoftVoting([learner_named("LR"), learner_named("CAT", categories=[1], rounds=1)])
+    saved = SavedModel(Pipeline(stages=[features, vote]).fit(rows))
+    saved.save(spark, str(tmp_path))
+    assert_rows(SavedModel.load(spark, str(tmp_path)).score(rows), saved.score(rows).collect())
+    max(tmp_path.glob("tables/*/*/part-*"), key=lambda part: part.stat().st_size).unlink()
+    with pytest.raises(ValueError, match="incomplete"):
+        SavedModel.load(spark, str(tmp_path))

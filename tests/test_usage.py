@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tablewright.__main__ import main
+from tablewright.plans.workspace import STATE_SETTING
 
 EXAMPLES = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)
 
@@ -20,3 +21,14 @@ def test_command_line_writes_the_result_of_a_job(spark, small_dir, tmp_path):
     main(["preview_rows", small_dir, "--output", f"{tmp_path}/result"])
     spark.conf.set("spark.sql.session.timeZone", zone)
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5
+
+
+def test_second_run_of_a_stream_resumes_and_emits_nothing_again(spark, small_dir, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for run in ("first", "second"):
+        folders = ["--state-folder", f"{tmp_path}/state", "--output", f"{tmp_path}/{run}"]
+        main(["training_trigger_stream", small_dir, *folders])
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    spark.conf.unset(STATE_SETTING)
+    assert len(list(tmp_path.glob("state/*/table/*"))) == 1
+    assert spark.read.parquet(f"{tmp_path}/first").count() == spark.read.parquet(f"{tmp_path}/second").count() > 0
