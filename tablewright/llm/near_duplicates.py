@@ -48,18 +48,19 @@ def _sketches(docs: DataFrame, width: int, index: SignatureIndex, key: str, text
 
 def hamming_classes(signatures: DataFrame, index: SignatureIndex) -> DataFrame:
     """The ``component`` of each ``id`` whose ``signature`` lies within the radius of another."""
-    filed = signatures.select("id", "signature", F.posexplode("signature").alias("place", "chunk"))
+    filed = signatures.select("id", F.posexplode("signature").alias("place", "chunk"))
     filed = filed.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in index.masks))))
-    bucket = F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
-    filed = filed.select(bucket.alias("group"), "id", F.col("signature").alias("payload"))
-
-    # Near copies share most of their buckets, and one bucket stands for all that have the same members.
-    members = [F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("all")]
-    shared = filed.groupBy("group").agg(*members).where("size > 1")
-    buckets = shared.groupBy("size", "first", "all").agg(F.min("group").alias("group"))
-    buckets = buckets.select("group", "size", F.ceil(F.col("size") / BLOCK_DOCUMENTS).alias("blocks"))
-    in_buckets = lookup_join(filed, stored(buckets, "buckets"), ["group"], "inner")
-    return connected_components(spanning_links(in_buckets, index.within_radius))
+    filed = filed.select(F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("bucket"), "id")
+
+    # Near copies share dozens of buckets. Those with the same first member are searched as one group,
+    # so that a signature is shuffled and compared a few times and not once per bucket.
+    ends = filed.groupBy("bucket").agg(F.min("id").alias("group"), F.max("id").alias("last"))
+    buckets = stored(ends.where("group != last").drop("last"), "buckets")
+    members = stored(lookup_join(filed, buckets, ["bucket"], "inner").select("group", "id").distinct(), "members")
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    sizes = stored(sizes.withColumn("blocks", F.ceil(F.col("size") / BLOCK_DOCUMENTS)), "sizes")
+    members = lookup_join(members, sizes, ["group"]).join(signatures.selectExpr("id", "signature AS payload"), "id")
+    return connected_components(spanning_links(members, index.within_radius))
 
 
 def _confirmed(texts: DataFrame, sets: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
