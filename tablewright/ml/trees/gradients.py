@@ -21,7 +21,7 @@ from tablewright.functions.draws import scrambled_share
 from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.nodes import Nodes
 from tablewright.plans.tasks import map_batches, matrix_of, settle_worker, values_of
-from tablewright.plans.workspace import partitions_for, remove_checkpoint, shared_folder
+from tablewright.plans.workspace import checkpoint_on_use, partitions_for, remove_checkpoint
 
 CHECKPOINT_EVERY = 10
 # The histograms of more partitions than this are added up on the executors.
@@ -156,13 +156,12 @@ class BinnedRows:
             bins = np.asfortranarray(matrix_of(batch["bins"]))
             yield [[pickle.dumps(Block(values_of(batch["row_id"]), bins, values_of(batch["label"]), copies))]]
 
-        shared_folder(examples.sparkSession)
         most_rows = max(20_000, 1_000_000 // len(samples))
         partitions = partitions_for(examples.sparkSession, row_count, fewest_rows=8000, most_rows=most_rows)
         copies = F.array(*(sample.cast("int") for sample in samples)).alias("copies")
         spread = examples.select("row_id", binning.column(examples), "label", copies).repartition(partitions)
         self.blocks = _cached(map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
-        self.blocks.checkpoint()
+        checkpoint_on_use(self.blocks)
         self.blocks.count()
 
     def __enter__(self) -> "BinnedRows":
@@ -191,7 +190,7 @@ class Margins:
         self._cached.append(progress)
         self._pairs, self._rounds = self._blocks.zip(progress), self._rounds + 1
         if self._rounds % CHECKPOINT_EVERY == 0:
-            progress.checkpoint()
+            checkpoint_on_use(progress)
             self._checkpoints.append(progress)
 
     def histograms(self, request: Request) -> np.ndarray:

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,6 +23,7 @@ STATE_SETTING = "spark.tablewright.state.dir"
 MAX_CONCURRENT_JOBS = 8
 
 _setup_lock = threading.Lock()
+_own_checkpoints = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,16 +62,26 @@ def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     kept = rows.checkpoint()
+    _own_checkpoints.add(kept)
     if free_shuffles:
         rows.rdd.cleanShuffleDependencies()
     return kept
 
 
+def checkpoint_on_use(items: RDD) -> None:
+    """Have the next job that computes ``items`` also write them to the shared folder."""
+    shared_folder(SparkSession.active())
+    items.checkpoint()
+    _own_checkpoints.add(items)
+
+
 def remove_checkpoint(kept: DataFrame | RDD) -> None:
-    """Delete the files of a checkpoint that the caller made, and that nothing will read again."""
-    written = kept._jrdd.rdd() if isinstance(kept, RDD) else kept._jdf.logicalPlan().rdd()
-    if (folder := written.getCheckpointFile()).isDefined():
-        files.remove_folder(SparkSession.active(), folder.get())
+    """Delete the files of a checkpoint that nothing will read again, if this module made it in this run."""
+    if kept in _own_checkpoints:
+        written = kept._jrdd.rdd() if isinstance(kept, RDD) else kept._jdf.logicalPlan().rdd()
+        if (folder := written.getCheckpointFile()).isDefined():
+            file_system, location = files.resolve(SparkSession.active(), folder.get())
+            file_system.delete(location, True)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

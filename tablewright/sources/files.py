@@ -6,14 +6,15 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, as Spark resolves it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -24,18 +25,18 @@ def task_address(spark: SparkSession, path: str) -> str:
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isDirectory(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under ``path``; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
@@ -48,7 +49,7 @@ def escape_glob(path: str) -> str:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The content of a small file, or None if it does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -65,17 +66,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file so that readers see all of it or nothing."""
-    file_system, draft = _resolve(spark, f"{path}.draft")
+    file_system, draft = resolve(spark, f"{path}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not file_system.rename(draft, _resolve(spark, path)[1]):
+    if not file_system.rename(draft, resolve(spark, path)[1]):
         raise OSError(f"could not publish {path}")
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run made itself."""
-    file_system, location = _resolve(spark, path)
-    file_system.delete(location, True)
