@@ -3,15 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from tablewright.jobs import all_jobs
+from tablewright.jobs import Job, all_jobs
 from tablewright.plans.workspace import CHECKPOINT_SETTING, STATE_SETTING
 from tablewright.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     listing = [f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items())]
     parser = argparse.ArgumentParser(
         prog="tablewright",

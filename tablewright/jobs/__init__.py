@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,10 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by its name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return jobs_in(*(import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     return {
         name: member
         for module in modules
