@@ -2,12 +2,14 @@
 
 The candidates are partitioned into cells of bounded size by a k-d tree. Each query first visits its
 own cell, which tells it how far away its neighbours can be, and then only the cells within that
-distance. The result is exact, and its cost grows with the data's intrinsic dimension.
+distance: the nearest first, in waves, after each of which the distance shrinks.
+The result is exact, and its cost grows with the data's intrinsic dimension.
 """
 
 import pickle
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.draws import draw_share
 from tablewright.ml.neighbours.space import Boxes, Cell, Metric, box_of, cut_space
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_arrays, map_groups, matrix_of, meet, values_of
-from tablewright.plans.workspace import checkpoint
+from tablewright.plans.joins import union_all
+from tablewright.plans.tasks import map_arrays, map_batches, map_groups, matrix_of, meet, values_of
+from tablewright.plans.workspace import checkpoint, remove_checkpoint
 
 # A cell holds up to about CELL_ROWS rows, and more only where there would be more than MOST_CELLS,
 # which bounds the tree that every task gets. The cells follow from the rows alone, never from the cluster.
@@ -27,7 +30,10 @@ FEWEST_CELL_ROWS = 250
 FEWEST_CELLS = 24
 MOST_CELLS = 500_000
 CELLS_PER_SAMPLE = 1000
+CELLS_PER_WAVE = 32
 
+# In place of a cell: the query has more cells to visit than this wave holds.
+_LATER_WAVE = -1
 _QUERIES_AT_ONCE = 4000
 _VISITS_AT_ONCE = 40_000
 # A finding is a neighbour with its squared distance, or a further cell to search within that squared distance.
@@ -74,10 +80,36 @@ def _cut_into_cells(candidates: DataFrame, count: int, metric: Metric) -> Nodes:
             return tree
 
 
+class _Route(NamedTuple):
+    """Tells queries which cells to visit in a ``wave``, numbered from 0."""
+
+    boxes: Boxes
+    metric: Metric
+    slack: float
+    cells_per_wave: int
+    wave: int = 0
+
+    def visits(self, query_ids: np.ndarray, queries: np.ndarray, reach: np.ndarray) -> Iterator[list]:
+        """The wave's share of the cells in reach, nearest first. A shrinking reach only ever drops the last ones."""
+        rows, cells, gaps = self.boxes.others_within(queries, reach / self.slack**2, self.metric)
+        order = np.lexsort([cells, gaps, rows])
+        turn = np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) - self.wave * self.cells_per_wave
+        visits = np.stack([rows[order], np.where(turn < self.cells_per_wave, cells[order], _LATER_WAVE)])
+        visits = visits[:, (turn >= 0) & (turn <= self.cells_per_wave)]
+        for rows, cells in np.array_split(visits, 1 + visits.shape[1] // _VISITS_AT_ONCE, axis=1):
+            blank = pa.nulls(len(rows))
+            yield [query_ids[rows], reach[rows], blank, blank, cells, queries[rows]]
+
+    def plan(self, waiting: pa.RecordBatch) -> Iterator[list]:
+        for batch in pa.table(waiting).to_batches(_QUERIES_AT_ONCE):
+            query_ids, reach = values_of(batch["row_id"]), values_of(batch["squared"])
+            yield from self.visits(query_ids, matrix_of(batch["features"]), reach)
+
+
 def _visit(
-    count: int, metric: Metric, onward: tuple[Boxes, float] | None, visitors: pa.Table, residents: pa.Table
+    count: int, metric: Metric, onward: _Route | None, visitors: pa.Table, residents: pa.Table
 ) -> Iterator[list]:
-    """The visitors' neighbours among the residents and, given the cells and a slack, where to go ``onward``."""
+    """The visitors' neighbours among the residents and, given a route, where to go ``onward``."""
     if not len(residents):
         return
     ids, labels = values_of(residents["row_id"]), residents["label"]
@@ -89,11 +121,14 @@ def _visit(
         blank = pa.nulls(len(rows))
         yield [query_ids[rows], squared, ids[points], labels.take(points), blank, blank]
         if onward:
-            boxes, slack = onward
-            visits = np.stack(boxes.others_within(queries, reach / slack**2, metric))
-            for rows, cells in np.array_split(visits, 1 + visits.shape[1] // _VISITS_AT_ONCE, axis=1):
-                blank = pa.nulls(len(rows))
-                yield [query_ids[rows], reach[rows], blank, blank, cells, queries[rows]]
+            yield from onward.visits(query_ids, queries, reach)
+
+
+def _best_so_far(findings: DataFrame, count: int) -> DataFrame:
+    """Each query's ``count`` nearest findings, and as ``squared`` the reach beyond which no better one lies."""
+    ordered = F.sort_array(F.collect_list(F.struct("squared", "neighbour", "label")))
+    reach = F.coalesce(F.get(ordered, count - 1)["squared"], F.lit(np.inf))
+    return findings.groupBy("row_id").agg(F.slice(ordered, 1, count).alias("best"), reach.alias("squared"))
 
 
 def nearest_neighbours(
@@ -117,14 +152,22 @@ def nearest_neighbours(
     tree = _cut_into_cells(candidates, needed, metric)
     residents = _with_cell(candidates, tree)
 
-    def visit(visitors: DataFrame, onward: tuple[Boxes, float] | None) -> DataFrame:
-        return meet(visitors, residents, "cell", F.col("row_id"), partial(_visit, needed, metric, onward), _FINDINGS)
+    def visit(visitors: DataFrame, onward: _Route | None = None) -> DataFrame:
+        step = partial(_visit, needed, metric, onward)
+        return meet(visitors.select(at_home.columns), residents, "cell", F.col("row_id"), step, _FINDINGS)
 
     at_home = checkpoint(_with_cell(queries.select("row_id", "features", F.lit(np.inf).alias("squared")), tree))
-    first = checkpoint(visit(at_home, (Boxes.of(tree), slack)))
-    second = visit(first.where("cell IS NOT NULL").select(*at_home.columns), None)
+    route, is_waiting = _Route(Boxes.of(tree), metric, slack, CELLS_PER_WAVE), F.col("cell") == _LATER_WAVE
+    plans = checkpoint(visit(at_home, route))
+    findings = plans.where("cell IS NULL").unionByName(visit(plans.where(~is_waiting)))
+    while plans.where(is_waiting).count():
+        route = route._replace(wave=route.wave + 1)
+        best = checkpoint(_best_so_far(findings, needed), free_shuffles=True)
+        waiting = plans.where(is_waiting).select("row_id", "features").join(best.drop("best"), "row_id")
+        done, plans = plans, checkpoint(map_batches(waiting, route.plan, _FINDINGS))
+        remove_checkpoint(done)
+        findings = union_all([best.select("row_id", F.inline("best")), visit(plans.where(~is_waiting))])
 
-    findings = first.where("cell IS NULL").unionByName(second)
     if skip_self:
         findings = findings.where("neighbour != row_id")
     neighbour = F.struct(F.sqrt("squared").alias("distance"), F.col("neighbour").alias("row_id"), "label")

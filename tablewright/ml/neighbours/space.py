@@ -71,13 +71,13 @@ class Boxes(NamedTuple):
             below = above
         return cls(tree, low, high)
 
-    def others_within(self, points: np.ndarray, reach: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a box, other than its own, that comes within its squared distance ``reach``."""
+    def others_within(self, points: np.ndarray, reach: np.ndarray, metric: Metric) -> tuple[np.ndarray, ...]:
+        """A point, a box other than its own, and their squared distance, wherever that is within ``reach``."""
         tree, found = self.tree, []
         rows, at, gap = np.arange(len(points)), np.zeros(len(points), np.intp), np.zeros(len(points))
         while len(rows):
             arrived = tree.left[at] == at
-            found.append((rows[arrived], at[arrived]))
+            found.append((rows[arrived], at[arrived], gap[arrived]))
             rows, at, gap = rows[~arrived], at[~arrived], gap[~arrived]
             axes = tree.feature[at]
             values = pick(points, rows, axes)
@@ -86,9 +86,9 @@ class Boxes(NamedTuple):
             right, crossing = values > tree.cut[at], ~(far_gap * (1 - ROUNDING) > reach[rows])
             rows, gap = np.concatenate([rows, rows[crossing]]), np.concatenate([gap, far_gap[crossing]])
             at = np.concatenate([tree.left[at] + right, (tree.left[at] + ~right)[crossing]])
-        rows, boxes = map(np.concatenate, zip(*found))
+        rows, boxes, gaps = map(np.concatenate, zip(*found))
         away = boxes != box_of(tree, points)[rows]
-        return rows[away], boxes[away]
+        return rows[away], boxes[away], gaps[away]
 
 
 def _members(boxes: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
@@ -112,7 +112,7 @@ class Cell:
         """Up to ``count`` (query, point, squared distance) per query within ``reach``, which shrinks in place."""
         at_home = _members(box_of(self.boxes.tree, queries), np.arange(len(queries)))
         found = [self._compare(queries, reach, box, rows) for box, rows in at_home.items()]
-        rows, boxes = self.boxes.others_within(queries, reach, self.metric)
+        rows, boxes, _ = self.boxes.others_within(queries, reach, self.metric)
         found += [self._compare(queries, reach, box, rows) for box, rows in _members(boxes, rows).items()]
         rows, points, squared = map(np.concatenate, zip(*found))
         order = np.lexsort([self.ids[points], squared, rows])

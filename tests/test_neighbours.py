@@ -40,6 +40,7 @@ def _all_pairs(queries: np.ndarray, points: np.ndarray, metric: Metric) -> np.nd
 def test_search_across_many_cells_is_exact(spark, monkeypatch, kind):
     monkeypatch.setattr(search, "CELL_ROWS", 64)
     monkeypatch.setattr(search, "CELLS_PER_SAMPLE", 3)
+    monkeypatch.setattr(search, "CELLS_PER_WAVE", 6)
     monkeypatch.setattr(tasks, "GROUP_ROWS", 150)
     points = _points(kind, 1200)
     examples = examples_of(spark, points, np.arange(1200) % 2)
@@ -58,6 +59,14 @@ def test_search_within_a_large_cell_is_exact(kind):
     assert (found.reshape(-1, 4) == np.argsort(_all_pairs(queries, points, METRICS[kind]), kind="stable")[:, :4]).all()
 
 
+def test_approximate_search_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    examples, found = examples_of(spark, _points("outliers", 8000), np.zeros(8000, int)), []
+    for cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found.append(sorted(nearest_neighbours(examples, examples, 3, slack=2.0).collect()))
+    assert found[0] == found[1]
+
+
 def test_copies_are_collapsed_before_the_shuffle(spark):
     plan = plan_of(search._first_copies(examples_of(spark, [[1.0]] * 9, [0] * 9), 2))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
