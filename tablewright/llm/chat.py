@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import let
 from tablewright.llm.texts import text_of
+from tablewright.plans.joins import flag_members
 from tablewright.plans.tasks import Columns, map_partitions
+from tablewright.plans.workspace import checkpoint
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PART_TURNS = 512
 
 _OUTPUT_ROWS = 10_000
+_AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def escape(text: Column) -> Column:
@@ -133,29 +136,36 @@ def read_learned_text(text: Column, spans: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def audit_chats(formatted: DataFrame) -> DataFrame:
-    """Sizes and SHA-256 digests per conversation, read back from the rendered text, to hold against the source.
-
-    ``turns_sha256`` covers each turn's role and text, both followed by a line feed, and ``loss_sha256`` the text
-    under the loss mask. A digest cannot be split, so a conversation's parts stream through one task, one at a time.
-    """
-
+def _streamed_audits(batches: Iterator[pa.RecordBatch]) -> Columns:
     def audit(conversation: int, parts: Iterator[dict]) -> tuple:
         turns, learned, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
         for part in parts:
-            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+            turns.update(part["turns"].encode())
             learned.update(part["learned"].encode())
-            n_turns, loss_chars = n_turns + len(part["turns"]), loss_chars + len(part["learned"])
+            n_turns, loss_chars = n_turns + part["n_turns"], loss_chars + len(part["learned"])
             formatted_chars += part["chars"]
         return conversation, n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
 
-    def audits(batches: Iterator[pa.RecordBatch]) -> Columns:
-        conversations = groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("conv_id"))
-        return (list(zip(*rows)) for rows in batched((audit(*each) for each in conversations), _OUTPUT_ROWS))
+    conversations = groupby((part for batch in batches for part in batch.to_pylist()), itemgetter("conv_id"))
+    return (list(zip(*rows)) for rows in batched((audit(*each) for each in conversations), _OUTPUT_ROWS))
 
-    text = F.col("text")
-    read = [read_turns(text).alias("turns"), read_learned_text(text, F.col("loss_spans")).alias("learned")]
-    parts = formatted.select("conv_id", "part", *read, F.length(text).alias("chars"))
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    sizes = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_partitions(ordered, audits, f"conv_id {parts.schema['conv_id'].dataType.simpleString()}, {sizes}")
+
+def audit_chats(formatted: DataFrame) -> DataFrame:
+    """Sizes and SHA-256 digests per conversation, read back from the rendered text, to hold against the source.
+
+    ``turns_sha256`` covers each turn's role and text, both followed by a line feed, and ``loss_sha256`` the text
+    under the loss mask. A conversation of one part is digested where it lies. A digest cannot be split, so the
+    parts of a longer one stream through one task, one at a time.
+    """
+    text, key = F.col("text"), F.struct("conv_id").alias("key")
+    in_parts = checkpoint(formatted.where(~F.col("part").eqNullSafe(0)).select(key).distinct())
+    parts = flag_members(formatted.select("*", key), ["key"], in_parts, "split").withColumn("read", read_turns(text))
+    lines = F.transform("read", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read = {"turns": F.array_join(lines, ""), "learned": read_learned_text(text, F.col("loss_spans"))}
+    parts = parts.withColumns(read | {"n_turns": F.array_size("read"), "chars": F.length(text)})
+
+    ordered = parts.where("split").repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    schema = f"conv_id {parts.schema['conv_id'].dataType.simpleString()}, {_AUDIT}"
+    streamed = map_partitions(ordered.select("conv_id", "n_turns", "chars", *read), _streamed_audits, schema)
+    digests = F.sha2("turns", 256), F.length("learned"), F.sha2("learned", 256)
+    return streamed.union(parts.where("NOT split").select("conv_id", "n_turns", *digests, "chars"))
