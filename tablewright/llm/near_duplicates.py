@@ -9,9 +9,10 @@
 Only the texts of documents that have a candidate are shuffled for comparison, and no pair list is ever built.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,15 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.linking import spanning_links
 from tablewright.llm.shingles import SignatureIndex, shingle_sets, similar_sets
 from tablewright.llm.texts import chunks, map_texts, text_of
-from tablewright.plans.joins import lookup_join
+from tablewright.plans.joins import flag_members, lookup_join
+from tablewright.plans.tasks import Columns, map_batches
 from tablewright.plans.workspace import checkpoint, stored
 
 # What a block of a bucket or class holds on average. A task compares two blocks at most.
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 400_000
+# Past this size, thinning a group out first is cheaper than comparing all of it. The result is the same.
+CROWD_DOCUMENTS = 16_384
 
 _CAN_LINK = "n_shingles > 0 AND row.id IS NOT NULL"
 
@@ -46,8 +50,8 @@ def _sketches(docs: DataFrame, width: int, index: SignatureIndex, key: str, text
     return docs.select(_row_key(key, text).alias("row"), sketched.alias("sketch")).select("row", "sketch.*")
 
 
-def hamming_classes(signatures: DataFrame, index: SignatureIndex) -> DataFrame:
-    """The ``component`` of each ``id`` whose ``signature`` lies within the radius of another."""
+def shared_buckets(signatures: DataFrame, index: SignatureIndex) -> DataFrame:
+    """Rows of ``group`` and ``id``, such that every two ids whose ``signature`` is within the radius share a group."""
     filed = signatures.select("id", F.posexplode("signature").alias("place", "chunk"))
     filed = filed.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in index.masks))))
     filed = filed.select(F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("bucket"), "id")
@@ -56,25 +60,21 @@ def hamming_classes(signatures: DataFrame, index: SignatureIndex) -> DataFrame:
     # so that a signature is shuffled and compared a few times and not once per bucket.
     ends = filed.groupBy("bucket").agg(F.min("id").alias("group"), F.max("id").alias("last"))
     buckets = stored(ends.where("group != last").drop("last"), "buckets")
-    members = stored(lookup_join(filed, buckets, ["bucket"], "inner").select("group", "id").distinct(), "members")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    sizes = stored(sizes.withColumn("blocks", F.ceil(F.col("size") / BLOCK_DOCUMENTS)), "sizes")
-    members = lookup_join(members, sizes, ["group"]).join(signatures.selectExpr("id", "signature AS payload"), "id")
-    return connected_components(spanning_links(members, index.within_radius))
+    return stored(lookup_join(filed, buckets, ["bucket"], "inner").select("group", "id").distinct(), "members")
 
 
-def _confirmed(texts: DataFrame, sets: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The components of the links that hold on the full shingle sets."""
+def _with_blocks(members: DataFrame, load: Column) -> DataFrame:
+    """Add the ``size`` of each member's group, and the ``blocks`` that it fills if each member has this ``load``."""
+    share = F.least(F.greatest(load, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.5))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(share)).alias("blocks"))
+    return lookup_join(members, stored(sizes, "sizes"), ["group"])
 
-    def test(payloads: Sequence[str]):
-        parts = chunks(pa.array(payloads, pa.large_string()))
-        return similar_sets([each for part in parts for each in shingle_sets(payloads[part], width)], percent)
 
-    candidates = lookup_join(sets.select("id", "row", "n_shingles"), classes.toDF("id", "group"), ["id"], "inner")
-    load = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS)), F.lit(0.5))
-    sizes = candidates.groupBy("group").agg(F.count("*").alias("size"), F.ceil(F.sum(load)).alias("blocks"))
-    candidates = stored(lookup_join(candidates, checkpoint(sizes), ["group"]), "candidates")
-    return connected_components(spanning_links(lookup_join(texts, candidates, ["row"], "inner").distinct(), test))
+def hamming_classes(members: DataFrame, signatures: DataFrame, index: SignatureIndex) -> DataFrame:
+    """The ``component`` of each ``id`` whose signature lies within the radius of another in one of its groups."""
+    payloads = signatures.selectExpr("id", "signature AS payload")
+    members = _with_blocks(members, F.lit(0)).join(payloads, "id")
+    return connected_components(spanning_links(members, index.within_radius))
 
 
 @dataclass(frozen=True)
@@ -92,6 +92,47 @@ class NearDuplicates:
     key: str = "doc_id"
     text: str = "text"
 
+    def _sets(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        for part in chunks(pa.array(texts, pa.large_string())):
+            yield from shingle_sets(texts[part], self.width)
+
+    def _with_texts(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+        texts = docs.select(_row_key(self.key, self.text).alias("row"), text_of(self.text).alias("payload"))
+        return lookup_join(texts, stored(wanted, "candidates"), ["row"], "inner").distinct()
+
+    def _without_loners(self, docs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+        """Take out of crowded groups those members that provably have no link within any of them.
+
+        Boilerplate draws crowds of documents that share nothing else, and comparing them all would be quadratic.
+        A document cannot be linked if more than ``100 - percent`` of its shingles occur in no other of the crowds.
+        """
+
+        def shingles(batch: pa.RecordBatch) -> Columns:
+            for node, hashes in zip(batch["id"].to_pylist(), self._sets(batch["payload"].to_pylist())):
+                yield [np.full(len(hashes), node), hashes.view(np.int64)]
+
+        crowds = members.groupBy("group").count().where(F.col("count") > CROWD_DOCUMENTS)
+        if not crowds.count():
+            return members
+        crowds = checkpoint(crowds.select("group"))
+        crowded = sets.join(lookup_join(members, crowds, ["group"], "inner"), "id", "left_semi")
+        held = map_batches(self._with_texts(docs, crowded.select("id", "row")), shingles, "id long, shingle long")
+        unique = held.groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+        counted = unique.groupBy("id").count().join(sets.select("id", "n_shingles"), "id")
+        loners = checkpoint(counted.where(f"100 * count > {100 - self.percent} * n_shingles").select("id"))
+        flagged = flag_members(flag_members(members, ["group"], crowds, "crowded"), ["id"], loners, "alone")
+        return stored(flagged.where("NOT (crowded AND alone)").select("group", "id"), "members")
+
+    def _confirmed(self, docs: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
+        """The components of the links that hold on the full shingle sets."""
+
+        def test(texts: Sequence[str]) -> Callable:
+            return similar_sets(list(self._sets(texts)), self.percent)
+
+        candidates = lookup_join(sets.select("id", "row", "n_shingles"), classes.toDF("id", "group"), ["id"], "inner")
+        members = self._with_texts(docs, _with_blocks(candidates, F.col("n_shingles") / BLOCK_SHINGLES))
+        return connected_components(spanning_links(members, test))
+
     def _grouped(self, docs: DataFrame) -> DataFrame:
         sketches = stored(_sketches(docs, self.width, self.index, self.key, self.text), "sketches")
         first = F.min(F.struct("row", "n_shingles", "signature")).alias("first")
@@ -100,8 +141,8 @@ class NearDuplicates:
         sets = sets.select(F.monotonically_increasing_id().alias("id"), "set_digest", "first.*", "copies")
         sets = stored(sets, "shingle-sets")
 
-        texts = docs.select(_row_key(self.key, self.text).alias("row"), text_of(self.text).alias("payload"))
-        components = _confirmed(texts, sets, hamming_classes(sets, self.index), self.width, self.percent)
+        members = self._without_loners(docs, sets, shared_buckets(sets, self.index))
+        components = self._confirmed(docs, sets, hamming_classes(members, sets, self.index))
         grouped = lookup_join(sets, components, ["id"]).where("component IS NOT NULL OR copies > 1")
         grouped = grouped.select("set_digest", F.coalesce("component", "id").alias("component"), "row.id")
         leaders = checkpoint(grouped.groupBy("component").agg(F.min("id").alias("leader")))

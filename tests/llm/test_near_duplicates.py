@@ -8,7 +8,7 @@ import pytest
 
 from tablewright.llm import jobs, linking, near_duplicates
 from tablewright.llm.components import connected_components
-from tablewright.llm.near_duplicates import NearDuplicates, hamming_classes
+from tablewright.llm.near_duplicates import NearDuplicates, hamming_classes, shared_buckets
 from tablewright.llm.shingles import SignatureIndex
 from tests.helpers import assert_matches_sql, assert_rows
 from tests.llm.corpus import DOCS, ODD_ROWS, prose
@@ -40,6 +40,7 @@ def test_groups_match_sql(spark, rough_dir):
 
 def test_crowds_and_chains_lose_no_link_when_cut_into_blocks(table, monkeypatch, either_join):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 12)
+    monkeypatch.setattr(near_duplicates, "CROWD_DOCUMENTS", 30)
     monkeypatch.setattr(linking, "PIVOTS", 3)
     source, chain = random.Random(1), [prose(2, 80)]
     for _ in range(25):
@@ -54,6 +55,16 @@ def test_crowds_and_chains_lose_no_link_when_cut_into_blocks(table, monkeypatch,
     assert_rows(NearDuplicates().groups(table(DOCS, *enumerate(texts))), expected)
 
 
+def test_crowd_that_shares_only_boilerplate_is_never_compared(table, monkeypatch):
+    compared, classes = [], near_duplicates.hamming_classes
+    monkeypatch.setattr(near_duplicates, "CROWD_DOCUMENTS", 1)
+    monkeypatch.setattr(near_duplicates, "hamming_classes", lambda *call: compared.append(call[0]) or classes(*call))
+    texts = [f"{prose(0, 100)} {prose(number)}" for number in range(1, 200)]
+    groups = NearDuplicates().groups(table(DOCS, *enumerate([*texts, f"{texts[5]} more"])))
+    assert_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(199, 5)])
+    assert compared[0].select("id").distinct().count() == 2
+
+
 @pytest.mark.parametrize("index", [SignatureIndex(), SignatureIndex(3, 7, chunk_errors=2, bits=9)], ids=str)
 def test_signatures_at_the_radius_are_joined_however_their_errors_are_spread(table, index):
     random, rows = np.random.default_rng(5), []
@@ -66,7 +77,8 @@ def test_signatures_at_the_radius_are_joined_however_their_errors_are_spread(tab
         for side, each in enumerate((values, values ^ differs)):
             chunks = (each << np.arange(index.chunk_size, dtype=np.uint64) * np.uint64(index.bits)).sum(1)
             rows.append((2 * pair + side, chunks.view(np.int64).tolist()))
-    classes = dict(hamming_classes(table("id long, signature array<long>", *rows), index).collect())
+    signatures = table("id long, signature array<long>", *rows)
+    classes = dict(hamming_classes(shared_buckets(signatures, index), signatures, index).collect())
     assert _partition(classes) == {frozenset([first, first + 1]) for first in range(0, 120, 4)}
 
 
