@@ -7,6 +7,7 @@ neighbouring words together, and forward-backward gives each word's probabilitie
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import named, unused_name
-from tablewright.functions.draws import draw_below
+from tablewright.functions.draws import draw_below, draw_share
 from tablewright.llm.chain import Chains
 from tablewright.llm.texts import Characters, Spans, hash_ranges, map_texts, ranges, text_of, with_fields
 
@@ -25,8 +26,6 @@ LEARNING_RATE = 0.05
 # Training chains are spliced from runs of so many words, so many to a chain, and so many to a step.
 RUN_WORDS, CHAIN_RUNS, BATCH_RUNS = (2, 40), 4, 256
 
-# Spark keeps the best rows of a window before the shuffle only up to this rank.
-_EARLY_RANKS = 1000
 # Odd constants that spread a character, the one before and the one after it over 32 bits.
 _GRAM_MULTIPLIERS = {0: 0x9E3779B1, -1: 0x85EBCA6B, 1: 0xC2B2AE35}
 
@@ -71,15 +70,18 @@ class _Words:
         return np.bincount(features, np.concatenate(values), 1 << FEATURE_BITS).astype(np.float32)
 
 
-def _passages(examples: DataFrame, per_language: int, chars: int, seed: int) -> list[tuple[str, str]]:
-    """One passage each, from a random place, of the rows with the smallest draws in every language."""
-    slices = -(-per_language // _EARLY_RANKS)
+def _passages(examples: DataFrame, sizes: dict[str, int], most: int, chars: int, seed: int) -> list[tuple[str, str]]:
+    """One passage each, from a random place, of up to ``most`` rows in every language.
+
+    The ``sizes`` of the languages tell how small a row's draw must be, so that only such rows are ever shuffled.
+    """
+    size = F.create_map(*map(F.lit, chain.from_iterable(sizes.items()))).cast("map<string, long>")[F.col("lang")]
+    drawn = examples.withColumn("draw", draw_share(seed, "language sample", "key", "text"))
+    drawn = drawn.where((F.col("draw") * size < 2 * most) & F.col("text").rlike(r"\p{L}"))
     start = draw_below(F.greatest(F.length("text") - chars + 1, F.lit(1)), seed, "passage", "draw").cast("int")
-    drawn = examples.withColumn("draw", F.xxhash64(F.lit(seed), "key", "text"))
-    passages = drawn.select("lang", "draw", F.col("text").substr(start + 1, F.lit(chars)).alias("passage"))
-    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(slices))).orderBy("draw"))
-    chosen = passages.withColumn("rank", rank).where(F.col("rank") <= per_language // slices)
-    return sorted({(row.passage, row.lang) for row in chosen.collect()})
+    passages = drawn.select("lang", "draw", F.col("text").substr(start + 1, F.lit(chars)).alias("passage")).distinct()
+    ranked = passages.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return sorted({(row.passage, row.lang) for row in ranked.where(F.col("rank") <= most).collect()})
 
 
 def _runs(passage: str, random: np.random.Generator) -> Iterator[str]:
@@ -119,9 +121,10 @@ class LanguageTagger:
         """
         examples = docs.select(named(key).alias("key"), text_of(text).alias("text"), named(label).alias("lang"))
         examples = examples.withColumn("lang", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-        if examples.select("lang").distinct().count() > most_languages:
+        sizes = dict(examples.groupBy("lang").count().take(most_languages + 1))
+        if len(sizes) > most_languages:
             raise ValueError(f"{label} has more than {most_languages} values")
-        passages = _passages(examples.where(F.col("text").rlike(r"\p{L}")), passages_per_language, passage_chars, seed)
+        passages = _passages(examples, sizes, passages_per_language, passage_chars, seed)
         languages = tuple(sorted({language for _, language in passages}))
         count, random = len(languages), np.random.default_rng(seed)
         tagger = cls(languages, np.zeros((count, 1 << FEATURE_BITS), np.float32), np.zeros((count, count), np.float32))
