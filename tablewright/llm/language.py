@@ -43,6 +43,7 @@ class _Words:
         example = np.empty(len(coded.dictionary), np.int64)
         example[self.entries] = np.arange(len(self.entries))
         starts, self.lengths = self.spans.starts[example], self.spans.lengths[example]
+        self.initials = points[starts]
 
         hashes = [coded.dictionary.to_numpy()]
         for size in (np.minimum(self.lengths, most) for most in AFFIX_LENGTHS):
@@ -61,6 +62,10 @@ class _Words:
         distinct = np.add.reduceat(grams, np.cumsum(self.lengths) - self.lengths)
         return (distinct + weights.take(self.word_features).sum(axis=0)).take(self.entries)
 
+    def within(self, alphabet: np.ndarray) -> np.ndarray:
+        """Which words begin with one of these characters."""
+        return np.isin(self.initials, alphabet).take(self.entries)
+
     def gradient(self, errors: np.ndarray) -> np.ndarray:
         """The sum of one label's errors over each feature's words."""
         by_word = np.bincount(self.entries, errors)
@@ -94,9 +99,13 @@ def _runs(passage: str, random: np.random.Generator) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class LanguageTagger:
-    """A fitted model. It takes half a megabyte per language, whatever the size of the corpus."""
+    """A fitted model. It takes half a megabyte per language, whatever the size of the corpus.
+
+    A word that begins with a letter outside the ``alphabet`` of the training sample counts for no language.
+    """
 
     languages: tuple[str, ...]
+    alphabet: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -127,7 +136,8 @@ class LanguageTagger:
         passages = _passages(examples, sizes, passages_per_language, passage_chars, seed)
         languages = tuple(sorted({language for _, language in passages}))
         count, random = len(languages), np.random.default_rng(seed)
-        tagger = cls(languages, np.zeros((count, 1 << FEATURE_BITS), np.float32), np.zeros((count, count), np.float32))
+        alphabet = np.unique(Characters(sorted(set().union(*(passage for passage, _ in passages)))).lower_cased())
+        tagger = cls(languages, alphabet, *(np.zeros((count, size), np.float32) for size in (1 << FEATURE_BITS, count)))
         runs = [(run, languages.index(language)) for passage, language in passages for run in _runs(passage, random)]
         tagger._climb(runs, epochs, random)
         return tagger
@@ -159,7 +169,7 @@ class LanguageTagger:
     def _marginals(self, words: _Words) -> np.ndarray:
         if not self.languages or not len(words.entries):
             return np.zeros((1, len(words.entries)))
-        return self._chains(words, words.spans.owners).marginals()
+        return self._chains(words, words.spans.owners).marginals() * words.within(self.alphabet)
 
     def _verdicts(self, texts: pa.Array) -> list:
         words = _Words(texts.to_pylist())
@@ -171,7 +181,8 @@ class LanguageTagger:
 
     def _segments(self, texts: pa.Array) -> list:
         words = _Words(texts.to_pylist())
-        spans, labels = words.spans, self._marginals(words).argmax(axis=0)
+        spans, marginals = words.spans, self._marginals(words)
+        labels = np.where(marginals.any(axis=0), marginals.argmax(axis=0), len(self.languages))
         begins = (np.diff(labels, prepend=-1) != 0) | (np.diff(spans.owners, prepend=-1) != 0)
         first, last = np.flatnonzero(begins), np.flatnonzero(np.roll(begins, -1))
         starts = spans.starts - words.characters.offsets[spans.owners]

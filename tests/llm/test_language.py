@@ -53,6 +53,13 @@ def test_code_switched_text_is_cut_where_the_language_changes(table, tagger):
     assert not tagger.keep_identified(docs).collect()
 
 
+def test_words_in_an_unknown_script_count_for_no_language(table, tagger):
+    docs = table(DOCS, (1, "это совсем другой язык"), (2, "the words другой язык"))
+    foreign, half = tagger.segment(tagger.predict(docs)).collect()
+    assert foreign.lang_pred in tagger.languages and foreign.score == 0 and 0.25 < half.score <= 0.5
+    assert [part.lang for part in half.segments] == ["en", "und"]
+
+
 def test_model_depends_on_neither_layout_nor_unlabelled_rows(spark, small_dir, tagger):
     docs = read_table(spark, small_dir, "documents")
     unlabelled = docs.withColumns({"lang": F.lit(None), "text": F.reverse("text")})
