@@ -46,7 +46,10 @@ class FeatureLayout:
             raise ValueError(f"the last column must be named {TARGET!r}, not {table.columns[-1]!r}")
         (key, *features, _), formats = table.columns, date_formats or {}
         texts = [name for name in features if isinstance(table.schema[name].dataType, StringType)]
-        types = infer_types(table.select(*map(named, texts)), formats)
+        # The first value that fits a stated pattern settles its column, so only the others are read in full.
+        fitting = [name for name in formats if table.where(date_nanos(named(name), formats[name]).isNotNull()).take(1)]
+        doubtful = table.select(*(named(name) for name in texts if name not in fitting))
+        types = infer_types(doubtful, {name: formats[name] for name in formats.keys() - fitting})
         if refused := [column.name for column in types if column.kind not in ("date", "empty")]:
             raise ValueError(f"the features {refused} hold text and not dates; encode them or state their format")
         return cls(key, tuple(features), dates={name: formats.get(name) for name in texts})

@@ -66,7 +66,7 @@ class AdaBoost(Learner):
         with BinnedRows(examples, row_count, binning, [F.lit(1)]) as rows, Margins(rows) as margins:
             for _ in range(self.rounds):
                 margins.begin([Round(additions)])
-                request = Request(partial(_class_weights, log_total), [0], cuts.bin_counts, Nodes.leaves(1), root)
+                request = Request(partial(_class_weights, log_total), [0], cuts.feature_bins, Nodes.leaves(1), root)
                 column, cut, classes, error = _purest_cut(cuts, margins.histograms(request)[0, 0])
                 if error >= _NO_BETTER_THAN_CHANCE:
                     break

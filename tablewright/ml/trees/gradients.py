@@ -85,8 +85,27 @@ def _begin(rounds: Sequence[Round], pairs: Iterator[tuple[Block, _Progress | Non
         yield _Progress(np.stack(margins), np.packbits(np.concatenate(drawn), axis=1))
 
 
+class _Sparse(NamedTuple):
+    """Histograms on their way from a task, as a bit per cell and the sums of the few cells that are filled."""
+
+    filled: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray) -> "_Sparse":
+        filled = cells != 0
+        return cls(np.packbits(filled), cells.take(np.flatnonzero(filled)))
+
+    @staticmethod
+    def total(parts: Iterable["_Sparse"], shape: tuple[int, ...]) -> np.ndarray:
+        cells = np.zeros(shape, complex)
+        for filled, sums in parts:
+            cells.ravel()[np.flatnonzero(np.unpackbits(filled).view(bool))] += sums
+        return cells
+
+
 class Request(NamedTuple):
-    """Asks for the histograms of some ``leaves`` at a ``depth``: layers by leaves by the bins of all columns.
+    """Asks for the histograms of some ``leaves`` at a ``depth``: layers by leaves by the bins of all features.
 
     The roots of the ``nodes`` are the trees of the round, equally many for each model. The first layer sums the
     ``gradients``, which map labels and margins to two numbers per model and row, packed into a complex one so that
@@ -102,6 +121,10 @@ class Request(NamedTuple):
     depth: int = 0
     count_rows: bool = False
 
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        return 1 + self.count_rows, len(self.leaves), self.bin_counts.sum()
+
     def _reached(self, block: Block, drawn: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Models, rows and places among the ``leaves``, for a few trees at a time."""
         places, step = np.full(self.nodes.size, -1), 1 + _PAIRS_AT_ONCE // len(block.labels)
@@ -116,7 +139,7 @@ class Request(NamedTuple):
             counted = np.flatnonzero(at >= 0)
             yield (first + trees.take(counted)) * len(self.samples) // len(drawn), rows.take(counted), at.take(counted)
 
-    def histograms(self, pairs: Iterable[tuple[Block, _Progress]]) -> list[np.ndarray]:
+    def histograms(self, pairs: Iterable[tuple[Block, _Progress]]) -> list[_Sparse]:
         settle_worker()
         width, column_starts = self.bin_counts.sum(), np.cumsum(self.bin_counts) - self.bin_counts
         layers = np.zeros((1 + self.count_rows, len(self.leaves) * width), complex)
@@ -129,7 +152,7 @@ class Request(NamedTuple):
                     values, starts = values.take(models * len(block.labels) + rows).astype(complex), places * width
                     for column, column_start in zip(block.bins.T, column_starts):
                         np.add.at(layer[column_start:], starts + column.take(rows), values)
-        return [layers.reshape(len(layers), len(self.leaves), width)]
+        return [_Sparse.of(layers)]
 
 
 def _cached(items: RDD) -> RDD:
@@ -176,7 +199,7 @@ class Margins:
 
     def __init__(self, rows: BinnedRows):
         self._blocks, self._pairs = rows.blocks, rows.blocks.map(lambda block: (block, None))
-        self._cached, self._checkpoints, self._rounds = [], [], 0
+        self._cached, self._checkpoints, self._rounds, self._partitions = [], [], 0, rows.blocks.getNumPartitions()
 
     def __enter__(self) -> "Margins":
         return self
@@ -194,31 +217,40 @@ class Margins:
             self._checkpoints.append(progress)
 
     def histograms(self, request: Request) -> np.ndarray:
-        parts = self._pairs.mapPartitions(request.histograms)
-        if self._blocks.getNumPartitions() > DIRECT_PARTITIONS:
-            total = parts.treeReduce(np.add, depth=4)
+        answers, shape = self._pairs.mapPartitions(request.histograms), request.shape
+        if self._partitions > DIRECT_PARTITIONS:
+            parts = [answers.treeReduce(lambda *pair: _Sparse.of(_Sparse.total(pair, shape)), depth=4)]
         else:
-            total, *others = parts.collect()
-            for other in others:
-                total += other
+            parts = answers.collect()
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         while len(self._checkpoints) > 1:
             remove_checkpoint(self._checkpoints.pop(0))
-        return total
+        return _Sparse.total(parts, shape)
 
 
 class Cuts:
-    """Every bin of a binning as a possible cut: its ``column`` and its number ``cut`` within that column."""
+    """Every bin of a binning as a possible cut: its ``column`` and its number ``cut`` within that column.
+
+    Only a feature's first column is counted, with its ``feature_bins``. A second one has the same sums, with
+    those of the missing values moved from the end to the front.
+    """
 
     def __init__(self, binning: Binning):
-        self.bin_counts, self.sources = binning.sizes, np.array(binning.sources)
+        self.sources = np.array(binning.sources)
+        self.bin_counts, self.feature_bins = binning.sizes[self.sources], binning.sizes[: self.sources.max() + 1]
         self.column = np.arange(len(self.bin_counts)).repeat(self.bin_counts)
         self.cut = np.concatenate([np.arange(count) for count in self.bin_counts])
+        first_cell = (np.cumsum(self.feature_bins) - self.feature_bins)[self.sources[self.column]]
+        self._cells = first_cell + (self.cut - (self.column >= len(self.feature_bins))) % self.bin_counts[self.column]
+
+    def totals(self, histograms: np.ndarray) -> np.ndarray:
+        """The sums over a whole node. Every feature holds all of its rows."""
+        return histograms[..., : self.bin_counts[0]].sum(-1)
 
     def sides(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sums to the left and to the right of each cut. Every column holds all of a node's rows."""
-        total, left = histograms[..., : self.bin_counts[0]].sum(-1, keepdims=True), histograms.copy()
+        """The sums to the left and to the right of each cut."""
+        total, left = self.totals(histograms)[..., None], histograms.take(self._cells, axis=-1)
         left[..., np.cumsum(self.bin_counts)[:-1]] -= total
         np.cumsum(left, axis=-1, out=left)
         return left, total - left

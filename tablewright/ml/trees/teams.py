@@ -125,7 +125,7 @@ class Team:
         self.seeds = np.array([each.seed for each in boosters])
         samples, roots = [member.sample for member in members], Nodes.leaves(len(boosters))
         count_rows = bool(self.rules.min_leaf.max() > 1)
-        self.first_request = Request(gradients, samples, cuts.bin_counts, roots, roots.left, count_rows=count_rows)
+        self.first_request = Request(gradients, samples, cuts.feature_bins, roots, roots.left, count_rows=count_rows)
 
     def boost(self, margins: Margins) -> None:
         for number in range(self.members[0].booster.rounds):
@@ -152,7 +152,7 @@ class Team:
         request = self.first_request
         nodes, leaves, tree, histograms = request.nodes, request.leaves, request.leaves, margins.histograms(request)
         tree_seeds = scramble(self.seeds, number, _FEATURE_DRAW, tree % self.trees)
-        seeds, sums = scramble(self.seeds, number, tree % self.trees), [histograms[0][:, self.cuts.column == 0].sum(1)]
+        seeds, sums = scramble(self.seeds, number, tree % self.trees), [self.cuts.totals(histograms[0])]
         for depth in range(1, self.rules.max_depth.max() + 1):
             rules = self.rules.take(tree[leaves])
             gains, best, sides = self._choose(histograms, rules, tree_seeds[tree[leaves]], seeds[leaves])
