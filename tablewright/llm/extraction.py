@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import unused_name
-from tablewright.llm.markup import ELSEWHERE, lines_of
+from tablewright.llm.markup import ELSEWHERE, IN_ARTICLE, lines_of
 from tablewright.llm.texts import digest_of, map_texts, text_of, with_findings
 from tablewright.llm.urls import host_of, path_of
 from tablewright.plans.tasks import Columns, map_batches
@@ -58,15 +58,31 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return common
 
 
+def _declared_text(page: np.ndarray) -> np.ndarray:
+    """Which lines of an outline the markup allows to be the article."""
+    eligible = ~page["is_furniture"]
+    if not eligible.any():
+        # The class of a wrapper around everything can name furniture, as in 'content-sidebar-wrap'.
+        return page["is_prose"] & (page["zone"] == IN_ARTICLE)
+    return eligible & (page["zone"] == page["zone"][eligible].max())
+
+
+def _without_frame(page: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """Where paragraphs hold most of an undeclared article, loose text before the first and after the last is none."""
+    prose = eligible & page["is_prose"] & (page["zone"] == ELSEWHERE)
+    if 2 * page["length"][prose].sum() <= page["length"][eligible].sum():
+        return eligible
+    return eligible & np.logical_or.accumulate(prose) & np.logical_or.accumulate(prose[::-1])[::-1]
+
+
 def _verdicts(page: np.ndarray, neighbours: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Which lines of an outline are deleted as shared with the ``neighbours``, nearest first, and which are kept."""
-    eligible = ~page["is_furniture"]
-    eligible &= page["zone"] == page["zone"][eligible].max(initial=ELSEWHERE)
+    eligible = _declared_text(page)
     # A neighbour that would leave nothing is a copy of the page, and tells nothing about the template.
     shares = [common_subsequence(page["hash"], neighbour["hash"]) for neighbour in neighbours]
-    shares = [shared for shared in shares if (eligible & ~shared).any()]
+    shares = [shared for shared in shares if shared.any() and (eligible & ~shared).any()]
     if not shares:
-        return np.zeros(len(page), bool), eligible
+        return np.zeros(len(page), bool), _without_frame(page, eligible)
     own = page[eligible & ~shares[0]]
     beside_own_text = eligible & (page["container"] == own["container"][own["length"].argmax()])
     is_declared_text = eligible & page["is_prose"] & (page["zone"] != ELSEWHERE)
@@ -118,9 +134,10 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     That is the number of lines deleted as the template's. The nearest page is the neighbour in the order of paths
     with the longer common prefix, and the earlier one on a tie. A line beside the page's own text must be shared with
-    both neighbours, and running text in an ``article`` or ``main`` element always stays. A page that has no host, or
-    no neighbour but copies, is judged by its markup alone. Null or empty HTML gives an empty text, no page is cut
-    short, repeated rows count as one page and get equal results, and an empty table stays empty.
+    both neighbours, and running text in an ``article`` or ``main`` element always stays. Neighbours that are copies, or
+    share no line, are passed over, and a page without any other is judged by its markup alone.
+    Null or empty HTML gives an empty text, no page is cut short, repeated rows count as one page and get equal
+    results, and an empty table stays empty.
     """
     address, content = text_of(url), text_of(html)
     digest = digest_of(F.concat(F.sha2(address, 256), content))

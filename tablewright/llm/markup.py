@@ -78,7 +78,7 @@ def _declares_furniture(tag: str, attributes: dict[str, str], zone: int) -> bool
             if parts[0] not in ("has", "with", "no", "tag", "category"):
                 words |= FURNITURE_WORDS.intersection(parts)
     # An article's own header holds its title.
-    return bool(words - {"header"} if zone == IN_ARTICLE else words)
+    return bool(words - {"header"} if zone != ELSEWHERE else words)
 
 
 class _Page:

@@ -21,7 +21,7 @@ def _texts(table, pages: dict[str, str]) -> dict[str, str]:
 
 
 def _unmarked(site: str, *paragraphs: str) -> str:
-    return f"<div>Welcome to {site}</div><div><p>{'<p>'.join(paragraphs)}</div><div>Call {site} today</div>"
+    return f"<p>Welcome to {site}</p><div><p>{'<p>'.join(paragraphs)}</div><p>Call {site} today</p>"
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -79,6 +79,16 @@ def test_copies_and_shared_sentences_keep_their_text(table):
     assert found["http://alone.example/"] == "Welcome to A\n\nown\n\nCall A today"
 
 
+def test_page_without_a_neighbour_is_judged_by_its_markup(table):
+    pages = {
+        "framed": "<div>Hi</div><h1>A title</h1><div>a caption</div><p>A paragraph of text</p><div>Bye</div>",
+        "wrapped": '<div class="content-sidebar-wrap"><article><p>Text</article><p>Side</div>',
+        "plain": "<div>Text without paragraphs</div><p>ok",
+    }
+    expected = ["A title\n\na caption\n\nA paragraph of text", "Text", "Text without paragraphs\n\nok"]
+    assert _texts(table, pages) == dict(zip(pages, expected))
+
+
 def test_markup_removes_what_differs_between_pages_and_protects_the_article(table):
     page = """<body class="has-sidebar"><header>Site {0}</header><div class="cookie-notice">Accept {0}</div>
         <ul><li><a href="/">Home {0}</a></ul><main><article><header><h1>Title {0}</h1></header><p>Said twice.
