@@ -25,7 +25,7 @@ from tablewright.llm.shingles import SignatureIndex, shingle_sets, similar_sets
 from tablewright.llm.texts import chunks, map_texts, text_of
 from tablewright.plans.joins import flag_members, lookup_join
 from tablewright.plans.tasks import Columns, map_batches
-from tablewright.plans.workspace import checkpoint, stored
+from tablewright.plans.workspace import checkpoint, partitions_for, stored
 
 # What a block of a bucket or class holds on average. A task compares two blocks at most.
 BLOCK_DOCUMENTS = 1024
@@ -52,7 +52,9 @@ def _sketches(docs: DataFrame, width: int, index: SignatureIndex, key: str, text
 
 def shared_buckets(signatures: DataFrame, index: SignatureIndex) -> DataFrame:
     """Rows of ``group`` and ``id``, such that every two ids whose ``signature`` is within the radius share a group."""
-    filed = signatures.select("id", F.posexplode("signature").alias("place", "chunk"))
+    # A signature turns into dozens of keys, so tasks that were sized by bytes would hold far too many.
+    tasks = partitions_for(signatures.sparkSession, signatures.count(), fewest_rows=1000, most_rows=20_000)
+    filed = signatures.repartition(tasks, "id").select("id", F.posexplode("signature").alias("place", "chunk"))
     filed = filed.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in index.masks))))
     filed = filed.select(F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask"))).alias("bucket"), "id")
 
