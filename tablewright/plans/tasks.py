@@ -18,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -38,6 +39,7 @@ _SLICE = "_slice"
 
 _supplied = weakref.WeakSet()
 _supply_lock = threading.Lock()
+_kept = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -56,11 +58,28 @@ def ship_package(spark: SparkSession) -> None:
 
 
 @cache
-def settle_worker() -> None:
+def _freeze_libraries() -> None:
     """Exempt the loaded libraries from the garbage collection that follows each task, and outlasts a short one."""
     gc.freeze()
 
 
+def settle_worker() -> None:
+    """Prepare a worker for a step, and let go of what it kept for an earlier stage."""
+    _freeze_libraries()
+    if any(stage != TaskContext.get().stageId() for stage, _ in _kept):
+        _kept.clear()
+        gc.collect()
+
+
+def kept_for_stage[K, T](build: Callable[[K], T], key: K) -> T:
+    """``build(key)``, made once per worker for all its tasks of the current stage."""
+    entry = TaskContext.get().stageId(), (build, key)
+    if entry not in _kept:
+        settle_worker()
+        _kept[entry] = build(key)
+    return _kept[entry]
+
+
 def values_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of a column; those of an array column end to end. A null number becomes NaN."""
     return (pc.list_flatten(column) if pa.types.is_list(column.type) else column).to_numpy(zero_copy_only=False)
