@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import named
 from tablewright.llm.texts import map_texts, text_of, with_fields
 from tablewright.llm.viterbi import PieceSearch
-from tablewright.plans.tasks import ship_package
+from tablewright.plans.tasks import kept_for_stage, ship_package
 from tablewright.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -124,11 +124,6 @@ class PieceModel:
         return [text.removeprefix(" ") for text in texts] if self.adds_blank else texts
 
 
-@lru_cache(maxsize=1)
-def _loaded(content: bytes) -> PieceModel:
-    return PieceModel(content)
-
-
 def _model_file(spark: SparkSession, path: str | None) -> bytes:
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("pass the path of a SentencePiece model, or set TOKENIZER_DIR")
@@ -151,7 +146,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, text: str = "t
     content = _model_file(docs.sparkSession, model_path)
 
     def encode(texts: pa.Array) -> list:
-        model = _loaded(content)
+        model = kept_for_stage(PieceModel, content)
         ids = model.encode(texts)
         return [ids, ids.value_lengths(), pc.equal(texts, pa.array(model.decode(ids), texts.type))]
 
@@ -169,6 +164,6 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None, ids: str = "id
     ship_package(rows.sparkSession)
 
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array(_loaded(content).decode(column), pa.string())
+        return pa.array(kept_for_stage(PieceModel, content).decode(column), pa.string())
 
     return rows.withColumn(text, F.arrow_udf(decode, "string")(named(ids)))

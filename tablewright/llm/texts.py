@@ -68,16 +68,18 @@ def map_texts(rows: DataFrame, step: Callable[..., Sequence], schema: str, text:
     declared = StructType.fromDDL(schema)
     fields = list(to_arrow_type(declared))
 
-    def apply(texts: pa.Array, *columns: pa.Array) -> pa.Array:
+    def results(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         settle_worker()
-        parts = []
-        for chunk in chunks(texts):
-            results = zip(step(texts[chunk], *(column[chunk] for column in columns)), fields, strict=True)
-            parts.append(pa.StructArray.from_arrays([to_arrow(each, to.type) for each, to in results], fields=fields))
-        return pa.concat_arrays(parts)
+        for columns in batches:
+            for chunk in chunks(columns[0]):
+                found = zip(step(*(column[chunk] for column in columns)), fields, strict=True)
+                yield pa.StructArray.from_arrays([to_arrow(each, field.type) for each, field in found], fields=fields)
+
+    def results_of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return results(zip(batches))
 
     # Spark would otherwise run the step again for every filter on its result.
-    return F.arrow_udf(apply, declared).asNondeterministic()(text, *others)
+    return F.arrow_udf(results if others else results_of_texts, declared).asNondeterministic()(text, *others)
 
 
 @cache
