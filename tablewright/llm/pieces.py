@@ -3,7 +3,6 @@
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -20,7 +19,8 @@ from tablewright.plans.tasks import kept_for_stage, ship_package
 from tablewright.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 400_000
+REMEMBERED_WORD_BYTES = 48
 
 # Field numbers and constants of the SentencePiece model format.
 _PIECES, _TRAINER, _NORMALISER = 1, 2, 3
@@ -89,7 +89,7 @@ class PieceModel:
         scores = {piece: listed.get_score(number) for piece, number in ids.items()}
         self.search = PieceSearch(ids, scores, self._spell, byte_pair=kind == _BYTE_PAIR)
         self.splits_at_blanks = not any(" " in piece.lstrip(" ") for piece in ids)
-        self._remembered = lru_cache(REMEMBERED_WORDS)(self._packed_ids)
+        self._recent_words, self._recent_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def _spell(self, character: str) -> tuple[int, ...]:
         return tuple(self.byte_ids[byte] for byte in character.encode()) if self.byte_ids else (self.unknown,)
@@ -100,6 +100,21 @@ class PieceModel:
             ids = (each for number, run in groupby(ids) for each in ([number] if number == self.unknown else run))
         return array("i", ids).tobytes()
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The last ones met are remembered in arrays, which are compact."""
+        places = pc.index_in(self._recent_words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        searched = pa.array([self._packed_ids(word) for word in words.take(new).to_pylist()], pa.binary())
+        ids = pa.concat_arrays([self._recent_ids.filter(places.is_valid()), searched])
+        ids = ids.take(np.argsort(np.append(known, new)))
+        is_short = pc.less_equal(pc.binary_length(words), REMEMBERED_WORD_BYTES)
+        self._recent_words, self._recent_ids = (
+            pa.concat_arrays([latest.filter(is_short), older.filter(places.is_null())])[:REMEMBERED_WORDS]
+            for latest, older in ((words, self._recent_words), (ids, self._recent_ids))
+        )
+        return ids
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         offsets, content = _buffers(pa.array(self.normaliser.normalize(texts.to_pylist()), pa.string()))
         is_cut = np.zeros(len(content) + 1, bool)
@@ -109,10 +124,8 @@ class PieceModel:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        coded, short = words.dictionary_encode(), 2 * self.search.longest
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = [self._remembered(word) if len(word) <= short else self._packed_ids(word) for word in distinct]
-        word_offsets, ids = _buffers(pa.array(packed, pa.binary()).take(coded.indices))
+        coded = words.dictionary_encode()
+        word_offsets, ids = _buffers(self._ids_of(coded.dictionary).take(coded.indices))
         return pa.ListArray.from_arrays(word_offsets[np.searchsorted(cuts, offsets)] // 4, ids.view(np.int32))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
