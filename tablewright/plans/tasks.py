@@ -69,6 +69,7 @@ def settle_worker() -> None:
     if any(stage != TaskContext.get().stageId() for stage, _ in _kept):
         _kept.clear()
         gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 def kept_for_stage[K, T](build: Callable[[K], T], key: K) -> T:
