@@ -6,10 +6,13 @@ passage whose slots differ from the item's counts only if names and units were r
 
 A name is a word that the benchmark never writes in lower case, and that the benchmark or the document
 capitalises. That holds at the start of a sentence too, and gives a copy in any case the item's own template.
+Each text is read twice: word by word, and with a name of several words as one slot, so that 'Mary Ann' can stand
+for 'Tom'. The second reading alone would lose items whose first or last name runs into the text around them.
 """
 
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import unused_name
 from tablewright.llm.bloom import HashSieve
-from tablewright.llm.texts import Characters, chunks, digest_of, text_of, with_findings
+from tablewright.llm.texts import Characters, Spans, chunks, digest_of, text_of, with_findings
 from tablewright.plans.joins import lookup_join
 from tablewright.plans.tasks import Columns, map_batches
 from tablewright.plans.workspace import checkpoint, stored
@@ -37,7 +40,21 @@ UNITS = """
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
-_WINDOWS = "digest binary, n_words int, start int, template long, words array<long>, kinds array<byte>"
+_NAME_JOINERS = [ord(character) for character in " -'’"]
+_WINDOWS = """digest binary, n_words int, whole_names boolean, start int, first_word int, last_word int,
+    template long, words array<long>, kinds array<byte>"""
+
+
+class _Reading(NamedTuple):
+    """A batch of texts as slots. Their ``spans`` count words, where those of the words count characters."""
+
+    whole_names: bool
+    spans: Spans
+    hashes: np.ndarray
+    kinds: np.ndarray
+
+    def templates(self, width: int) -> np.ndarray:
+        return self.spans.windows(np.where(self.kinds == _WORD, self.hashes, self.kinds.astype(np.uint64)), width)
 
 
 class _Tokens:
@@ -52,6 +69,7 @@ class _Tokens:
         lower_cased, first = characters.lower_cased(), self.spans.starts
         self.hashes = self.spans.hashes(lower_cased)
         self.is_numeral, self.is_capitalised = is_digit[first], lower_cased[first] != points[first]
+        self.is_joined = np.isin(points[first - 1], _NAME_JOINERS) & inside[first - 2]
 
     def kinds(self, everyday: HashSieve, capitalised: HashSieve) -> np.ndarray:
         is_number = self.is_numeral | np.isin(self.hashes, _lexicon(NUMBER_WORDS))
@@ -61,6 +79,16 @@ class _Tokens:
         kinds[after_number[np.isin(self.hashes[after_number], _lexicon(UNITS))]] = _UNIT
         return kinds
 
+    def word_by_word(self, kinds: np.ndarray) -> _Reading:
+        words = np.arange(len(kinds))
+        return _Reading(False, Spans(words, np.ones_like(words), self.spans.offsets), self.hashes, kinds)
+
+    def with_whole_names(self, kinds: np.ndarray) -> _Reading:
+        is_name = kinds == _NAME
+        first = np.flatnonzero(~(self.is_joined & is_name & np.roll(is_name, 1)))
+        slots = Spans(first, np.diff(first, append=len(kinds)), np.searchsorted(first, self.spans.offsets))
+        return _Reading(True, slots, np.add.reduceat(self.hashes, first), kinds[first])
+
 
 @cache
 def _lexicon(words: str) -> np.ndarray:
@@ -83,22 +111,36 @@ class _Templates:
     widths: tuple[int, ...]
     wanted: HashSieve | None = None
 
+    def _chosen(self, reading: _Reading, templates: np.ndarray, width: int) -> np.ndarray:
+        """Where the ``wanted`` windows start. Without that sieve, the widest windows that each text has room for."""
+        slots = reading.spans
+        if self.wanted:
+            chosen = self.wanted.passes(templates)
+        else:
+            chosen = np.repeat(np.minimum(slots.counts, max(self.widths)) == width, slots.counts)
+        return np.flatnonzero(chosen & (slots.remaining >= width))
+
     def windows(self, batch: pa.RecordBatch) -> Columns:
-        """The ``wanted`` windows. Without that sieve, the widest windows that each text has room for."""
         for chunk in chunks(batch["text"]):
             tokens = _Tokens(batch["text"][chunk].to_pylist())
-            spans, kinds = tokens.spans, tokens.kinds(self.everyday, self.capitalised)
-            canonical = np.where(kinds == _WORD, tokens.hashes, kinds.astype(np.uint64))
-            for width in self.widths:
-                templates = spans.windows(canonical, width)
-                if self.wanted:
-                    chosen = self.wanted.passes(templates)
-                else:
-                    chosen = np.repeat(np.minimum(spans.counts, max(self.widths)) == width, spans.counts)
-                first = np.flatnonzero(chosen & (spans.remaining >= width))
-                owners, inside = np.searchsorted(spans.offsets, first, "right") - 1, first[:, None] + np.arange(width)
-                place = [batch["digest"][chunk].take(owners), spans.counts[owners], first - spans.offsets[owners]]
-                yield [*place, templates[first].view(np.int64), tokens.hashes[inside].view(np.int64), kinds[inside]]
+            words, kinds = tokens.spans, tokens.kinds(self.everyday, self.capitalised)
+            plain, joined = tokens.word_by_word(kinds), tokens.with_whole_names(kinds)
+            for reading, width in [*((plain, width) for width in self.widths), (joined, max(self.widths))]:
+                slots, templates = reading.spans, reading.templates(width)
+                first = self._chosen(reading, templates, width)
+                owners, inside = np.searchsorted(slots.offsets, first, "right") - 1, first[:, None] + np.arange(width)
+                first_word = slots.starts[first] - words.offsets[owners]
+                yield [
+                    batch["digest"][chunk].take(owners),
+                    words.counts[owners],
+                    np.full(len(first), reading.whole_names),
+                    first - slots.offsets[owners],
+                    first_word,
+                    first_word + slots.lengths[inside].sum(axis=1) - 1,
+                    templates[first].view(np.int64),
+                    reading.hashes[inside].view(np.int64),
+                    reading.kinds[inside],
+                ]
 
     def of(self, texts: DataFrame) -> DataFrame:
         shared = texts.sparkSession.sparkContext.broadcast(self)
@@ -110,12 +152,13 @@ def _matched_words(matches: DataFrame) -> DataFrame:
     kinds, literal = F.col("kinds"), F.col("words") == F.col("item_words")
     slots = F.arrays_zip(F.col("item_words").alias("old"), F.col("words").alias("new"))
     slots = F.filter(slots, lambda _, at: kinds[at].isin(_NAME, _UNIT))
-    places = F.sequence("item_start", F.col("item_start") + F.array_size(kinds) - 1)
+    places = F.sequence("first_word", "last_word")
     # A window that is mostly placeholders would fit any list of names or numbers.
     is_telling = literal | (2 * F.array_size(F.array_remove(kinds, F.lit(_WORD).cast("byte"))) <= F.array_size(kinds))
     window = F.struct(places.alias("places"), literal.alias("literal"), slots.alias("slots"))
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    passages = matches.where(is_telling).groupBy("digest", "item", shift).agg(F.collect_set(window).alias("windows"))
+    lined_up = matches.where(is_telling).groupBy("digest", "item", "whole_names", shift)
+    passages = lined_up.agg(F.collect_set(window).alias("windows"))
 
     # Equal numbers in an item are often equal by chance, so only names and units must be replaced consistently.
     pairs = F.flatten(F.col("windows.slots"))
@@ -130,9 +173,10 @@ def _matched_words(matches: DataFrame) -> DataFrame:
 class Decontaminator:
     """Flags a document that holds ``fewest_words`` of an item, or ``lowest_share`` of a shorter one, in windows.
 
-    An item with fewer words than a ``window`` must be found whole. One with fewer than ``shortest_item`` words,
-    or a null one, could stand anywhere by chance and is ignored. Items with equal texts count as one, under their
-    smallest id. Null and empty documents are clean, copies get equal results, and either table may be empty.
+    An item too short for a ``window`` must be found whole, with names of as many words. One with fewer than
+    ``shortest_item`` words, or a null one, could stand anywhere by chance and is ignored. Items with equal texts
+    count as one, under their smallest id. Null and empty documents are clean, long ones are searched whole,
+    copies get equal results, and either table may be empty.
     The benchmark may be of any size: only its sieves are broadcast, and only windows that pass them are shuffled.
     """
 
@@ -152,15 +196,16 @@ class Decontaminator:
 
         item = F.struct("item_id", "digest", "n_words").alias("item")
         listed = lookup_join(_Templates(*sieves, widths).of(items), items.drop("text"), ["digest"])
-        listed = listed.select("template", item, "start", "words").toDF("template", "item", "item_start", "item_words")
-        listed = checkpoint(listed)
+        listed = listed.select("template", "whole_names", item, "start", "words", "first_word", "last_word")
+        listed = checkpoint(listed.withColumnsRenamed({"start": "item_start", "words": "item_words"}))
         texts = docs.select(digest_of(text_of(self.text)).alias("digest"), text_of(self.text).alias("text"))
         found = stored(_Templates(*sieves, widths, HashSieve.of(listed, "template", count)).of(texts), "windows")
-        return lookup_join(found, listed, ["template"], "inner")
+        return lookup_join(found.drop("first_word", "last_word"), listed, ["template", "whole_names"], "inner")
 
     def _findings(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         covered = _matched_words(self._matches(docs, benchmark)).groupBy("digest", "item")
-        covered = covered.agg(F.size(F.collect_set("place")).alias("words"), (~F.every("literal")).alias("changed"))
+        words, quoted = F.collect_set("place"), F.collect_set(F.when(F.col("literal"), F.col("place")))
+        covered = covered.agg(F.size(words).alias("words"), (F.size(quoted) < F.size(words)).alias("changed"))
         share = (F.col("words") / F.col("item.n_words")).alias("share")
         leaks = covered.where((F.col("words") >= self.fewest_words) | (share >= self.lowest_share))
         best = F.min(F.struct(-F.col("words"), "item.item_id", "words", share, "changed")).alias("best")

@@ -41,3 +41,19 @@ def test_changed_parameters_are_caught_if_they_are_consistent(table, either_join
     docs, benchmark = table(DOCS, *enumerate(cases)), table("item_id long, text string", *listed, (None, None))
     flagged = Decontaminator().flag(docs, benchmark).collect()
     assert {row.text: (row.item_id, row.reparameterised) if row.contaminated else None for row in flagged} == cases
+
+
+def test_a_name_may_be_replaced_by_one_of_more_or_fewer_words(table, either_join):
+    trade = "{0} sells a kite to {1} and {1} pays {0} later, so {0} thanks {1} with a cake."
+    loan = "When {0} lends a ladder to {1} then {1} owes {0} a favour that {0} soon forgets."
+    items = [(1, trade.format("Tom", "Ann")), (2, loan.format("Eva Lind", "Old Bill Hay"))]
+    cases = {
+        trade.format("Mary Jo Smith", "Jean-Luc O'Neil"): (1, 1.0, True),
+        f"{prose(1)}\n{loan.format('Kim', 'Noor')} {prose(2)}": (2, 1.0, True),
+        f"Exercise {items[0][1]}": (1, 1.0, False),
+        items[1][1].lower(): (2, 1.0, False),
+        trade.format("Mary Jo Smith", "Mary Jo Smith"): (None, 0.0, False),
+        "Mary Jo Smith": (None, 0.0, False),
+    }
+    flagged = Decontaminator().flag(table(DOCS, *enumerate(cases)), table("item_id long, text string", *items))
+    assert {row.text: (row.item_id, row.item_share, row.reparameterised) for row in flagged.collect()} == cases
