@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From the end of the last match: all that precedes the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+
 
 def json_object(text: Column) -> Column:
     """The text as a variant if all of it is one JSON object, else null.
@@ -45,6 +48,14 @@ def integer_at(document: Column, *fields: str) -> Column:
     return _typed_at(document, fields, "BIGINT")
 
 
-def json_at(document: Column, path: str) -> Column:
-    """The value at a path such as ``$.detail``, as JSON text."""
-    return F.to_json(F.try_variant_get(document, path, "variant"))
+def json_at(text: Column, path: str) -> Column:
+    """The value at a path such as ``$.detail`` in a valid JSON text, as JSON text with every number as written.
+
+    Spark's parser would round a number that fits no decimal. Each one therefore passes through it as a string,
+    between two marks that hold the text's own hash.
+    """
+    seal = F.hex(F.xxhash64(text))
+    opening, closing = F.concat(F.lit('"'), seal, F.lit("<")), F.concat(F.lit(">"), seal, F.lit('"'))
+    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
+    found = F.to_json(F.try_variant_get(F.try_parse_json(quoted), path, "variant"))
+    return F.replace(F.replace(found, opening), closing)

@@ -44,7 +44,7 @@ class Target:
             raise ValueError(f"the target of rule {self.rule!r} takes a constant or a path, not both")
 
     def input(self) -> Column:
-        return json_at(F.col(EVENT), self.path or "$") if self.constant is None else F.lit(self.constant)
+        return json_at(F.col("payload"), self.path or "$") if self.constant is None else F.lit(self.constant)
 
 
 def object_created(bucket: str, prefix: str) -> dict:

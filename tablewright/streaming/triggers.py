@@ -21,7 +21,7 @@ def request_per_delivery(deliveries: DataFrame, bucket: str, prefix: str, folder
         "received_at",
         "object_key",
         F.lit(REQUEST_DESCRIPTION).alias("description"),
-        json_at(F.col(events.EVENT), "$.detail").alias("detail"),
+        json_at(F.col("payload"), "$.detail").alias("detail"),
     )
     return append_stream(requests, folder)
 

@@ -71,6 +71,14 @@ def test_json_values_are_never_converted(apply):
     assert found == [("7", None), (None, 7), *[(None, None)] * 5, ("A", None)]
 
 
+def test_a_part_of_json_keeps_its_numbers_as_written(apply):
+    numbers = ["1e999", "-1E-999", "9" * 43, "0.10", "-0"]
+    strings = ['"7"', r'"a\\\"-1\\"', '"' + r"1\n" * 50_000 + '"']
+    values = [*numbers, *strings, "true", "null", f"[{','.join(numbers + strings)}]", '{"1":{"-2":3.0e+400}}']
+    texts = [f'{{"before": -1.5e3, "part": {value} , "after": "2"}}' for value in values]
+    assert apply(lambda text: json_values.json_at(text, "$.part"), [*texts, "{}", None]) == [*values, None, None]
+
+
 def test_finite_arrays_hold_no_null_nan_or_infinity(apply):
     values = [[1.0, -2.0], [1.0, None], [float("nan"), 1.0], [float("inf")], [0.0, float("-inf")]]
     assert apply(columns.all_finite, values, "array<double>") == [True, False, False, False, False]
