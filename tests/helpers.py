@@ -12,6 +12,7 @@ _SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
     "INTEGER[]": "array<int>",
     "DOUBLE[]": "array<double>",
+    "VARCHAR[]": "array<string>",
 }
 
 
