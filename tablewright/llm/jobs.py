@@ -15,7 +15,7 @@ from tablewright.llm.near_duplicates import NearDuplicates
 from tablewright.llm.personal_data import FORMATS, find_personal_data
 from tablewright.llm.pieces import encode_pieces
 from tablewright.llm.quality_model import QualityModel
-from tablewright.llm.quality_rules import apply_quality_rules
+from tablewright.llm.quality_rules import RULES, STOP_WORDS, apply_quality_rules
 from tablewright.llm.urls import ALLOW, BLOCK, judge_urls
 from tablewright.plans.joins import flag_members
 from tablewright.plans.workspace import spread
@@ -143,6 +143,42 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
 
 
+_FAILED_RULES_SQL = ", ".join(
+    f"if(coalesce({rule.count} / nullif({rule.per or 1}, 0), 0) BETWEEN '{rule.lowest}' AND '{rule.highest}',"
+    f" NULL, '{rule.name}')"
+    for rule in RULES
+)
+
+QUALITY_RULE_REPORT_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)),
+runs AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS run
+    FROM split),
+repeats AS (SELECT doc_id, start FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS places
+    FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM repeats) GROUP BY doc_id),
+counts AS (
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+           len(regexp_extract_all(whole, '\p{{Lu}}')) AS n_capitals,
+           len([word FOR word IN words IF lower(word[1]) || word[2:] IN {sorted(STOP_WORDS)}]) AS n_stop_words,
+           coalesce(places, 0) AS n_repeat_words,
+           len(lines) AS n_lines, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '^ *[•‣◦*-]')]) AS n_bullet_lines,
+           len([line FOR line IN lines IF regexp_matches(line, '(\.\.\.|…) *$')]) AS n_cut_off_lines
+    FROM split LEFT JOIN covered USING (doc_id)),
+judged AS (SELECT *, [name FOR name IN [{_FAILED_RULES_SQL}] IF name IS NOT NULL] AS failed_rules FROM counts)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed, len(failed_rules) = 0 AS kept, failed_rules
+FROM judged
+"""
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, word for word or with other numbers, names and units."""
     return Decontaminator().flag(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text")

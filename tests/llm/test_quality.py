@@ -15,7 +15,7 @@ from tablewright.llm.quality_features import describe, design
 from tablewright.llm.quality_model import QualityModel
 from tablewright.llm.quality_rules import Rule, apply_quality_rules
 from tests.cases import area_under_curve
-from tests.helpers import plan_of
+from tests.helpers import assert_matches_sql, plan_of
 from tests.llm.corpus import DOCS, by_id, prose, stored_rows
 
 # Made-up text, of which three tenths are deliberately spoiled. A third of the rest is trusted.
@@ -76,6 +76,10 @@ def test_report_matches_plain_counting(spark, rough_dir):
     assert np.mean([row.kept == quality for quality, row in judged if not row.base_failed]) >= 0.98
 
 
+def test_report_matches_its_sql(spark, rough_dir):
+    assert_matches_sql(jobs.quality_rule_report(spark, rough_dir), jobs.QUALITY_RULE_REPORT_SQL, rough_dir)
+
+
 def test_counts_hold_for_repetitive_text_and_odd_white_space(table):
     source, alphabet = random.Random(3), ["a ", "a ", "a ", "b ", "\n", "\r", "\v", "\xa0", "\U0001f600#"]
     texts = ["".join(source.choices(alphabet, k=size)) for size in range(200)] + ["a " * 8, "a " * 9, "a " * 30_000]
