@@ -10,7 +10,7 @@ from tablewright.ml import metrics
 from tablewright.ml.channels import boost_channels
 from tablewright.ml.examples import FeatureLayout
 from tablewright.ml.saving import SavedModel
-from tablewright.ml.trees import boosting, gradients
+from tablewright.ml.trees import boosting, gradients, teams
 from tablewright.ml.trees.adaptive import AdaBoost
 from tablewright.ml.trees.boosting import Booster
 from tablewright.ml.trees.losses import LogLoss, SquaredError, Tweedie
@@ -115,6 +115,16 @@ def test_fit_survives_losing_all_cached_rows(spark, examples, rows, monkeypatch)
     assert (booster.fit(examples).predict(rows[0]) == expected).all()
 
 
+def test_many_histograms_stay_on_the_executors_and_give_the_same_models(examples, rows, monkeypatch):
+    booster = Booster(rounds=2, max_depth=3, row_share=0.7, feature_share=0.7, trees_per_round=2, min_leaf=4)
+    copies = [1 + F.col("row_id") % 3, F.lit(0), F.col("row_id") % 2]
+    expected = [model.predict(rows[0]) for model in booster.fit_each(examples, copies)]
+    monkeypatch.setattr(gradients, "DIRECT_BYTES", 0)
+    monkeypatch.setattr(teams, "_TASK_HISTOGRAM_BYTES", 25_000)
+    monkeypatch.setattr(gradients.Margins, "histograms", lambda *_: pytest.fail("histograms were collected"))
+    np.testing.assert_array_equal([model.predict(rows[0]) for model in booster.fit_each(examples, copies)], expected)
+
+
 def test_saved_model_replaces_the_older_and_needs_only_its_folder(spark, table, tmp_path):
     cases = [(day, f"2024-01-{day:02} 00:00:00", None, int(day > 14)) for day in range(1, 29)]
     cases = table("id long, opened string, `a/b&c` double, target int", *cases)
