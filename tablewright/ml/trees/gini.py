@@ -4,15 +4,23 @@ A cell is a (node, candidate feature, bin, class). Cell counts add up across par
 choices follow from a node's seed, so a node splits the same way wherever its rows were counted.
 """
 
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tablewright.functions.draws import scramble, scrambled_share
-from tablewright.ml.trees.nodes import Nodes
+from tablewright.ml.trees.nodes import Nodes, by_columns
 
 # Class shares are multiples of this, so that their sum over trees is the same in any order.
 _SHARE_STEP = 2.0**-36
+# A level is searched in runs of nodes whose rows fill about this many cells at most.
+CELLS_AT_ONCE = 100_000
+# A node of more rows than this is counted by itself.
+LARGE_NODE_ROWS = 1500
+# The square of a larger count may not fit a 64-bit integer.
+_MOST_SQUARED = 3_000_000_000
 
 
 class GrowthRule(NamedTuple):
@@ -28,7 +36,10 @@ class GrowthRule(NamedTuple):
 
     def coded(self, bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """For each row and feature, its cell within the feature's lane."""
-        return (bins * np.int32(self.classes) + labels[:, None]).astype(np.min_scalar_type(256 * self.classes))
+        coded = bins.astype(np.min_scalar_type(256 * self.classes))
+        coded *= self.classes
+        coded += labels.astype(coded.dtype)[:, None]
+        return coded
 
 
 class Splits(NamedTuple):
@@ -84,17 +95,57 @@ class Frontier(NamedTuple):
 
 
 class _Options(NamedTuple):
-    """The cut after each filled bin, with the rows per class on its two sides.
+    """The cut after each filled bin, with the ``rows`` on its two sides and the summed ``squares`` of their classes.
 
-    A ``spot`` numbers a bin across all lanes, and ``lane_bounds`` tells where each lane's options begin.
+    A ``spot`` numbers a bin across all lanes, and ``lane_bounds`` tells where the options of the ``lanes`` begin.
     """
 
     spot: np.ndarray
-    lane: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
+    rows: tuple[np.ndarray, np.ndarray]
+    squares: tuple[np.ndarray, np.ndarray]
+    lanes: np.ndarray
     lane_bounds: np.ndarray
 
+    def lane(self, options: np.ndarray) -> np.ndarray:
+        return self.lanes[np.searchsorted(self.lane_bounds, options, "right") - 1]
+
+
+def _running(amounts: np.ndarray) -> np.ndarray:
+    """The sum before each of the amounts, and then that of all."""
+    sums = np.zeros(len(amounts) + 1, np.int64)
+    np.cumsum(amounts, out=sums[1:])
+    return sums
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all ranges end to end, the number of the range and the integers in it."""
+    owners = np.arange(len(starts)).repeat(lengths)
+    return owners, np.arange(len(owners)) + (starts - _running(lengths)[:-1]).take(owners)
+
+
+def _sides(running: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From running sums, those up to and including each entry and those after it, between its two bounds."""
+    lengths, ends = np.diff(bounds), running.take(bounds)
+    return running[1:] - ends[:-1].repeat(lengths), ends[1:].repeat(lengths) - running[1:]
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+
+
+def _distinct(ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(_run_bounds(ascending)[:-1])
+
+
+def _square_steps(lanes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What each cell adds to the summed squares of the class counts on its left, and to those on its right."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max())), kind="stable")
+    own, steps = counts.take(order), np.empty((2, len(counts)), np.int64)
+    through, after = _sides(_running(own), _run_bounds((labels * (lanes[-1] + 1) + lanes).take(order)))
+    steps[0][order], steps[1][order] = own * (2 * through - own), own * (2 * after + own)
+    return steps
+
 
 def _first_maxima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The index of the first largest value between each bound and the next."""
@@ -106,12 +157,18 @@ class Level:
     """The candidate features of a frontier. Each has a lane of consecutive cells, as long as it has bins."""
 
     def __init__(self, rule: GrowthRule, frontier: Frontier):
-        width = len(rule.bin_counts)
-        order = np.argsort(scramble(frontier.seed[:, None], np.arange(width)), axis=1)
-        turns = (frontier.tries[:, None] * rule.candidates + np.arange(rule.candidates)) % width
         self.rule, self.frontier = rule, frontier
-        self.features = np.take_along_axis(order, turns, axis=1).ravel()
-        self.lane_starts = np.concatenate([[0], np.cumsum(rule.bin_counts[self.features])])
+
+    @cached_property
+    def features(self) -> np.ndarray:
+        width, candidates = len(self.rule.bin_counts), self.rule.candidates
+        order = np.argsort(scramble(self.frontier.seed[:, None], np.arange(width)), axis=1)
+        turns = (self.frontier.tries[:, None] * candidates + np.arange(candidates)) % width
+        return np.take_along_axis(order, turns, axis=1).ravel()
+
+    @cached_property
+    def lane_starts(self) -> np.ndarray:
+        return _running(self.rule.bin_counts[self.features])
 
     def tally(self, coded: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cells that the rows at these places of the frontier fill, ascending, and their counts."""
@@ -120,57 +177,87 @@ class Level:
         first, end = self.lane_starts[[lanes.start, lanes.stop]] * classes
         features, starts = self.features[lanes], self.lane_starts[lanes] * classes - first
         # Near the roots most cells fill and are counted directly. Deep down few do, and sorting is quicker.
-        dense = end - first < 10 * candidates * len(rows)
-        cells = np.empty((candidates, len(rows)), np.intp if dense else np.min_scalar_type(end - first))
-        values, row_starts, lane = coded.ravel(), rows * coded.shape[1], places * candidates - lanes.start
-        for turn in range(candidates):
-            cells[turn] = starts[turn:].take(lane) + values.take(row_starts + features[turn:].take(lane))
+        dense = end - first < 3 * candidates * len(rows)
+        sources = features.reshape(-1, candidates).take(places - lanes.start // candidates, axis=0)
+        sources += (rows * coded.shape[1])[:, None]
+        starts = starts.astype(np.intp if dense else np.promote_types(np.min_scalar_type(first - end), np.int32))
+        cells = starts.reshape(-1, candidates).take(places - lanes.start // candidates, axis=0).ravel()
+        cells += coded.ravel().take(sources.ravel())
         if dense:
-            counts = np.bincount(cells.ravel())
+            counts = np.bincount(cells)
             filled = np.flatnonzero(counts > 0)
-            return filled + first, counts[filled]
-        filled, counts = np.unique(cells, return_counts=True)
-        return filled.astype(np.intp) + first, counts
+            return filled + first, counts.take(filled)
+        cells.sort()
+        bounds = _run_bounds(cells)
+        return cells.take(bounds[:-1]) + first, np.diff(bounds)
+
+    def tally_node(self, coded: np.ndarray, rows: np.ndarray, place: int) -> tuple[np.ndarray, np.ndarray]:
+        """``tally`` for the many rows of one node, which is quickest if each column of ``coded`` is contiguous."""
+        rule, lane = self.rule, place * self.rule.candidates
+        features = self.features[lane : lane + rule.candidates]
+        counts = np.concatenate(
+            [np.bincount(coded[:, at].take(rows), minlength=rule.bin_counts[at] * rule.classes) for at in features]
+        )
+        filled = np.flatnonzero(counts)
+        return filled + self.lane_starts[lane] * rule.classes, counts[filled]
 
     def best_splits(self, cells: np.ndarray, counts: np.ndarray) -> Splits:
         """The split with the lowest Gini impurity for each node whose complete, ascending cells are given."""
         rule, options = self.rule, self._options(cells, counts)
-        spot, left_rows, right_rows = options.spot, options.left.sum(0), options.right.sum(0)
+        spot, (left_rows, right_rows), (left_squares, right_squares) = options[:3]
         next_spot, allowed = np.roll(spot, -1), np.minimum(left_rows, right_rows) >= rule.min_leaf
-        if rule.bin_values is None:
-            cut_spot = (spot + next_spot - 1) // 2
-        else:
-            cut_spot = self._random_spots(options)
-            allowed &= (spot <= cut_spot) & (cut_spot < next_spot)
+        if rule.bin_values is not None:
+            drawn_spot = self._random_spots(options)
+            allowed &= (spot <= drawn_spot) & (drawn_spot < next_spot)
 
         # Impurity falls as this sum rises. A node with no allowed cut gets the one that leaves all rows on the left.
-        purity = np.square(options.left).sum(0) / left_rows + np.square(options.right).sum(0) / right_rows.clip(1)
-        best = _first_maxima(np.where(allowed, purity, -right_rows), np.unique(options.lane_bounds[:: rule.candidates]))
-        lane = options.lane[best]
-        sides = [side[:, best].T.astype(np.int64) for side in (options.left, options.right)]
-        return Splits(lane // rule.candidates, self.features[lane], cut_spot[best] - self.lane_starts[lane], *sides)
+        purity = left_squares / left_rows + right_squares / np.maximum(right_rows, 1)
+        best = _first_maxima(np.where(allowed, purity, -right_rows), _distinct(options.lane_bounds[:: rule.candidates]))
+        cut_spot = (spot[best] + next_spot[best] - 1) // 2 if rule.bin_values is None else drawn_spot[best]
+        lane = options.lane(best)
+        ends = self.lane_starts[lane], spot[best] + 1, self.lane_starts[lane + 1]
+        sides = [self._class_counts(cells, counts, *side) for side in pairwise(ends)]
+        return Splits(lane // rule.candidates, self.features[lane], cut_spot - self.lane_starts[lane], *sides)
+
+    def _class_counts(self, cells: np.ndarray, counts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The rows per class within each range of spots."""
+        classes = self.rule.classes
+        first, end = np.searchsorted(cells, starts * classes), np.searchsorted(cells, ends * classes)
+        owners, inside = _ranges(first, end - first)
+        found = np.bincount(owners * classes + cells.take(inside) % classes, counts.take(inside), len(first) * classes)
+        return found.astype(np.int64).reshape(-1, classes)
 
     def _options(self, cells: np.ndarray, counts: np.ndarray) -> _Options:
-        """One running count per class covers all lanes; a side's count is the difference of two of its entries."""
+        """One running sum covers all lanes, and a side's sum is the difference of two of its entries.
+
+        The work and the memory follow the filled cells, however many classes there are.
+        """
         classes, candidates = self.rule.classes, self.rule.candidates
         spots = cells // classes
-        labels, spot_ends = cells - spots * classes, np.flatnonzero(np.append(spots[1:] != spots[:-1], True))
-        spots, running = spots[spot_ends], np.zeros((classes, len(spot_ends) + 1))
-        for label in range(classes):
-            running[label, 1:] = np.cumsum(counts * (labels == label)).take(spot_ends)
-
+        labels, spot_bounds = cells - spots * classes, _run_bounds(spots)
+        spots = spots.take(spot_bounds[:-1])
         first_place, last_place = (np.searchsorted(self.lane_starts, spots[[0, -1]], "right") - 1) // candidates
         lanes = np.arange(first_place * candidates, (last_place + 1) * candidates)
         bounds = np.searchsorted(spots, self.lane_starts[lanes[0] : lanes[-1] + 2])
-        lengths = np.diff(bounds)
-        left = running[:, 1:] - running[:, bounds[:-1]].repeat(lengths, axis=1)
-        right = running[:, bounds[1:]].repeat(lengths, axis=1) - running[:, 1:]
-        return _Options(spots, lanes.repeat(lengths), left, right, bounds)
+
+        def sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return _sides(_running(amounts).take(spot_bounds), bounds)
+
+        rows = sides(counts)
+        if classes <= 2:
+            pairs = zip(rows, sides(counts * labels))
+            squares = [np.square(both - one, dtype=float) + np.square(one, dtype=float) for both, one in pairs]
+        elif rows[0].max() <= _MOST_SQUARED:
+            left, right = _square_steps(lanes.repeat(np.diff(spot_bounds.take(bounds))), labels, counts)
+            squares = sides(left)[0], sides(right)[1]
+        else:
+            squares = sum(np.square(sides(counts * (labels == label)), dtype=float) for label in range(classes))
+        return _Options(spots, rows, tuple(squares), lanes, bounds)
 
     def _random_spots(self, options: _Options) -> np.ndarray:
         """For each option's lane, the last bin below a value drawn evenly between its lowest and highest filled bin."""
-        bounds, values = np.unique(options.lane_bounds), self.rule.bin_values
-        lanes = options.lane[bounds[:-1]]
+        bounds, values = _distinct(options.lane_bounds), self.rule.bin_values
+        lanes = options.lane(bounds[:-1])
         starts, features, place = self.lane_starts[lanes], self.features[lanes], lanes // self.rule.candidates
         low, high = options.spot[bounds[:-1]] - starts, options.spot[bounds[1:] - 1] - starts
         share = scrambled_share(self.frontier.tries[place], self.frontier.seed[place], features)
@@ -188,7 +275,7 @@ class Level:
         children = np.stack([splits.left[found], splits.right[found]], axis=1).reshape(-1, self.rule.classes)
         grown = Grove(
             grove.nodes.split(parents, splits.feature[found], splits.cut[found]),
-            np.concatenate([grove.counts, children]),
+            np.concatenate([grove.counts, children], dtype=grove.counts.dtype),
             np.concatenate([grove.depth, grove.depth[parents].repeat(2) + 1]),
         )
         grown.counts[tried.leaf] = splits.left + splits.right
@@ -208,6 +295,38 @@ class Level:
         return leaves.take(mixed_and_large & has_untried_features & (grove.depth[leaves.leaf] < rule.max_depth))
 
 
+def _splits_by_runs(
+    rule: GrowthRule, frontier: Frontier, by_row: np.ndarray, by_column: np.ndarray, rows: np.ndarray, sizes: np.ndarray
+) -> Splits:
+    """The best splits of a frontier whose ``rows`` come node after node, from a bounded number of cells at a time."""
+    starts, is_large, found = _running(sizes), sizes > LARGE_NODE_ROWS, []
+
+    def count_each(level: Level, run: np.ndarray) -> tuple[np.ndarray, ...]:
+        tallies = [level.tally_node(by_column, rows[starts[at] : starts[at + 1]], own) for own, at in enumerate(run)]
+        return tuple(map(np.concatenate, zip(*tallies)))
+
+    def count_together(level: Level, run: np.ndarray) -> tuple[np.ndarray, ...]:
+        places, inside = _ranges(starts[run], sizes[run])
+        return level.tally(by_row, rows.take(inside), places)
+
+    for places, count in ((np.flatnonzero(is_large), count_each), (np.flatnonzero(~is_large), count_together)):
+        most_filled = rule.bin_counts.max() * rule.classes if count is count_each else LARGE_NODE_ROWS
+        cells = np.minimum(sizes[places], most_filled) * rule.candidates
+        for first, end in pairwise(_run_bounds(np.cumsum(cells) // CELLS_AT_ONCE) if len(places) else ()):
+            level = Level(rule, frontier.take(run := places[first:end]))
+            splits = level.best_splits(*count(level, run))
+            found.append(splits._replace(place=run[splits.place]))
+    splits = Splits(*map(np.concatenate, zip(*found)))
+    order = np.argsort(splits.place, kind="stable")
+    return Splits(*(values[order] for values in splits))
+
+
+def added_up(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, ascending, and their summed counts."""
+    distinct, owners = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(owners, counts).astype(np.int64)
+
+
 def grow_out(
     rule: GrowthRule,
     grove: Grove,
@@ -218,12 +337,15 @@ def grow_out(
     at: np.ndarray,
 ) -> Grove:
     """Grow the subtrees of a frontier to their end, given all of its ``rows`` and the leaves that they are ``at``."""
-    coded = rule.coded(bins, labels)
+    by_row = np.ascontiguousarray(rule.coded(bins, labels))
+    by_column = by_columns(by_row)
     while len(frontier.leaf):
         places = frontier.places(grove).take(at)
         kept = np.flatnonzero(places >= 0)
+        kept = kept.take(np.argsort(places.take(kept).astype(np.min_scalar_type(len(frontier.leaf))), kind="stable"))
         rows, at = rows.take(kept), at.take(kept)
-        level = Level(rule, frontier)
-        grove, frontier = level.apply(grove, level.best_splits(*level.tally(coded, rows, places.take(kept))))
+        sizes = np.bincount(places.take(kept), minlength=len(frontier.leaf))
+        splits = _splits_by_runs(rule, frontier, by_row, by_column, rows, sizes)
+        grove, frontier = Level(rule, frontier).apply(grove, splits)
         at = grove.nodes.step(bins, rows, at)
     return grove

@@ -13,6 +13,14 @@ def pick(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarra
     return matrix.ravel("K").take(cells)
 
 
+def by_columns(matrix: np.ndarray) -> np.ndarray:
+    """``np.asfortranarray`` of a tall matrix, in pieces that fit the processor's cache."""
+    turned = np.empty(matrix.shape, matrix.dtype, order="F")
+    for start in range(0, len(matrix), 2048):
+        turned[start : start + 2048] = matrix[start : start + 2048]
+    return turned
+
+
 def halfway(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """A cut between two values that rounding never puts onto the higher one."""
     return np.clip(low / 2 + high / 2, low, np.nextafter(high, low))

@@ -1,6 +1,7 @@
 """Forests against an exhaustive search for splits, and across the ways in which the work can be divided."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +12,8 @@ from tablewright.ml.catalogue import learner_named
 from tablewright.ml.saving import SavedModel
 from tablewright.ml.trees import forest, forest_model
 from tablewright.ml.trees.forest import RandomForest
+from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, grow_out
+from tablewright.ml.trees.nodes import Nodes
 from tablewright.ml.trees.rules import node_table, write_rules
 from tablewright.plans import tasks
 from tests.cases import examples_of, frame_of
@@ -131,3 +134,23 @@ def test_single_row_survives_empty_bootstrap_samples(spark, trees):
 def test_senseless_settings_are_refused(settings):
     with pytest.raises(ValueError):
         RandomForest(**settings)
+
+
+def _growth_peak(rows: int, classes: int, candidates: int) -> int:
+    """The most bytes held while one task grows a tree on noise."""
+    random, zero = np.random.default_rng(5), np.zeros(1, int)
+    bins, labels = random.integers(0, 255, (rows, 64), np.uint8), random.integers(0, classes, rows)
+    rule = GrowthRule(np.full(64, 255), classes, candidates, max_depth=4, min_split=2, min_leaf=1, bin_values=None)
+    roots, at = np.arange(100), np.arange(rows) % 100
+    counts = np.bincount(at * classes + labels, minlength=100 * classes).reshape(100, -1)
+    grove, frontier = Grove(Nodes.leaves(100), counts, zero.repeat(100)), Frontier(roots, roots.astype("u8"), 0 * roots)
+    tracemalloc.start()
+    try:
+        assert grow_out(rule, grove, frontier, bins, labels, np.arange(rows), at).depth.max() == 4
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_growing_takes_little_memory_however_many_classes_there_are():
+    assert _growth_peak(20_000, classes=30, candidates=16) < 40 << 20
