@@ -1,39 +1,103 @@
-"""How a batch of trees is divided: a small top, and a table of bundles that hold the subtrees below it."""
+"""How a batch of trees is divided: a small top, and a table of bundles that hold the subtrees below it.
 
-from collections.abc import Iterator
+Rows lie in blocks and travel to the bundles in parcels. Each of those is one value to Spark, which so pays
+for their bytes and not for every row and tree.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.functions.draws import scrambled_copies
+from tablewright.functions.draws import scramble, scrambled_copies
+from tablewright.ml.trees.binning import Binning
 from tablewright.ml.trees.gini import Grove
-from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import values_of
+from tablewright.ml.trees.nodes import Nodes, by_columns
+from tablewright.plans.tasks import map_partitions, matrix_of, packed, values_of
+from tablewright.plans.workspace import checkpoint, partitions_for
 
 BUNDLE_SCHEMA = (
     "bundle int, roots array<int>, feature array<int>, cut array<short>, left array<int>, "
     "counts array<int>, depth array<int>"
 )
 
-_PAIRS_AT_ONCE = 200_000
-
-
-def route(
-    nodes: Nodes, trees: np.ndarray, bins: np.ndarray, bootstrap_keys: np.ndarray | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and the leaves that they reach, for a few trees at a time.
+# A block holds about this many rows at most, and fewer if their bins would take more bytes than this.
+BLOCK_ROWS = 500_000
+BLOCK_BYTES = 16 << 20
+
+
+class RowBlock(NamedTuple):
+    """Some rows with their class numbers. Each column of ``bins`` is contiguous."""
+
+    number: int
+    row_ids: np.ndarray
+    labels: np.ndarray
+    bins: np.ndarray
+
+    def route(
+        self, nodes: Nodes, trees: np.ndarray, leaves: np.ndarray | None = None, bootstrap_seed: int | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of the ``leaves``, by default every leaf, with the rows that reach it if there are any.
+
+        The roots of the ``nodes`` are the ``trees`` with these numbers. With a ``bootstrap_seed`` a row comes
+        as often as it is in the tree's sample.
+        """
+        wanted, everyone = np.full(nodes.size, leaves is None), np.arange(len(self.bins))
+        if leaves is not None:
+            wanted[leaves] = True
+            for node in nodes.inner()[::-1]:
+                wanted[node] = wanted[nodes.left[node]] or wanted[nodes.left[node] + 1]
+        keys = None if bootstrap_seed is None else scramble(bootstrap_seed, self.row_ids)
+        for root in np.flatnonzero(wanted[: len(trees)]):
+            open_nodes = [(root, everyone if keys is None else everyone.repeat(scrambled_copies(trees[root], keys)))]
+            while open_nodes:
+                node, rows = open_nodes.pop()
+                if not len(rows):
+                    continue
+                if (left := nodes.left[node]) == node:
+                    yield node, rows
+                    continue
+                right = self.bins[:, nodes.feature[node]].take(rows) > nodes.cut[node]
+                sides = (left + 1, right), (left, ~right)
+                open_nodes += [(child, rows.compress(side)) for child, side in sides if wanted[child]]
+
+
+def row_blocks(
+    examples: DataFrame, row_count: int, binning: Binning, label: Column, most_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The examples as a checkpoint with one ``block`` in each partition, all of about the same size."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        if batches := list(batches):
+            number, row_ids, labels, bins = pa.Table.from_batches(batches).columns
+            labels = values_of(labels)
+            labels = labels.astype(np.min_scalar_type(labels.max()))
+            yield [[packed(RowBlock(number[0].as_py(), values_of(row_ids), labels, by_columns(matrix_of(bins))))]]
+
+    most_rows = min(most_rows, BLOCK_ROWS, 1 + BLOCK_BYTES // len(binning.sources))
+    blocks = partitions_for(examples.sparkSession, row_count, fewest_rows=5000, most_rows=most_rows)
+    spread = examples.select("row_id", label, binning.column(examples)).repartition(blocks)
+    return checkpoint(map_partitions(spread.select(F.spark_partition_id(), "*"), pack, "block binary"), True)
+
+
+class Parcel(NamedTuple):
+    """Rows on their way to a bundle. Of the ``rows``, which point into the others, ``sizes`` go to each leaf."""
+
+    bins: np.ndarray
+    tags: np.ndarray
+    rows: np.ndarray
+    leaves: np.ndarray
+    sizes: np.ndarray
 
-    The roots of the ``nodes`` are the ``trees`` with these numbers. With ``bootstrap_keys`` a row comes
-    as often as it is in the tree's sample.
-    """
-    for some in np.array_split(np.arange(len(trees)), min(len(trees), 1 + len(trees) * len(bins) // _PAIRS_AT_ONCE)):
-        rows, roots = np.tile(np.arange(len(bins)), len(some)), some.repeat(len(bins))
-        if bootstrap_keys is not None:
-            copies = scrambled_copies(trees[some, None], bootstrap_keys).ravel()
-            rows, roots = rows.repeat(copies), roots.repeat(copies)
-        yield rows, nodes.descend(bins, rows, roots)
+    @classmethod
+    def joined(cls, parcels: Sequence["Parcel"]) -> "Parcel":
+        starts = np.cumsum([0] + [len(parcel.tags) for parcel in parcels])
+        moved = [parcel._replace(rows=parcel.rows + start) for parcel, start in zip(parcels, starts)]
+        return cls(*map(np.concatenate, zip(*moved)))
 
 
 class Top(NamedTuple):
@@ -43,18 +107,18 @@ class Top(NamedTuple):
     grove: Grove
     bundle: np.ndarray
 
-    def address(self, batch: pa.RecordBatch, rows: np.ndarray, leaves: np.ndarray) -> list:
-        """The batch's columns once per row and bundle, followed by that ``bundle`` and the row's ``leaves`` in it."""
-        destinations = self.bundle[leaves] * len(batch) + rows
-        order = np.argsort(destinations, kind="stable")
-        starts = np.flatnonzero(np.diff(destinations[order], prepend=-2 * len(batch)))
-        listed = pa.ListArray.from_arrays(np.append(starts, len(order)), leaves[order])
-        return [*batch.take(rows[order[starts]]).columns, self.bundle[leaves[order[starts]]], listed]
-
-
-def addressed_pairs(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and leaves that ``Top.address`` listed."""
-    return np.arange(len(group)).repeat(pc.list_value_length(group["leaves"])), values_of(group["leaves"])
+    def parcels(
+        self, bins: np.ndarray, tags: np.ndarray, arrivals: Iterable[tuple[int, np.ndarray]]
+    ) -> Iterator[tuple[int, Parcel]]:
+        """For each bundle, the rows that arrive at its leaves, each only once and with its tag."""
+        by_bundle, bins = defaultdict(dict), np.ascontiguousarray(bins)
+        for leaf, rows in arrivals:
+            by_bundle[int(self.bundle[leaf])][leaf] = rows.astype(np.int32)
+        for bundle, by_leaf in by_bundle.items():
+            sent, rows = np.unique(np.concatenate(list(by_leaf.values())), return_inverse=True)
+            leaves, sizes = np.array([(leaf, len(each)) for leaf, each in by_leaf.items()]).T
+            rows = rows.astype(np.min_scalar_type(len(sent)))
+            yield bundle, Parcel(bins.take(sent, axis=0), tags.take(sent), rows, leaves, sizes)
 
 
 class Bundle(NamedTuple):

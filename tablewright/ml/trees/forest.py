@@ -1,7 +1,7 @@
 """Random forests, extremely randomised trees and single trees, for any number of classes.
 
 Growth follows PLANET (Panda et al., 2009). The large nodes at the top of the trees are split one level
-per pass, from cell counts that Spark aggregates. The rows of the smaller nodes below are then shuffled
+per pass, from cell counts that are shuffled by node. The rows of the smaller nodes below are then shuffled
 into bundles of bounded size, and each bundle's subtrees are finished by one task. The subtrees stay in
 a table, because unpruned trees grow with the data; only the top, one node per task load, is held in memory.
 
@@ -10,6 +10,7 @@ freed before the next begins.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 from tablewright.functions.draws import scramble
 from tablewright.ml.base import MOST_CLASSES, Census, Learner, class_number
 from tablewright.ml.trees.binning import Binning
-from tablewright.ml.trees.bundles import BUNDLE_SCHEMA, Bundle, Top, addressed_pairs, route
+from tablewright.ml.trees.bundles import BUNDLE_SCHEMA, Bundle, Parcel, Top, row_blocks
 from tablewright.ml.trees.forest_model import ForestModel, Pruning, TreeBatch
-from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, Level, Splits, grow_out
+from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, Level, Splits, added_up, grow_out
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_batches, map_groups, matrix_of, values_of
+from tablewright.plans.tasks import map_batches, map_groups, packed, unpacked, values_of
 from tablewright.plans.workspace import checkpoint, partitions_for, remove_checkpoint
 
 # A bundle holds about BUNDLE_ROWS rows, each counted once per tree. Where that would make more than
@@ -34,14 +35,15 @@ from tablewright.plans.workspace import checkpoint, partitions_for, remove_check
 BUNDLE_ROWS = 500_000
 MOST_BUNDLES = 250_000
 MOST_BUNDLE_ROWS = 16_000_000
-# A batch has as many trees as give each core this many rows, counted once per tree, and at least one tree.
+# A batch has as many trees as give each core this many rows, counted once per tree. Every batch reads all rows,
+# so however many those are, there are no more batches than the square root of the number of trees.
 BATCH_ROWS_PER_CORE = 2_000_000
 
 
 class BinnedExamples(NamedTuple):
-    """Examples as ``row_id``, ``class`` (the label's place in ``classes``) and ``bins``."""
+    """Examples in blocks, labelled with their label's place in ``classes``."""
 
-    rows: DataFrame
+    blocks: DataFrame
     row_count: int
     classes: list[int]
     binning: Binning
@@ -50,9 +52,7 @@ class BinnedExamples(NamedTuple):
     def of(cls, examples: DataFrame, max_bins: int, most_classes: int = MOST_CLASSES) -> "BinnedExamples":
         census = Census.of(examples, most_classes)
         classes, binning = census.classes or [0], Binning.fit(examples, max_bins)
-        label = class_number(classes).alias("class")
-        rows = checkpoint(examples.select("row_id", label, binning.column(examples)))
-        return cls(rows, census.rows, classes, binning)
+        return cls(row_blocks(examples, census.rows, binning, class_number(classes)), census.rows, classes, binning)
 
 
 @dataclass(eq=False)
@@ -95,32 +95,24 @@ class RandomForest(Learner):
     def _fit(self, examples: DataFrame) -> ForestModel:
         binned = BinnedExamples.of(examples, self.max_bins, self.most_classes)
         batches = list(self.grow(binned))
-        remove_checkpoint(binned.rows)
+        remove_checkpoint(binned.blocks)
         return ForestModel(binned.classes, binned.binning, batches)
 
     def grow(self, examples: BinnedExamples) -> Iterator[TreeBatch]:
         """The trees, one batch at a time. How they are batched changes none of them."""
-        budget = BATCH_ROWS_PER_CORE * examples.rows.sparkSession.sparkContext.defaultParallelism
-        batches = min(self.trees, 1 + self.trees * examples.row_count // budget)
+        budget = BATCH_ROWS_PER_CORE * examples.blocks.sparkSession.sparkContext.defaultParallelism
+        batches = min(1 + math.isqrt(self.trees - 1), 1 + self.trees * examples.row_count // budget)
         for trees in np.array_split(np.arange(self.trees), batches):
             growth = _Growth(self, examples, trees)
             yield growth.finish_small_nodes(*growth.split_large_nodes())
 
 
-def _sampled_pairs(
-    forest: RandomForest, trees: np.ndarray, nodes: Nodes, batch: pa.RecordBatch
-) -> Iterator[tuple[np.ndarray, ...]]:
-    keys = scramble(forest.seed, values_of(batch["row_id"])) if forest.bootstrap else None
-    return route(nodes, trees, matrix_of(batch["bins"]), keys)
-
-
 class _Growth:
     """The Spark jobs that grow a batch of a forest's trees, given by their numbers."""
 
     def __init__(self, forest: RandomForest, examples: BinnedExamples, trees: np.ndarray):
-        self.spark, self.forest, self.trees, binning = examples.rows.sparkSession, forest, trees, examples.binning
-        partitions = partitions_for(self.spark, examples.row_count, fewest_rows=5000, most_rows=1_000_000)
-        self.rows = examples.rows.coalesce(partitions)
+        self.spark, self.forest, self.trees, binning = examples.blocks.sparkSession, forest, trees, examples.binning
+        self.blocks, self.bootstrap_seed = examples.blocks, forest.seed if forest.bootstrap else None
         pairs = examples.row_count * len(trees)
         most_rows = min(max(BUNDLE_ROWS, examples.row_count * forest.trees // MOST_BUNDLES), MOST_BUNDLE_ROWS)
         self.bundle_rows = 1 + pairs // partitions_for(self.spark, pairs, fewest_rows=20_000, most_rows=most_rows)
@@ -148,24 +140,23 @@ class _Growth:
         return grove, Frontier(*map(np.concatenate, zip(*waiting)))
 
     def _best_splits(self, grove: Grove, level: Level) -> Splits:
-        forest, trees, rule, places = self.forest, self.trees, self.rule, level.frontier.places(grove)
+        seed, trees, rule, places = self.bootstrap_seed, self.trees, self.rule, level.frontier.places(grove)
         node_starts = level.lane_starts[:: rule.candidates] * rule.classes
-        groups = partitions_for(self.spark, node_starts[-1], fewest_rows=50_000, most_rows=1_000_000)
-        group_starts = node_starts[:: 1 + len(node_starts) // groups]
+        most_cells = int(node_starts[-1]) * self.blocks.rdd.getNumPartitions()
+        groups = min(len(level.frontier.leaf), partitions_for(self.spark, most_cells, 400_000, most_rows=2_000_000))
 
         def tally(batch: pa.RecordBatch) -> Iterator[list]:
-            coded = rule.coded(matrix_of(batch["bins"]), values_of(batch["class"]))
-            for rows, leaves in _sampled_pairs(forest, trees, grove.nodes, batch):
-                if (counted := places[leaves] >= 0).any():
-                    cells, counts = level.tally(coded, rows[counted], places[leaves[counted]])
-                    yield [np.searchsorted(group_starts, cells, "right") - 1, cells, counts]
+            for block in unpacked(batch["block"]):
+                coded, by_group = rule.coded(block.bins, block.labels), defaultdict(list)
+                for leaf, rows in block.route(grove.nodes, trees, level.frontier.leaf, seed):
+                    by_group[places[leaf] % groups].append(level.tally_node(coded, rows, places[leaf]))
+                for group, tallies in by_group.items():
+                    yield [[group], *(np.concatenate(each)[None] for each in zip(*tallies))]
 
         def choose(group: pa.Table) -> Iterator[Splits]:
-            ordered = group.sort_by("cell")
-            yield level.best_splits(values_of(ordered["cell"]), values_of(ordered["rows"]))
+            yield level.best_splits(*added_up(values_of(group["cells"]), values_of(group["rows"])))
 
-        tallies = map_batches(self.rows, tally, "group int, cell long, rows long")
-        cells = tallies.groupBy("group", "cell").agg(F.sum("rows").alias("rows"))
+        cells = map_batches(self.blocks, tally, "group int, cells array<long>, rows array<long>")
         schema = "place long, feature long, cut long, left array<long>, right array<long>"
         chosen = map_groups(cells, "group", groups, choose, schema).toArrow().sort_by("place")
         place, feature, cut, left, right = map(values_of, chosen.columns)
@@ -175,23 +166,23 @@ class _Growth:
         """Shuffle the rows of the ``waiting`` leaves into bundles, and grow each bundle's subtrees."""
         sizes, bundle = grove.counts[waiting.leaf].sum(1), np.full(grove.nodes.size, -1)
         bundle[waiting.leaf] = (np.cumsum(sizes) - sizes // 2) // self.bundle_rows
-        forest, trees, rule, places = self.forest, self.trees, self.rule, waiting.places(grove)
+        seed, trees, rule, places = self.bootstrap_seed, self.trees, self.rule, waiting.places(grove)
         top = Top(trees, grove, bundle)
 
         def address(batch: pa.RecordBatch) -> Iterator[list]:
-            for rows, leaves in _sampled_pairs(forest, trees, grove.nodes, batch):
-                wanted = bundle[leaves] >= 0
-                yield top.address(batch.select(["class", "bins"]), rows[wanted], leaves[wanted])
+            for block in unpacked(batch["block"]):
+                arrivals = block.route(grove.nodes, trees, waiting.leaf, seed)
+                for number, parcel in top.parcels(block.bins, block.labels, arrivals):
+                    yield [[number], [packed(parcel)]]
 
         def grow(group: pa.Table) -> Iterator[list]:
-            rows, leaves = addressed_pairs(group)
-            roots = np.unique(leaves)
-            seedlings = Grove(Nodes.leaves(len(roots)), grove.counts[roots], grove.depth[roots])
+            bins, labels, rows, leaves, arrived = Parcel.joined(list(unpacked(group["parcel"])))
+            roots, at = np.unique(leaves, return_inverse=True)
+            seedlings = Grove(Nodes.leaves(len(roots)), grove.counts[roots].astype(np.int32), grove.depth[roots])
             frontier = waiting.take(places[roots])._replace(leaf=np.arange(len(roots)))
-            bins, labels = matrix_of(group["bins"]), values_of(group["class"])
-            grown = grow_out(rule, seedlings, frontier, bins, labels, rows, np.searchsorted(roots, leaves))
+            grown = grow_out(rule, seedlings, frontier, bins, labels, rows, at.repeat(arrived))
             yield [bundle[roots[:1]], *[values[None] for values in Bundle(roots, grown).arrays()]]
 
-        addressed = map_batches(self.rows, address, "class int, bins binary, bundle int, leaves array<int>")
+        addressed = map_batches(self.blocks, address, "bundle int, parcel binary")
         grown = map_groups(addressed, "bundle", bundle.max() + 1, grow, BUNDLE_SCHEMA)
         return TreeBatch.of(top, checkpoint(grown, free_shuffles=True))

@@ -11,16 +11,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import array_of, array_sum, ratio
+from tablewright.functions.columns import array_sum, ratio
 from tablewright.ml.base import Fitted, best_class
 from tablewright.ml.trees.binning import Binning
-from tablewright.ml.trees.bundles import Bundle, Top, addressed_pairs, route
+from tablewright.ml.trees.bundles import Bundle, Parcel, Top, row_blocks
 from tablewright.ml.trees.gini import Grove
 from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_arrays, map_batches, matrix_of, meet
+from tablewright.plans.tasks import map_arrays, map_batches, map_groups, meet, packed, unpacked
 from tablewright.plans.workspace import checkpoint, remove_checkpoint
 
 BROADCAST_FOREST_BYTES = 128 << 20
+# A block of rows that is being scored gets about this many votes at most, from all trees and prunings.
+BLOCK_VOTES = 10_000_000
+
+_PAIRS_AT_ONCE = 200_000
+# So many rows in a parcel take the room of one row of features.
+_PACKED_ROWS = 8
+_TALLY = "block int, row_ids binary, votes binary"
 
 
 class Pruning(NamedTuple):
@@ -61,6 +68,24 @@ class Ballot(NamedTuple):
         return votes.reshape(row_count, -1)
 
 
+class _Votes(NamedTuple):
+    """Votes for some ``rows`` of a block, as a bit per row, pruning and class, and the shares that are not zero."""
+
+    rows: np.ndarray
+    given: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, votes: np.ndarray) -> "_Votes":
+        given = votes != 0
+        return cls(rows.astype(np.int32), np.packbits(given), votes.take(np.flatnonzero(given)))
+
+    def matrix(self, width: int) -> np.ndarray:
+        votes = np.zeros((len(self.rows), width))
+        votes.ravel()[np.flatnonzero(np.unpackbits(self.given).view(bool))] = self.shares
+        return votes
+
+
 class TreeBatch(NamedTuple):
     """Some trees of a forest: their top, the table of their bundles, and their number of nodes."""
 
@@ -80,43 +105,56 @@ class TreeBatch(NamedTuple):
 
     def voter(self, prunings: Sequence[Pruning]) -> Callable[[np.ndarray], np.ndarray]:
         """The trees in one piece, as a function from bins to votes."""
-        bundles, trees = list(Bundle.read(self.bundles.toArrow())), self.top.trees
+        bundles, roots = list(Bundle.read(self.bundles.toArrow())), np.arange(len(self.top.trees))
         parts, counts, depths = zip(self.top.grove, *[bundle.grove for bundle in bundles])
         nodes = Nodes.joined(parts)
         for bundle, start in zip(bundles, np.cumsum([part.size for part in parts])):
             nodes.move(start + np.arange(len(bundle.roots)), bundle.roots)
         ballot = Ballot.of(Grove(nodes, np.concatenate(counts), np.concatenate(depths)), self._own(prunings))
-        return lambda bins: sum(ballot.votes(len(bins), rows, leaves) for rows, leaves in route(nodes, trees, bins))
 
-    def added_to(self, tally: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        """``tally`` (``row_id``, ``bins``, ``_votes``) with the votes of these trees added, as a new checkpoint."""
+        def vote(bins: np.ndarray, some: np.ndarray) -> np.ndarray:
+            rows = np.tile(np.arange(len(bins)), len(some))
+            return ballot.votes(len(bins), rows, nodes.descend(bins, rows, some.repeat(len(bins))))
+
+        def vote_in_turns(bins: np.ndarray) -> np.ndarray:
+            turns = min(len(roots), 1 + len(roots) * len(bins) // _PAIRS_AT_ONCE)
+            return sum(vote(bins, some) for some in np.array_split(roots, turns))
 
-        def plus(rows: DataFrame, votes: Column) -> DataFrame:
-            summed = F.zip_with("_votes", votes, lambda so_far, more: so_far + more)
-            return checkpoint(rows.select("row_id", "bins", summed.alias("_votes")), free_shuffles=True)
+        return vote_in_turns
 
-        if self.voting_bytes(prunings) <= BROADCAST_FOREST_BYTES:
-            return plus(tally, map_arrays(tally, self.voter(prunings), "array<double>", "bins"))
+    def added_to(self, tally: DataFrame, blocks: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
+        """``tally``, which has the votes so far for each of the ``blocks``, with those of these trees added."""
         top, prunings = self.top, self._own(prunings)
-        top_ballot = Ballot.of(top.grove, prunings)
+        top_ballot, width = Ballot.of(top.grove, prunings), len(prunings) * top.grove.counts.shape[1]
 
         def address(batch: pa.RecordBatch) -> Iterator[list]:
-            for rows, leaves in route(top.grove.nodes, top.trees, matrix_of(batch["bins"])):
-                yield top.address(batch, rows, leaves)
+            for block in unpacked(batch["block"]):
+                places = np.arange(len(block.bins), dtype=np.int32)
+                for bundle, parcel in top.parcels(block.bins, places, block.route(top.grove.nodes, top.trees)):
+                    yield [[bundle], [block.number], [1 + len(parcel.rows) // _PACKED_ROWS], [packed(parcel)]]
 
         def vote(visitors: pa.Table, bundle: pa.Table) -> Iterator[list]:
-            ballot, (rows, leaves) = top_ballot, addressed_pairs(visitors)
+            ballot = top_ballot
             if len(bundle):
                 roots, grove = next(Bundle.read(bundle))
                 ballot = Ballot.of(grove, prunings, top_ballot.take(roots))
-                leaves = grove.nodes.descend(matrix_of(visitors["bins"]), rows, np.searchsorted(roots, leaves))
-            yield [visitors["row_id"], ballot.votes(len(visitors), rows, leaves)]
-
-        schema = "row_id long, bins binary, bundle int, leaves array<int>"
-        visitors = checkpoint(map_batches(tally.select("row_id", "bins"), address, schema))
-        partial = meet(visitors, self.bundles, "bundle", F.col("row_id"), vote, "row_id long, votes array<double>")
-        sums = array_of(f"sum(votes[{index}])" for index in range(len(prunings) * top.grove.counts.shape[1]))
-        added = plus(tally.join(partial.groupBy("row_id").agg(sums.alias("votes")), "row_id"), F.col("votes"))
+            for block, (bins, places, rows, leaves, sizes) in zip(visitors["block"], unpacked(visitors["parcel"])):
+                rows, at = rows.astype(np.intp), leaves.repeat(sizes)
+                if len(bundle):
+                    at = grove.nodes.descend(bins, rows, np.searchsorted(roots, leaves).repeat(sizes))
+                yield [[block.as_py()], [None], [packed(_Votes.of(places, ballot.votes(len(places), rows, at)))]]
+
+        def add_up(group: pa.Table) -> Iterator[list]:
+            (row_ids,) = unpacked(ids := group["row_ids"].drop_null())
+            sums = np.zeros((len(row_ids), width))
+            for votes in unpacked(group["votes"].drop_null()):
+                sums[votes.rows] += votes.matrix(width)
+            yield [group["block"][:1], ids, [packed(_Votes.of(np.arange(len(sums)), sums))]]
+
+        visitors = checkpoint(map_batches(blocks, address, "bundle int, block int, load long, parcel binary"))
+        partial = meet(visitors, self.bundles, "bundle", F.col("block"), vote, _TALLY, load=F.col("load"))
+        added = map_groups(tally.unionByName(partial), "block", blocks.rdd.getNumPartitions(), add_up, _TALLY)
+        added = checkpoint(added, free_shuffles=True)
         remove_checkpoint(visitors)
         return added
 
@@ -125,13 +163,24 @@ def _with_tallied_votes(
     examples: DataFrame, binning: Binning, classes: int, batches: Iterable[TreeBatch], prunings: Sequence[Pruning]
 ) -> DataFrame:
     """Add ``_votes``, batch after batch. Only the running sums are kept, so the space needed is that of one batch."""
-    nothing = F.array_repeat(F.lit(0.0), classes * len(prunings)).alias("_votes")
-    tally = examples.select("row_id", binning.column(examples), nothing)
-    for number, batch in enumerate(batches):
-        before, tally = tally, batch.added_to(tally, prunings)
-        if number:
-            remove_checkpoint(before)
-    return examples.join(tally.drop("bins"), "row_id")
+    width = classes * len(prunings)
+
+    def blank(batch: pa.RecordBatch) -> Iterator[list]:
+        return ([[block.number], [packed(block.row_ids)], [None]] for block in unpacked(batch["block"]))
+
+    def by_row(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row_ids, votes in zip(unpacked(batch["row_ids"]), unpacked(batch["votes"])):
+            pieces = min(len(row_ids), 1 + len(row_ids) * width // _PAIRS_AT_ONCE)
+            yield from zip(np.array_split(row_ids, pieces), np.array_split(votes.matrix(width), pieces))
+
+    most_rows = max(2000, BLOCK_VOTES // max(4 * width, sum(pruning.trees for pruning in prunings)))
+    blocks = row_blocks(examples, examples.count(), binning, F.lit(0), most_rows)
+    tally = map_batches(blocks, blank, _TALLY)
+    for batch in batches:
+        before, tally = tally, batch.added_to(tally, blocks, prunings)
+        remove_checkpoint(before)
+    remove_checkpoint(blocks)
+    return examples.join(map_batches(tally, by_row, "row_id long, _votes array<double>").hint("merge"), "row_id")
 
 
 def with_pruned_predictions(

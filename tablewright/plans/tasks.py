@@ -95,6 +95,16 @@ def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(packed.buffers()[1], np.uint8, len(packed) * width, packed.offset * width).reshape(-1, width)
 
 
+def packed(value: object) -> bytes:
+    """Arrays, or a record of them, as one binary value that only the steps of this run read."""
+    return pickle.dumps(value, protocol=5)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray) -> Iterator:
+    """What was ``packed`` into each value of a column."""
+    return (pickle.loads(value.as_buffer()) for value in column)
+
+
 def to_arrow(column, data_type: pa.DataType) -> pa.Array:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -191,15 +201,17 @@ def meet(
     identity: Column,
     step: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
+    load: Column | None = None,
 ) -> DataFrame:
     """Run ``step(visitors, residents)`` for each ``key`` that has visitors.
 
     A key has few residents but may draw any number of visitors. Those of a crowded key are cut, by
     their ``identity``, into slices of about ``GROUP_ROWS``, and each slice meets a copy of the residents.
-    The visitors are read more than once, so they should be checkpointed.
+    A visitor counts as ``load`` rows, by default one. The visitors are read more than once, so they should
+    be checkpointed.
     """
     declared = _declare(visitors, schema)
-    sizes, slices = visitors.groupBy(key).count(), F.lit(1)
+    sizes, slices = visitors.groupBy(key).agg(F.sum(F.lit(1) if load is None else load).alias("count")), F.lit(1)
     total, largest = (value or 0 for value in sizes.select(F.sum("count"), F.max("count")).first())
     if largest > GROUP_ROWS:
         needed = F.ceil(F.col("count") / GROUP_ROWS).cast("int")

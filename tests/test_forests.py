@@ -154,3 +154,8 @@ def _growth_peak(rows: int, classes: int, candidates: int) -> int:
 
 def test_growing_takes_little_memory_however_many_classes_there_are():
     assert _growth_peak(20_000, classes=30, candidates=16) < 40 << 20
+
+
+def test_more_rows_do_not_mean_ever_more_passes_over_them(examples, monkeypatch):
+    monkeypatch.setattr(forest, "BATCH_ROWS_PER_CORE", 1)
+    assert len(RandomForest(trees=4, max_depth=2).fit(examples).batches) == 2
