@@ -202,13 +202,14 @@ def meet(
     step: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
     load: Column | None = None,
+    resident_rows: int = 0,
 ) -> DataFrame:
     """Run ``step(visitors, residents)`` for each ``key`` that has visitors.
 
     A key has few residents but may draw any number of visitors. Those of a crowded key are cut, by
     their ``identity``, into slices of about ``GROUP_ROWS``, and each slice meets a copy of the residents.
-    A visitor counts as ``load`` rows, by default one. The visitors are read more than once, so they should
-    be checkpointed.
+    A visitor counts as ``load`` rows, by default one, and the tasks are sized to hold the ``resident_rows`` too.
+    The visitors are read more than once, so they should be checkpointed.
     """
     declared = _declare(visitors, schema)
     sizes, slices = visitors.groupBy(key).agg(F.sum(F.lit(1) if load is None else load).alias("count")), F.lit(1)
@@ -219,7 +220,8 @@ def meet(
         size = 16 * total // GROUP_ROWS
         visitors, residents = [lookup_join(side, crowded, [key], "left", size) for side in (visitors, residents)]
         slices = F.coalesce("_slices", slices)
-    tasks = partitions_for(visitors.sparkSession, total, fewest_rows=1000, most_rows=2 * GROUP_ROWS)
+    busy = partitions_for(visitors.sparkSession, total, fewest_rows=1000, most_rows=2 * GROUP_ROWS)
+    tasks = max(busy, resident_rows // GROUP_ROWS)
 
     def grouped(side: DataFrame, slice_number: Column):
         sliced = side.withColumn(_SLICE, slice_number).drop("_slices")

@@ -93,3 +93,25 @@ def test_classes_far_apart_have_no_borderline_rows(spark):
     labels = [0] * 30 + [1] * 12
     examples = examples_of(spark, [[1000 * label + number] for number, label in enumerate(labels)], labels)
     assert BorderlineSmote().synthesise(examples).isEmpty()
+
+
+def test_copies_are_found_without_sorting_or_shuffling_the_features(spark):
+    examples = examples_of(spark, [[1.0]] * 9 + [[2.0]], [0] * 10)
+    kept = search._first_copies(examples, 2)
+    assert_rows(kept.select("row_id"), [(0,), (1,), (9,)])
+    ranked = next(line for line in plan_of(kept).split("WindowGroupLimit")[-1].splitlines()[1:] if "Sort" not in line)
+    assert "label" not in ranked
+
+
+def test_tasks_are_sized_by_the_candidates_too(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "GROUP_ROWS", 100)
+    sizes, meet = [], tasks.meet
+
+    def counted(*sides, **options):
+        met = meet(*sides, **options)
+        sizes.append(met.rdd.getNumPartitions())
+        return met
+
+    monkeypatch.setattr(search, "meet", counted)
+    nearest_neighbours(examples_of(spark, [[0.0] * 4], [0]), examples_of(spark, _points("outliers", 600), [0] * 600), 1)
+    assert min(sizes) >= 6
