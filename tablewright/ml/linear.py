@@ -20,10 +20,17 @@ from tablewright.plans.workspace import checkpoint, partitions_for
 
 log = logging.getLogger(__name__)
 
+# A solver's task reads about this many numbers at most, however long a row is.
+PARTITION_VALUES = 16_000_000
 
-def _instances(examples: DataFrame, features: Column, census: Census) -> DataFrame:
-    """Vectors and class numbers, laid out by key so that MLlib's sums do not depend on the input's layout."""
-    partitions = partitions_for(examples.sparkSession, census.rows, fewest_rows=1000, most_rows=500_000)
+
+def _instances(examples: DataFrame, features: Column, census: Census, width: int = 0) -> DataFrame:
+    """Vectors and class numbers, laid out by key so that MLlib's sums do not depend on the input's layout.
+
+    ``width`` is the length of the ``features`` where they are longer than the examples' own.
+    """
+    most_rows = min(500_000, 1 + PARTITION_VALUES // max(1, width, census.width))
+    partitions = partitions_for(examples.sparkSession, census.rows, fewest_rows=1000, most_rows=most_rows)
     label = class_number(census.classes).alias("label")
     ordered = examples.repartition(partitions, "row_id").sortWithinPartitions("row_id")
     return checkpoint(ordered.select(array_to_vector(features).alias("features"), label))
@@ -102,7 +109,8 @@ class LinearSvm(Learner):
         solver = classification.LinearSVC(
             regParam=weight, standardization=False, tol=self.tolerance, maxIter=self.max_iterations
         )
-        fitted = solver.fit(_instances(examples, inputs.column(examples), census))
+        width = inputs.mixing.shape[1] if isinstance(inputs, GaussianFeatures) else census.width
+        fitted = solver.fit(_instances(examples, inputs.column(examples), census, width))
         return _linear_model(inputs, fitted, fitted.summary().totalIterations)
 
 
