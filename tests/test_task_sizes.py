@@ -1,8 +1,11 @@
 """No task gets an outsized share of the examples."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablewright.ml import linear
+from tablewright.ml.examples import select_usable
+from tablewright.plans import workspace
 from tests.cases import examples_of
 
 
@@ -13,3 +16,11 @@ def test_solver_tasks_are_sized_by_the_length_of_the_kernel_features(spark, monk
     examples = examples_of(spark, np.random.default_rng(1).normal(size=(300, 4)), np.arange(300) % 2)
     linear.KernelSvm(landmarks=20, max_iterations=1).fit(examples)
     assert sizes == [6]
+
+
+def test_examples_are_spread_although_their_table_has_many_empty_splits(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "EVEN_PARTITION_ROWS", 100)
+    splits = 2 * spark.sparkContext.defaultParallelism
+    lopsided = spark.range(800 * splits, numPartitions=splits).where("id < 800")
+    files = select_usable(lopsided, F.lit(True)).select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert tuple(files.select(F.sum("count"), F.max("count") <= 100).first()) == (800, True)
