@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import named, unused_name
 from tablewright.plans.joins import lookup_join
-from tablewright.plans.tasks import settle_worker, ship_package, to_arrow
+from tablewright.plans.tasks import return_free_memory, settle_worker, ship_package, to_arrow
 
 WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 CHUNK_BYTES = 1 << 19
@@ -74,6 +74,7 @@ def map_texts(rows: DataFrame, step: Callable[..., Sequence], schema: str, text:
             for chunk in chunks(columns[0]):
                 found = zip(step(*(column[chunk] for column in columns)), fields, strict=True)
                 yield pa.StructArray.from_arrays([to_arrow(each, field.type) for each, field in found], fields=fields)
+        return_free_memory()
 
     def results_of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return results(zip(batches))

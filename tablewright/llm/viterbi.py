@@ -10,9 +10,9 @@ such a step 0 and any other minus infinity makes the best path exactly the byte-
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import partial
 from itertools import pairwise
 from math import inf
+from sys import intern
 
 UNKNOWN_PENALTY = 10.0
 MOST_REMEMBERED = 1_000_000
@@ -21,6 +21,8 @@ MOST_REMEMBERED = 1_000_000
 type Boundary = tuple[float, str, int, tuple[int, ...]]
 
 _START: Boundary = (0.0, "", 0, ())
+# Negating makes a new object each time, and most remembered scores are this one.
+_NEVER = -inf
 
 
 class _Memo(dict):
@@ -36,6 +38,19 @@ class _Memo(dict):
         return value
 
 
+class _Row(dict):
+    """A ``_Memo`` of a function whose ``first`` argument is fixed. Thousands of them share the one function."""
+
+    __slots__ = ("compute", "first")
+
+    def __init__(self, compute: Callable, first: str):
+        self.compute, self.first = compute, first
+
+    def __missing__(self, key: str):
+        value = self[intern(key)] = self.compute(self.first, key)
+        return value
+
+
 def _meeting_point(window: list[Boundary], survivors: int) -> int:
     """The last boundary that lies on the paths into all of the last ``survivors`` boundaries."""
     paths = ((1 << survivors) - 1) << (len(window) - survivors)
@@ -62,23 +77,24 @@ class PieceSearch:
     ):
         self.ids, self.scores, self.spell, self.byte_pair = ids, scores, spell, byte_pair
         self.longest = max(map(len, ids), default=1)
-        self._beginnings = {piece[:length] for piece in ids for length in range(1, len(piece) + 1)}
+        self._beginnings = {intern(piece[:length]) for piece in ids for length in range(1, len(piece) + 1)}
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._merges = _Memo(self._merges_of)
         self._forget()
 
     def _forget(self) -> None:
         self._remembered = 0
-        self._states = _Memo(self._state)
-        self._steps = _Memo(lambda piece: _Memo(partial(self._step_score, piece)))
+        next_state, step_score = self._next_state, self._step_score
+        self._states = _Memo(lambda recent: (_Row(next_state, recent), self._endings_of(recent), len(recent)))
+        self._endings = _Memo(lambda piece: (intern(piece), len(piece), self._ids_of(piece), _Row(step_score, piece)))
+
+    def _ids_of(self, piece: str) -> tuple[int, ...]:
+        return (self.ids[piece],) if piece in self.ids else self.spell(piece)
 
-    def _state(self, recent: str) -> tuple[_Memo, list[tuple], int]:
-        """Where the text ends in ``recent``: the next states, the pieces that end here, and how far back they reach."""
-        pieces = [recent[start:] for start in range(len(recent)) if recent[start:] in self.ids]
-        endings = [(piece, len(piece), (self.ids[piece],), self._steps[piece]) for piece in pieces]
-        if recent and recent[-1] not in self.ids:
-            endings.append((recent[-1], 1, self.spell(recent[-1]), self._steps[recent[-1]]))
-        return _Memo(partial(self._next_state, recent)), endings, len(recent)
+    def _endings_of(self, recent: str) -> tuple[tuple, ...]:
+        """The pieces that end where the text ends in ``recent``. All states share one entry for each piece."""
+        pieces = (recent[start:] for start in range(len(recent)))
+        return tuple(self._endings[intern(piece)] for piece in pieces if piece in self.ids or len(piece) == 1)
 
     def _next_state(self, recent: str, character: str) -> tuple:
         self._remembered += 1
@@ -89,15 +105,15 @@ class PieceSearch:
 
     def _merges_of(self, piece: str) -> list[tuple[str, str, float]]:
         """At each stage of merging a piece: its first and last part, and the next merge's score. Empty if it fails."""
-        parts, stages = list(piece), []
+        parts, stages = list(map(intern, piece)), []
         while len(parts) > 1:
             scores = [self.scores.get(left + right, -inf) for left, right in pairwise(parts)]
             at = scores.index(max(scores))
             if scores[at] == -inf:
                 return []
             stages.append((parts[0], parts[-1], scores[at]))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*stages, (piece, piece, -inf)]
+            parts[at : at + 2] = [intern(parts[at] + parts[at + 1])]
+        return [*stages, (piece, piece, _NEVER)]
 
     def _step_score(self, piece: str, previous: str) -> float:
         self._remembered += 1
@@ -113,7 +129,7 @@ class PieceSearch:
             if left_score == right_score == -inf:
                 return 0.0
             left, right = (left[1:], right) if left_score >= right_score else (left, right[1:])
-        return -inf
+        return _NEVER
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of the best split. They come out while the characters are still being read."""
