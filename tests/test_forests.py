@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 
 from tablewright.ml.catalogue import learner_named
+from tablewright.ml.examples import FeatureLayout
 from tablewright.ml.saving import SavedModel
+from tablewright.ml.studies import ablate
+from tablewright.ml.training import Sets
 from tablewright.ml.trees import forest, forest_model
 from tablewright.ml.trees.forest import RandomForest
 from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, grow_out
@@ -159,3 +162,16 @@ def test_growing_takes_little_memory_however_many_classes_there_are():
 def test_more_rows_do_not_mean_ever_more_passes_over_them(examples, monkeypatch):
     monkeypatch.setattr(forest, "BATCH_ROWS_PER_CORE", 1)
     assert len(RandomForest(trees=4, max_depth=2).fit(examples).batches) == 2
+
+
+def test_ablation_scores_only_the_rows_that_it_reports_on(examples, monkeypatch):
+    scored, transform = [], forest_model.ForestModel._transform
+
+    def counted(model, rows):
+        scored.append(rows.count())
+        return transform(model, rows)
+
+    monkeypatch.setattr(forest_model.ForestModel, "_transform", counted)
+    sets = Sets(examples.selectExpr("*", "if(row_id % 10 = 0, 'test', 'train') AS fold"))
+    ablate(RandomForest(trees=1, max_depth=1), sets, FeatureLayout("id", tuple(NAMES)), ["c"])
+    assert scored == [45, 45, 45]
