@@ -175,3 +175,15 @@ def test_ablation_scores_only_the_rows_that_it_reports_on(examples, monkeypatch)
     sets = Sets(examples.selectExpr("*", "if(row_id % 10 = 0, 'test', 'train') AS fold"))
     ablate(RandomForest(trees=1, max_depth=1), sets, FeatureLayout("id", tuple(NAMES)), ["c"])
     assert scored == [45, 45, 45]
+
+
+def test_a_large_node_that_loses_few_rows_is_not_counted_again(monkeypatch):
+    rows, zero = np.arange(5000), np.zeros(1, int)
+    bins, labels = (rows[:, None] == np.arange(20)).astype(np.uint8), 1 * (rows < 20)
+    rule = GrowthRule(np.full(20, 2), 2, 20, max_depth=24, min_split=2, min_leaf=1, bin_values=None)
+    seedling = Grove(Nodes.leaves(1), np.bincount(labels)[None], zero), Frontier(zero, zero.astype("u8"), zero)
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *call, **how: counted.append(len(call[0])) or bincount(*call, **how))
+    grown = grow_out(rule, *seedling, bins, labels, rows, 0 * rows)
+    assert grown.counts[1::2].tolist() == [[4980, ones] for ones in range(19, -1, -1)]
+    assert sum(counted) < 2 * bins.size
