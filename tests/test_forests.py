@@ -13,7 +13,7 @@ from tablewright.ml.examples import FeatureLayout
 from tablewright.ml.saving import SavedModel
 from tablewright.ml.studies import ablate
 from tablewright.ml.training import Sets
-from tablewright.ml.trees import forest, forest_model
+from tablewright.ml.trees import bundles, forest, forest_model
 from tablewright.ml.trees.forest import RandomForest
 from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, grow_out
 from tablewright.ml.trees.nodes import Nodes
@@ -187,3 +187,13 @@ def test_a_large_node_that_loses_few_rows_is_not_counted_again(monkeypatch):
     grown = grow_out(rule, *seedling, bins, labels, rows, 0 * rows)
     assert grown.counts[1::2].tolist() == [[4980, ones] for ones in range(19, -1, -1)]
     assert sum(counted) < 2 * bins.size
+
+
+def test_bootstrap_is_drawn_only_for_the_rows_of_open_leaves(monkeypatch):
+    ids, drawn, copies = np.arange(1000), [], bundles.scrambled_copies
+    block = bundles.RowBlock(0, ids, 0 * ids, (ids[:, None] >= 30).astype(np.uint8))
+    stump = Nodes.leaves(1).split(np.array([0]), 0, 0)
+    monkeypatch.setattr(bundles, "scrambled_copies", lambda tree, keys: drawn.append(len(keys)) or copies(tree, keys))
+    ((leaf, rows),) = block.route(stump, np.array([7]), np.array([1]), bootstrap_seed=3)
+    assert (leaf, drawn) == (1, [30])
+    np.testing.assert_array_equal(rows, ids[:30].repeat(copies(7, bundles.scramble(3, ids))[:30]))
