@@ -14,6 +14,7 @@ from tablewright.ml.trees import boosting, gradients, teams
 from tablewright.ml.trees.adaptive import AdaBoost
 from tablewright.ml.trees.boosting import Booster
 from tablewright.ml.trees.losses import LogLoss, SquaredError, Tweedie
+from tablewright.ml.trees.nodes import Nodes
 from tests.cases import examples_of, frame_of
 from tests.helpers import assert_rows
 
@@ -181,3 +182,18 @@ def test_adaptive_boosting_stops_at_no_error_and_at_chance(spark):
     (perfect,) = AdaBoost().fit(examples_of(spark, [[5, 1], [5, 2], [5, 3]], [1, 1, 0])).stumps
     assert perfect == (1, 2.5, 1, 0, 0.0, 1.0)
     assert not AdaBoost().fit(examples_of(spark, [[1], [1]], [0, 1])).stumps
+
+
+def test_narrow_features_are_counted_jointly_and_give_the_same_histograms():
+    random, bin_counts, rows = np.random.default_rng(2), np.array([3, 256, 1, 7, 2, 12, 5]), np.arange(999)
+    bins = np.asfortranarray(random.integers(0, bin_counts, (999, 7)), np.uint8)
+    block = gradients.Block(rows, bins, rows % 5, random.integers(0, 3, (1, 999)))
+    progress = gradients._Progress(np.ones((1, 999)), np.packbits(block.copies > 0, axis=1))
+    root = Nodes.leaves(1)
+    request = gradients.Request(lambda labels, margins: labels + 1j * margins, [0], bin_counts, root, root.left)
+    in_cell = np.column_stack([column[:, None] == np.arange(size) for column, size in zip(bins.T, bin_counts)])
+    expected = [(block.labels + 1j) * block.copies @ in_cell, block.copies @ in_cell]
+    for tree_rows in (0, 999, 10**6):
+        counted = request._replace(count_rows=True, tree_rows=tree_rows)._counted([(block, progress)])
+        np.testing.assert_array_equal(counted, expected)
+    assert [group.columns for group in gradients._Joint.cover(bin_counts, 4096)] == [[1, 5, 2], [3, 6, 0, 4]]
