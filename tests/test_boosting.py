@@ -197,3 +197,8 @@ def test_narrow_features_are_counted_jointly_and_give_the_same_histograms():
         counted = request._replace(count_rows=True, tree_rows=tree_rows)._counted([(block, progress)])
         np.testing.assert_array_equal(counted, expected)
     assert [group.columns for group in gradients._Joint.cover(bin_counts, 4096)] == [[1, 5, 2], [3, 6, 0, 4]]
+
+
+def test_fitted_rounds_take_few_bytes_per_node(examples):
+    (stage,) = Booster(rounds=1, max_depth=2).fit(examples).stages
+    assert sum(values.nbytes for values in (*stage.nodes, stage.values)) <= 12 * stage.nodes.size
