@@ -270,17 +270,50 @@ class Level:
 
     def _random_spots(self, options: _Options) -> np.ndarray:
         """For each option's lane, the last bin below a value drawn evenly between its lowest and highest filled bin."""
-        bounds, values = _distinct(options.lane_bounds), self.rule.bin_values
+        bounds = _distinct(options.lane_bounds)
         lanes = options.lane(bounds[:-1])
-        starts, features, place = self.lane_starts[lanes], self.features[lanes], lanes // self.rule.candidates
+        starts = self.lane_starts[lanes]
         low, high = options.spot[bounds[:-1]] - starts, options.spot[bounds[1:] - 1] - starts
+        return (starts + self._random_cuts(lanes, low, high)).repeat(np.diff(bounds))
+
+    def _random_cuts(self, lanes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For each of the ``lanes``, the last bin below a value drawn evenly between its bins ``low`` and ``high``."""
+        cuts, wide, values = low.astype(np.intp), np.flatnonzero(high - low > 1), self.rule.bin_values.ravel()
+        features, place = self.features[lanes[wide]], lanes[wide] // self.rule.candidates
+        first = features * self.rule.bin_values.shape[1]
+        low, high = first + low[wide], first + high[wide]
         share = scrambled_share(self.frontier.tries[place], self.frontier.seed[place], features)
-        drawn = values[features, low] * (1 - share) + values[features, high] * share
-        while (high - low > 1).any():
-            middle = (low + high) // 2
-            below = (values[features, middle] <= drawn) | (middle == low)
-            low, high = np.where(below, middle, low), np.where(below, high, middle)
-        return (starts + low).repeat(np.diff(bounds))
+        drawn, unsettled = values[low] * (1 - share) + values[high] * share, np.arange(len(wide))
+        while len(unsettled := unsettled[high[unsettled] - low[unsettled] > 1]):
+            middle = (low[unsettled] + high[unsettled]) // 2
+            below = values[middle] <= drawn[unsettled]
+            low[unsettled[below]], high[unsettled[~below]] = middle[below], middle[~below]
+        cuts[wide] = low - first
+        return cuts
+
+    def random_splits(self, bins: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> Splits:
+        """``best_splits`` for random cuts, from the ``gathered`` bins of all rows, ordered by node and then by label.
+
+        A lane's one cut needs only its two outer bins and the rows on its left, so no cells are counted.
+        """
+        rule, nodes, starts = self.rule, np.arange(len(sizes)), _running(sizes)[:-1]
+        bins = np.ascontiguousarray(bins.T)
+        low, high = (outer.reduceat(bins, starts, axis=1).T.ravel() for outer in (np.minimum, np.maximum))
+        cuts = self._random_cuts(np.arange(len(low)), low, high).reshape(len(sizes), -1)
+        goes_left = bins <= cuts.T.astype(bins.dtype).repeat(sizes, axis=1)
+        bounds = np.union1d(starts, _run_bounds(labels))
+        owners = labels[bounds[:-1]], np.searchsorted(starts, bounds[:-1], "right") - 1
+        left = np.zeros((rule.classes, len(sizes), rule.candidates), np.int64)
+        totals = np.zeros((rule.classes, len(sizes), 1), np.int64)
+        left[owners] = np.add.reduceat(goes_left, bounds[:-1], axis=1, dtype=np.min_scalar_type(sizes.max())).T
+        totals[owners] = np.diff(bounds)[:, None]
+        sides = left, totals - left
+        allowed = np.minimum(*(side.sum(0) for side in sides)) >= rule.min_leaf
+        purity = sum(np.square(side, dtype=float).sum(0) / np.maximum(side.sum(0), 1) for side in sides)
+        best = (purity * allowed).argmax(1)
+        left = np.where(allowed[nodes, best], left[:, nodes, best], totals[..., 0]).T
+        feature = self.features[nodes * rule.candidates + best]
+        return Splits(nodes, feature, cuts[nodes, best], left, totals[..., 0].T - left)
 
     def apply(self, grove: Grove, splits: Splits) -> tuple[Grove, Frontier]:
         """The trees after the ``splits``, given by ascending place, and the leaves that remain to be split."""
@@ -349,6 +382,7 @@ class _Search:
 
     def __init__(self, rule: GrowthRule, bins: np.ndarray, labels: np.ndarray):
         self.rule, self.placed, self.tables = rule, rule.placed(bins, labels), {}
+        self.bins, self.labels = np.ascontiguousarray(bins), labels
         self.lanes = [slice(*ends) for ends in pairwise(rule.table_starts.tolist())]
         self.small_rows = max(LARGE_NODE_ROWS, self.lanes[-1].stop // len(self.lanes))
 
@@ -370,6 +404,8 @@ class _Search:
 
     def _split_small(self, level: Level, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Splits:
         rows = rows.take(_ranges(starts, sizes)[1])
+        if self.rule.bin_values is not None:
+            return level.random_splits(level.gathered(self.bins, rows, sizes), self.labels.take(rows), sizes)
         return level.best_splits(*level.tally(self.placed, rows, sizes))
 
     def hand_down(self, crowd: _Crowd, grove: Grove, places: np.ndarray, goes_right: np.ndarray) -> None:
@@ -418,6 +454,9 @@ def grow_out(
     at: np.ndarray,
 ) -> Grove:
     """Grow the subtrees of a frontier to their end, given all of its ``rows`` and the leaves that they are ``at``."""
+    if rule.bin_values is not None:
+        by_label = np.argsort(labels.take(rows), kind="stable")
+        rows, at = rows.take(by_label), at.take(by_label)
     search, by_column = _Search(rule, bins, labels), by_columns(bins)
     crowd = _Crowd.of(places := frontier.places(grove), rows, at)
     while len(frontier.leaf):

@@ -15,7 +15,7 @@ from tablewright.ml.studies import ablate
 from tablewright.ml.training import Sets
 from tablewright.ml.trees import bundles, forest, forest_model
 from tablewright.ml.trees.forest import RandomForest
-from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, grow_out
+from tablewright.ml.trees.gini import Frontier, Grove, GrowthRule, Level, grow_out
 from tablewright.ml.trees.nodes import Nodes
 from tablewright.ml.trees.rules import node_table, write_rules
 from tablewright.plans import tasks
@@ -189,6 +189,27 @@ def test_a_large_node_that_loses_few_rows_is_not_counted_again(monkeypatch):
     assert sum(counted) < 2 * bins.size
 
 
+@pytest.mark.parametrize("classes", [2, 5])
+def test_random_cuts_of_small_nodes_need_no_cells_and_give_the_tree_that_cells_give(monkeypatch, classes):
+    random, zero, rows = np.random.default_rng(8), np.zeros(1, int), np.arange(4000)
+    bin_counts = np.array([256, 40, 3, 2, 1, 1, 1])
+    bins, labels = random.integers(0, bin_counts, (4000, 7)).astype(np.uint8), random.integers(0, classes, 4000)
+    rule = GrowthRule(bin_counts, classes, 2, 9, 8, 3, bin_values=np.tile(np.arange(256.0) ** 2, (7, 1)))
+    seedling = Grove(Nodes.leaves(1), np.bincount(labels)[None], zero), Frontier(zero, zero.astype("u8"), zero)
+    (expected, frontier), at, coded = seedling, 0 * rows, rule.coded(bins, labels)
+    while len(frontier.leaf):
+        level = Level(rule, frontier)
+        tallies = [level.tally_node(coded, rows[at == leaf], place) for place, leaf in enumerate(frontier.leaf)]
+        expected, frontier = level.apply(expected, level.best_splits(*map(np.concatenate, zip(*tallies))))
+        at = expected.nodes.step(bins, rows, at)
+    np.testing.assert_equal(grow_out(rule, *seedling, bins, labels, rows, 0 * rows), expected)
+    monkeypatch.setattr("tablewright.ml.trees.gini.LARGE_NODE_ROWS", len(rows))
+    monkeypatch.setattr(Level, "best_splits", lambda *_: pytest.fail("cells were counted"))
+    grown = grow_out(rule, *seedling, bins, labels, rows, 0 * rows)
+    assert grown.depth.max() == 9
+    np.testing.assert_equal(grown, expected)
+
+
 def test_bootstrap_is_drawn_only_for_the_rows_of_open_leaves(monkeypatch):
     ids, drawn, copies = np.arange(1000), [], bundles.scrambled_copies
     block = bundles.RowBlock(0, ids, 0 * ids, (ids[:, None] >= 30).astype(np.uint8))
