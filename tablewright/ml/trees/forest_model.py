@@ -60,11 +60,15 @@ class Ballot(NamedTuple):
 
     def votes(self, row_count: int, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """Per row, for each pruning and then each class, the summed shares of the leaves that the row reached."""
-        votes, trees = np.zeros((row_count, len(self.shares), self.shares[0].shape[1])), self.tree[leaves]
+        classes, trees = self.shares[0].shape[1], self.tree[leaves]
+        votes = np.zeros((row_count, len(self.shares), classes))
         for index, pruning in enumerate(self.prunings):
             if (voting := trees < pruning.trees).any():
-                for label, shares in enumerate(self.shares[index].take(leaves, axis=0).T):
-                    votes[:, index, label] = np.bincount(rows, shares * voting, row_count)
+                # A leaf holds few of the classes, so only the shares that are not zero are added.
+                shares = self.shares[index].take(leaves.compress(voting), axis=0)
+                pairs = (given := np.flatnonzero(shares != 0)) // classes
+                cells = given + (rows.compress(voting).take(pairs) - pairs) * classes
+                votes[:, index] = np.bincount(cells, shares.take(given), row_count * classes).reshape(-1, classes)
         return votes.reshape(row_count, -1)
 
 

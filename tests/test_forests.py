@@ -218,3 +218,12 @@ def test_bootstrap_is_drawn_only_for_the_rows_of_open_leaves(monkeypatch):
     ((leaf, rows),) = block.route(stump, np.array([7]), np.array([1]), bootstrap_seed=3)
     assert (leaf, drawn) == (1, [30])
     np.testing.assert_array_equal(rows, ids[:30].repeat(copies(7, bundles.scramble(3, ids))[:30]))
+
+
+def test_votes_are_added_only_for_the_classes_that_a_leaf_holds(monkeypatch):
+    leaves, added, bincount = np.arange(40), [], np.bincount
+    ballot = forest_model.Ballot([forest_model.Pruning(30)], tree=leaves, shares=[np.eye(40)])
+    monkeypatch.setattr(np, "bincount", lambda *call: added.append(len(call[0])) or bincount(*call))
+    votes = ballot.votes(2, leaves % 2, leaves)
+    np.testing.assert_array_equal(votes, [(leaves % 2 == row) & (leaves < 30) for row in (0, 1)])
+    assert sum(added) == 30
