@@ -24,25 +24,35 @@ class Metric(NamedTuple):
         return np.where(is_code, self.code_penalty * (differences != 0), np.square(differences))
 
 
-def _even_cut(points: np.ndarray, fewest: int, metric: Metric) -> tuple[int, float] | None:
-    """A cut near the median of the widest axis that has one with ``fewest`` points on both sides."""
+def _widest_first(points: np.ndarray, metric: Metric) -> np.ndarray:
     spread = np.sqrt(metric.terms(points - np.median(points, axis=0))).mean(0)
-    for axis in np.argsort(-spread, kind="stable"):
-        values = np.sort(points[:, axis])[fewest - 1 : len(points) - fewest + 1]
+    return np.argsort(-spread, kind="stable")
+
+
+def _even_cut(points: np.ndarray, inside: np.ndarray, axes: np.ndarray, fewest: int) -> tuple[int, float] | None:
+    """A cut near the median of the points ``inside``, on the first axis that leaves ``fewest`` on both sides."""
+    for axis in axes:
+        values = np.sort(points[inside, axis])[fewest - 1 : len(inside) - fewest + 1]
         if len(rises := np.flatnonzero(values[1:] > values[:-1])):
             middle = rises[np.abs(rises + 1 - len(values) / 2).argmin()]
             return axis, halfway(values[middle], values[middle + 1])
     return None
 
 
-def cut_space(points: np.ndarray, box_points: int, fewest: int, metric: Metric) -> Nodes:
-    """A k-d tree whose boxes hold at least ``fewest`` points and, where they can be cut, at most ``box_points``."""
-    tree, boxes = Nodes.leaves(1, float), [(0, points)]
+def cut_space(points: np.ndarray, box_points: int, fewest: int, metric: Metric, probes: int | None = None) -> Nodes:
+    """A k-d tree whose boxes hold at least ``fewest`` points and, where they can be cut, at most ``box_points``.
+
+    A box is cut across its widest axis, as judged by all its points or by about ``probes`` of them.
+    """
+    tree, boxes = Nodes.leaves(1, float), [(0, np.arange(len(points)))]
     while boxes:
         box, inside = boxes.pop()
-        if len(inside) > box_points and (cut := _even_cut(inside, fewest, metric)):
+        if len(inside) <= box_points:
+            continue
+        probed = inside[:: 1 + len(inside) // probes] if probes else inside
+        if cut := _even_cut(points, inside, _widest_first(points[probed], metric), fewest):
             axis, value = cut
-            right = inside[:, axis] > value
+            right = points[inside, axis] > value
             boxes += [(tree.size, inside[~right]), (tree.size + 1, inside[right])]
             tree = tree.split(np.array([box]), axis, value)
     return tree
@@ -101,10 +111,12 @@ class Cell:
     """The points of one cell, cut into small boxes, each of which is compared with many queries at once."""
 
     BOX_POINTS = 256
+    # So many points choose the axis of a cut. The shape of the boxes affects only the speed of a search.
+    PROBES = 64
 
     def __init__(self, points: np.ndarray, ids: np.ndarray, count: int, metric: Metric):
         self.points, self.ids, self.count, self.metric = points, ids, count, metric
-        self.boxes = Boxes.of(cut_space(points, self.BOX_POINTS, count, metric))
+        self.boxes = Boxes.of(cut_space(points, self.BOX_POINTS, count, metric, self.PROBES))
         self.members = _members(box_of(self.boxes.tree, points), np.arange(len(points)))
         self.numeric = np.setdiff1d(np.arange(points.shape[1]), metric.codes)
 

@@ -1,5 +1,7 @@
 """The neighbour search against comparing all pairs, and oversampling on small classes."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -115,3 +117,17 @@ def test_tasks_are_sized_by_the_candidates_too(spark, monkeypatch):
     monkeypatch.setattr(search, "meet", counted)
     nearest_neighbours(examples_of(spark, [[0.0] * 4], [0]), examples_of(spark, _points("outliers", 600), [0] * 600), 1)
     assert min(sizes) >= 6
+
+
+def _peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_cutting_a_cell_into_boxes_does_not_copy_its_points():
+    points = np.random.default_rng(1).normal(size=(20_000, 36))
+    assert _peak_bytes(lambda: Cell(points, np.arange(len(points)), 6, Metric())) < points.nbytes
