@@ -110,7 +110,7 @@ def _members(boxes: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
 class Cell:
     """The points of one cell, cut into small boxes, each of which is compared with many queries at once."""
 
-    BOX_POINTS = 256
+    BOX_POINTS = 512
     # So many points choose the axis of a cut. The shape of the boxes affects only the speed of a search.
     PROBES = 64
 
@@ -118,7 +118,7 @@ class Cell:
         self.points, self.ids, self.count, self.metric = points, ids, count, metric
         self.boxes = Boxes.of(cut_space(points, self.BOX_POINTS, count, metric, self.PROBES))
         self.members = _members(box_of(self.boxes.tree, points), np.arange(len(points)))
-        self.numeric = np.setdiff1d(np.arange(points.shape[1]), metric.codes)
+        self.numeric = np.setdiff1d(np.arange(points.shape[1]), metric.codes) if metric.codes else slice(None)
 
     def nearest(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Up to ``count`` (query, point, squared distance) per query within ``reach``, which shrinks in place."""
@@ -138,11 +138,19 @@ class Cell:
         members = self.members[box]
         centre = self.points[members[0], self.numeric]
         near, here = queries[rows][:, self.numeric] - centre, self.points[members][:, self.numeric] - centre
-        norms = np.square(near).sum(1)[:, None] + np.square(here).sum(1)
-        estimate, error = norms - 2 * near @ here.T, ROUNDING * norms
-        if len(members) >= self.count:
-            enough = np.partition(estimate + error, self.count - 1, axis=1)[:, self.count - 1]
-            reach[rows] = np.fmin(reach[rows], enough + self.metric.code_penalty * len(self.metric.codes))
-        query, member = np.nonzero(~(estimate - error > reach[rows, None]))
+        near_norms, here_norms = (np.einsum("ij,ij->i", side, side) for side in (near, here))
+        # A query's own norm is the same for all points, so it is taken off the reach and not added to every pair.
+        least, own = near @ (-2 * here.T), (1 - ROUNDING) * near_norms
+        least += (1 - ROUNDING) * here_norms
+        beyond = least > (reach[rows] - own)[:, None]
+        in_reach = len(members) - np.bitwise_count(np.packbits(beyond, axis=1)).sum(1)
+        if len(crowded := np.flatnonzero(in_reach >= self.count)):
+            pairs, asking = least[crowded], rows[crowded]
+            most = pairs + 2 * ROUNDING * here_norms
+            most.partition(self.count - 1, axis=1)
+            enough = most[:, self.count - 1] + (1 + ROUNDING) * near_norms[crowded]
+            reach[asking] = np.fmin(reach[asking], enough + self.metric.code_penalty * len(self.metric.codes))
+            beyond[crowded] = pairs > (reach[asking] - own[crowded])[:, None]
+        query, member = np.divmod(np.flatnonzero(~beyond), len(members))
         query, member = rows[query], members[member]
         return query, member, self.metric.terms(queries[query] - self.points[member]).sum(1)

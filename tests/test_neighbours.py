@@ -131,3 +131,11 @@ def _peak_bytes(work) -> int:
 def test_cutting_a_cell_into_boxes_does_not_copy_its_points():
     points = np.random.default_rng(1).normal(size=(20_000, 36))
     assert _peak_bytes(lambda: Cell(points, np.arange(len(points)), 6, Metric())) < points.nbytes
+
+
+def test_a_box_with_few_points_in_reach_is_not_ranked():
+    points = np.random.default_rng(1).normal(size=(256, 4))
+    cell, rows, found = Cell(points, np.arange(256), 6, Metric()), np.arange(4000), []
+    peak = _peak_bytes(lambda: found.extend(cell.nearest(points[rows % 256], np.zeros(4000))))
+    np.testing.assert_array_equal(found, [rows, rows % 256, 0 * rows])
+    assert peak < 2 * 8 * len(rows) * len(points)
