@@ -148,7 +148,8 @@ def fit_boosters(
     binning = Binning.fit(examples, max_bins, missing_both_ways=True)
     members = [member(*each) for each in enumerate(boosters)]
     teams = list(_teams(members, Cuts(binning), row_count))
-    with BinnedRows(examples, row_count, binning, copies or [F.lit(1)], min(len(teams), MAX_CONCURRENT_JOBS)) as rows:
+    side_by_side = min(len(teams), MAX_CONCURRENT_JOBS)
+    with BinnedRows(examples, row_count, binning, copies or [F.lit(1)], side_by_side, len(members)) as rows:
 
         def boost(team: Team) -> None:
             with Margins(rows) as margins:

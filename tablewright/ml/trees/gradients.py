@@ -21,14 +21,18 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.draws import scrambled_share
 from tablewright.ml.trees.binning import Binning
-from tablewright.ml.trees.nodes import Nodes
-from tablewright.plans.tasks import map_batches, matrix_of, settle_worker, values_of
+from tablewright.ml.trees.nodes import Nodes, by_columns
+from tablewright.plans.tasks import map_partitions, matrix_of, settle_worker, values_of
 from tablewright.plans.workspace import checkpoint_on_use, partitions_for, remove_checkpoint
 
 CHECKPOINT_EVERY = 10
 # The histograms of more partitions than this, or that may take more bytes over a whole fit, stay on the executors.
 DIRECT_PARTITIONS = 32
 DIRECT_BYTES = 768 << 20
+# Batches are joined into blocks, which need fewer calls, up to so many rows, margins of all models, or bytes.
+BLOCK_ROWS = 50_000
+BLOCK_MARGINS = 500_000
+BLOCK_BYTES = 4 << 20
 
 _PAIRS_AT_ONCE = 50_000
 # Features are counted jointly in tables of at most so many cells per leaf, and of one cell for so many of its rows.
@@ -51,6 +55,9 @@ class Stage(NamedTuple):
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row, tree after tree."""
+        if self.nodes.sweep_is_quicker(self.trees, len(bins), len(bins)):
+            numbers = np.arange(self.nodes.size, dtype=np.min_scalar_type(self.nodes.size))
+            return np.concatenate([self.nodes.sweep(bins, root, numbers) for root in range(self.trees)], dtype=np.intp)
         rows, roots = np.tile(np.arange(len(bins)), self.trees), np.arange(self.trees).repeat(len(bins))
         feature, cut, left = self.nodes
         return Nodes(feature.astype(np.intp), cut, left.astype(np.intp)).descend(bins, rows, roots)
@@ -157,6 +164,12 @@ class _Joint(NamedTuple):
         yield self.columns[-1], table
 
 
+def _pairs_in(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a matrix of trees by rows, at several times the speed."""
+    rows = [np.flatnonzero(each) for each in chosen]
+    return np.arange(len(chosen)).repeat(list(map(len, rows))), np.concatenate(rows)
+
+
 class Request(NamedTuple):
     """Asks for the histograms of some ``leaves`` at a ``depth``: layers by leaves by the bins of all features.
 
@@ -181,17 +194,25 @@ class Request(NamedTuple):
 
     def _reached(self, block: Block, drawn: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Models, rows and places among the ``leaves``, for a few trees at a time."""
-        places, step = np.full(self.nodes.size, -1), 1 + _PAIRS_AT_ONCE // len(block.labels)
-        places[self.leaves] = np.arange(len(self.leaves))
+        count, step = len(block.labels), 1 + _PAIRS_AT_ONCE // len(block.labels)
+        # A leaf's mark is one more than its place, or 0 if it is not asked for.
+        marks = np.zeros(self.nodes.size, np.min_scalar_type(len(self.leaves)))
+        marks[self.leaves] = 1 + np.arange(len(self.leaves))
         for first in range(0, len(drawn), step):
-            chosen = np.unpackbits(drawn[first : first + step], axis=1).view(bool)
-            trees = np.arange(len(chosen)).repeat(np.count_nonzero(chosen, axis=1))
-            rows, at = np.flatnonzero(chosen) - trees * chosen.shape[1], first + trees
-            for _ in range(self.depth):
-                at = self.nodes.step(block.bins, rows, at)
-            at = places.take(at)
-            counted = np.flatnonzero(at >= 0)
-            yield (first + trees.take(counted)) * len(self.samples) // len(drawn), rows.take(counted), at.take(counted)
+            chosen = np.unpackbits(drawn[first : first + step], axis=1, count=count).view(bool)
+            roots = first + np.arange(len(chosen))
+            if self.nodes.sweep_is_quicker(len(drawn), count, np.count_nonzero(chosen) / len(chosen)):
+                reached = np.stack([self.nodes.sweep(block.bins, root, marks) for root in roots.tolist()])
+                trees, rows = _pairs_in(chosen & (reached > 0))
+                reached = reached.take(trees * count + rows)
+            else:
+                trees, rows = _pairs_in(chosen)
+                at = first + trees
+                for _ in range(self.depth):
+                    at = self.nodes.step(block.bins, rows, at)
+                counted = np.flatnonzero((reached := marks.take(at)) > 0)
+                trees, rows, reached = trees.take(counted), rows.take(counted), reached.take(counted)
+            yield (roots * len(self.samples) // len(drawn)).take(trees), rows, reached.astype(np.intp) - 1
 
     def _counted(self, pairs: Iterable[tuple[Block, _Progress]]) -> np.ndarray:
         settle_worker()
@@ -232,29 +253,51 @@ def _release(items: RDD) -> None:
     remove_checkpoint(items)
 
 
+def _joined(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches in tables, each of which ends once it has so many ``rows`` or ``BLOCK_BYTES``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows or len(held) * batch.nbytes >= BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class BinnedRows:
     """Examples binned and spread over the cluster, with each of the ``samples``' copies, for a ``with`` block.
 
     They are an RDD because a fit makes hundreds of short passes, and planning each as a query would double its
     time. A lost executor's share is read again from the checkpoint. Every partition answers with whole histograms,
-    so there are fewer of them where several ``teams`` fill the cores side by side.
+    so there are fewer of them where several ``teams``, of so many ``models`` in all, fill the cores side by side.
     """
 
     def __init__(
-        self, examples: DataFrame, row_count: int, binning: Binning, samples: Sequence[Column], teams: int = 1
+        self,
+        examples: DataFrame,
+        row_count: int,
+        binning: Binning,
+        samples: Sequence[Column],
+        teams: int = 1,
+        models: int = 1,
     ):
-        def pack(batch: pa.RecordBatch) -> Iterator[list]:
-            copies = matrix_of(batch["copies"]).T
-            copies = np.ascontiguousarray(copies, np.min_scalar_type(copies.max()))
-            bins = np.asfortranarray(matrix_of(batch["bins"]))
-            yield [[pickle.dumps(Block(values_of(batch["row_id"]), bins, values_of(batch["label"]), copies))]]
+        block_rows = min(BLOCK_ROWS, BLOCK_MARGINS // models)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for rows in _joined(batches, block_rows):
+                copies = matrix_of(rows["copies"]).T
+                copies = np.ascontiguousarray(copies, np.min_scalar_type(copies.max()))
+                bins = by_columns(matrix_of(rows["bins"]))
+                yield [[pickle.dumps(Block(values_of(rows["row_id"]), bins, values_of(rows["label"]), copies))]]
 
         most_rows = max(20_000, min(1_000_000, 32_000_000 // len(samples)))
         alone = partitions_for(examples.sparkSession, row_count, fewest_rows=8000, most_rows=most_rows)
         partitions = max(2, min(alone, 2 * alone // teams), -(-row_count // most_rows))
         copies = F.array(*(sample.cast("int") for sample in samples)).alias("copies")
         spread = examples.select("row_id", binning.column(examples), "label", copies).repartition(partitions)
-        self.blocks = _cached(map_batches(spread, pack, "block binary").rdd.map(lambda row: pickle.loads(row.block)))
+        blocks = map_partitions(spread, pack, "block binary")
+        self.blocks = _cached(blocks.rdd.map(lambda row: pickle.loads(row.block)))
         checkpoint_on_use(self.blocks)
         self.blocks.count()
         self.partition_rows = row_count // partitions

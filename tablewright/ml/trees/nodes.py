@@ -5,6 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+# A call to NumPy costs as much as comparing so many bytes, and following one row down a small tree as so many.
+_CALL_BYTES = 15_000
+_DESCENT_BYTES = 200
+
 
 def pick(matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """``matrix[rows, columns]`` of a contiguous matrix, at twice the speed."""
@@ -86,3 +90,18 @@ class Nodes(NamedTuple):
         if len(moving := np.flatnonzero(moved)):
             below[moving] = self.descend(matrix, rows.take(moving), below.take(moving))
         return below
+
+    def sweep_is_quicker(self, trees: int, rows: int, followed: float) -> bool:
+        """Whether to ``sweep`` so many rows of bytes, rather than have ``followed`` of them descend each tree."""
+        return (self.size - trees) // 2 * (rows + _CALL_BYTES) <= _DESCENT_BYTES * trees * followed
+
+    def sweep(self, matrix: np.ndarray, node: int, marks: np.ndarray) -> np.ndarray:
+        """The mark of the leaf that each row reaches from a ``node``, by comparing a whole column at each split."""
+        return np.broadcast_to(self._marks_below(matrix, node, marks), len(matrix))
+
+    def _marks_below(self, matrix: np.ndarray, node: int, marks: np.ndarray) -> np.ndarray:
+        if (left := self.left.item(node)) == node:
+            return marks[node]
+        low, high = self._marks_below(matrix, left, marks), self._marks_below(matrix, left + 1, marks)
+        right = matrix[:, self.feature.item(node)] > self.cut.item(node)
+        return low ^ (low ^ high) * right.view(np.uint8)

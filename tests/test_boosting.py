@@ -15,6 +15,7 @@ from tablewright.ml.trees.adaptive import AdaBoost
 from tablewright.ml.trees.boosting import Booster
 from tablewright.ml.trees.losses import LogLoss, SquaredError, Tweedie
 from tablewright.ml.trees.nodes import Nodes
+from tablewright.session import temporary_setting
 from tests.cases import examples_of, frame_of
 from tests.helpers import assert_rows
 
@@ -202,3 +203,20 @@ def test_narrow_features_are_counted_jointly_and_give_the_same_histograms():
 def test_fitted_rounds_take_few_bytes_per_node(examples):
     (stage,) = Booster(rounds=1, max_depth=2).fit(examples).stages
     assert sum(values.nbytes for values in (*stage.nodes, stage.values)) <= 12 * stage.nodes.size
+
+
+def test_many_rows_are_swept_through_small_trees_in_large_blocks_and_give_the_same_model(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    features = random.integers(0, 20, (15_000, 3)).astype(float)
+    examples = examples_of(spark, features, 1 * (features.sum(1) + random.normal(0, 4, 15_000) > 28))
+    booster, blocks, start = Booster(rounds=2, max_depth=4, row_share=0.7, trees_per_round=2), [], gradients.Margins
+    monkeypatch.setattr(boosting, "Margins", lambda rows: blocks.append(rows.blocks.count()) or start(rows))
+    with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 100):
+        swept = booster.fit(examples)
+        assert blocks == [2]
+        monkeypatch.setattr(gradients, "BLOCK_ROWS", 1)
+        descended = booster.fit(examples)
+    assert blocks[1] >= 150
+    expected = np.concatenate([descended.predict(few) for few in np.split(features, 150)])
+    monkeypatch.setattr(Nodes, "step", lambda *_: pytest.fail("rows were followed one by one"))
+    np.testing.assert_array_equal(swept.predict(features), expected)
