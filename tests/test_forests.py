@@ -227,3 +227,34 @@ def test_votes_are_added_only_for_the_classes_that_a_leaf_holds(monkeypatch):
     votes = ballot.votes(2, leaves % 2, leaves)
     np.testing.assert_array_equal(votes, [(leaves % 2 == row) & (leaves < 30) for row in (0, 1)])
     assert sum(added) == 30
+
+
+@pytest.mark.parametrize("min_leaf", [1, 4])
+def test_two_classes_need_no_list_of_cells_and_give_the_tree_that_cells_give(monkeypatch, min_leaf):
+    random, zero, rows = np.random.default_rng(9), np.zeros(1, int), np.arange(3000)
+    bin_counts = np.array([256, 40, 3, 2, 1, 1, 1])
+    bins, labels = random.integers(0, bin_counts, (3000, 7)).astype(np.uint8), random.integers(0, 2, 3000)
+    rule = GrowthRule(bin_counts, 2, 2, max_depth=12, min_split=2, min_leaf=min_leaf, bin_values=None)
+    seedling = Grove(Nodes.leaves(1), np.bincount(labels)[None], zero), Frontier(zero, zero.astype("u8"), zero)
+    (expected, frontier), at, coded = seedling, 0 * rows, rule.coded(bins, labels)
+    while len(frontier.leaf):
+        level = Level(rule, frontier)
+        tallies = [level.tally_node(coded, rows[at == leaf], place) for place, leaf in enumerate(frontier.leaf)]
+        expected, frontier = level.apply(expected, level.best_splits(*map(np.concatenate, zip(*tallies))))
+        at = expected.nodes.step(bins, rows, at)
+    monkeypatch.setattr(Level, "best_splits", lambda *_: pytest.fail("cells were listed"))
+    np.testing.assert_equal(grow_out(rule, *seedling, bins, labels, rows, 0 * rows), expected)
+
+
+def test_prunings_that_cut_a_grove_alike_vote_once():
+    nodes = Nodes.leaves(2).split(np.array([0, 1]), 0, 0).split(np.array([2]), 0, 0)
+    counts = np.array([[6, 4], [5, 5], [2, 3], [4, 1], [5, 0], [0, 5], [2, 0], [0, 3]])
+    grove = Grove(nodes, counts, np.array([0, 0, 1, 1, 1, 1, 2, 2]))
+    limits = [(2, 9, 2), (0, 1, 2), (1, 9, 2), (7, 50, 2), (2, 1, 2), (-3, 9, 2), (2, 9, 6), (3, math.inf, 2)]
+    prunings = [forest_model.Pruning(*each) for each in limits]
+    rows, leaves = np.array([0, 1, 2, 0, 1, 2]), np.array([6, 7, 3, 4, 4, 5])
+    ballot, columns = forest_model.Ballot.of(grove, prunings).distinct()
+    sent = forest_model._Votes.of(np.arange(3), ballot.votes(3, rows, leaves), columns)
+    alone = [forest_model.Ballot.of(grove, [pruning]).votes(3, rows, leaves) for pruning in prunings]
+    assert len(ballot.prunings) == 5
+    np.testing.assert_array_equal(sent.matrix(16), np.hstack(alone))
