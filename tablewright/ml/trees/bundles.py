@@ -114,13 +114,15 @@ class Top(NamedTuple):
         self, bins: np.ndarray, tags: np.ndarray, arrivals: Iterable[tuple[int, np.ndarray]]
     ) -> Iterator[tuple[int, Parcel]]:
         """For each bundle, the rows that arrive at its leaves, each only once and with its tag."""
-        by_bundle, bins = defaultdict(dict), np.ascontiguousarray(bins)
+        by_bundle, bins, places = defaultdict(dict), np.ascontiguousarray(bins), np.empty(len(bins), np.int32)
         for leaf, rows in arrivals:
             by_bundle[int(self.bundle[leaf])][leaf] = rows.astype(np.int32)
         for bundle, by_leaf in by_bundle.items():
-            sent, rows = np.unique(np.concatenate(list(by_leaf.values())), return_inverse=True)
+            ordered = np.sort(rows := np.concatenate(list(by_leaf.values())))
+            sent = ordered.compress(np.diff(ordered, prepend=-1) > 0).astype(np.intp)
+            places[sent] = np.arange(len(sent))
             leaves, sizes = np.array([(leaf, len(each)) for leaf, each in by_leaf.items()]).T
-            rows = rows.astype(np.min_scalar_type(len(sent)))
+            rows = places.take(rows).astype(np.min_scalar_type(len(sent)))
             yield bundle, Parcel(bins.take(sent, axis=0), tags.take(sent), rows, leaves, sizes)
 
 

@@ -6,13 +6,14 @@ into bundles of bounded size, and each bundle's subtrees are finished by one tas
 a table, because unpruned trees grow with the data; only the top, one node per task load, is held in memory.
 
 A row is shuffled up to once per tree, so the trees are grown in batches, and each batch's shuffle is
-freed before the next begins.
+freed before the next begins. The tops need no such shuffle, so several batches share the passes that split them.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,8 @@ MOST_BUNDLE_ROWS = 16_000_000
 # A batch has as many trees as give each core this many rows, counted once per tree. Every batch reads all rows,
 # so however many those are, there are no more batches than the square root of the number of trees.
 BATCH_ROWS_PER_CORE = 2_000_000
+# As many batches share a pass as keep the cells of their large nodes, which each task counts, to about this many.
+PASS_CELLS = 5_000_000
 
 
 class BinnedExamples(NamedTuple):
@@ -102,18 +105,28 @@ class RandomForest(Learner):
         """The trees, one batch at a time. How they are batched changes none of them."""
         budget = BATCH_ROWS_PER_CORE * examples.blocks.sparkSession.sparkContext.defaultParallelism
         batches = min(1 + math.isqrt(self.trees - 1), 1 + self.trees * examples.row_count // budget)
-        for trees in np.array_split(np.arange(self.trees), batches):
-            growth = _Growth(self, examples, trees)
-            yield growth.finish_small_nodes(*growth.split_large_nodes())
+        growth = _Growth(self, examples, math.ceil(self.trees / batches))
+        for sharing in batched(np.array_split(np.arange(self.trees), batches), growth.batches_per_pass):
+            tops = growth.split_large_nodes(together := np.concatenate(sharing))
+            for trees in sharing:
+                yield growth.finish_small_nodes(trees, *_trees_at(trees - together[0], *tops))
+
+
+def _trees_at(roots: np.ndarray, grove: Grove, waiting: Frontier) -> tuple[Grove, Frontier]:
+    """The trees with these ``roots`` and their open leaves, numbered as if they had grown alone."""
+    own = np.flatnonzero(is_own := np.isin(grove.roots(), roots))
+    (feature, cut, left), waiting = (values[own] for values in grove.nodes), waiting.take(is_own[waiting.leaf])
+    alone = Grove(Nodes(feature, cut, np.searchsorted(own, left)), grove.counts[own], grove.depth[own])
+    return alone, waiting._replace(leaf=np.searchsorted(own, waiting.leaf))
 
 
 class _Growth:
-    """The Spark jobs that grow a batch of a forest's trees, given by their numbers."""
+    """The Spark jobs that grow a forest's trees, given by their numbers, in batches of up to ``batch_trees``."""
 
-    def __init__(self, forest: RandomForest, examples: BinnedExamples, trees: np.ndarray):
-        self.spark, self.forest, self.trees, binning = examples.blocks.sparkSession, forest, trees, examples.binning
+    def __init__(self, forest: RandomForest, examples: BinnedExamples, batch_trees: int):
+        self.spark, self.forest, binning = examples.blocks.sparkSession, forest, examples.binning
         self.blocks, self.bootstrap_seed = examples.blocks, forest.seed if forest.bootstrap else None
-        pairs = examples.row_count * len(trees)
+        pairs = examples.row_count * batch_trees
         most_rows = min(max(BUNDLE_ROWS, examples.row_count * forest.trees // MOST_BUNDLES), MOST_BUNDLE_ROWS)
         self.bundle_rows = 1 + pairs // partitions_for(self.spark, pairs, fewest_rows=20_000, most_rows=most_rows)
         self.rule = GrowthRule(
@@ -125,22 +138,25 @@ class _Growth:
             min_leaf=forest.min_leaf,
             bin_values=binning.values() if forest.random_cuts else None,
         )
+        large_nodes = max(batch_trees, pairs // self.bundle_rows)
+        node_cells = self.rule.candidates * self.rule.classes * binning.sizes.mean()
+        self.batches_per_pass = max(1, int(PASS_CELLS / (large_nodes * node_cells)))
 
-    def split_large_nodes(self) -> tuple[Grove, Frontier]:
+    def split_large_nodes(self, trees: np.ndarray) -> tuple[Grove, Frontier]:
         """Split the roots, and all nodes too large for a bundle. Returns the trees so far and their open leaves."""
-        roots, zeros = np.arange(len(self.trees)), np.zeros(len(self.trees), np.int64)
+        roots, zeros = np.arange(len(trees)), np.zeros(len(trees), np.int64)
         grove = Grove(Nodes.leaves(len(roots)), np.zeros((len(roots), self.rule.classes), np.int64), depth=zeros)
-        frontier, waiting = Frontier(roots, scramble(self.forest.seed, self.trees), tries=zeros), []
+        frontier, waiting = Frontier(roots, scramble(self.forest.seed, trees), tries=zeros), []
         while len(frontier.leaf):
             level = Level(self.rule, frontier)
-            grove, frontier = level.apply(grove, self._best_splits(grove, level))
+            grove, frontier = level.apply(grove, self._best_splits(trees, grove, level))
             large = grove.counts[frontier.leaf].sum(1) > self.bundle_rows
             waiting.append(frontier.take(~large))
             frontier = frontier.take(large)
         return grove, Frontier(*map(np.concatenate, zip(*waiting)))
 
-    def _best_splits(self, grove: Grove, level: Level) -> Splits:
-        seed, trees, rule, places = self.bootstrap_seed, self.trees, self.rule, level.frontier.places(grove)
+    def _best_splits(self, trees: np.ndarray, grove: Grove, level: Level) -> Splits:
+        seed, rule, places = self.bootstrap_seed, self.rule, level.frontier.places(grove)
         node_starts = level.lane_starts[:: rule.candidates] * rule.classes
         most_cells = int(node_starts[-1]) * self.blocks.rdd.getNumPartitions()
         groups = min(len(level.frontier.leaf), partitions_for(self.spark, most_cells, 400_000, most_rows=2_000_000))
@@ -162,11 +178,11 @@ class _Growth:
         place, feature, cut, left, right = map(values_of, chosen.columns)
         return Splits(place, feature, cut, left.reshape(-1, rule.classes), right.reshape(-1, rule.classes))
 
-    def finish_small_nodes(self, grove: Grove, waiting: Frontier) -> TreeBatch:
+    def finish_small_nodes(self, trees: np.ndarray, grove: Grove, waiting: Frontier) -> TreeBatch:
         """Shuffle the rows of the ``waiting`` leaves into bundles, and grow each bundle's subtrees."""
         sizes, bundle = grove.counts[waiting.leaf].sum(1), np.full(grove.nodes.size, -1)
         bundle[waiting.leaf] = (np.cumsum(sizes) - sizes // 2) // self.bundle_rows
-        seed, trees, rule, places = self.bootstrap_seed, self.trees, self.rule, waiting.places(grove)
+        seed, rule, places = self.bootstrap_seed, self.rule, waiting.places(grove)
         top = Top(trees, grove, bundle)
 
         def address(batch: pa.RecordBatch) -> Iterator[list]:

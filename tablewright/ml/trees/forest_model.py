@@ -155,11 +155,17 @@ class TreeBatch(NamedTuple):
         top, prunings = self.top, self._own(prunings)
         top_ballot, width = Ballot.of(top.grove, prunings), len(prunings) * top.grove.counts.shape[1]
 
+        def weigh(batch: pa.RecordBatch) -> Iterator[list]:
+            for block in unpacked(batch["block"]):
+                arrivals = block.route(top.grove.nodes, top.trees)
+                leaves, sizes = np.array([(leaf, len(rows)) for leaf, rows in arrivals]).T
+                yield [top.bundle[leaves], 1 + sizes // _PACKED_ROWS]
+
         def address(batch: pa.RecordBatch) -> Iterator[list]:
             for block in unpacked(batch["block"]):
                 places = np.arange(len(block.bins), dtype=np.int32)
                 for bundle, parcel in top.parcels(block.bins, places, block.route(top.grove.nodes, top.trees)):
-                    yield [[bundle], [block.number], [1 + len(parcel.rows) // _PACKED_ROWS], [packed(parcel)]]
+                    yield [[bundle], [block.number], [packed(parcel)]]
 
         def vote(visitors: pa.Table, bundle: pa.Table) -> Iterator[list]:
             ballot = top_ballot
@@ -181,11 +187,13 @@ class TreeBatch(NamedTuple):
                 sums[votes.rows] += votes.matrix(width)
             yield [group["block"][:1], ids, [packed(_Votes.of(np.arange(len(sums)), sums))]]
 
-        visitors = checkpoint(map_batches(blocks, address, "bundle int, block int, load long, parcel binary"))
-        partial = meet(visitors, self.bundles, "bundle", F.col("block"), vote, _TALLY, load=F.col("load"))
+        # Routing the rows twice is cheaper than storing their parcels, which hold each row once per tree.
+        visitors = map_batches(blocks, address, "bundle int, block int, parcel binary")
+        loads = checkpoint(map_batches(blocks, weigh, "bundle int, load long"))
+        partial = meet(visitors, self.bundles, "bundle", F.col("block"), vote, _TALLY, loads)
         added = map_groups(tally.unionByName(partial), "block", blocks.rdd.getNumPartitions(), add_up, _TALLY)
         added = checkpoint(added, free_shuffles=True)
-        remove_checkpoint(visitors)
+        remove_checkpoint(loads)
         return added
 
 

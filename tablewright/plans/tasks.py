@@ -210,18 +210,19 @@ def meet(
     identity: Column,
     step: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
-    load: Column | None = None,
+    loads: DataFrame | None = None,
     resident_rows: int = 0,
 ) -> DataFrame:
     """Run ``step(visitors, residents)`` for each ``key`` that has visitors.
 
     A key has few residents but may draw any number of visitors. Those of a crowded key are cut, by
     their ``identity``, into slices of about ``GROUP_ROWS``, and each slice meets a copy of the residents.
-    A visitor counts as ``load`` rows, by default one, and the tasks are sized to hold the ``resident_rows`` too.
-    The visitors are read more than once, so they should be checkpointed.
+    The tasks are sized to hold the ``resident_rows`` too. The visitors are counted first, and so should be
+    checkpointed, unless the ``load`` column of ``loads`` adds up to the rows that each key's visitors count as.
     """
     declared = _declare(visitors, schema)
-    sizes, slices = visitors.groupBy(key).agg(F.sum(F.lit(1) if load is None else load).alias("count")), F.lit(1)
+    loads = visitors.select(key, F.lit(1).alias("load")) if loads is None else loads
+    sizes, slices = loads.groupBy(key).agg(F.sum("load").alias("count")), F.lit(1)
     total, largest = (value or 0 for value in sizes.select(F.sum("count"), F.max("count")).first())
     if largest > GROUP_ROWS:
         needed = F.ceil(F.col("count") / GROUP_ROWS).cast("int")

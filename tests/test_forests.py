@@ -258,3 +258,27 @@ def test_prunings_that_cut_a_grove_alike_vote_once():
     alone = [forest_model.Ballot.of(grove, [pruning]).votes(3, rows, leaves) for pruning in prunings]
     assert len(ballot.prunings) == 5
     np.testing.assert_array_equal(sent.matrix(16), np.hstack(alone))
+
+
+def test_batches_share_the_passes_over_their_large_nodes_and_give_the_same_trees(examples, monkeypatch):
+    passes, split = [], forest._Growth._best_splits
+    monkeypatch.setattr(forest._Growth, "_best_splits", lambda *call: passes.append(call) or split(*call))
+    monkeypatch.setattr(forest, "BUNDLE_ROWS", 140)
+    monkeypatch.setattr(forest, "BATCH_ROWS_PER_CORE", 1)
+    learner = RandomForest(trees=3, max_depth=3, max_features=0.75, bootstrap=True)
+    shared = learner.fit(examples)
+    assert (len(shared.batches), len(passes)) == (2, 3)
+    monkeypatch.setattr(forest, "PASS_CELLS", 1)
+    apart = learner.fit(examples)
+    assert len(passes) == 3 + 6
+    np.testing.assert_equal([batch.top for batch in shared.batches], [batch.top for batch in apart.batches])
+    assert rows_of(shared.transform(examples)) == rows_of(apart.transform(examples))
+
+
+def test_scoring_does_not_store_the_rows_once_per_tree(examples, monkeypatch):
+    model, kept, keep = RandomForest(trees=3, max_depth=4).fit(examples), [], forest_model.checkpoint
+    expected = rows_of(model.transform(examples))
+    monkeypatch.setattr(forest_model, "BROADCAST_FOREST_BYTES", 0)
+    monkeypatch.setattr(forest_model, "checkpoint", lambda rows, **how: kept.extend(rows.columns) or keep(rows, **how))
+    assert rows_of(model.transform(examples)) == expected
+    assert "votes" in kept and "parcel" not in kept
