page_texts (op8): compare pages with plain lists and sets

Symptom: Comparing each page with its neighbours cost nearly as much CPU as parsing it.
Evidence: The comparing stage took 18 of 62 task seconds on 0.14 GB of pages. A profile puts most of that in np.isin on a few values at a time, and some in turning rows into nested dicts.
Fix: Read each batch by column, narrow the lines with sets, and stop as soon as none is shared. The same subsequence is chosen, also on ties.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 282 -> 203 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 38 -> 34 MB; at 6 GB of input CPU 1724 -> 643 s, shuffle 2.83 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.40 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 136 -> 71 MB; with hot keys, at 0.6 GB of input CPU 240 -> 206 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 34 MB.

@@ -7,7 +7,11 @@ that differ from page to page, and sentences that two articles happen to share.
 Only outlines of some twenty bytes a line are sorted and paired, in ranges that split a crowded host over tasks.
 """
 
+from collections.abc import Iterable
+from itertools import takewhile
+from operator import eq
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,25 +39,32 @@ def _prefix_lengths(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _equal_lead(left: np.ndarray, right: np.ndarray) -> int:
-    size = min(len(left), len(right))
-    return int(np.append(left[:size] != right[:size], True).argmax())
+def _equal_lead(left: Iterable[int], right: Iterable[int]) -> int:
+    return sum(takewhile(bool, map(eq, left, right)))
 
 
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Which values of ``left`` lie in a longest common subsequence, by Hirschberg's halving in linear memory."""
-    common, pending = np.zeros(len(left), bool), [(np.arange(len(left)), right)]
+    # The halves soon hold a handful of values, on which lists and sets are much cheaper than calls to NumPy.
+    values, common = left.tolist(), np.zeros(len(left), bool)
+    pending = [(range(len(left)), right.tolist())]
     while pending:
         places, other = pending.pop()
-        places, other = places[np.isin(left[places], other)], other[np.isin(other, left[places])]
+        in_other = set(other)
+        places = [place for place in places if values[place] in in_other]
+        if not places:
+            continue
+        in_both = {values[place] for place in places}
+        other = [value for value in other if value in in_both]
         for _ in ("from the front", "from the back"):
-            lead = _equal_lead(left[places], other)
+            lead = _equal_lead((values[place] for place in places), other)
             common[places[:lead]] = True
             places, other = places[lead:][::-1], other[lead:][::-1]
-        if len(places) and len(other):
-            first, second = np.array_split(places, 2)
-            from_the_back = _prefix_lengths(left[second][::-1], other[::-1])[::-1]
-            cut = (_prefix_lengths(left[first], other) + from_the_back).argmax()
+        if places and other:
+            middle, others = (len(places) + 1) // 2, np.array(other, right.dtype)
+            first, second = places[:middle], places[middle:]
+            from_the_back = _prefix_lengths(left[second][::-1], others[::-1])[::-1]
+            cut = (_prefix_lengths(left[first], others) + from_the_back).argmax()
             pending += [(first, other[:cut]), (second, other[cut:])]
     return common
 
@@ -118,15 +129,27 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     return paired.where(F.col("is_lent").isNull()).select("page", *neighbours)
 
 
+class _Outlined(NamedTuple):
+    """A page as it is compared. All fields are None for a missing neighbour."""
+
+    host: str
+    path: str
+    digest: bytes
+    outline: bytes
+
+
 def _differences(batch: pa.RecordBatch) -> Columns:
-    def difference(page: dict, before: dict | None, after: dict | None) -> tuple:
-        nearby = [other for other in (before, after) if other and page["host"] and other["host"] == page["host"]]
-        nearby.sort(key=lambda other: -len(commonprefix([page["path"], other["path"]])))
-        own, *others = (np.frombuffer(each["outline"], _OUTLINE) for each in (page, *nearby))
+    def pages_of(column: pa.StructArray) -> Iterable[_Outlined]:
+        return map(_Outlined, *(field.to_numpy(zero_copy_only=False) for field in column.flatten()))
+
+    def difference(page: _Outlined, before: _Outlined, after: _Outlined) -> tuple:
+        nearby = [other for other in (before, after) if page.host and other.host == page.host]
+        nearby.sort(key=lambda other: -len(commonprefix([page.path, other.path])))
+        own, *others = (np.frombuffer(each.outline, _OUTLINE) for each in (page, *nearby))
         template, kept = _verdicts(own, others)
-        return page["digest"], kept, template.sum()
+        return page.digest, kept, np.count_nonzero(template)
 
-    yield list(zip(*(difference(**row) for row in batch.to_pylist())))
+    yield list(zip(*map(difference, *map(pages_of, batch.columns))))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

@@ -1,5 +1,6 @@
 """Main text from made-up pages, with and without markup that says what is what."""
 
+import cProfile
 import html
 import re
 from functools import cache
@@ -13,6 +14,7 @@ from tablewright.llm import jobs
 from tablewright.llm.extraction import common_subsequence, extract_main_text
 from tablewright.llm.markup import lines_of
 from tablewright.session import temporary_setting
+from tests.helpers import assert_rows
 from tests.llm.corpus import by_id, stored_rows
 
 
@@ -24,6 +26,13 @@ def _unmarked(site: str, *paragraphs: str) -> str:
     return f"<p>Welcome to {site}</p><div><p>{'<p>'.join(paragraphs)}</div><p>Call {site} today</p>"
 
 
+def _calls(function, *arguments) -> int:
+    """How many functions it calls, which measures its work alike on every machine."""
+    profile = cProfile.Profile()
+    profile.runcall(function, *arguments)
+    return sum(entry.callcount for entry in profile.getstats())
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 4), max_size=14))
 def test_shared_lines_are_a_longest_common_subsequence(left, right):
@@ -37,6 +46,21 @@ def test_shared_lines_are_a_longest_common_subsequence(left, right):
     assert len(common) == longest(0, 0) and all(value in rest for value in common)
 
 
+@pytest.mark.parametrize(
+    ("left", "right", "places"),
+    [([1, 2], [2, 1], [1]), ([1, 2, 3], [3, 2, 1], [2]), ([1, 1, 2, 1], [1], [0]), ([], [1], []), ([1], [], [])],
+)
+def test_choice_among_equally_long_subsequences_is_fixed(left, right, places):
+    common = common_subsequence(np.array(left, np.uint64), np.array(right, np.uint64))
+    assert np.flatnonzero(common).tolist() == places
+
+
+def test_pages_that_share_no_line_are_told_apart_in_one_step():
+    left, right = np.random.default_rng(0).integers(1 << 64, size=(2, 40), dtype=np.uint64)
+    assert not common_subsequence(left, right).any()
+    assert _calls(common_subsequence, left, right) < 20
+
+
 @pytest.mark.parametrize(
     ("page", "lines"),
     [
@@ -97,3 +121,21 @@ def test_markup_removes_what_differs_between_pages_and_protects_the_article(tabl
         <aside>More {0}</aside><footer>Legal {0}</footer>"""
     found = _texts(table, {f"http://a.example/{number}": page.format(number) for number in (1, 2)})
     assert found["http://a.example/1"] == "Title 1\n\nSaid twice.\n\nSee this 1"
+
+
+def test_null_empty_and_repeated_pages_beside_their_neighbours(table, either_join):
+    first, second, changed = (_unmarked("A", text) for text in ("one", "two", "changed"))
+    pages = [
+        (1, "http://a.example/1", first, "one", 2),
+        (1, "http://a.example/1", first, "one", 2),
+        (1, "http://a.example/2", second, "two", 2),
+        (None, "http://a.example/2", changed, "changed", 2),
+        (2, "http://a.example/3", None, "", 0),
+        (3, "http://a.example/4", "", "", 0),
+        (4, "http://a.example/5", "<nav>Only a menu</nav>", "", 0),
+        (5, None, first, "Welcome to A\n\none\n\nCall A today", 0),
+        (6, None, second, "Welcome to A\n\ntwo\n\nCall A today", 0),
+        (7, None, None, "", 0),
+    ]
+    extracted = extract_main_text(table("id long, url string, html string", *(page[:3] for page in pages)))
+    assert_rows(extracted, [(key, url, text, shared) for key, url, _, text, shared in pages])
