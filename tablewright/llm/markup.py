page_texts (op8): skip parser work that a tag or line does not need

Symptom: Cutting HTML into lines took most of the job's Python CPU.
Evidence: The two parsing stages took 20 task seconds each on 0.14 GB of pages. A profile shows attribute matching on tags that have none, line building where there is no text, and every line being split into words and joined again.
Fix: Do each of these only where it can change the result, keep the open element in a lighter record, and find the end of a script or style by its literal prefix. The lines are the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 282 -> 203 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 38 -> 34 MB; at 6 GB of input CPU 1724 -> 643 s, shuffle 2.83 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.40 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 136 -> 71 MB; with hot keys, at 0.6 GB of input CPU 240 -> 206 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 34 MB.

@@ -1,7 +1,7 @@
 """Cutting HTML, however broken, into lines of text, in time linear in its length."""
 
 import re
-from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -31,7 +31,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW}
+_RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in RAW}
 # Python refuses to convert thousands of digits. So many name no character anyway.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -44,7 +44,8 @@ class Line(NamedTuple):
     is_furniture: bool
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     """An open element, and what holds for the text inside it."""
 
     tag: str = ""
@@ -56,13 +57,18 @@ class _Element(NamedTuple):
     is_link: bool = False
 
     def child(self, tag: str, attribute_text: str, place: int) -> "_Element":
-        attributes = {name: "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text.lower())}
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        is_unseen, is_link = self.is_unseen or is_hidden or tag in UNSEEN, self.is_link or "href" in attributes
+        attributes, is_unseen, is_link = {}, self.is_unseen or tag in UNSEEN, self.is_link
+        if attribute_text:
+            for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attribute_text.lower()):
+                attributes[name] = double_quoted or single_quoted or bare
+            is_styled_away = "style" in attributes and "display:none" in attributes["style"].replace(" ", "")
+            is_unseen, is_link = is_unseen or is_styled_away or "hidden" in attributes, is_link or "href" in attributes
         if tag not in BLOCKS:
             return _Element(tag, self.block, self.zone, self.container, self.is_furniture, is_unseen, is_link)
-        zone, is_furniture = self.zone, self.is_furniture or _declares_furniture(tag, attributes, self.zone)
-        if tag == "main" or attributes.get("role") == "main":
+        zone, is_furniture = self.zone, self.is_furniture
+        if not is_furniture and (attributes or tag in FURNITURE):
+            is_furniture = _declares_furniture(tag, attributes, zone)
+        if tag == "main" or (attributes and attributes.get("role") == "main"):
             zone, is_furniture = max(zone, IN_MAIN), False
         elif tag == "article":
             # An article inside an article is a comment on it.
@@ -73,58 +79,73 @@ class _Element(NamedTuple):
 def _declares_furniture(tag: str, attributes: dict[str, str], zone: int) -> bool:
     words = {tag} & FURNITURE
     if attributes and tag not in ("html", "body"):
-        for name in " ".join(attributes.get(each, "") for each in ("class", "id", "role")).split():
-            parts = re.split("[-_]+", name)
-            if parts[0] not in ("has", "with", "no", "tag", "category"):
-                words |= FURNITURE_WORDS.intersection(parts)
+        for attribute in ("class", "id", "role"):
+            for name in attributes.get(attribute, "").split():
+                parts = name.replace("_", "-").split("-")
+                if parts[0] not in ("has", "with", "no", "tag", "category"):
+                    words |= FURNITURE_WORDS.intersection(parts)
     # An article's own header holds its title.
     return bool(words - {"header"} if zone != ELSEWHERE else words)
 
 
+def _single_spaced(text: str) -> str:
+    # The blank is the only printable white space, so a line that passes this need not be cut into words.
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 class _Page:
     def __init__(self):
         self.lines: list[Line] = []
-        self.open, self.open_tags = [_Element()], Counter()
+        self.inside, self.ancestors, self.open_tags = _Element(), [], {}
         self.parts, self.has_plain_text, self.after_break = [], False, False
 
     def add_text(self, text: str) -> None:
-        if not self.open[-1].is_unseen:
+        if self.inside.is_unseen:
+            return
+        if not text.isspace():
             self.parts.append(unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
-            if not text.isspace():
-                self.has_plain_text, self.after_break = self.has_plain_text or not self.open[-1].is_link, False
+            self.has_plain_text, self.after_break = self.has_plain_text or not self.inside.is_link, False
+        elif self.parts:
+            self.parts.append(" ")
 
     def end_line(self) -> None:
-        if self.open[-1].is_unseen:
+        inside = self.inside
+        if inside.is_unseen:
             return
-        if text := " ".join("".join(self.parts).split()):
-            inside = self.open[-1]
+        if text := _single_spaced("".join(self.parts)):
             is_menu = not self.has_plain_text and inside.zone != IN_ARTICLE and inside.block != "h1"
             line = Line(text, inside.zone, inside.container, inside.block in PROSE, inside.is_furniture or is_menu)
             self.lines.append(line)
         self.parts, self.has_plain_text, self.after_break = [], False, False
 
     def start(self, tag: str, attribute_text: str, place: int) -> None:
-        if tag in BLOCKS or (tag == "br" and self.after_break):
+        if tag in BLOCKS:
+            if self.parts:
+                self.end_line()
+            block = self.inside.block
+            if (block == "p" or block == tag in ("li", "dt", "dd", "td", "th")) and not self.inside.is_unseen:
+                self.end(block)
+        elif tag == "br" and self.after_break:
             self.end_line()
         elif tag == "br":
             self.parts.append(" ")
             self.after_break = True
-        block = "" if self.open[-1].is_unseen else self.open[-1].block
-        if tag in BLOCKS and (block == "p" or block == tag in ("li", "dt", "dd", "td", "th")):
-            self.end(block)
         if tag not in VOID and not (tag in UNSEEN and attribute_text.endswith("/")):
-            self.open.append(self.open[-1].child(tag, attribute_text, place))
-            self.open_tags[tag] += 1
+            self.ancestors.append(self.inside)
+            self.inside = self.inside.child(tag, attribute_text, place)
+            self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 
     def end(self, tag: str) -> None:
         """Close the element and all that were left open inside it. An inline end tag closes no block."""
-        while self.open_tags[tag]:
-            closed = self.open[-1].tag
+        while self.open_tags.get(tag):
+            closed = self.inside.tag
             if closed in BLOCKS:
                 if tag not in BLOCKS and tag not in UNSEEN:
                     return
-                self.end_line()
-            self.open.pop()
+                if self.parts:
+                    self.end_line()
+            self.inside = self.ancestors.pop()
             self.open_tags[closed] -= 1
             if closed == tag:
                 return
@@ -134,17 +155,20 @@ def lines_of(html: str) -> list[Line]:
     """The text of each block in page order, with references decoded and white space made single blanks."""
     page, done = _Page(), 0
     while token := _TOKEN.search(html, done):
-        if token.start() > done:
-            page.add_text(html[done : token.start()])
-        tag, done = (token[2] or "").lower(), token.end()
-        if token[1]:
+        start, end = token.span()
+        if start > done:
+            page.add_text(html[done:start])
+        slash, name, attribute_text = token.groups("")
+        tag, done = name.lower(), end
+        if slash:
             page.end(tag)
         elif tag in RAW:
-            done = _RAW_ENDS[tag].search(html, done).end()
+            end_tag = _RAW_ENDS[tag].search(html, done)
+            done = end_tag.end() if end_tag else len(html)
         elif tag:
-            page.start(tag, token[3], done)
+            page.start(tag, attribute_text, done)
     page.add_text(html[done:])
-    while page.open[-1].is_unseen:
-        page.open.pop()
+    while page.inside.is_unseen:
+        page.inside = page.ancestors.pop()
     page.end_line()
     return page.lines

@@ -3,6 +3,7 @@
 import cProfile
 import html
 import re
+import sys
 from functools import cache
 
 import numpy as np
@@ -77,6 +78,18 @@ def test_lines_of_broken_markup(page, lines):
     assert [line.text for line in lines_of(page)] == lines
 
 
+def test_every_kind_of_white_space_becomes_one_blank():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        page = "<p>{0}a{0}b{0}<p>c{0}{0}d<p>{0}<p>{0}<b>e</b>{0}<b>f\u200b".format(space)
+        assert [line.text for line in lines_of(page)] == ["a b", "c d", "e f\u200b"]
+
+
+def test_tags_without_attributes_or_text_take_few_steps():
+    page = "<div>\n  " * 500 + "text" + "</div>\n" * 500
+    assert [line.text for line in lines_of(page)] == ["text"]
+    assert _calls(lines_of, page) < 12 * page.count("<")
+
+
 def test_every_page_gives_the_blocks_of_its_article(spark, medium_dir):
     extracted, pages = by_id(jobs.page_texts(spark, medium_dir), "page_id"), stored_rows(medium_dir, "pages")
     assert len(extracted) == len(pages)
