@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.llm import jobs
+from tablewright.llm import extraction, jobs
 from tablewright.llm.extraction import common_subsequence, extract_main_text
 from tablewright.llm.markup import lines_of
+from tablewright.llm.texts import map_texts
 from tablewright.session import temporary_setting
 from tests.helpers import assert_rows
 from tests.llm.corpus import by_id, stored_rows
@@ -152,3 +153,25 @@ def test_null_empty_and_repeated_pages_beside_their_neighbours(table, either_joi
     ]
     extracted = extract_main_text(table("id long, url string, html string", *(page[:3] for page in pages)))
     assert_rows(extracted, [(key, url, text, shared) for key, url, _, text, shared in pages])
+
+
+def test_each_page_is_parsed_once(spark, table, either_join, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counting_map_texts(rows, step, *arguments):
+        def counted(texts):
+            parsed.add(len(texts))
+            return step(texts)
+
+        return map_texts(rows, counted, *arguments)
+
+    monkeypatch.setattr(extraction, "map_texts", counting_map_texts)
+    texts = {f"http://a.example/{number}": f"text {number}" for number in range(5)}
+    assert _texts(table, {url: _unmarked("A", text) for url, text in texts.items()}) == texts
+    assert parsed.value == len(texts)
+
+
+def test_broken_utf8_in_a_page_is_replaced(table):
+    # The stray byte is made up for the test.
+    pages = table("url string, html binary", ("http://a.example/", b"<p>a\xffb"))
+    assert_rows(extract_main_text(pages), [("http://a.example/", "a\ufffdb", 0)])
