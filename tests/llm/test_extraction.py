@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tablewright.llm import extraction, jobs
 from tablewright.llm.extraction import common_subsequence, extract_main_text
 from tablewright.llm.markup import lines_of
-from tablewright.llm.texts import map_texts
+from tablewright.llm.texts import map_texts, with_findings
 from tablewright.session import temporary_setting
 from tests.helpers import assert_rows
 from tests.llm.corpus import by_id, stored_rows
@@ -175,3 +175,23 @@ def test_broken_utf8_in_a_page_is_replaced(table):
     # The stray byte is made up for the test.
     pages = table("url string, html binary", ("http://a.example/", b"<p>a\xffb"))
     assert_rows(extract_main_text(pages), [("http://a.example/", "a\ufffdb", 0)])
+
+
+def test_furniture_and_pages_that_lose_nothing_stay_out_of_the_join(table, monkeypatch):
+    joined = []
+
+    def recording_with_findings(rows, key, findings, fields):
+        joined.extend([rows, findings])
+        return with_findings(rows, key, findings, fields)
+
+    monkeypatch.setattr(extraction, "with_findings", recording_with_findings)
+    pages = [
+        ("http://a.example/1", "<nav>Menu</nav><p>one", "one", 1),
+        ("http://a.example/2", "<nav>Menu</nav><p>two", "two", 1),
+        ("http://b.example/", "<nav>Menu</nav><p>three", "three", 0),
+        ("http://c.example/", "<nav>Menu</nav><div>Hi</div><p>four", "four", 0),
+    ]
+    extracted = extract_main_text(table("url string, html string", *(page[:2] for page in pages)))
+    assert_rows(extracted, [(url, text, shared) for url, _, text, shared in pages])
+    rows, findings = joined
+    assert "Menu" not in str(rows.collect()) and findings.count() == 3
