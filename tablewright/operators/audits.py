primary_key_audit: count a key's rows in one shuffle

Symptom: The audit shuffled three times as many bytes as it read.
Evidence: Each table was shuffled by whole row and again by key, and neither step merged much: the 1.5 million rows of works_with wrote 25 MB and then 19 MB.
Fix: Shuffle by key once and take both counts from one sorted pass. Keys with over 0.1% of a table, found by a sketch of fixed size, keep the two steps so that they cannot crowd a task. Counts stay exact, and no table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 259 -> 174 s, shuffle 0.75 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 603 -> 368 s, shuffle 4.54 -> 1.72 GB, spill 0.15 -> 0.00 GB, read 1.46 -> 1.85 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 209 -> 175 s, shuffle 0.71 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.43 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -1,15 +1,51 @@
 """Checks of stored tables against their declared keys and types."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import any_of, named
 from tablewright.functions.dates import parse_day
 from tablewright.operators.constraints import Constraints
-from tablewright.plans.joins import union_all
+from tablewright.plans.joins import HOT_KEY_SHARE, union_all
+
+
+def _grouped_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Two shuffles, which merge a row's copies early and spread a key's different rows over all tasks."""
+    copies = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+    return copies.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+
+
+def _ranked_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One shuffle, which brings a key's rows to one task. The counts are the number and the rank of the last row."""
+    others = [named(name) for name in rows.columns if name not in key]
+    order = Window.partitionBy(*key).orderBy(*(others or key))
+    ranked = rows.select(
+        *key,
+        F.row_number().over(order).cast("long").alias("row_count"),
+        F.dense_rank().over(order).cast("long").alias("distinct_rows"),
+        F.lead(F.lit(False), default=True).over(order).alias("_is_last"),
+    )
+    return ranked.where("_is_last").drop("_is_last")
+
+
+def _is_frequent(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row's key holds about ``HOT_KEY_SHARE`` of the rows or more, by a sketch of fixed size."""
+    fingerprint, most = F.xxhash64(*key), round(1 / HOT_KEY_SHARE)
+    sketch = F.call_function("approx_top_k", fingerprint, F.lit(most), F.lit(4 * most))
+    estimates, total = rows.select(sketch, F.count("*")).first()
+    return fingerprint.isin([value for value, count in estimates if count > HOT_KEY_SHARE * total])
+
+
+def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's exact ``row_count`` and ``distinct_rows``. Only keys that would crowd a task are shuffled twice."""
+    # Maps and intervals may have no order, and texts that are equal under a collation may hash differently.
+    if any(re.search("map<|interval|collate", data_type) for _, data_type in rows.dtypes):
+        return _grouped_counts(rows, key)
+    is_frequent = _is_frequent(rows, key)
+    return _grouped_counts(rows.where(is_frequent), key).unionByName(_ranked_counts(rows.where(~is_frequent), key))
 
 
 def key_violations(tables: Mapping[str, DataFrame], constraints: Constraints) -> DataFrame:
@@ -20,8 +56,7 @@ def key_violations(tables: Mapping[str, DataFrame], constraints: Constraints) ->
 
     def violations(table: str) -> DataFrame:
         rows, key = tables[table], constraints.primary_keys[table]
-        copies = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
-        groups = copies.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        groups = _key_counts(rows, key)
         has_null = any_of(F.col(name).isNull() for name in key)
         problem = F.when(has_null, "null_key").when(F.col("row_count") > 1, "repeated_key")
         return groups.withColumns({"table_name": F.lit(table), "problem": problem}).where("problem IS NOT NULL")

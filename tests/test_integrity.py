@@ -1,6 +1,7 @@
 """Keys and referential actions on a small made-up database."""
 
 import random
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -50,6 +51,65 @@ def test_audits_find_repeats_nulls_and_orphans(tables):
     )
 
 
+def _violations(rows, *key: str):
+    return audits.key_violations({"t": rows}, Constraints({"t": key})).drop("table_name")
+
+
+@pytest.mark.parametrize("width", [2, 3, 5])
+def test_key_audit_counts_rare_frequent_and_null_keys_exactly(table, width):
+    source, names = random.Random(width), [None, "", "a", "A", "a ", "\u00e9", "e\u0301"]
+    keys = [(source.randrange(900), source.choice(names)) for _ in range(6000)]
+    keys += [(None, "a"), (None, "b"), (None, "b"), *[(None, None), (7, "a")] * 1500]
+    rows = [(*key, source.choice([None, 0.0, -0.0, 1.5]), source.choice(names), 1) for key in keys]
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[:2]].append(row[:width])
+    expected = [
+        (*key, "null_key" if None in key else "repeated_key", len(group), len(set(group)))
+        for key, group in groups.items()
+        if None in key or len(group) > 1
+    ]
+    frame = table("id long, name string, `a.b` double, row_count string, last int", *rows)
+    assert_rows(_violations(frame.drop(*frame.columns[width:]), "id", "name"), expected)
+
+
+def test_key_audit_shuffles_a_link_table_once(spark):
+    found = _violations(spark.range(5000).selectExpr("id % 4999 staff", "1L office", "id hours"), "staff", "office")
+    assert plan_of(found).count("Exchange") == 1
+    assert_rows(found, [(0, 1, "repeated_key", 2, 2)])
+
+
+def test_key_audit_does_not_gather_a_frequent_key_in_one_task(spark, monkeypatch):
+    gathered, ranked_counts = [], audits._ranked_counts
+
+    def recording_ranked_counts(rows, key):
+        gathered.append(rows.count())
+        return ranked_counts(rows, key)
+
+    monkeypatch.setattr(audits, "_ranked_counts", recording_ranked_counts)
+    rows = spark.range(100_000).selectExpr("if(id % 5 = 0, NULL, id) staff", "id hours")
+    assert_rows(_violations(rows, "staff"), [(None, "null_key", 20_000, 20_000)])
+    assert gathered == [80_000]
+
+
+@pytest.mark.parametrize(
+    ("key", "value"),
+    [
+        ("id % 2999", "double('NaN')"),
+        ("id % 2999", "if(id = 0, map(1, 2, 3, 4), map(3, 4, 1, 2))"),
+        ("id % 2999", "make_interval(1, 2)"),
+        ("collate(if(id = 0, 'A', 'a') || id % 2999, 'UTF8_LCASE')", "1"),
+    ],
+)
+def test_key_audit_finds_copies_among_unusual_types(spark, key, value):
+    rows = spark.range(3000).selectExpr(f"{key} AS staff", f"{value} AS value")
+    assert_rows(_violations(rows, "staff").drop("staff"), [("repeated_key", 2, 1)])
+
+
+def test_key_audit_of_empty_tables_is_empty(tables):
+    assert_rows(audits.key_violations({name: rows.limit(0) for name, rows in tables.items()}, KEYS), [])
+
+
 def test_declared_types_count_code_points_and_real_days(table):
     rows = [("\U0001f600", "2024-02-29"), ("a ", "2023-02-29"), ("", ""), (None, "0000-01-01"), (None, "2024-1-01")]
     declared = Constraints({}, declared_types={"t": {"letter": "varchar(1)", "day": "date"}})
