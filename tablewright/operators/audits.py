primary_key_audit: shuffle only the keys of a sound wide table

Symptom: Wide tables sent every column through the shuffle, even when no key was repeated or null.
Evidence: Employees, branches and clients made 22 of the 50 MB shuffled and gave no result rows.
Fix: Where the key is less than half of the columns, count it alone first and move whole rows only if that finds a violation. These first passes run side by side for all tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 259 -> 174 s, shuffle 0.75 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 603 -> 368 s, shuffle 4.54 -> 1.72 GB, spill 0.15 -> 0.00 GB, read 1.46 -> 1.85 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 209 -> 175 s, shuffle 0.71 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.43 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -10,6 +10,7 @@ from tablewright.functions.columns import any_of, named
 from tablewright.functions.dates import parse_day
 from tablewright.operators.constraints import Constraints
 from tablewright.plans.joins import HOT_KEY_SHARE, union_all
+from tablewright.plans.workspace import concurrently
 
 
 def _grouped_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -52,17 +53,24 @@ def key_violations(tables: Mapping[str, DataFrame], constraints: Constraints) ->
     """One row per primary key value that holds a null or is repeated.
 
     ``distinct_rows`` is 1 where the repeats are exact copies. Key columns of other tables are null.
+    The call itself reads the key columns, to choose each table's plan.
     """
 
     def violations(table: str) -> DataFrame:
         rows, key = tables[table], constraints.primary_keys[table]
-        groups = _key_counts(rows, key)
         has_null = any_of(F.col(name).isNull() for name in key)
         problem = F.when(has_null, "null_key").when(F.col("row_count") > 1, "repeated_key")
+        # Where the key is the smaller part of a row, it is counted alone first, so a sound table moves no whole rows.
+        bad_keys = rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(problem.isNotNull())
+        if 2 * len(key) < len(rows.columns) and bad_keys.isEmpty():
+            groups = _grouped_counts(rows.limit(0), key)
+        else:
+            groups = _key_counts(rows, key)
         return groups.withColumns({"table_name": F.lit(table), "problem": problem}).where("problem IS NOT NULL")
 
     key_columns = dict.fromkeys(name for table in tables for name in constraints.primary_keys[table])
-    found = union_all(map(violations, tables))
+    spark = next(iter(tables.values())).sparkSession
+    found = union_all(concurrently(spark, violations, tables))
     return found.select("table_name", *key_columns, "problem", "row_count", "distinct_rows")
 
 

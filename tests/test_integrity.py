@@ -79,6 +79,18 @@ def test_key_audit_shuffles_a_link_table_once(spark):
     assert_rows(found, [(0, 1, "repeated_key", 2, 2)])
 
 
+def test_key_audit_moves_no_whole_rows_of_a_sound_wide_table(spark):
+    found = _violations(spark.range(5000).selectExpr("id", "string(id) name", "id % 7 office"), "id")
+    assert "Exchange" not in plan_of(found) and found.isEmpty()
+    assert found.schema.simpleString() == "struct<id:bigint,problem:string,row_count:bigint,distinct_rows:bigint>"
+
+
+@pytest.mark.parametrize(("key", "violation"), [("NULL", (None, "null_key", 1, 1)), ("3", (3, "repeated_key", 2, 2))])
+def test_key_audit_finds_the_only_violation_of_a_wide_table(spark, key, violation):
+    rows = spark.range(5000).selectExpr(f"if(id = 4999, {key}, id) staff", "string(id) name", "id % 7 office")
+    assert_rows(_violations(rows, "staff"), [violation])
+
+
 def test_key_audit_does_not_gather_a_frequent_key_in_one_task(spark, monkeypatch):
     gathered, ranked_counts = [], audits._ranked_counts
 
