@@ -73,14 +73,15 @@ def test_key_audit_counts_rare_frequent_and_null_keys_exactly(table, width):
     assert_rows(_violations(frame.drop(*frame.columns[width:]), "id", "name"), expected)
 
 
-def test_key_audit_shuffles_a_link_table_once(spark):
-    found = _violations(spark.range(5000).selectExpr("id % 4999 staff", "1L office", "id hours"), "staff", "office")
+def test_key_audit_shuffles_a_link_table_once(table):
+    rows = table("staff long, office long, hours long", *((number % 4999, 1, number) for number in range(5000)))
+    found = _violations(rows, "staff", "office")
     assert plan_of(found).count("Exchange") == 1
     assert_rows(found, [(0, 1, "repeated_key", 2, 2)])
 
 
-def test_key_audit_moves_no_whole_rows_of_a_sound_wide_table(spark):
-    found = _violations(spark.range(5000).selectExpr("id", "string(id) name", "id % 7 office"), "id")
+def test_key_audit_moves_no_whole_rows_of_a_sound_wide_table(tables):
+    found = _violations(tables["staff"], "id")
     assert "Exchange" not in plan_of(found) and found.isEmpty()
     assert found.schema.simpleString() == "struct<id:bigint,problem:string,row_count:bigint,distinct_rows:bigint>"
 
