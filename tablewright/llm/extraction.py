page_texts (op8): compress the stored lines more lightly

Symptom: Parsing each page once hardly lowered the JVM's CPU time.
Evidence: On 0.14 GB of pages the parsing stage went from 4 to 6 JVM seconds when it began to compress all texts, which are read back only once.
Fix: Store the lines at zstd level 1. Other stored tables are written as before.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 282 -> 203 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 38 -> 34 MB; at 6 GB of input CPU 1724 -> 643 s, shuffle 2.83 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.40 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 136 -> 71 MB; with hot keys, at 0.6 GB of input CPU 240 -> 206 s, shuffle 0.18 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 38 -> 34 MB.

@@ -25,7 +25,7 @@ from tablewright.llm.markup import ELSEWHERE, IN_ARTICLE, Line, lines_of
 from tablewright.llm.texts import digest_of, map_texts, text_of, with_findings
 from tablewright.llm.urls import host_of, path_of
 from tablewright.plans.tasks import Columns, map_batches
-from tablewright.plans.workspace import stored
+from tablewright.plans.workspace import stored, stored_lightly
 
 _OUTLINE = np.dtype(
     [("hash", "<u8"), ("length", "<u4"), ("zone", "u1"), ("container", "<u4"), ("is_prose", "?"), ("is_eligible", "?")]
@@ -175,7 +175,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     digest = digest_of(F.concat(F.sha2(address, 256), content))
     parsed = map_texts(pages, _outlines_and_lines, "outline binary, lines array<string>", content)
     key, held = unused_name("digest", pages), unused_name("page", pages)
-    pages = stored(pages.withColumns({key: digest, held: parsed}).drop(html), "lines")
+    pages = stored_lightly(pages.withColumns({key: digest, held: parsed}).drop(html), "lines")
 
     outlines = pages.select(host_of(address), path_of(address), key, F.col(held)["outline"])
     paired = _with_neighbours(outlines.toDF("host", "path", "digest", "outline").distinct())

@@ -93,6 +93,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(folder))
 
 
+def stored_lightly(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stored``, for bulky text that is read back once: the files are a little larger, and take less CPU."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(folder))
+
+
 def partitions_for(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Partitions for CPU-heavy work: one per core while each gets ``fewest_rows``, more past ``most_rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)

@@ -5,6 +5,8 @@ import html
 import re
 import sys
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -15,9 +17,10 @@ from tablewright.llm import extraction, jobs
 from tablewright.llm.extraction import common_subsequence, extract_main_text
 from tablewright.llm.markup import lines_of
 from tablewright.llm.texts import map_texts, with_findings
+from tablewright.plans.workspace import stored, stored_lightly
 from tablewright.session import temporary_setting
 from tests.helpers import assert_rows
-from tests.llm.corpus import by_id, stored_rows
+from tests.llm.corpus import DOCS, by_id, prose, stored_rows
 
 
 def _texts(table, pages: dict[str, str]) -> dict[str, str]:
@@ -195,3 +198,11 @@ def test_furniture_and_pages_that_lose_nothing_stay_out_of_the_join(table, monke
     assert_rows(extracted, [(url, text, shared) for url, _, text, shared in pages])
     rows, findings = joined
     assert "Menu" not in str(rows.collect()) and findings.count() == 3
+
+
+def test_lightly_stored_text_is_whole_and_only_a_little_larger(table):
+    rows = [(number, prose(number, 500)) for number in range(100)]
+    usual, light = (store(table(DOCS, *rows).coalesce(1), "texts") for store in (stored, stored_lightly))
+    usual_bytes, light_bytes = (Path(urlparse(each.inputFiles()[0]).path).stat().st_size for each in (usual, light))
+    assert_rows(light, rows)
+    assert usual_bytes < light_bytes < 1.25 * usual_bytes
